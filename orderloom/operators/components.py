@@ -1,0 +1,50 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.sources.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `component` label for each `node` that the undirected `edges` (`a`, `b`) link to another.
+
+    Each pass merges every node into the lowest-ranking node next to it, and drops the edges that
+    have become loops. Fresh hash ranks shrink the graph by a constant factor per pass, so a chain
+    of any length takes a logarithmic number of passes. Every pass is written to shared storage.
+    """
+    edges = _simplified(edges)
+    merges = []
+    while not edges.isEmpty():
+        merge = materialize(_merge_targets(edges, len(merges)))
+        merges.append(merge)
+        for end in ("a", "b"):
+            edges = edges.join(merge.toDF(end, "target"), end).withColumn(end, F.col("target"))
+            edges = edges.select("a", "b")
+        edges = _simplified(edges)
+    if not merges:
+        return edges.toDF("node", "component")
+
+    # Follow the merges back from the last, small graph to the first.
+    labels = merges.pop().toDF("node", "component")
+    for merge in reversed(merges):
+        onward = merge.join(labels.toDF("target", "component"), "target", "left")
+        final = F.coalesce("component", "target").alias("component")
+        labels = materialize(onward.select("node", final))
+    return labels
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where("a <> b").distinct())
+
+
+def _merge_targets(edges: DataFrame, pass_number: int) -> DataFrame:
+    """For each node, the lowest-ranking among itself and its neighbours.
+
+    The first pass ranks by the ids themselves, which folds a star around its lowest id at once.
+    """
+    ends = F.array("a", "b")
+    near = edges.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
+    rank = F.xxhash64(F.lit(pass_number), "near") if pass_number else F.col("near")
+    return near.groupBy("node").agg(F.min_by("near", rank).alias("target"))

@@ -1,0 +1,88 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.sources.scratch import materialize
+
+# The session setting for how many rows of one key a task may take on, and its default.
+GROUP_ROWS_SETTING = "spark.orderloom.groupRows"
+DEFAULT_GROUP_ROWS = 100_000
+
+# Sampled rows that stand for one task's share of a key.
+SAMPLES_PER_GROUP = 16
+
+MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 << 20
+_TYPICAL_ROW_BYTES = 100
+
+
+def group_rows(frame: DataFrame) -> int:
+    """How many rows of one key a task may take on before the key counts as hot."""
+    return int(frame.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether the inputs of `frame` are so small that skew cannot matter. Runs no job."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return size <= group_rows(frame) * _TYPICAL_ROW_BYTES
+
+
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Materialize a frame that is read several times, unless computing it again is cheaper."""
+    return frame if fits_one_task(frame) else materialize(frame)
+
+
+def broadcast_if_small(frame: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure `frame` and mark it for broadcast only if it is within `limit` bytes.
+
+    This is for a small extract of a large input, whose size Spark would learn only after it had
+    started to shuffle the other side. Beyond the limit the join is an ordinary shuffled one.
+    """
+    if fits_one_task(frame):
+        return frame
+    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(frame) if size <= limit else frame
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` with too many rows for one task, found from a thin sample.
+
+    A value is hot if it has both twice `group_rows` and one in `MAX_HOT_KEYS` of all rows, so no
+    more than that many can be hot.
+    """
+    keys = rows.select(key)
+    if fits_one_task(keys):
+        return []
+    sample = keys.sample(min(1.0, SAMPLES_PER_GROUP / group_rows(rows)), seed=0).dropna()
+    counts = sample.groupBy(key).count()
+    # All values that are certainly cold share one null row, which keeps them in the total.
+    candidate = F.when(F.col("count") >= 2 * SAMPLES_PER_GROUP, F.col(key))
+    heaviest = (
+        counts.groupBy(candidate.alias(key))
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    sampled = sum(count for _, count in heaviest)
+    return [
+        value for value, count in heaviest if value is not None and count * MAX_HOT_KEYS >= sampled
+    ]
+
+
+def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
+    """Join one row per `key` to its many children; `how` is `inner` or `left`.
+
+    Adaptive execution cannot split the right side of a left join, nor a join whose partitioning
+    an aggregate reuses. So the children of hot keys are not shuffled at all: their parents, one
+    row for each of at most `MAX_HOT_KEYS` keys, are broadcast to them.
+    """
+    hot = hot_keys(children, key)
+    if not hot:
+        return parents.join(children, key, how)
+    is_hot = F.col(key).isin(hot)
+    is_cold = ~is_hot | F.col(key).isNull()
+    shuffled = parents.where(is_cold).join(children.where(is_cold), key, how)
+    in_place = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
+    return shuffled.unionByName(in_place)

@@ -1,0 +1,288 @@
+"""Ordered window functions that split oversized groups across tasks.
+
+A plain window sorts a whole group in one task, and a placeholder key or a best-selling product
+can hold a third of a table. `OrderedGroups` gives the same results in three steps:
+
+1. A sample of bounded size finds the hot groups, and cut points that divide each into slices.
+2. The window runs per group and slice. All other groups are one slice, as in a plain window.
+3. One summary row per hot slice carries what a slice needs to know about the others.
+
+The rows are shuffled once. A row's slice depends only on its values, so a retried task agrees
+with the one it replaces.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from orderloom.functions.columns import computed_once
+from orderloom.operators.skew import (
+    SAMPLES_PER_GROUP,
+    fits_one_task,
+    group_rows,
+    materialize_if_large,
+)
+
+# Slices grow with the input so that there are about this many at most. That bounds the sample,
+# the cut points and the slice summaries, which is why the last two may be broadcast.
+MAX_SLICES = 16_384
+_UNSLICED = -1
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A window function in four parts, so that it can be computed slice by slice."""
+
+    inside: Callable[[WindowSpec], Column]  # its value from the rows of the same slice
+    summary: Callable[[Column], Column]  # aggregates a slice, given the rows' sort key
+    carry: Callable[[Column, WindowSpec], Column]  # its value from the other slices' summaries
+    combine: Callable[[Column, Column], Column]  # joins the inside value and the carried one
+
+
+def _add(inside: Column, carried: Column) -> Column:
+    return inside + F.coalesce(carried, F.lit(0))
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier_slices(summary: Column, slices: WindowSpec) -> Column:
+    return F.sum(summary).over(_so_far(slices)) - summary
+
+
+def row_number() -> Measure:
+    """The row's position in its group, from 1, as a 64-bit number."""
+    return Measure(
+        inside=lambda window: F.row_number().over(window).cast("long"),
+        summary=lambda _: F.count("*"),
+        carry=_earlier_slices,
+        combine=_add,
+    )
+
+
+def running_sum(value: Column | str) -> Measure:
+    """The sum of a value that is never null, from the group's first row through this one."""
+    return Measure(
+        inside=lambda window: F.sum(value).over(_so_far(window)),
+        summary=lambda _: F.sum(value),
+        carry=_earlier_slices,
+        combine=_add,
+    )
+
+
+def group_sum(value: Column | str) -> Measure:
+    """The sum of a value that is never null, over the whole group."""
+    return Measure(
+        inside=lambda window: F.sum(value).over(_whole(window)),
+        summary=lambda _: F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(_whole(slices)) - summary,
+        combine=_add,
+    )
+
+
+def previous_row(*columns: str) -> Measure:
+    """A struct of `columns` from the row before; null on the group's first row."""
+    row = F.struct(*columns)
+    return Measure(
+        inside=lambda window: F.lag(row).over(window),
+        summary=lambda position: F.max_by(row, position),
+        carry=lambda summary, slices: F.lag(summary).over(slices),
+        combine=F.coalesce,
+    )
+
+
+def next_row(*columns: str) -> Measure:
+    """A struct of `columns` from the row after; null on the group's last row."""
+    row = F.struct(*columns)
+    return Measure(
+        inside=lambda window: F.lead(row).over(window),
+        summary=lambda position: F.min_by(row, position),
+        carry=lambda summary, slices: F.lead(summary).over(slices),
+        combine=F.coalesce,
+    )
+
+
+def first_row(*columns: str) -> Measure:
+    """A struct of `columns` from the group's first row."""
+    row = F.struct(*columns)
+    return Measure(
+        inside=lambda window: F.first(row).over(_so_far(window)),
+        summary=lambda position: F.min_by(row, position),
+        carry=lambda summary, slices: F.first(summary).over(_so_far(slices)),
+        combine=lambda inside, carried: F.coalesce(carried, inside),
+    )
+
+
+def last_filled(value: Column) -> Measure:
+    """The latest value that is not null, from the group's first row through this one."""
+    return Measure(
+        inside=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
+        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(
+            slices.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        combine=F.coalesce,
+    )
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in ordered groups. Successive `add` and `where` steps share one shuffle."""
+
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[Column | str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "OrderedGroups":
+        """Group `rows` by `keys`, each group in ascending `order`, which must have no ties.
+
+        Without keys, all rows are one group. Large input is read several times, so materialize it
+        first unless it is a plain scan.
+        """
+        groups = cls(rows, keys, order)
+        cuts = _cut_points(rows, groups._group, groups._position)
+        if cuts is None:
+            return groups
+        return replace(groups, _rows=_with_slice(rows, groups._group, groups._position, *cuts))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_slice")
+
+    def where(self, condition: Column) -> "OrderedGroups":
+        return replace(self, _rows=self._rows.where(condition))
+
+    def add(self, **measures: Measure) -> "OrderedGroups":
+        """Add one column for each of `measures`."""
+        sliced = "_slice" in self._rows.columns
+        window = Window.partitionBy(*self._keys, *(["_slice"] if sliced else []))
+        window = window.orderBy(*self._order)
+        rows = self._rows.withColumns({name: it.inside(window) for name, it in measures.items()})
+        if sliced:
+            carries = F.broadcast(self._carries(measures))
+            same_slice = (self._group == F.col("_group")) & (F.col("_slice") == F.col("_for_slice"))
+            whole = {
+                name: it.combine(F.col(name), F.col("_carried")[name])
+                for name, it in measures.items()
+            }
+            rows = rows.join(carries, same_slice, "left").withColumns(whole).select(rows.columns)
+        return replace(self, _rows=rows)
+
+    @property
+    def _group(self) -> Column:
+        return F.struct(*self._keys) if self._keys else F.struct(F.lit(0).alias("all"))
+
+    @property
+    def _position(self) -> Column:
+        return F.struct(*self._order)
+
+    def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
+        slices = Window.partitionBy("_group").orderBy("_for_slice")
+        carried = [it.carry(F.col(name), slices).alias(name) for name, it in measures.items()]
+        return (
+            self._rows.where(F.col("_slice") != _UNSLICED)
+            .groupBy(self._group.alias("_group"), F.col("_slice").alias("_for_slice"))
+            .agg(*(it.summary(self._position).alias(name) for name, it in measures.items()))
+            .select("_group", "_for_slice", F.struct(*carried).alias("_carried"))
+        )
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """`rows` with `measures` added: `OrderedGroups` in one step."""
+    return OrderedGroups.of(rows, keys, order).add(**measures).rows
+
+
+def _cut_points(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame, int] | None:
+    """The sorted cut points of each hot group and the most that any has; None if none is hot."""
+    if fits_one_task(rows):
+        return None
+    row_count = rows.count()
+    slice_rows = max(group_rows(rows), row_count // MAX_SLICES)
+    if row_count < 2 * slice_rows:
+        return None
+    sampled = F.sort_array(F.collect_list(position))
+    cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_GROUP == 0)
+    hot = (
+        rows.sample(min(1.0, SAMPLES_PER_GROUP / slice_rows), seed=0)
+        .groupBy(group.alias("_group"))
+        .agg(cuts.alias("_cuts"))
+        .withColumn("_count", F.size("_cuts"))
+        .where("_count >= 2")
+    )
+    # Fetching the cut points fixes them: a sample drawn again by a retried task might differ.
+    found = hot.toArrow()
+    if found.num_rows == 0:
+        return None
+    most = max(found["_count"].to_pylist())
+    return rows.sparkSession.createDataFrame(found, hot.schema).drop("_count"), most
+
+
+def _with_slice(
+    rows: DataFrame, group: Column, position: Column, cuts: DataFrame, most: int
+) -> DataFrame:
+    """Add `_slice`, the number of the group's cut points up to the row, by binary search."""
+    search = rows.join(F.broadcast(cuts), group == F.col("_group"), "left").withColumns(
+        {"_position": position, "_slice": F.when(F.isnull("_cuts"), _UNSLICED).otherwise(0)}
+    )
+    for bit in reversed(range(most.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        passed = F.get("_cuts", further - 1) <= F.col("_position")
+        step = F.when(passed, further).otherwise(F.col("_slice"))
+        search = search.withColumn("_slice", computed_once(step))
+    return search.select(*rows.columns, "_slice")
+
+
+def top_rows(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    count: int = 1,
+    rank: str | None = None,
+) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in the column `rank` if one is named.
+
+    Hot groups need no slicing here: Spark keeps only `count` rows per group in every input
+    partition before it shuffles (`WindowGroupLimit`, for counts below a thousand).
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    kept = rows.withColumn("_place", place).where(F.col("_place") <= count)
+    return kept.withColumnRenamed("_place", rank) if rank else kept.drop("_place")
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each group's distinct `values` with the sorted positions they take, for exact quantiles.
+
+    A value stands `copies` times, at positions `first_rank` to `last_rank` of `group_size`.
+    """
+    counted = materialize_if_large(rows.groupBy(*keys, *values).agg(F.count("*").alias("copies")))
+    ranked = over_groups(
+        counted, keys, values, last_rank=running_sum("copies"), group_size=group_sum("copies")
+    )
+    return ranked.withColumn("first_rank", F.col("last_rank") - F.col("copies") + 1)
+
+
+def fill_days(daily: DataFrame, key: str, day: str) -> DataFrame:
+    """Add the days missing between each key's first and last, with 0 in all other columns."""
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col(day)))
+    return spans.withColumn("_day", F.explode(F.sequence(day, "_until"))).select(
+        key,
+        F.col("_day").alias(day),
+        *(
+            F.when(F.col("_day") == F.col(day), F.col(name)).otherwise(0).alias(name)
+            for name in daily.columns
+            if name not in (key, day)
+        ),
+    )

@@ -1,0 +1,57 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.session import is_local
+from orderloom.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if is_local(spark):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until its `scratch_scope`, or else the application, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block once it ends."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once into a scratch table and read that, by default in its own session.
+
+    Besides cutting lineage, this gives Spark the true size of the result. In a join it is then
+    broadcast only if it is small, and otherwise shuffled afresh, which is the form of join that
+    adaptive execution can split on a hot key.
+    """
+    spark = reader or frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

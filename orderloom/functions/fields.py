@@ -1,4 +1,7 @@
-"""CSV fields and their typed values. Text that cannot be read becomes null, never an error."""
+"""CSV fields and their typed values. Text that cannot be read becomes null, never an error.
+
+The rules are Spark SQL templates, and the functions take the SQL of their input, such as a name.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,64 +9,72 @@ from pyspark.sql.types import DataType
 
 from orderloom.model import MONEY, TEXT, TIME, WHOLE
 
-# A comma and the field behind it. Possessive repeats keep very long fields off the regex stack.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_WHOLE_NUMBER = r"\A[+-]?\d+(?:\.0*)?\z"
-_AMOUNT = r"\A[+-]?(?:\d{1,16}(?:\.\d*)?|\.\d+)\z"
-_TIME = (
-    r"\A\d{4}-\d\d-\d\d"
-    r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
-)
-
-
-def split_fields(line: Column) -> Column:
+_PATTERNS = {
+    # A comma and the field behind it. Possessive repeats keep long fields off the regex stack.
+    "field": r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)',
+    "whole": r"\A[+-]?\d+(?:\.0*)?\z",
+    "amount": r"\A[+-]?(?:\d{1,16}(?:\.\d*)?|\.\d+)\z",
+    "time": (
+        r"\A\d{4}-\d\d-\d\d"
+        r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
+    ),
+}
+
+_SPLIT = """
+    CASE WHEN contains({text}, '"') THEN regexp_extract_all(',' || {text}, r'{field}', 1)
+         ELSE split({text}, ',') END"""
+
+_UNQUOTE = """
+    CASE WHEN {text} IN ('', '""') THEN NULL
+         WHEN {text} LIKE '"%"' THEN replace(substr({text}, 2, length({text}) - 2), '""', '"')
+         ELSE {text} END"""
+
+_READ_AS = {
+    TEXT: "{text}",
+    WHOLE: """
+        CASE WHEN {bare} RLIKE r'{whole}'
+             THEN try_cast(substring_index({bare}, '.', 1) AS BIGINT) END""",
+    MONEY: "CASE WHEN {bare} RLIKE r'{amount}' THEN try_cast({bare} AS DECIMAL(18, 2)) END",
+    # The local time up to its minutes or seconds, less the offset if it ends in one.
+    TIME: """
+        CASE WHEN {bare} RLIKE r'{time}' THEN
+            try_cast(substr({bare}, 1, if(substr({bare}, 17, 1) = ':', 19, 16)) AS TIMESTAMP_NTZ)
+            - CASE WHEN substr({bare}, -6, 1) IN ('+', '-') AND substr({bare}, -3, 1) = ':'
+                   THEN try_cast(substr({bare}, -6) AS INTERVAL HOUR TO MINUTE)
+                   ELSE INTERVAL '0:00' HOUR TO MINUTE END
+        END""",
+}
+
+
+def _filled(template: str, text: str) -> str:
+    return template.format(text=text, bare=f"trim({text})", **_PATTERNS)
+
+
+def split_fields(line: str) -> Column:
     """The fields of a CSV line, quotes still on.
 
     `from_csv` would need the number of fields beforehand, and cannot tell a short record from
     one that ends in empty fields.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.expr(_filled(_SPLIT, line))
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> Column:
     """The text of one field without its quoting; null if it is empty, quoted or not."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
-
-
-def to_whole_number(text: Column) -> Column:
-    """A 64-bit number written as `7` or `7.0`, with optional spaces around it."""
-    bare = F.trim(text)
-    return F.when(bare.rlike(_WHOLE_NUMBER), F.substring_index(bare, ".", 1).try_cast(WHOLE))
+    return F.expr(_filled(_UNQUOTE, field))
 
 
-def to_money(text: Column) -> Column:
-    """A plain decimal number, rounded to cents with halves away from zero."""
-    bare = F.trim(text)
-    return F.when(bare.rlike(_AMOUNT), bare.try_cast(MONEY))
+def field_texts(line: str) -> Column:
+    """The `field_text` of every field of a line."""
+    return F.expr(f"transform({_filled(_SPLIT, line)}, field -> {_filled(_UNQUOTE, 'field')})")
 
 
-def to_time(text: Column) -> Column:
-    """An ISO day with an optional clock and zone, as UTC in whole seconds."""
-    bare = F.trim(text)
-    has_seconds = bare.substr(17, 1) == ":"
-    local = F.when(has_seconds, bare.substr(1, 19)).otherwise(bare.substr(1, 16)).try_cast(TIME)
+def to_declared_type(text: str, data_type: DataType) -> Column:
+    """Read `text` as one of the model's types. Spaces around numbers and times are ignored.
 
-    sign = bare.substr(-6, 1)
-    has_offset = sign.isin("+", "-") & (bare.substr(-3, 1) == ":")
-    minutes = bare.substr(-5, 2).try_cast("int") * 60 + bare.substr(-2, 2).try_cast("int")
-    ahead = F.when(~has_offset, 0).when(sign == "+", minutes).otherwise(-minutes)
-    return F.when(bare.rlike(_TIME), local - F.expr("INTERVAL '1' MINUTE") * ahead)
-
-
-_READERS = {TEXT: lambda text: text, WHOLE: to_whole_number, MONEY: to_money, TIME: to_time}
-
-
-def to_declared_type(text: Column, data_type: DataType) -> Column:
-    """Read `text` as one of the model's four types. Text itself stays verbatim."""
-    return _READERS[data_type](text)
+    * Text stays verbatim.
+    * A whole number has 64 bits and is written as `7` or `7.0`.
+    * Money is a plain decimal number, rounded to cents with halves away from zero.
+    * A time is an ISO day with an optional clock and zone, and becomes UTC in whole seconds.
+    """
+    return F.expr(_filled(_READ_AS[data_type], text))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from orderloom.functions.amounts import total
 from orderloom.functions.columns import labels_where
 from orderloom.functions.times import instant
 from orderloom.model import OrderTables, Period
-from orderloom.operators.export import EXPORT_COLUMNS, EXPORT_ORDER, export_rows, with_seller
+from orderloom.operators.export import EXPORT_COLUMNS, export_rows, sort_export, with_seller
 from orderloom.operators.versions import in_period, precedence
 from orderloom.operators.windows import top_rows
 from orderloom.sources.store import Snapshot, TableStore
@@ -44,7 +45,7 @@ def backfill_exports(
     """
     due = [period for period in dict.fromkeys(periods) if redo or export_name(period) not in store]
     for together in batched(due, exports_per_pass):
-        rows = _past_exports(tables, together).orderBy("table", *EXPORT_ORDER)
+        rows = sort_export(_past_exports(tables, together), "table")
         with store.commit() as commit:
             columns = {export_name(period): EXPORT_COLUMNS for period in together}
             for name in columns:
@@ -59,7 +60,7 @@ def _past_exports(tables: OrderTables, periods: Sequence[Period]) -> DataFrame:
         export_name(period): in_period(period) & (F.col("updated_at") < instant(period.as_of))
         for period in periods
     }
-    candidates = tables.versions.where(reduce(lambda a, b: a | b, visible.values()))
+    candidates = tables.versions.where(reduce(or_, visible.values()))
     candidates = candidates.withColumn("table", F.explode(labels_where(visible)))
     winners = top_rows(candidates, ["external_id", "table"], precedence())
     rows = export_rows(winners.withColumnRenamed("id", "order_id"), tables.items)

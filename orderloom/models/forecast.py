@@ -60,5 +60,5 @@ def _daily_series(orders: DataFrame, start: date, days: int) -> DataFrame:
         )
         .where("first_day < 0")
         .withColumn("day", F.explode(F.sequence(-7 * weeks, F.lit(days - 1))))
-        .select("channel", "day", F.coalesce(F.col("counts")[F.col("day")], F.lit(0)).alias("orders"))
+        .select("channel", "day", F.expr("coalesce(counts[day], 0) AS orders"))
     )

@@ -2,18 +2,17 @@
 
 Both models are ridge regressions on what is known when the order is placed: its seller, channel
 and basket size. Orders that agree in those are first folded into one weighted row. That gives the
-same fit, but the history is read once and the optimizer iterates over a small table. The penalty
+same fit, but the history is read once and the solver iterates over a small table. The penalty
 draws rare sellers towards the average, which is also what an unseen seller gets.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.amounts import ratio
 from orderloom.functions.times import hours_between
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot
@@ -21,12 +20,12 @@ from orderloom.sources.store import Snapshot
 CANCELLATION_MODEL = "cancellation_model"
 DELIVERY_MODEL = "delivery_model"
 
-# A basket gets one feature for each of these numbers of lines that it reaches.
+# A basket gets one term for each of these numbers of lines that it reaches.
 SIZE_STEPS = (1, 2, 3, 4, 5, 6, 8, 12, 24)
-# The ridge penalty, on the scale of one order's loss.
-PENALTY = 3.0
+# The most terms that Spark's solver takes. Beyond that, the rarest sellers count as average.
+MAX_TERMS = 4096
 _GROUPS_PER_TASK = 500_000
-_LOG_UNITS = 100_000
+_TARGET_UNITS = 100_000
 
 
 def cancellation_label() -> Column:
@@ -41,31 +40,22 @@ def delivery_hours() -> Column:
 
 
 def train_cancellation_model(totals: DataFrame) -> PipelineModel:
-    """Learn from the orders in `totals` that have a `cancellation_label`."""
-    labelled = totals.withColumn("label", cancellation_label()).dropna(subset="label")
-    groups = labelled.groupBy(*_traits(), "label").agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(family="binomial", maxIter=100, tol=1e-6)
-    return _fit(groups, learner, prior_weight=0.5)
+    """A logistic regression on the orders in `totals` that have a `cancellation_label`."""
+    return _fit(totals, cancellation_label(), "binomial", shrinkage=12)
 
 
 def train_delivery_model(totals: DataFrame) -> PipelineModel:
-    """Learn from the orders in `totals` that have `delivery_hours`.
+    """A linear regression on the orders in `totals` that have `delivery_hours`.
 
     The target is the logarithm, so that effects multiply and a prediction is a typical time, not a
-    mean inflated by stragglers. It is summed in whole units, which gives the same sum in any order.
+    mean inflated by stragglers.
     """
-    units = F.rint(F.log1p(delivery_hours()) * _LOG_UNITS).cast("long")
-    timed = totals.withColumn("units", units).dropna(subset="units")
-    groups = timed.groupBy(*_traits()).agg(
-        (F.sum("units") / F.count("*") / _LOG_UNITS).alias("label"), F.count("*").alias("weight")
-    )
-    return _fit(groups, LinearRegression(), prior_weight=1e-6)
+    return _fit(totals, F.log1p(delivery_hours()), "gaussian", shrinkage=1)
 
 
 def with_cancellation_risk(totals: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `risk`, the predicted chance of cancellation."""
-    risk = vector_to_array(F.col("probability"))[1]
-    return _predict(totals, model).select(*totals.columns, risk.alias("risk"))
+    return _predict(totals, model).select(*totals.columns, F.col("prediction").alias("risk"))
 
 
 def with_predicted_hours(totals: DataFrame, model: PipelineModel) -> DataFrame:
@@ -79,9 +69,9 @@ def load_model(stored: Snapshot, name: str) -> PipelineModel:
     return PipelineModel.load(stored.paths(name)[0])
 
 
-def _traits() -> list[Column]:
+def _with_size(totals: DataFrame) -> DataFrame:
     steps = sum((F.col("items_count") >= lines).cast("int") for lines in SIZE_STEPS)
-    return [F.col("seller_id"), F.col("channel"), steps.alias("size_steps")]
+    return totals.withColumn("size_steps", steps)
 
 
 def _terms() -> Column:
@@ -92,21 +82,36 @@ def _terms() -> Column:
 
 
 def _predict(totals: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(totals.select("*", _traits()[-1]).select("*", _terms()))
+    return model.transform(_with_size(totals).select("*", _terms()))
+
 
+def _vocabulary(groups: DataFrame) -> list[str]:
+    """The most common terms in a fixed order, which `CountVectorizer` does not give on ties."""
+    uses = groups.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
+    return [row.term for row in uses.orderBy(F.desc("sum(weight)"), "term").take(MAX_TERMS)]
 
-def _fit(groups: DataFrame, learner: Estimator, prior_weight: float) -> PipelineModel:
-    """Fit on weighted groups, plus two faint rows that keep an empty or uniform history solvable."""
-    prior = groups.sparkSession.range(2).select(
-        F.lit(["prior"]).alias("terms"),
-        F.col("id").cast("double").alias("label"),
-        F.lit(prior_weight).alias("weight"),
+
+def _fit(totals: DataFrame, target: Column, family: str, shrinkage: float) -> PipelineModel:
+    """Fit `target`, shrinking each effect as if it had about `shrinkage` more average orders."""
+    # Whole units give the same sum in any order.
+    units = F.rint(target * _TARGET_UNITS).cast("long")
+    groups = (
+        _with_size(totals.where(target.isNotNull()))
+        .groupBy("seller_id", "channel", "size_steps")
+        .agg(F.sum(units).alias("units"), F.count("*").alias("weight"))
+        .select(_terms(), (ratio("units", "weight") / _TARGET_UNITS).alias("label"), "weight")
+    )
+    # Two faint rows keep an empty or uniform history solvable.
+    prior = totals.sparkSession.range(2, numPartitions=1).select(
+        F.lit(["prior"]).alias("terms"), F.col("id").alias("label"), F.lit(0.01).alias("weight")
     )
     with scratch_scope():
-        rows = materialize(groups.select(_terms(), "label", "weight").unionByName(prior))
+        rows = materialize(groups.unionByName(prior))
         count, weight = rows.agg(F.count("*"), F.ceil(F.sum("weight"))).first()
+        encoder = CountVectorizerModel.from_vocabulary(_vocabulary(rows), "terms", "features")
+        learner = GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=shrinkage / weight, tol=1e-3
+        )
         # A fixed layout fixes the order of floating-point sums, so that reruns agree.
         rows = rows.repartition(1 + count // _GROUPS_PER_TASK, "terms")
-        learner.setParams(weightCol="weight", regParam=PENALTY / weight, standardization=False)
-        pipeline = Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="features"), learner])
-        return pipeline.fit(rows.sortWithinPartitions("terms", "label"))
+        return Pipeline(stages=[encoder, learner]).fit(rows.sortWithinPartitions("terms", "label"))

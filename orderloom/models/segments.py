@@ -51,8 +51,8 @@ def segment_sellers(traits: DataFrame, segments: int = 4) -> DataFrame:
 
     assigned = model.transform(points.withColumn("features", array_to_vector("point")))
     lowest = assigned.groupBy("prediction").agg(F.min("seller_id").alias("lowest"))
-    in_order = lowest.agg(F.sort_array(F.collect_list(F.struct("lowest", "prediction")))["prediction"])
-    segment = F.array_position(in_order.scalar(), F.col("prediction")).cast("int")
+    in_order = lowest.agg(F.sort_array(F.collect_list(F.struct("lowest", "prediction")))).scalar()
+    segment = F.array_position(in_order["prediction"], F.col("prediction")).cast("int")
     return assigned.select(*traits.columns, segment.alias("segment"))
 
 

@@ -102,10 +102,11 @@ def _with_both_skus(pairs: DataFrame, skus: DataFrame, column: str) -> DataFrame
 def _count_pairs(members: DataFrame, tile_count: Column) -> DataFrame:
     """Count the baskets in which two skus meet, one pair of a basket's tiles at a time."""
     tile, other = F.col("tile"), F.col("other_tile")
+    low, high = F.least(tile, other), F.greatest(tile, other)
     cells = (
         members.withColumn("tile", F.pmod(F.xxhash64("sku"), tile_count))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-        .groupBy("order_id", F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
+        .groupBy("order_id", low.alias("low"), high.alias("high"))
         .agg(
             F.collect_list(F.when(tile <= other, F.col("sku"))).alias("low_skus"),
             F.collect_list(F.when(tile >= other, F.col("sku"))).alias("high_skus"),

@@ -88,7 +88,8 @@ def heavy_skus(items: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.count("*").alias("lines"),
         F.expr(f"approx_top_k_accumulate(sku, {counters})").alias("sketch"),
     )
-    merged = sketches.agg(
+    # Unlike a plain aggregate, one group gives no row for no input, which cannot be combined.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("lines").alias("total_items"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

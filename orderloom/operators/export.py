@@ -56,8 +56,12 @@ def order_export(tables: OrderTables, period: Period) -> DataFrame:
     return with_seller(rows, tables.sellers).select(*EXPORT_COLUMNS)
 
 
-def sort_export(export: DataFrame) -> DataFrame:
-    return export.orderBy(*EXPORT_ORDER)
+def sort_export(export: DataFrame, *leading: str) -> DataFrame:
+    """Sort by any `leading` columns and then in `EXPORT_ORDER`.
+
+    Ties go by input partition, so that masses of equal lines are not all sorted by one task.
+    """
+    return export.orderBy(*leading, *EXPORT_ORDER, F.spark_partition_id())
 
 
 def _line_sums() -> dict[str, Column]:

@@ -84,7 +84,7 @@ def _spelling_links(orders: DataFrame) -> DataFrame:
     Orders have distinct keys, so every such group includes a key that is not in normal form.
     Only those few are grouped.
     """
-    keyed = orders.select("order_id", "external_id", normalized_key(F.col("external_id")).alias("key"))
+    keyed = orders.withColumn("key", normalized_key(F.col("external_id")))
     misspelt = keyed.where(F.col("key") != F.col("external_id"))
     anchors = materialize_if_large(misspelt.groupBy("key").agg(F.min("order_id").alias("b")))
     return keyed.join(anchors, "key").select(F.col("order_id").alias("a"), "b")

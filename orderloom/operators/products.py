@@ -90,8 +90,9 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 def margin_bridge(lines: DataFrame, period: Period) -> DataFrame:
     """Each sku's change in margin since the period before, split into volume, price and cost."""
     current = in_period(period)
+    compared = within(F.col("date"), period.previous.cutoff, period.as_of)
     sums = (
-        lines.where((F.col("qty") > 0) & within(F.col("date"), period.previous.cutoff, period.as_of))
+        lines.where((F.col("qty") > 0) & compared)
         .groupBy("sku")
         .agg(
             *(

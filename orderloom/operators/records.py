@@ -12,7 +12,7 @@ ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id
 
 
 def _with_typed(text: DataFrame, table: Table, columns: list[str]) -> DataFrame:
-    values = {name: to_declared_type(F.col(name), table.schema[name].dataType) for name in columns}
+    values = {name: to_declared_type(name, table.schema[name].dataType) for name in columns}
     return text.withColumn("typed", computed_once(F.struct(*named(values))))
 
 

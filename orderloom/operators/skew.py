@@ -72,11 +72,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
-    """Join one row per `key` to its many children; `how` is `inner` or `left`.
+    """Join the one or few parents of each `key` to its many children; `how` is `inner` or `left`.
 
     Adaptive execution cannot split the right side of a left join, nor a join whose partitioning
-    an aggregate reuses. So the children of hot keys are not shuffled at all: their parents, one
-    row for each of at most `MAX_HOT_KEYS` keys, are broadcast to them.
+    an aggregate reuses. So the children of hot keys are not shuffled at all: the parents of
+    those keys, of which there are at most `MAX_HOT_KEYS`, are broadcast to them.
     """
     hot = hot_keys(children, key)
     if not hot:

@@ -11,7 +11,8 @@ _TYPED = {
     TEXT: "@",
     WHOLE: r"try_cast(regexp_extract(@, '^ *([+-]?\d+)(\.0*)? *$', 1) AS BIGINT)",
     MONEY: r"""
-        try_cast(regexp_extract(@, '^ *([+-]?(\d{1,16}(\.\d*)?|\.\d+)) *$', 1) AS DECIMAL(18, 2))""",
+        try_cast(regexp_extract(@, '^ *([+-]?(\d{1,16}(\.\d*)?|\.\d+)) *$', 1)
+                 AS DECIMAL(18, 2))""",
     TIME: r"""
         CASE WHEN regexp_full_match(@, ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?'
                                        || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)? *')

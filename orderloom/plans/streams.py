@@ -1,6 +1,7 @@
 """Queries that run a streaming job until it has caught up, and return the table that it keeps.
 
-With the same `output`, a later call resumes the stream and reads only what has arrived since.
+With the same `output`, a later call resumes the stream and reads only what has arrived since. With
+an interval for `every`, the job keeps running until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,12 @@ from orderloom.sources.store import TableStore
 from orderloom.streaming import activity, alerts, ingest, lines, summary
 
 
-def stream_order_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_order_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land each order message once, quarantining incomplete ones; returns both tables."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    ingest.land_messages(data.feed_stream(ORDER_FEED), ORDER_FEED, folder).awaitTermination()
+    ingest.land_messages(data.feed_stream(ORDER_FEED), ORDER_FEED, folder, every).awaitTermination()
     store = TableStore(spark, folder)
     rejected = store.read(ORDER_FEED.quarantine)
     return rejected.unionByName(store.read(ORDER_FEED.name), allowMissingColumns=True)
@@ -46,10 +49,12 @@ SELECT DISTINCT *,
 FROM order_feed"""
 
 
-def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_csv_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load order line files as they arrive, each once; returns what every file brought."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    ingest.load_item_files(data.csv_stream(ORDER_ITEMS), folder).awaitTermination()
+    ingest.load_item_files(data.csv_stream(ORDER_ITEMS), folder, every).awaitTermination()
     return money_as_double(TableStore(spark, folder).read(ingest.LOADED_FILES))
 
 
@@ -62,21 +67,23 @@ LEFT JOIN {judged_records(ORDER_ITEMS)} USING (file_name) GROUP BY file_name"""
 
 
 def stream_current_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each order's winning version current, through late versions and corrections."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    ingest.track_current_orders(data.feed_stream(ORDER_FEED), folder).awaitTermination()
+    ingest.track_current_orders(data.feed_stream(ORDER_FEED), folder, every).awaitTermination()
     return TableStore(spark, folder).read(CURRENT_ORDERS).select(*ORDERS.columns, "msg_id")
 
 
 STREAM_CURRENT_ORDERS_SQL = f"SELECT {ORDER_COLUMNS}, msg_id FROM {FEED_VERSIONS} {BEST_PER_KEY}"
 
 
-def stream_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_funnel(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the conversion funnel of the order feed current."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    activity.track_funnel(data.feed_stream(ORDER_FEED), folder).awaitTermination()
+    activity.track_funnel(data.feed_stream(ORDER_FEED), folder, every).awaitTermination()
     return TableStore(spark, folder).read(activity.FUNNEL)
 
 
@@ -84,11 +91,11 @@ STREAM_FUNNEL_SQL = f"SELECT * EXCLUDE (place) FROM {conversions_of(ORDER_MESSAG
 
 
 def stream_hourly_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep counts of order updates per hour and channel, with how many were reported late."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    activity.track_hourly_activity(data.feed_stream(ORDER_FEED), folder).awaitTermination()
+    activity.track_hourly_activity(data.feed_stream(ORDER_FEED), folder, every).awaitTermination()
     return TableStore(spark, folder).read(activity.HOURLY_ACTIVITY)
 
 
@@ -101,10 +108,12 @@ SELECT date_trunc('hour', updated_at) AS hour_start, channel, count(*) AS messag
 FROM {ORDER_MESSAGES} GROUP BY ALL"""
 
 
-def stream_line_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_line_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alert on products with repeated quantity or margin faults within 24 hours."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    alerts.alert_on_faulty_lines(data.feed_stream(ITEM_FEED), folder).awaitTermination()
+    alerts.alert_on_faulty_lines(data.feed_stream(ITEM_FEED), folder, every).awaitTermination()
     return TableStore(spark, folder).read(alerts.LINE_ALERTS)
 
 
@@ -119,11 +128,11 @@ GROUP BY ALL HAVING faulty_count >= 2"""
 
 
 def stream_stalled_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert when an open order gets no further message for 48 hours."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    alerts.alert_on_stalled_orders(data.feed_stream(ORDER_FEED), folder).awaitTermination()
+    alerts.alert_on_stalled_orders(data.feed_stream(ORDER_FEED), folder, every).awaitTermination()
     stalled = TableStore(spark, folder).read(alerts.STALLED_ORDERS)
     return stalled.select("msg_id", "external_id", "status", "deadline", "resumed_at")
 
@@ -136,11 +145,13 @@ QUALIFY {IS_OPEN} AND (resumed_at IS NULL OR resumed_at > deadline)
         AND deadline < max(sent_at) OVER ()"""
 
 
-def stream_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_order_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match streamed lines with orders sent within an hour, keeping the lines without one."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     feeds = data.feed_stream(ORDER_FEED), data.feed_stream(ITEM_FEED)
-    lines.match_order_lines(*feeds, data.sellers, folder).awaitTermination()
+    lines.match_order_lines(*feeds, data.sellers, folder, every).awaitTermination()
     return money_as_double(TableStore(spark, folder).read(lines.MATCHED_LINES))
 
 
@@ -154,12 +165,16 @@ LEFT JOIN sellers ON sellers.id = seller_id"""
 
 
 def stream_sales_summary(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the summary current from both feeds, taking back versions that stop winning."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     feeds = data.feed_stream(ORDER_FEED), data.feed_stream(ITEM_FEED)
-    summary.track_sales_summary(*feeds, data.sellers, period, folder).awaitTermination()
+    summary.track_sales_summary(*feeds, data.sellers, period, folder, every).awaitTermination()
     return money_as_double(TableStore(spark, folder).read(summary.SUMMARY))
 
 

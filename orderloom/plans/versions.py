@@ -6,7 +6,13 @@ from orderloom.functions.amounts import money_as_double
 from orderloom.model import Period
 from orderloom.operators import history, identity, versions
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
-from orderloom.plans.shared_sql import BEST_PER_KEY, FULL_EXPORT, PERIOD_WINNERS, PRECEDENCE, WINNERS
+from orderloom.plans.shared_sql import (
+    BEST_PER_KEY,
+    FULL_EXPORT,
+    PERIOD_WINNERS,
+    PRECEDENCE,
+    WINNERS,
+)
 from orderloom.sources.folder import DataFolder
 
 

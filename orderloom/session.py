@@ -24,6 +24,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, planning and generating code cost more than the data does.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,7 +39,8 @@ def build_session(
     builder = SparkSession.builder.appName("orderloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

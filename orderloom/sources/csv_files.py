@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import computed_once
-from orderloom.functions.fields import field_text, split_fields
+from orderloom.functions.fields import field_text, field_texts, split_fields
 from orderloom.model import Table
 from orderloom.operators.skew import broadcast_if_small
+from orderloom.operators.windows import next_row, over_groups, row_number
 from orderloom.sources.scratch import materialize
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+_PLACE = ["file_name", "line_no"]
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files in which no record spans lines."""
+    """A set of CSV files with one record per line. See `join_quoted_breaks` for other files."""
 
     lines: DataFrame  # file_name, line_no (from 1), line
     headers: DataFrame  # file_name, header
@@ -40,18 +42,12 @@ class CsvFiles:
         A line's number is its place in its block plus the lines of the file's earlier blocks. Only
         one summary row per block is shuffled.
         """
-        earlier = Window.partitionBy("file_name").orderBy("block")
-        summary = materialize(
-            blocks.groupBy("file_name", "block")
-            .agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))
-            .select(
-                "file_name",
-                "block",
-                (F.sum("size").over(earlier) - F.col("size") - F.col("first_read") + 1).alias(
-                    "shift"
-                ),
-            )
+        sizes = blocks.groupBy("file_name", "block").agg(
+            F.count("*").alias("size"), F.max("read_order").alias("last_read")
         )
+        last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+        shift = (last_line_no - F.col("last_read")).alias("shift")
+        summary = materialize(sizes.select("file_name", "block", shift))
         numbered = blocks.join(broadcast_if_small(summary), ["file_name", "block"]).withColumn(
             "line_no", F.col("read_order") + F.col("shift")
         )
@@ -65,8 +61,35 @@ class CsvFiles:
 
     def without(self, records: DataFrame) -> "CsvFiles":
         """The same files without the lines that `records` names by `file_name` and `line_no`."""
-        place = ["file_name", "line_no"]
-        return CsvFiles(self.lines.join(records.select(place), place, "left_anti"), self.headers)
+        return CsvFiles(self.lines.join(records.select(_PLACE), _PLACE, "left_anti"), self.headers)
+
+    def join_quoted_breaks(self) -> "CsvFiles":
+        """Make one line of each record with line breaks in quoted fields, numbered as its first.
+
+        Quoting must be well formed. Then the lines with an odd number of quotes take turns in
+        opening and closing such a record, and only the lines of those records are shuffled.
+        """
+        quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+        odd = materialize(self.lines.where(quotes % 2 == 1).select(_PLACE))
+        if odd.isEmpty():
+            return self
+        turns = over_groups(
+            odd, ["file_name"], ["line_no"], turn=row_number(), to=next_row("line_no")
+        )
+        spanned = turns.where("turn % 2 = 1").select(
+            "file_name",
+            F.explode(F.sequence("line_no", "to.line_no")).alias("line_no"),
+            F.col("line_no").alias("first_line_no"),
+        )
+        spanned = broadcast_if_small(materialize(spanned))
+        parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+        joined = (
+            self.lines.join(spanned, _PLACE)
+            .groupBy("file_name", F.col("first_line_no").alias("line_no"))
+            .agg(F.array_join(parts, "\n").alias("line"))
+        )
+        single = self.lines.join(spanned, _PLACE, "left_anti")
+        return CsvFiles(single.unionByName(joined), self.headers)
 
     def records(self, table: Table) -> DataFrame:
         """Every non-empty line after a header, with the text of each column of `table`.
@@ -74,8 +97,7 @@ class CsvFiles:
         Empty and absent fields are null, and unknown ones are ignored. `surplus_fields` is the
         record's number of fields minus its header's.
         """
-        header = F.ltrim(F.col("header"), F.lit(_BYTE_ORDER_MARK))
-        names = F.transform(split_fields(header), field_text)
+        names = field_texts(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM header)")
         layouts = self.headers.select("file_name", names.alias("names")).select(
             "file_name",
             F.size("names").alias("width"),
@@ -87,12 +109,12 @@ class CsvFiles:
         return (
             self.lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .join(broadcast_if_small(layouts), "file_name", "left")
-            .withColumn("fields", computed_once(split_fields(F.col("line"))))
+            .withColumn("fields", computed_once(split_fields("line")))
             .select(
                 "file_name",
                 "line_no",
                 "line",
-                *(field_text(F.get("fields", f"{name}_at")).alias(name) for name in table.columns),
+                *(field_text(f"get(fields, {name}_at)").alias(name) for name in table.columns),
                 (F.size("fields") - F.col("width")).alias("surplus_fields"),
             )
         )

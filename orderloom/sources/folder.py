@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.model import (
     ITEM_FEED,
@@ -32,11 +33,13 @@ class DataFolder:
     * The CSV delivery of a table such as `orders`: a `TableStore` of CSV tables, a table of lines
       `orders_csv.parquet`, a folder `orders/` or files `orders*.csv`, whichever is found first.
 
-    Each `.parquet` name may be a file or a folder of files.
+    Each `.parquet` name may be a file or a folder of files. With `multiline`, quoted CSV fields may
+    hold line breaks.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = False) -> None:
         self.spark = spark
+        self.multiline = multiline
         self.path = str(path).rstrip("/")
 
     @cached_property
@@ -65,11 +68,8 @@ class DataFolder:
 
     def csv_files(self, table: Table) -> CsvFiles:
         """The delivered CSV files of one table."""
-        if table.name in self._store and self._store.file_format(table.name) == "csv":
-            return CsvFiles.read(self.spark, self._store.paths(table.name))
-        if files.exists(self.spark, lines := self._lines_path(table)):
-            return CsvFiles.from_lines(self.spark.read.schema(LINE_SCHEMA).parquet(lines))
-        return CsvFiles.read(self.spark, self._csv_path(table))
+        found = self._open_csv(table)
+        return found.join_quoted_breaks() if self.multiline else found
 
     def delivery(self) -> dict[str, CsvFiles]:
         """The delivered CSV files of all three tables, by table name."""
@@ -84,7 +84,7 @@ class DataFolder:
         """The CSV files of one table as they arrive: numbered lines, or else `text_blocks`."""
         if files.exists(self.spark, lines := self._lines_path(table)):
             # One CSV file's lines may lie in several Parquet files, so take all that are there.
-            return self._stream(lines, "parquet", LINE_SCHEMA, max_bytes=None)
+            return self._stream(lines, "parquet", LINE_SCHEMA, batched=False)
         return text_blocks(self._stream(self._csv_path(table), "text", "value string"))
 
     @cached_property
@@ -97,6 +97,13 @@ class DataFolder:
         path = f"{self.path}/{file_stem or table.name}.parquet"
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def _open_csv(self, table: Table) -> CsvFiles:
+        if table.name in self._store and self._store.file_format(table.name) == "csv":
+            return CsvFiles.read(self.spark, self._store.paths(table.name))
+        if files.exists(self.spark, lines := self._lines_path(table)):
+            return CsvFiles.from_lines(self.spark.read.schema(LINE_SCHEMA).parquet(lines))
+        return CsvFiles.read(self.spark, self._csv_path(table))
+
     def _lines_path(self, table: Table) -> str:
         return f"{self.path}/{table.name}_csv.parquet"
 
@@ -104,11 +111,13 @@ class DataFolder:
         folder = f"{self.path}/{table.name}"
         return folder if files.is_folder(self.spark, folder) else f"{folder}*.csv"
 
-    def _stream(self, path, file_format, schema, max_bytes=MAX_BATCH_BYTES) -> DataFrame:
+    def _stream(
+        self, path: str, file_format: str, schema: StructType | str, batched: bool = True
+    ) -> DataFrame:
         if files.exists(self.spark, path) and not files.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern; this pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.format(file_format).schema(schema)
-        if max_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        if batched:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         return reader.load(path)

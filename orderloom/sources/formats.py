@@ -22,7 +22,16 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": "2000000"},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"}}
+# The reader's default for `charToEscapeQuoteEscaping` is NUL, which it would drop from the text.
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "charToEscapeQuoteEscaping": '"',
+        "mode": "FAILFAST",
+    },
+}
 
 
 def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:

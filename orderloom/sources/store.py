@@ -56,12 +56,15 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._entries)
 
+    def has_changes(self, name: str) -> bool:
+        """Whether a table has merged changes, which only `read` knows how to apply."""
+        return bool(self._entry(name).changes)
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold the files of a table, for tools that read them directly."""
-        entry = self._entry(name)
-        if entry.changes:
+        if self.has_changes(name):
             raise ValueError(f"table {name} has merged changes; compact it first")
-        return self._resolve(entry.folders)
+        return self._resolve(self._entry(name).folders)
 
     def file_format(self, name: str) -> str:
         return self._entry(name).file_format
@@ -86,7 +89,8 @@ class Snapshot:
         return rows.join(changed, same_key, "left_anti").unionByName(wanted(current))
 
     def order_tables(self) -> OrderTables:
-        return OrderTables(*(self.read(table.name) for table in TABLES))
+        """The three order tables, without the columns that record where a row came from."""
+        return OrderTables(*(self.read(table.name).select(table.columns) for table in TABLES))
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
@@ -144,10 +148,11 @@ class Commit(Snapshot):
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: Column | None = None
-    ) -> None:
+    ) -> DataFrame:
         """Insert or replace `rows` by `key`, and delete the keys of those where `removed` holds.
 
-        `rows` has one row per key. Only they are written, however large the table is.
+        `rows` has one row per key. Only they are written, however large the table is. The result
+        holds the inserted and replaced rows as written.
         """
         entry = replace(self.declare(name, rows.schema), key=list(key))
         earlier = entry.changes
@@ -155,7 +160,10 @@ class Commit(Snapshot):
             earlier = [self._write(name, self._latest_changes(entry).withColumn("_set", F.lit(0)))]
         removed = F.lit(False) if removed is None else removed
         change_set = rows.withColumns({"_removed": removed, "_set": F.lit(len(earlier))})
-        self._entries[name] = replace(entry, changes=[*earlier, self._write(name, change_set)])
+        written = self._write(name, change_set)
+        self._entries[name] = replace(entry, changes=[*earlier, written])
+        own_changes = self._changes(replace(entry, changes=[written]))
+        return own_changes.where(~F.col("_removed")).select(rows.columns)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as plain files, with its merged changes applied."""

@@ -19,7 +19,9 @@ HOURLY_ACTIVITY = "hourly_activity"
 LATE_AFTER_HOURS = 1
 
 
-def track_funnel(order_messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_funnel(
+    order_messages: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the `FUNNEL` table current. A key counts the first time that it reaches a stage."""
     flagged = complete_messages(order_messages, ORDER_FEED).withColumns(status_flags())
     stage = F.explode(labels_where({name: F.col(name) == 1 for name in STAGES}))

@@ -8,7 +8,7 @@ from orderloom.functions.times import hours, span_number
 from orderloom.model import ITEM_FEED, OPEN_STATUSES, ORDER_FEED
 from orderloom.operators.messages import complete_messages
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.sources.scratch import materialize
+from orderloom.operators.skew import materialize_if_large
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import start_stream
 
@@ -71,12 +71,11 @@ def alert_on_stalled_orders(
 
 def _update_stalled_orders(commit: Commit, batch: DataFrame) -> None:
     """Judge again the keys with new messages and those whose deadline has just passed."""
-    changed = materialize(batch, reader=commit.spark)
-    commit.merge(_SPANS, changed, _SPAN_KEY)
+    changed = commit.merge(_SPANS, batch, _SPAN_KEY)
     before, now = _advance_clock(commit, changed)
     deadline = F.col("deadline")
     just_due = commit.read(_SPANS).where((deadline >= before) & (deadline < now))
-    keys = materialize(changed.unionByName(just_due).select("external_id").distinct())
+    keys = materialize_if_large(changed.unionByName(just_due).select("external_id").distinct())
 
     resumed_at = F.lead("first_sent").over(Window.partitionBy("external_id").orderBy("span"))
     candidates = commit.read(_SPANS, only=keys).select(

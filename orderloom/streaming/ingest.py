@@ -10,9 +10,8 @@ from orderloom.jobs.merge import CURRENT_ORDERS, merge_order_messages, rebuild_c
 from orderloom.model import ORDER_FEED, ORDER_ITEMS, ORDERS, Table
 from orderloom.operators.messages import with_missing_columns
 from orderloom.sources.csv_files import CsvFiles, with_read_order
-from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import start_stream, stored_batch
 
 LOADED_FILES = "loaded_files"
 
@@ -35,9 +34,9 @@ def load_item_files(arriving: DataFrame, folder: str, every: str | None = None)
 
     def load(commit: Commit, batch: DataFrame) -> None:
         if "line_no" in batch.columns:
-            files = CsvFiles.from_lines(materialize(batch, reader=commit.spark))
+            files = CsvFiles.from_lines(stored_batch(commit, batch))
         else:
-            files = CsvFiles.from_blocks(materialize(with_read_order(batch), reader=commit.spark))
+            files = CsvFiles.from_blocks(stored_batch(commit, with_read_order(batch)))
         accepted, rejected = append_records(commit, ORDER_ITEMS, files)
         commit.append(LOADED_FILES, _file_log(files, accepted, rejected))
 
@@ -71,6 +70,6 @@ def track_current_orders(
         if ORDERS.name in commit and CURRENT_ORDERS not in commit:
             rebuild_current_orders(commit)
         commit.declare(CURRENT_ORDERS, ORDER_FEED.schema)
-        merge_order_messages(commit, materialize(batch, reader=commit.spark))
+        merge_order_messages(commit, stored_batch(commit, batch))
 
     return start_stream(order_messages, folder, merge, every=every)

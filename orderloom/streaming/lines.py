@@ -5,9 +5,7 @@ landed in tables instead. A line without a match is stored as waiting, and that
 whenever its order does arrive.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +13,9 @@ from orderloom.functions.amounts import line_margin
 from orderloom.functions.times import hours, instant, span_number
 from orderloom.model import ITEM_FEED, ORDER_FEED
 from orderloom.operators.export import with_seller
-from orderloom.sources.scratch import materialize
+from orderloom.operators.skew import materialize_if_large
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import both_feeds, split_feeds, start_stream
+from orderloom.streaming.runner import both_feeds, start_stream
 
 MATCHED_LINES = "matched_lines"
 
@@ -35,39 +33,38 @@ def match_order_lines(
     """Keep `MATCHED_LINES`: one row per match, and one without order values per waiting line."""
 
     def update_lines(commit: Commit, batch: DataFrame) -> None:
-        new_orders, new_items = split_feeds(commit, batch)
         commit.declare(ITEM_FEED.name, ITEM_FEED.schema)
-        old_items = commit.read(ITEM_FEED.name, only=new_orders.select(F.col("id").alias("order_id")))
-        commit.append(ITEM_FEED.name, new_items)
-        commit.append(ORDER_FEED.name, new_orders)
-        all_orders = commit.read(ORDER_FEED.name, only=_order_ids(new_items))
-
-        of_new_items = _matches(new_items, _sent_around(all_orders, new_items))
-        of_old_items = _matches(_sent_around(old_items, new_orders), new_orders)
-        matched = materialize(_matched_rows(of_new_items.unionByName(of_old_items), sellers))
-        # An item's waiting row is the one with a null `order_msg_id`.
-        waiting = _item_values(new_items).join(matched, "item_msg_id", "left_anti")
-        ended = matched.select("item_msg_id").distinct().join(
-            _item_values(new_items), "item_msg_id", "left_anti"
-        )
-        changes = matched.unionByName(waiting.drop("sent_at"), allowMissingColumns=True)
-        changes = changes.unionByName(ended, allowMissingColumns=True)
+        old_items = commit.read(ITEM_FEED.name)
+        feeds = {feed.name: feed.columns for feed in (ORDER_FEED, ITEM_FEED)}
+        new_orders, new_items = commit.route(batch, F.col("feed"), feeds)
+
+        in_reach = _in_reach_of(new_orders.select("sent_at").union(new_items.select("sent_at")))
+        of_new_items = _matches(new_items, commit.read(ORDER_FEED.name).where(in_reach))
+        of_old_items = _matches(old_items.where(in_reach), new_orders)
+        matched = _matched_rows(of_new_items.unionByName(of_old_items), sellers)
+        changes = _with_waiting_rows(materialize_if_large(matched), new_items)
         commit.merge(MATCHED_LINES, changes, ["item_msg_id", "order_msg_id"], F.isnull("order_id"))
 
-    return start_stream(both_feeds(order_messages, item_messages), folder, update_lines, every=every)
-
-
-def _order_ids(items: DataFrame) -> DataFrame:
-    return items.select(F.col("order_id").alias("id")).distinct()
+    messages = both_feeds(order_messages, item_messages)
+    return start_stream(messages, folder, update_lines, every=every)
 
 
-def _sent_around(landed: DataFrame, batch: DataFrame) -> DataFrame:
-    """The landed messages in reach of the batch. Literal bounds let the scan skip old files."""
-    first, last = batch.agg(F.min("sent_at"), F.max("sent_at")).first()
+def _in_reach_of(messages: DataFrame) -> Column:
+    """Whether a message could match one of `messages`. Literal bounds let scans skip old files."""
+    first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
     if first is None:
-        return landed.limit(0)
-    reach = timedelta(hours=MATCH_HOURS)
-    return landed.where(F.col("sent_at").between(instant(first) - reach, instant(last) + reach))
+        return F.lit(False)
+    reach = hours(MATCH_HOURS)
+    return F.col("sent_at").between(instant(first) - reach, instant(last) + reach)
+
+
+def _with_waiting_rows(matched: DataFrame, new_items: DataFrame) -> DataFrame:
+    """Add a row for each new item that has to wait, and a bare key for each wait that has ended."""
+    items = _item_values(new_items).drop("sent_at")
+    waiting = items.join(matched, "item_msg_id", "left_anti")
+    ended = matched.select("item_msg_id").distinct().join(items, "item_msg_id", "left_anti")
+    changes = matched.unionByName(waiting, allowMissingColumns=True)
+    return changes.unionByName(ended, allowMissingColumns=True)
 
 
 def _item_values(items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ nothing. Their state is kept in RocksDB, on disk rather than on the executors' h
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _DISTINCT_SALTS = 64
+# A stream copies the session's settings as it starts, so streams must start one at a time.
+_starting = Lock()
 
 
 def start_stream(
@@ -54,7 +57,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_once).outputMode(mode).trigger(**trigger)
-    with session_settings(spark, _stream_settings(spark)):
+    with _starting, session_settings(spark, _stream_settings(spark)):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -78,7 +81,7 @@ def distinct_values(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def both_feeds(order_messages: DataFrame, item_messages: DataFrame) -> DataFrame:
-    """The complete messages of both feeds as one stream, each once. See `split_feeds`."""
+    """The complete messages of both feeds as one stream, each once, labelled by `feed`."""
     orders, items = (
         complete_messages(messages, feed).withColumn("feed", F.lit(feed.name))
         for messages, feed in ((order_messages, ORDER_FEED), (item_messages, ITEM_FEED))
@@ -86,11 +89,9 @@ def both_feeds(order_messages: DataFrame, item_messages: DataFrame) -> DataFrame
     return orders.unionByName(items, allowMissingColumns=True).dropDuplicates(["feed", "msg_id"])
 
 
-def split_feeds(commit: Commit, batch: DataFrame) -> list[DataFrame]:
-    """The order messages and the item messages in a batch of `both_feeds`."""
-    # A stateful stream's own session has adaptive execution turned off; the store's has it on.
-    stored = materialize(batch, reader=commit.spark)
-    return [
-        stored.where(F.col("feed") == feed.name).select(feed.columns)
-        for feed in (ORDER_FEED, ITEM_FEED)
-    ]
+def stored_batch(commit: Commit, batch: DataFrame) -> DataFrame:
+    """A micro-batch that can be read several times without running the stream's state again.
+
+    It is read in the store's session, since a stateful stream's own has adaptive execution off.
+    """
+    return materialize(batch, reader=commit.spark)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.jobs.merge import merge_versions
-from orderloom.model import ORDERS, Period
+from orderloom.model import ITEM_FEED, ORDER_FEED, ORDERS, Period
 from orderloom.operators.export import item_totals, with_seller
 from orderloom.operators.sales import SUMMARY_FIGURES, add_up, sales_summary
+from orderloom.operators.skew import materialize_if_large
 from orderloom.operators.versions import winning_orders
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import both_feeds, split_feeds, start_stream
+from orderloom.streaming.runner import both_feeds, start_stream, stored_batch
 
 SUMMARY = "summary"
 _LINE_TOTALS = "line_totals"
@@ -42,9 +43,9 @@ def track_sales_summary(
     """Keep the `SUMMARY` of `period` current. Another period needs another folder."""
 
     def update_summary(commit: Commit, batch: DataFrame) -> None:
-        orders, items = split_feeds(commit, batch)
-        changed_keys = merge_versions(commit, orders)
-        grown = _add_lines(commit, items)
+        batch = stored_batch(commit, batch)
+        changed_keys = merge_versions(commit, batch.where(F.col("feed") == ORDER_FEED.name))
+        grown = _add_lines(commit, batch.where(F.col("feed") == ITEM_FEED.name))
         grown_keys = commit.read(ORDERS.name, only=grown.toDF("id")).select("external_id")
         keys = materialize(changed_keys.unionByName(grown_keys).distinct())
 
@@ -61,29 +62,27 @@ def track_sales_summary(
 def _add_lines(commit: Commit, items: DataFrame) -> DataFrame:
     """Add new lines to their versions' totals, known yet or not; return those `order_id`s."""
     typed = [F.col(name).cast(data_type) for name, data_type in _LINE_FIGURES.items()]
-    added = materialize(item_totals(items).select("order_id", *typed))
+    added = materialize_if_large(item_totals(items).select("order_id", *typed))
     commit.declare(_LINE_TOTALS, added.schema)
     so_far = commit.read(_LINE_TOTALS, only=added.select("order_id"))
     sums = [F.sum(name).alias(name) for name in _LINE_FIGURES]
-    commit.merge(_LINE_TOTALS, so_far.unionByName(added).groupBy("order_id").agg(*sums), ["order_id"])
-    return added.select("order_id")
+    totals = so_far.unionByName(added).groupBy("order_id").agg(*sums)
+    return commit.merge(_LINE_TOTALS, totals, ["order_id"]).select("order_id")
 
 
 def _replace_contributions(commit: Commit, keys: DataFrame, period: Period) -> DataFrame:
     """Store what `keys` contribute now; return that with their earlier contributions negated."""
-    winners = materialize(winning_orders(commit.read(ORDERS.name, only=keys), period))
+    winners = materialize_if_large(winning_orders(commit.read(ORDERS.name, only=keys), period))
     totals = commit.read(_LINE_TOTALS, only=winners.select("order_id"))
-    now = materialize(
-        winners.join(totals, "order_id", "left").select(
-            "external_id",
-            "channel",
-            "seller_id",
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in _LINE_FIGURES),
-            F.lit(1).alias("orders_count"),
-        )
+    contributions = winners.join(totals, "order_id", "left").select(
+        "external_id",
+        "channel",
+        "seller_id",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in _LINE_FIGURES),
+        F.lit(1).alias("orders_count"),
     )
-    commit.declare(_CONTRIBUTIONS, now.schema)
+    commit.declare(_CONTRIBUTIONS, contributions.schema)
     earlier = commit.read(_CONTRIBUTIONS, only=keys)
-    outcome = keys.join(now, "external_id", "left")
-    commit.merge(_CONTRIBUTIONS, outcome, ["external_id"], removed=F.isnull("orders_count"))
+    outcome = keys.join(contributions, "external_id", "left")
+    now = commit.merge(_CONTRIBUTIONS, outcome, ["external_id"], removed=F.isnull("orders_count"))
     return now.unionByName(earlier.withColumns({name: -F.col(name) for name in SUMMARY_FIGURES}))

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Making small DataFrames, and comparing Spark's results with DuckDB's."""
 
 import math
 import sys
@@ -6,6 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderloom.plans.catalog import QUERIES
 
@@ -17,6 +20,15 @@ def sql_of(name):
 
 QUERIES_WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
+# The queries that promise a row order, with the columns that show it.
+ORDERED_BY = {
+    "order_export": ("date", "order_id", "sku"),
+    "sales_summary": ("channel", "seller"),
+    "channel_margin": ("channel",),
+    "conversion_funnel": ("stage",),
+    "check_repeated_keys": ("external_id",),
+}
+
 
 def connect(folder):
     """An in-memory DuckDB with a view for each Parquet file or folder in `folder`."""
@@ -27,11 +39,23 @@ def connect(folder):
     return database
 
 
+def frame_of(spark, rows, ddl):
+    """Tuples as a DataFrame. Going through Arrow needs no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples, in order."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float | Decimal)]
     numbers = [round(float(value), 4) for value in row if isinstance(value, float | Decimal)]
@@ -56,4 +80,7 @@ def assert_matches_sql(frame, name, folder):
     with connect(folder) as database:
         result = database.execute(sql_of(name))
         assert frame.columns == [column[0] for column in result.description]
-        assert_same_rows(rows_of(frame), result.fetchall())
+        got, expected = rows_of(frame), result.fetchall()
+    assert_same_rows(got, expected)
+    for position in map(frame.columns.index, ORDERED_BY.get(name, ())):
+        assert [row[position] for row in got] == [row[position] for row in expected]

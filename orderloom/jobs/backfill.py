@@ -1,7 +1,6 @@
 """Rebuilding past exports as they would have stood at the time."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -13,7 +12,13 @@ from orderloom.functions.amounts import total
 from orderloom.functions.columns import labels_where
 from orderloom.functions.times import instant
 from orderloom.model import OrderTables, Period
-from orderloom.operators.export import EXPORT_COLUMNS, export_rows, sort_export, with_seller
+from orderloom.operators.export import (
+    EXPORT_COLUMNS,
+    EXPORT_ORDER,
+    export_ranges,
+    export_rows,
+    with_seller,
+)
 from orderloom.operators.versions import in_period, precedence
 from orderloom.operators.windows import top_rows
 from orderloom.sources.store import Snapshot, TableStore
@@ -24,13 +29,6 @@ def export_name(period: Period) -> str:
     return f"export_{period.as_of:%Y%m%dT%H%M%S}_{period.days}d"
 
 
-def month_starts(period: Period, months: int) -> list[Period]:
-    """Periods of the same length that end on the last `months` firsts of a month, oldest first."""
-    latest = period.as_of.year * 12 + period.as_of.month - 1
-    firsts = (divmod(month, 12) for month in range(latest - months + 1, latest + 1))
-    return [Period(period.days, datetime(year, month + 1, 1)) for year, month in firsts]
-
-
 def backfill_exports(
     store: TableStore,
     tables: OrderTables,
@@ -45,7 +43,7 @@ def backfill_exports(
     """
     due = [period for period in dict.fromkeys(periods) if redo or export_name(period) not in store]
     for together in batched(due, exports_per_pass):
-        rows = sort_export(_past_exports(tables, together), "table")
+        rows = _past_exports(tables, together)
         with store.commit() as commit:
             columns = {export_name(period): EXPORT_COLUMNS for period in together}
             for name in columns:
@@ -55,7 +53,11 @@ def backfill_exports(
 
 
 def _past_exports(tables: OrderTables, periods: Sequence[Period]) -> DataFrame:
-    """The exports of `periods`, told apart by `table`. Each sees only earlier updates."""
+    """The sorted exports of `periods`, told apart by `table`. Each sees only earlier updates.
+
+    Periods overlap, so a version often wins in several. Its lines are joined and shuffled once,
+    and copied only then.
+    """
     visible = {
         export_name(period): in_period(period) & (F.col("updated_at") < instant(period.as_of))
         for period in periods
@@ -63,8 +65,15 @@ def _past_exports(tables: OrderTables, periods: Sequence[Period]) -> DataFrame:
     candidates = tables.versions.where(reduce(or_, visible.values()))
     candidates = candidates.withColumn("table", F.explode(labels_where(visible)))
     winners = top_rows(candidates, ["external_id", "table"], precedence())
-    rows = export_rows(winners.withColumnRenamed("id", "order_id"), tables.items)
-    return with_seller(rows, tables.sellers).select("table", *EXPORT_COLUMNS)
+    order = [F.col("id").alias("order_id"), "external_id", "date", "channel", "seller_id", "status"]
+    # One shuffle by id serves both this grouping and the join.
+    orders = winners.repartition("id").groupBy(order).agg(F.collect_list("table").alias("tables"))
+    return (
+        with_seller(export_rows(orders, tables.items), tables.sellers)
+        .repartitionByRange(*export_ranges())
+        .select(F.explode("tables").alias("table"), *EXPORT_COLUMNS)
+        .sortWithinPartitions("table", *EXPORT_ORDER)
+    )
 
 
 def backfill_totals(stored: Snapshot, periods: Sequence[Period]) -> DataFrame:

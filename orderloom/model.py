@@ -130,3 +130,9 @@ class Period:
     def previous(self) -> "Period":
         """The period of the same length that ends where this one starts."""
         return self.earlier(self.days)
+
+    def at_month_starts(self, months: int) -> list["Period"]:
+        """Periods of the same length that end on the last `months` firsts, oldest first."""
+        latest = self.as_of.year * 12 + self.as_of.month - 1
+        firsts = (divmod(month, 12) for month in range(latest - months + 1, latest + 1))
+        return [Period(self.days, datetime(year, month + 1, 1)) for year, month in firsts]

@@ -13,7 +13,7 @@ from orderloom.functions.amounts import ratio
 from orderloom.functions.times import hours_between
 from orderloom.operators.export import with_totals
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.operators.skew import materialize_if_large
+from orderloom.operators.skew import as_lookup, broadcast_if_small, materialize_if_large
 from orderloom.operators.windows import over_groups, row_number
 
 ANOMALY_PROFILE = "anomaly_profile"
@@ -35,7 +35,7 @@ def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The `TRAITS` of the orders that have a seller id and a channel, and no faulty line."""
     log_price = F.rint(F.log(ratio("revenue", "qty")) * _LOG_UNITS).cast("long")
     priced = items.withColumn("log_price", log_price)
-    usual = materialize_if_large(
+    usual = as_lookup(
         priced.groupBy("sku").agg(ratio(F.sum("log_price"), F.count("log_price")).alias("usual"))
     )
     deviation = F.max(F.abs(F.col("log_price") - F.col("usual"))) / _LOG_UNITS
@@ -73,12 +73,11 @@ def learn_profile(traits: DataFrame) -> DataFrame:
 
 def rank_anomalies(traits: DataFrame, profile: DataFrame) -> DataFrame:
     """Score and rank the orders that a stored `profile` was learned from; 1 is the most unusual."""
-    scored = traits
+    scored, profile = traits, broadcast_if_small(profile)
     for name in TRAITS:
-        bins = profile.where(F.col("trait") == name).select("bin", "surprise")
-        scored = scored.withColumn("bin", _bin(F.col(name))).join(
-            bins.withColumnRenamed("surprise", f"{name}_surprise"), "bin", "left"
-        )
+        surprise = F.col("surprise").alias(f"{name}_surprise")
+        bins = profile.where(F.col("trait") == name).select("bin", surprise)
+        scored = scored.withColumn("bin", _bin(F.col(name))).join(bins, "bin", "left")
     surprises = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in TRAITS}
     largest = F.greatest(
         *(F.struct(it.alias("size"), F.lit(name).alias("trait")) for name, it in surprises.items())

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
+from orderloom.operators.skew import as_lookup, broadcast_if_small
 from orderloom.operators.windows import top_rows
 from orderloom.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def _members(lines: DataFrame) -> tuple[DataFrame, int]:
 
 def _popular_skus(members: DataFrame, min_orders: int) -> DataFrame:
     counts = members.groupBy("sku").agg(F.count("*").alias("orders"))
-    return materialize(counts.where(F.col("orders") >= min_orders))
+    return broadcast_if_small(materialize(counts.where(F.col("orders") >= min_orders)))
 
 
 def frequent_sets(lines: DataFrame, one_in: int = 1000, min_orders: int = 5) -> DataFrame:
@@ -62,18 +63,19 @@ def sku_pairs(lines: DataFrame, min_orders: int = 3, tile_skus: int = TILE_SKUS)
     """
     members, basket_count = _members(lines)
     skus = _popular_skus(members, min_orders)
-    members = members.join(skus, "sku", "left_semi")
     oversized = materialize(_basket_sizes(members).where(F.col("size") > tile_skus))
+    oversized = broadcast_if_small(oversized)
+    members = members.join(skus, "sku", "left_semi")
 
     in_oversized = materialize(members.join(oversized, "order_id"))
     held = top_rows(in_oversized, ["sku"], [F.desc("size"), "order_id"], min_orders - 1)
     released = in_oversized.join(held, ["order_id", "sku"], "left_anti").drop("size")
-    released = released.join(materialize(_basket_sizes(released)), "order_id")
+    released = released.join(as_lookup(_basket_sizes(released)), "order_id")
     ordinary = members.join(oversized, "order_id", "left_anti").withColumn("size", F.lit(1))
     met = _count_pairs(ordinary.unionByName(released), F.ceil(F.col("size") / tile_skus))
 
     held_lists = held.groupBy("sku").agg(F.collect_list("order_id").alias("held"))
-    pairs = _add_held_baskets(met, materialize(held_lists), in_oversized)
+    pairs = _add_held_baskets(met, as_lookup(held_lists), broadcast_if_small(in_oversized))
     pairs = _with_both_skus(pairs.where(F.col("pair_orders") >= min_orders), skus, "orders")
     confidence = ratio("pair_orders", "orders_a")
     return pairs.select(

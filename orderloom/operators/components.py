@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import broadcast_if_small
 from orderloom.sources.scratch import materialize
 
 
@@ -19,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(_merge_targets(edges, len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "target"), end).withColumn(end, F.col("target"))
-            edges = edges.select("a", "b")
+            edges = edges.join(broadcast_if_small(merge.toDF(end, "target")), end)
+            edges = edges.withColumn(end, F.col("target")).select("a", "b")
         edges = _simplified(edges)
     if not merges:
         return edges.toDF("node", "component")
@@ -28,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Follow the merges back from the last, small graph to the first.
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        onward = merge.join(labels.toDF("target", "component"), "target", "left")
-        final = F.coalesce("component", "target").alias("component")
+        onward = merge.join(broadcast_if_small(labels.toDF("target", "final")), "target", "left")
+        final = F.coalesce("final", "target").alias("component")
         labels = materialize(onward.select("node", final))
     return labels
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import line_margin, total
 from orderloom.functions.columns import named
 from orderloom.model import OrderTables, Period
-from orderloom.operators.skew import join_children
+from orderloom.operators.skew import broadcast_if_small, join_children
 from orderloom.operators.versions import winning_orders
 
 # The columns of the export and its row order.
@@ -27,12 +27,9 @@ EXPORT_ORDER = ("date", "order_id", "sku")
 
 
 def with_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add `seller`, the name for `seller_id`; null if that is missing or unknown.
-
-    There is no hint: Spark broadcasts the sellers as long as their size is under its threshold.
-    """
+    """Add `seller`, the name for `seller_id`; null if that is missing or unknown."""
     names = sellers.select(F.col("id").alias("seller_id"), F.col("name").alias("seller"))
-    return orders.join(names, "seller_id", "left")
+    return orders.join(broadcast_if_small(names), "seller_id", "left")
 
 
 def named_orders(tables: OrderTables, period: Period | None = None) -> DataFrame:
@@ -56,12 +53,13 @@ def order_export(tables: OrderTables, period: Period) -> DataFrame:
     return with_seller(rows, tables.sellers).select(*EXPORT_COLUMNS)
 
 
-def sort_export(export: DataFrame, *leading: str) -> DataFrame:
-    """Sort by any `leading` columns and then in `EXPORT_ORDER`.
+def export_ranges() -> list[Column | str]:
+    """`EXPORT_ORDER` with ties by input partition, which spreads masses of equal lines."""
+    return [*EXPORT_ORDER, F.spark_partition_id()]
 
-    Ties go by input partition, so that masses of equal lines are not all sorted by one task.
-    """
-    return export.orderBy(*leading, *EXPORT_ORDER, F.spark_partition_id())
+
+def sort_export(export: DataFrame) -> DataFrame:
+    return export.orderBy(export_ranges())
 
 
 def _line_sums() -> dict[str, Column]:

@@ -1,10 +1,13 @@
 """What an order's versions say together: its states over time, and what deduplication hides."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
-from orderloom.functions.times import SECONDS_PER_HOUR, seconds_between
+from orderloom.functions.times import SECONDS_PER_HOUR, instant, seconds_between
 from orderloom.model import Period
 from orderloom.operators.export import order_lines, with_totals
 from orderloom.operators.versions import deciding_time, in_period, precedence
@@ -45,6 +48,13 @@ def order_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def states_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """The states of an `order_history` that held at each of `moments`, named in `as_of`."""
+    as_of = F.col("as_of")
+    holds = (F.col("valid_from") <= as_of) & (F.isnull("valid_to") | (as_of < F.col("valid_to")))
+    return history.withColumn("as_of", F.explode(F.array(*map(instant, moments)))).where(holds)
+
+
 def status_transitions(versions: DataFrame) -> DataFrame:
     """How often and how fast one version's status is followed by the next one's."""
     steps = over_groups(versions, _KEY, _BY_UPDATE, before=previous_row("status", "updated_at"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import hours, seconds_between
 from orderloom.operators.components import connected_components
 from orderloom.operators.export import item_totals
-from orderloom.operators.skew import materialize_if_large
+from orderloom.operators.skew import as_lookup, broadcast_if_small, materialize_if_large
 from orderloom.operators.windows import OrderedGroups, last_filled, next_row, previous_row
 from orderloom.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ def _spelling_links(orders: DataFrame) -> DataFrame:
     """
     keyed = orders.withColumn("key", normalized_key(F.col("external_id")))
     misspelt = keyed.where(F.col("key") != F.col("external_id"))
-    anchors = materialize_if_large(misspelt.groupBy("key").agg(F.min("order_id").alias("b")))
+    anchors = as_lookup(misspelt.groupBy("key").agg(F.min("order_id").alias("b")))
     return keyed.join(anchors, "key").select(F.col("order_id").alias("a"), "b")
 
 
@@ -98,8 +98,8 @@ def identity_clusters(orders: DataFrame, items: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("order_id").alias("lowest_id"), F.count("*").alias("size")
     )
-    linked = members.join(materialize_if_large(clusters), "component")
-    return orders.join(linked, "order_id", "left").select(
+    linked = members.join(as_lookup(clusters), "component")
+    return orders.join(broadcast_if_small(linked), "order_id", "left").select(
         "order_id",
         "external_id",
         F.coalesce("lowest_id", "order_id").alias("cluster_id"),

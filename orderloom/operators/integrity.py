@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import total
 from orderloom.functions.columns import labels_where
 from orderloom.model import CHANNELS, STATUSES, TEXT, OrderTables
+from orderloom.operators.skew import as_lookup
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -19,9 +20,13 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The `children` whose `column` is filled but is no `id` of `parents`."""
-    known = parents.select(F.col("id").alias(column))
-    return children.where(F.col(column).isNotNull()).join(known, column, "left_anti")
+    """The `children` whose `column` is filled but is no `id` of `parents`.
+
+    Only distinct ids are shuffled to find the unknown ones, which are usually few.
+    """
+    used = children.select(column).dropna().distinct()
+    unknown = used.join(parents.select(F.col("id").alias(column)), column, "left_anti")
+    return children.join(as_lookup(unknown), column, "left_semi")
 
 
 def broken_references(tables: OrderTables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import ratio, total
 from orderloom.functions.times import within
 from orderloom.model import CATEGORIES, Period
-from orderloom.operators.skew import materialize_if_large
+from orderloom.operators.skew import as_lookup, materialize_if_large
 from orderloom.operators.versions import in_period
 from orderloom.operators.windows import (
     group_sum,
@@ -133,7 +133,7 @@ def price_outliers(lines: DataFrame, factor: int = 2, min_lines: int = 5) -> Dat
     size = F.col("group_size")
     in_middle = (2 * F.col("first_rank") <= size + 2) & (2 * F.col("last_rank") >= size)
     price = ["unit_price", "qty", "revenue"]
-    middles = materialize_if_large(
+    middles = as_lookup(
         value_ranks(priced, ["sku"], price)
         .where(in_middle & (size >= min_lines))
         .groupBy("sku")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import computed_once, named, null_columns
 from orderloom.functions.fields import to_declared_type
 from orderloom.model import Table
-from orderloom.operators.skew import materialize_if_large
+from orderloom.operators.skew import as_lookup
 
 ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id"
 
@@ -36,7 +36,7 @@ def with_verdict(records: DataFrame, table: Table) -> DataFrame:
 
     # Only keys and places are shuffled, and a key of any frequency is one row per task.
     place = F.struct("file_name", "line_no")
-    repeated = materialize_if_large(
+    repeated = as_lookup(
         records.where(complete)
         .groupBy(table.key)
         .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
@@ -47,6 +47,24 @@ def with_verdict(records: DataFrame, table: Table) -> DataFrame:
     return judged.select(*records.columns, verdict.alias("verdict"))
 
 
+def file_audit(text: DataFrame, headers: DataFrame, table: Table) -> DataFrame:
+    """Per file: its records by verdict, and those with fewer or more fields than its header."""
+    typed = _with_typed(text, table, table.required)
+    records = with_verdict(typed.select("file_name", "line_no", "surplus_fields", "typed.*"), table)
+    verdicts = (ACCEPTED, MISSING_VALUE, REPEATED_ID)
+    return (
+        records.unionByName(headers.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count("verdict").alias("record_count"),
+            *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts),
+            F.count_if(F.col("surplus_fields") < 0).alias("too_short"),
+            F.count_if(F.col("surplus_fields") > 0).alias("too_long"),
+            F.min(F.when(F.col("verdict") != ACCEPTED, F.col("line_no"))).alias("first_rejected"),
+        )
+    )
+
+
 def missing_values(text: DataFrame, table: Table) -> DataFrame:
     """Per required column: how many records lack a value, and how many hold unreadable text."""
     counts = []

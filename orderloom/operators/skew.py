@@ -13,7 +13,7 @@ DEFAULT_GROUP_ROWS = 100_000
 SAMPLES_PER_GROUP = 16
 
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 10 << 20
 _TYPICAL_ROW_BYTES = 100
 
 
@@ -22,11 +22,15 @@ def group_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the files that `frame` reads. A source of unknown size counts as huge."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether the inputs of `frame` are so small that skew cannot matter. Runs no job."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return size <= group_rows(frame) * _TYPICAL_ROW_BYTES
+    return _input_bytes(frame) <= min(group_rows(frame) * _TYPICAL_ROW_BYTES, MAX_BROADCAST_BYTES)
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -34,16 +38,21 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if fits_one_task(frame) else materialize(frame)
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure `frame` and mark it for broadcast only if it is within `limit` bytes.
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark an extract of at most `MAX_BROADCAST_BYTES` of files for broadcast.
+
+    Beyond that the join is a shuffled one, in which adaptive execution splits hot keys.
+    """
+    return F.broadcast(frame) if fits_one_task(frame) else frame
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare a summary of a large input for being joined to many rows.
 
-    This is for a small extract of a large input, whose size Spark would learn only after it had
-    started to shuffle the other side. Beyond the limit the join is an ordinary shuffled one.
+    Spark would learn its size only after it had begun to shuffle those rows. Storing it first
+    shows whether it can be broadcast, which spares them the shuffle.
     """
-    if fits_one_task(frame):
-        return frame
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(frame) if size <= limit else frame
+    return broadcast_if_small(materialize_if_large(frame))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -72,7 +81,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -> DataFrame:
-    """Join the one or few parents of each `key` to its many children; `how` is `inner` or `left`.
+    """Join one parent per `key` to its many children; `how` is `inner` or `left`.
 
     Adaptive execution cannot split the right side of a left join, nor a join whose partitioning
     an aggregate reuses. So the children of hot keys are not shuffled at all: the parents of

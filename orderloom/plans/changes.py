@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.amounts import money_as_double
 from orderloom.jobs.merge import CURRENT_ORDERS, merge_feeds, rebuild_current_orders
-from orderloom.model import ORDERS, Period
+from orderloom.model import ITEM_FEED, ORDER_FEED, ORDER_ITEMS, ORDERS, Period
 from orderloom.operators import sales
-from orderloom.operators.messages import added_lines, apply_versions, compare_tables
+from orderloom.operators.messages import added_lines, apply_versions, compare_tables, daily_traffic
 from orderloom.operators.versions import winning_versions
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
 from orderloom.plans.shared_sql import (
@@ -15,6 +15,7 @@ from orderloom.plans.shared_sql import (
     IN_PERIOD,
     ITEM_MESSAGES,
     MERGED_VERSIONS,
+    ORDER_MESSAGES,
     WINNERS,
     export_of,
     summary_of,
@@ -52,12 +53,13 @@ def merge_current_orders(
     """Merge the order feed into a stored table of winners; returns each key's outcome."""
     data = DataFolder(spark, data_dir)
     store = output_store(spark, output)
+    starting = winning_versions(data.versions)
     if CURRENT_ORDERS not in store:
         with store.commit() as commit:
             commit.replace(ORDERS.name, data.versions)
             rebuild_current_orders(commit)
+        starting = store.read(CURRENT_ORDERS)
     merge_feeds(store, data.order_feed)
-    starting = winning_versions(data.versions)
     return compare_tables(starting, store.read(CURRENT_ORDERS), ["external_id"])
 
 
@@ -66,6 +68,40 @@ MERGE_CURRENT_ORDERS_SQL = _outcomes(
 )
 
 
+def merge_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the item feed to a stored copy of the lines; returns them with their message ids."""
+    data = DataFolder(spark, data_dir)
+    store = output_store(spark, output)
+    if ORDER_ITEMS.name not in store:
+        with store.commit() as commit:
+            commit.replace(ORDER_ITEMS.name, data.items)
+    merge_feeds(store, item_messages=data.item_feed)
+    return money_as_double(store.read(ORDER_ITEMS.name).select(*ORDER_ITEMS.columns, "msg_id"))
+
+
+MERGE_ORDER_ITEMS_SQL = f"""
+SELECT order_id, sku, qty, revenue::DOUBLE AS revenue, cost::DOUBLE AS cost, msg_id
+FROM (FROM order_items UNION ALL BY NAME FROM {ITEM_MESSAGES})"""
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, repeated deliveries and incomplete messages per feed and day of sending."""
+    data = DataFolder(spark, data_dir)
+    orders = daily_traffic(data.order_feed, ORDER_FEED)
+    return orders.unionByName(daily_traffic(data.item_feed, ITEM_FEED))
+
+
+FEED_HEALTH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, sent_at::DATE AS sent_day, count(DISTINCT msg_id) AS message_count,
+           count(*) - message_count AS repeat_count,
+           count(DISTINCT msg_id) FILTER (msg_id NOT IN (SELECT msg_id FROM {complete}))
+               AS incomplete_count
+    FROM {feed} GROUP BY sent_day"""
+    for feed, complete in (("order_feed", ORDER_MESSAGES), ("item_feed", ITEM_MESSAGES))
+)
+
+
 def summary_restatement(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

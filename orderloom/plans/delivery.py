@@ -10,7 +10,13 @@ from orderloom.jobs.load import LoadResult, load_delivery, loaded_records, store
 from orderloom.model import ORDER_ITEMS, ORDERS, SELLERS, TABLES, Table
 from orderloom.operators.export import with_seller, with_totals
 from orderloom.operators.integrity import duplicate_keys
-from orderloom.operators.records import MISSING_VALUE, REPEATED_ID, missing_values, typed_records
+from orderloom.operators.records import (
+    MISSING_VALUE,
+    REPEATED_ID,
+    file_audit,
+    missing_values,
+    typed_records,
+)
 from orderloom.plans.defaults import output_store
 from orderloom.plans.delivery_sql import judged_records, text_records
 from orderloom.sources.folder import DataFolder
@@ -66,6 +72,32 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
 )
 
 
+def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would make of each delivered file, to see which ones to send back."""
+    delivery = DataFolder(spark, data_dir).delivery()
+
+    def audit(table: Table) -> DataFrame:
+        files = delivery[table.name]
+        return file_audit(files.records(table), files.headers, table)
+
+    return _stacked({table.name: audit(table) for table in TABLES})
+
+
+DELIVERY_FILE_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, file_name, count(verdict) AS record_count,
+           count(*) FILTER (verdict = 'accepted') AS accepted,
+           count(*) FILTER (verdict = 'missing_value') AS missing_value,
+           count(*) FILTER (verdict = 'repeated_id') AS repeated_id,
+           count(*) FILTER (surplus_fields < 0) AS too_short,
+           count(*) FILTER (surplus_fields > 0) AS too_long,
+           min(line_no) FILTER (verdict <> 'accepted') AS first_rejected
+    FROM {table.name}_csv LEFT JOIN {text_records(table)} USING (file_name, line_no)
+    LEFT JOIN {judged_records(table)} USING (file_name, line_no) GROUP BY file_name"""
+    for table in TABLES
+)
+
+
 def _load(store: TableStore, data_dir: str, table: Table) -> DataFrame:
     load_delivery(store, {table.name: DataFolder(store.spark, data_dir).csv_files(table)})
     return money_as_double(loaded_records(store, table))

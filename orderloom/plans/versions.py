@@ -1,6 +1,7 @@
 """Queries about the versions of orders: which one wins, and what the others say."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_as_double
 from orderloom.model import Period
@@ -60,6 +61,25 @@ SELECT *, lead(valid_from) OVER (PARTITION BY external_id ORDER BY state_no) AS
 FROM states"""
 
 
+def monthly_order_states(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, months: int = 6
+) -> DataFrame:
+    """How many orders stood in each channel and status on the first of each recent month."""
+    moments = [it.as_of for it in period.at_month_starts(months)]
+    states = history.states_at(history.order_history(DataFolder(spark, data_dir).versions), moments)
+    return states.groupBy("as_of", "channel", "status").agg(F.count("*").alias("orders_count"))
+
+
+MONTHLY_ORDER_STATES_SQL = """
+WITH latest AS (
+    SELECT *
+    FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH) t(as_of)
+    JOIN order_versions ON updated_at <= as_of
+    QUALIFY row_number()
+            OVER (PARTITION BY as_of, external_id ORDER BY updated_at DESC, id DESC) = 1)
+SELECT as_of, channel, status, count(*) AS orders_count FROM latest GROUP BY ALL"""
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and after how many hours, orders move from one status to the next."""
     return history.status_transitions(DataFolder(spark, data_dir).versions)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import computed_once
 from orderloom.functions.fields import field_text, field_texts, split_fields
 from orderloom.model import Table
-from orderloom.operators.skew import broadcast_if_small
+from orderloom.operators.skew import as_lookup, broadcast_if_small
 from orderloom.operators.windows import next_row, over_groups, row_number
 from orderloom.sources.scratch import materialize
 
@@ -61,7 +61,8 @@ class CsvFiles:
 
     def without(self, records: DataFrame) -> "CsvFiles":
         """The same files without the lines that `records` names by `file_name` and `line_no`."""
-        return CsvFiles(self.lines.join(records.select(_PLACE), _PLACE, "left_anti"), self.headers)
+        unwanted = broadcast_if_small(records.select(_PLACE))
+        return CsvFiles(self.lines.join(unwanted, _PLACE, "left_anti"), self.headers)
 
     def join_quoted_breaks(self) -> "CsvFiles":
         """Make one line of each record with line breaks in quoted fields, numbered as its first.
@@ -108,7 +109,7 @@ class CsvFiles:
         )
         return (
             self.lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(broadcast_if_small(layouts), "file_name", "left")
+            .join(as_lookup(layouts), "file_name", "left")
             .withColumn("fields", computed_once(split_fields("line")))
             .select(
                 "file_name",

@@ -102,7 +102,7 @@ def test_sql_binds_parameters_and_leaves_no_views(spark, tables):
 
 
 def test_backfill_resumes_and_redoes_single_exports(spark, tables, tmp_path, monkeypatch):
-    periods = backfill.month_starts(PERIOD, 3)
+    periods = PERIOD.at_month_starts(3)
     route = Commit.route
 
     def stop_in_second_pass(commit, *args):
@@ -132,5 +132,5 @@ def test_period_rules():
     ahead = timezone(timedelta(hours=3))
     assert Period(1, datetime(2024, 3, 3, 2, tzinfo=ahead)).cutoff == datetime(2024, 3, 1, 23)
     assert abs(Period().as_of - datetime.now(UTC).replace(tzinfo=None)) < timedelta(minutes=1)
-    over_new_year = backfill.month_starts(Period(90, datetime(2025, 1, 15, 8)), 2)
+    over_new_year = Period(90, datetime(2025, 1, 15, 8)).at_month_starts(2)
     assert [it.as_of for it in over_new_year] == [datetime(2024, 12, 1), datetime(2025, 1, 1)]

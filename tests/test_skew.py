@@ -66,10 +66,11 @@ def test_hot_children_join_like_the_others(strained, lopsided, how):
     assert_same_rows(rows_of(joined), rows_of(parents.join(lopsided, "key", how)))
 
 
-def test_a_broadcast_needs_a_measured_size(lopsided):
-    keys = lopsided.select("key").distinct()
-    assert "Broadcast" in plan_of(lopsided.join(skew.broadcast_if_small(keys), "key"))
-    assert "Broadcast" not in plan_of(lopsided.join(skew.broadcast_if_small(keys, 100), "key"))
+def test_a_lookup_is_broadcast_only_if_its_stored_size_is_small(strained):
+    rows = strained.range(20_000).withColumn("key", F.xxhash64("id"))
+    few, many = (skew.as_lookup(rows.select("key").limit(count)) for count in (5, 10_000))
+    assert "Broadcast" in plan_of(rows.join(few, "key"))
+    assert "Broadcast" not in plan_of(rows.join(many, "key"))
 
 
 def test_identical_export_rows_are_sorted_by_several_tasks(spark):

@@ -129,11 +129,12 @@ def tables(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Rewrite a store's tables that have merged changes as plain files."""
+    """Rewrite a store's tables that have grown by merges or appends as one folder each."""
     store = TableStore(spark, args.output)
     with store.commit() as commit:
-        for name in filter(store.has_changes, store.names):
-            commit.compact(name)
+        for name in store.names:
+            if store.has_changes(name) or len(store.paths(name)) > 1:
+                commit.compact(name)
     return DONE
 
 

@@ -21,7 +21,7 @@ def _members(lines: DataFrame) -> tuple[DataFrame, int]:
 
 def _popular_skus(members: DataFrame, min_orders: int) -> DataFrame:
     counts = members.groupBy("sku").agg(F.count("*").alias("orders"))
-    return broadcast_if_small(materialize(counts.where(F.col("orders") >= min_orders)))
+    return as_lookup(counts.where(F.col("orders") >= min_orders))
 
 
 def frequent_sets(lines: DataFrame, one_in: int = 1000, min_orders: int = 5) -> DataFrame:
@@ -63,8 +63,7 @@ def sku_pairs(lines: DataFrame, min_orders: int = 3, tile_skus: int = TILE_SKUS)
     """
     members, basket_count = _members(lines)
     skus = _popular_skus(members, min_orders)
-    oversized = materialize(_basket_sizes(members).where(F.col("size") > tile_skus))
-    oversized = broadcast_if_small(oversized)
+    oversized = as_lookup(_basket_sizes(members).where(F.col("size") > tile_skus))
     members = members.join(skus, "sku", "left_semi")
 
     in_oversized = materialize(members.join(oversized, "order_id"))

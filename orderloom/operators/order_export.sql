@@ -9,15 +9,24 @@ WITH best AS (
     WHERE date >= CAST(:as_of AS TIMESTAMP_NTZ) - make_dt_interval(:days)
     GROUP BY external_id
 ),
-winners AS (SELECT external_id, version.* FROM best),
--- An inner and an anti join instead of one left join, whose right side Spark could not split if
--- one order held a large part of the lines.
+winners AS (
+    SELECT external_id, version.*,
+           size(:hot_orders) > 0 AND array_contains(:hot_orders, version.order_id) AS hot
+    FROM best
+),
+items AS (
+    SELECT *, size(:hot_orders) > 0 AND array_contains(:hot_orders, order_id) AS in_hot_order
+    FROM order_items
+),
+-- The lines of the few huge orders, if there are any, stay in place instead of being shuffled.
 export_rows AS (
-    SELECT winners.*, sku, qty, revenue, cost
-    FROM winners JOIN order_items USING (order_id)
+    SELECT *
+    FROM (SELECT * FROM winners WHERE NOT hot)
+    LEFT JOIN (SELECT * FROM items WHERE NOT in_hot_order) USING (order_id)
     UNION ALL
-    SELECT winners.*, NULL, NULL, NULL, NULL
-    FROM winners ANTI JOIN (SELECT DISTINCT order_id FROM order_items) USING (order_id)
+    SELECT /*+ BROADCAST(huge) */ *
+    FROM (SELECT * FROM winners WHERE hot) AS huge
+    JOIN items USING (order_id)
 )
 SELECT order_id, date, channel, name AS seller, external_id, sku, qty, revenue, cost,
        revenue - cost AS margin, status

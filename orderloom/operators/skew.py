@@ -52,7 +52,10 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     Spark would learn its size only after it had begun to shuffle those rows. Storing it first
     shows whether it can be broadcast, which spares them the shuffle.
     """
-    return broadcast_if_small(materialize_if_large(frame))
+    if not fits_one_task(frame):
+        # Rebalancing keeps a few rows from being scattered over thousands of files.
+        frame = materialize(frame.hint("rebalance"))
+    return broadcast_if_small(frame)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

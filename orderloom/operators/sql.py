@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from orderloom.model import TABLES, OrderTables, Period
-from orderloom.operators.skew import broadcast_if_small
+from orderloom.operators.skew import broadcast_if_small, hot_keys
 
 # The export in Spark SQL, as a starting point for one's own statements.
 EXPORT_STATEMENT = files(__package__).joinpath("order_export.sql").read_text(encoding="utf-8")
@@ -18,11 +18,14 @@ def run_sql(
     """Run a query that reads `sellers`, `orders` and `order_items`.
 
     `:days` and `:as_of` (ISO text) are bound from `period`, and other markers from `parameters`.
-    The three names hold for this query only, so views of the session stay untouched.
+    `:hot_orders` lists the ids of the orders with too many lines for one task. The table names hold
+    for this query only, so views of the session stay untouched.
     """
     tables = tables._replace(sellers=broadcast_if_small(tables.sellers))
     views = {table.name: rows for table, rows in zip(TABLES, tables, strict=True)}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
     query = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     bound = {"days": period.days, "as_of": period.as_of.isoformat(), **(parameters or {})}
+    if ":hot_orders" in text and "hot_orders" not in bound:
+        bound["hot_orders"] = hot_keys(tables.items, "order_id")
     return tables.versions.sparkSession.sql(f"WITH {definitions} (\n{query}\n)", bound, **views)

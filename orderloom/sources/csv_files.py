@@ -47,8 +47,8 @@ class CsvFiles:
         )
         last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
         shift = (last_line_no - F.col("last_read")).alias("shift")
-        summary = materialize(sizes.select("file_name", "block", shift))
-        numbered = blocks.join(broadcast_if_small(summary), ["file_name", "block"]).withColumn(
+        shifts = as_lookup(sizes.select("file_name", "block", shift))
+        numbered = blocks.join(shifts, ["file_name", "block"]).withColumn(
             "line_no", F.col("read_order") + F.col("shift")
         )
         headers = cls.from_lines(numbered.where("block = 0")).headers

@@ -1,3 +1,4 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,6 +12,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # Tests plan far more than they compute, so the JVM's optimizing compiler would not pay off.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_OUTCOME = pytest.StashKey()
 
 
 @pytest.fixture(scope="session")
@@ -45,26 +47,29 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def _case_pool():
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def each_case(request, spark, _case_pool):
-    """Run `check(**parameters)` for this case of a parametrized test.
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's tests that are marked `side_by_side` at once, as small Spark jobs mostly wait.
 
-    Small Spark jobs mostly wait, so the first case starts all selected cases side by side.
+    The first of them starts all. Each then reports its own outcome. Such tests may take parameters,
+    `tmp_path`, and fixtures of module or session scope.
     """
-    pool, started = _case_pool
-
-    def run(check):
-        if request.node.nodeid not in started:
-            for item in request.session.items:
-                if item.function is request.function:
-                    started[item.nodeid] = pool.submit(check, **item.callspec.params)
-        started[request.node.nodeid].result()
-
-    return run
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for item in pyfuncitem.session.items:
+                if item.module is pyfuncitem.module and item.get_closest_marker("side_by_side"):
+                    arguments = _arguments(item, pyfuncitem._request)
+                    item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(item, request):
+    given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+    given["tmp_path"] = request.getfixturevalue("tmp_path_factory").mktemp("case")
+    return {
+        name: given[name] if name in given else request.getfixturevalue(name)
+        for name in inspect.signature(item.function).parameters
+    }

@@ -13,6 +13,8 @@ from orderloom.operators import baskets, products
 from orderloom.operators.components import connected_components
 from tests.comparing import frame_of, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def basket_lines(spark, contents):
     rows = [(order_id, sku) for order_id, skus in enumerate(contents) for sku in skus]
@@ -26,18 +28,15 @@ def test_conversion_ratios_round_like_numpy(spark):
 
 
 @pytest.mark.parametrize("min_orders", [1, 3])
-def test_pairs_are_exact_with_oversized_baskets(spark, min_orders, each_case):
-    def check(min_orders):
-        rng = random.Random(5)
-        skus = [f"S{number}" for number in range(40)]
-        sizes = [40, 39, 25, 12, 12, *rng.choices(range(1, 8), k=60)]
-        contents = [rng.sample(skus, size) * 2 for size in sizes]
-        counts = Counter(pair for it in contents for pair in combinations(sorted(set(it)), 2))
-        pairs = baskets.sku_pairs(basket_lines(spark, contents), min_orders, tile_skus=4)
-        expected = [(*pair, count) for pair, count in counts.items() if count >= min_orders]
-        assert sorted(row[:3] for row in rows_of(pairs)) == sorted(expected)
-
-    each_case(check)
+def test_pairs_are_exact_with_oversized_baskets(spark, min_orders):
+    rng = random.Random(5)
+    skus = [f"S{number}" for number in range(40)]
+    sizes = [40, 39, 25, 12, 12, *rng.choices(range(1, 8), k=60)]
+    contents = [rng.sample(skus, size) * 2 for size in sizes]
+    counts = Counter(pair for it in contents for pair in combinations(sorted(set(it)), 2))
+    pairs = baskets.sku_pairs(basket_lines(spark, contents), min_orders, tile_skus=4)
+    expected = [(*pair, count) for pair, count in counts.items() if count >= min_orders]
+    assert sorted(row[:3] for row in rows_of(pairs)) == sorted(expected)
 
 
 def test_huge_baskets_are_not_squared(spark):

@@ -19,6 +19,8 @@ from orderloom.sources.store import TableStore
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, frame_of, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 READINGS = {
     WHOLE: {
         "7": 7,

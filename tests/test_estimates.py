@@ -10,12 +10,14 @@ from orderloom.plans.shared_sql import EXPORT
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import connect, rows_of
 
+pytestmark = pytest.mark.side_by_side
+on_both = pytest.mark.parametrize("tables", ["sample", "hostile"])
 
-@pytest.fixture(scope="module", params=["sample", "hostile"])
-def folder(request, samples, tmp_path_factory):
-    if request.param == "sample":
-        return samples / "sf0.1"
-    return write_tables(tmp_path_factory.mktemp("hostile"), **awkward_tables())
+
+@pytest.fixture(scope="module")
+def folders(samples, tmp_path_factory):
+    hostile = write_tables(tmp_path_factory.mktemp("hostile"), **awkward_tables())
+    return {"sample": samples / "sf0.1", "hostile": hostile}
 
 
 def paired(estimated, folder, statement):
@@ -33,14 +35,18 @@ def assert_close_counts(pairs):
         assert guesses == pytest.approx(truths, rel=0.05, abs=2)
 
 
-def test_summary_counts(spark, folder):
+@on_both
+def test_summary_counts(spark, folders, tables):
+    folder = folders[tables]
     statement = f"""
         SELECT channel, seller, count(sku), count(DISTINCT order_id), count(DISTINCT sku)
         FROM {EXPORT} WHERE seller IS NOT NULL GROUP BY channel, ROLLUP (seller)"""
     assert_close_counts(paired(estimates.approx_summary_counts(spark, folder), folder, statement))
 
 
-def test_rolling_orders(spark, folder):
+@on_both
+def test_rolling_orders(spark, folders, tables):
+    folder = folders[tables]
     statement = """
         SELECT channel, today, count(*) FILTER (date::DATE = today),
                count(DISTINCT external_id) FILTER (date::DATE > today - 7),
@@ -51,7 +57,9 @@ def test_rolling_orders(spark, folder):
     assert_close_counts(paired(estimates.approx_rolling_orders(spark, folder), folder, statement))
 
 
-def test_margin_quantiles(spark, folder):
+@on_both
+def test_margin_quantiles(spark, folders, tables):
+    folder = folders[tables]
     statement = f"""
         SELECT channel, unnest([1, 5, 25, 50, 75, 95, 99]), list(margin::DOUBLE ORDER BY margin)
         FROM {EXPORT} WHERE sku IS NOT NULL GROUP BY channel"""
@@ -62,7 +70,9 @@ def test_margin_quantiles(spark, folder):
         assert 100 * below <= (percent + 0.5) * count and 100 * through >= (percent - 0.5) * count
 
 
-def test_heavy_skus(spark, folder):
+@on_both
+def test_heavy_skus(spark, folders, tables):
+    folder = folders[tables]
     with connect(folder) as database:
         exact = dict(database.sql("SELECT sku, count(*) FROM order_items GROUP BY 1").fetchall())
     lines = sum(exact.values())

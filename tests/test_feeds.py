@@ -14,6 +14,8 @@ from orderloom.sources.store import TableStore
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 TABLES = awkward_tables()
 FEEDS = ("order_feed", "item_feed")
 FEED_STREAMS = [name for name in QUERIES if name.startswith("stream_") and "csv" not in name]
@@ -28,27 +30,24 @@ def stop_before(folder, *records):
 
 
 @pytest.mark.parametrize("name", FEED_STREAMS)
-def test_streams_survive_late_messages_and_stops(name, each_case, strained, tmp_path):
-    def check(name):
-        arrived, output = tmp_path / name / "in", tmp_path / name / "out"
-        write_table(arrived / "sellers.parquet", "sellers", TABLES["sellers"])
-
-        def deliver(part):
-            """The first part holds early messages only. Copies may fall into different parts."""
-            for feed in FEEDS:
-                parts = defaultdict(list)
-                for place, row in enumerate(TABLES[feed]):
-                    parts[place % 3 or row[1].day // 4].append(row)
-                write_table(arrived / f"{feed}.parquet/{part}.parquet", feed, parts[part])
-            assert_matches_sql(QUERIES[name](strained, arrived, output=output), name, arrived)
-
-        deliver(0)
-        stop_before(output, "_checkpoint/commits/0")
-        deliver(1)
-        stop_before(output, "_checkpoint/commits/1", "_commits/000000002.json")
-        deliver(2)
-
-    each_case(check)
+def test_streams_survive_late_messages_and_stops(name, strained, tmp_path):
+    arrived, output = tmp_path / "in", tmp_path / "out"
+    write_table(arrived / "sellers.parquet", "sellers", TABLES["sellers"])
+
+    def deliver(part):
+        """The first part holds early messages only. Copies may fall into different parts."""
+        for feed in FEEDS:
+            parts = defaultdict(list)
+            for place, row in enumerate(TABLES[feed]):
+                parts[place % 3 or row[1].day // 4].append(row)
+            write_table(arrived / f"{feed}.parquet/{part}.parquet", feed, parts[part])
+        assert_matches_sql(QUERIES[name](strained, arrived, output=output), name, arrived)
+
+    deliver(0)
+    stop_before(output, "_checkpoint/commits/0")
+    deliver(1)
+    stop_before(output, "_checkpoint/commits/1", "_commits/000000002.json")
+    deliver(2)
 
 
 def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_message(spark, tmp_path):

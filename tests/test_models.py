@@ -13,6 +13,8 @@ from orderloom.sources.store import TableStore
 from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, connect, frame_of, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 TRAIT_SCHEMA = "seller_id bigint, cancel_rate double, items_per_order double, loss_rate double"
 TOTALS_SCHEMA = "seller_id bigint, channel string, items_count bigint, status string"
 

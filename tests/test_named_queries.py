@@ -8,6 +8,8 @@ from orderloom.plans.catalog import QUERIES
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, plan_of, rows_of, sql_of
 
+pytestmark = pytest.mark.side_by_side
+
 # The streams meet the hostile tables batch by batch, in their own tests.
 BATCH_QUERIES = [name for name in QUERIES_WITH_SQL if not name.startswith("stream_")]
 
@@ -23,30 +25,24 @@ def empty(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_sample_tables(name, each_case, spark, samples):
-    def check(name):
-        result = QUERIES[name](spark, samples / "sf0.001")
-        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
-        assert_matches_sql(result, name, samples / "sf0.001")
-
-    each_case(check)
+def test_on_sample_tables(name, spark, samples):
+    result = QUERIES[name](spark, samples / "sf0.001")
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_matches_sql(result, name, samples / "sf0.001")
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_hostile_tables(name, each_case, strained, hostile):
-    each_case(lambda name: assert_matches_sql(QUERIES[name](strained, hostile), name, hostile))
+def test_on_hostile_tables(name, strained, hostile):
+    assert_matches_sql(QUERIES[name](strained, hostile), name, hostile)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(name, each_case, spark, empty):
-    def check(name):
-        result = QUERIES[name](spark, empty)
-        if sql_of(name):
-            assert_matches_sql(result, name, empty)
-        elif name == "generate_and_report":
-            filled = {row[:2] for row in rows_of(result) if row[1]}
-            assert filled == {("sellers", 30), ("conversion", 5)}
-        else:
-            assert rows_of(result) == []
-
-    each_case(check)
+def test_on_empty_tables(name, spark, empty):
+    result = QUERIES[name](spark, empty)
+    if sql_of(name):
+        assert_matches_sql(result, name, empty)
+    elif name == "generate_and_report":
+        filled = {row[:2] for row in rows_of(result) if row[1]}
+        assert filled == {("sellers", 30), ("conversion", 5)}
+    else:
+        assert rows_of(result) == []

@@ -9,6 +9,8 @@ from orderloom.operators.export import EXPORT_ORDER, sort_export
 from orderloom.plans import quality, sales
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def lopsided(strained):

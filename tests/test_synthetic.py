@@ -13,6 +13,8 @@ from orderloom.plans.reports import generate_and_report
 from orderloom.plans.synthetic import synth_order_items, synth_orders
 from tests.comparing import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 PERIOD = Period(90, datetime(2025, 7, 1))
 HOUR = pd.Timedelta(hours=1)
 

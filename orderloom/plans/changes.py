@@ -6,8 +6,7 @@ from orderloom.functions.amounts import money_as_double
 from orderloom.jobs.merge import CURRENT_ORDERS, merge_feeds, rebuild_current_orders
 from orderloom.model import ITEM_FEED, ORDER_FEED, ORDER_ITEMS, ORDERS, Period
 from orderloom.operators import sales
-from orderloom.operators.messages import added_lines, apply_versions, compare_tables, daily_traffic
-from orderloom.operators.versions import winning_versions
+from orderloom.operators.messages import added_lines, apply_versions, change_outcomes, daily_traffic
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
 from orderloom.plans.shared_sql import (
     BEST_PER_KEY,
@@ -41,7 +40,7 @@ def upsert_order_versions(
         with store.commit() as commit:
             commit.replace(ORDERS.name, data.versions)
     merge_feeds(store, data.order_feed)
-    return compare_tables(data.versions, store.read(ORDERS.name), ["id"])
+    return change_outcomes(*store.base_and_changes(ORDERS.name), "id")
 
 
 UPSERT_ORDER_VERSIONS_SQL = _outcomes("order_versions", MERGED_VERSIONS, "id")
@@ -53,14 +52,12 @@ def merge_current_orders(
     """Merge the order feed into a stored table of winners; returns each key's outcome."""
     data = DataFolder(spark, data_dir)
     store = output_store(spark, output)
-    starting = winning_versions(data.versions)
     if CURRENT_ORDERS not in store:
         with store.commit() as commit:
             commit.replace(ORDERS.name, data.versions)
             rebuild_current_orders(commit)
-        starting = store.read(CURRENT_ORDERS)
     merge_feeds(store, data.order_feed)
-    return compare_tables(starting, store.read(CURRENT_ORDERS), ["external_id"])
+    return change_outcomes(*store.base_and_changes(CURRENT_ORDERS), "external_id")
 
 
 MERGE_CURRENT_ORDERS_SQL = _outcomes(

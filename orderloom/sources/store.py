@@ -78,9 +78,7 @@ class Snapshot:
             return rows.join(only, only.columns, "left_semi").select(rows.columns)
 
         entry = self._entry(name)
-        schema = StructType.fromJson(entry.schema)
-        paths = self._resolve(entry.folders)
-        rows = wanted(read_folders(self.spark, paths, schema, entry.file_format))
+        rows = wanted(self._base(entry))
         if not entry.changes:
             return rows
         changed = self._changes(entry).select([F.col(k).alias(f"_{k}") for k in entry.key])
@@ -88,6 +86,12 @@ class Snapshot:
         current = self._latest_changes(entry).where(~F.col("_removed")).select(rows.columns)
         return rows.join(changed, same_key, "left_anti").unionByName(wanted(current))
 
+    def base_and_changes(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """A table as it was before its merges, and each merged key's last row with `removed`."""
+        entry = self._entry(name)
+        changes = self._latest_changes(entry).drop("_set").withColumnRenamed("_removed", "removed")
+        return self._base(entry), changes
+
     def order_tables(self) -> OrderTables:
         """The three order tables, without the columns that record where a row came from."""
         return OrderTables(*(self.read(table.name).select(table.columns) for table in TABLES))
@@ -100,13 +104,17 @@ class Snapshot:
     def _resolve(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in folders]
 
+    def _base(self, entry: _Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
+        return read_folders(self.spark, self._resolve(entry.folders), schema, entry.file_format)
+
     def _changes(self, entry: _Entry) -> DataFrame:
         schema = StructType.fromJson(entry.schema).add("_removed", "boolean").add("_set", "integer")
         return read_folders(self.spark, self._resolve(entry.changes), schema)
 
     def _latest_changes(self, entry: _Entry) -> DataFrame:
         changes = self._changes(entry)
-        if len(entry.changes) == 1:
+        if len(entry.changes) <= 1:
             return changes
         age = F.row_number().over(Window.partitionBy(*entry.key).orderBy(F.desc("_set")))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -24,6 +24,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, the default manager starts several processes for every checkpoint file.
+_LOCAL_STATE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _DISTINCT_SALTS = 64
 # A stream copies the session's settings as it starts, so streams must start one at a time.
 _starting = Lock()
@@ -65,6 +72,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """The state settings, unless the session has chosen its own."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
+        defaults |= _LOCAL_STATE_SETTINGS
         # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}

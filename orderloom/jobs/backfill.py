@@ -20,7 +20,7 @@ from orderloom.operators.export import (
     with_seller,
 )
 from orderloom.operators.versions import in_period, precedence
-from orderloom.operators.windows import top_rows
+from orderloom.scaling.windows import top_rows
 from orderloom.sources.store import Snapshot, TableStore
 
 

@@ -13,8 +13,8 @@ from orderloom.functions.amounts import ratio
 from orderloom.functions.times import hours_between
 from orderloom.operators.export import with_totals
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.operators.skew import as_lookup, broadcast_if_small, materialize_if_large
-from orderloom.operators.windows import over_groups, row_number
+from orderloom.scaling.skew import as_lookup, broadcast_if_small, materialize_if_large
+from orderloom.scaling.windows import over_groups, row_number
 
 ANOMALY_PROFILE = "anomaly_profile"
 TRAITS = (

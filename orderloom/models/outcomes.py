@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 from orderloom.functions.times import hours_between
-from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.scaling.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot
 
 CANCELLATION_MODEL = "cancellation_model"

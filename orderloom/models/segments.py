@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
 
 TRAITS = ("cancel_rate", "items_per_order", "loss_rate")
 MIN_ORDERS = 10

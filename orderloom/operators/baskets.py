@@ -5,9 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
-from orderloom.operators.skew import as_lookup, broadcast_if_small
-from orderloom.operators.windows import top_rows
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import as_lookup, broadcast_if_small
+from orderloom.scaling.windows import top_rows
 
 # Pairs are formed between tiles of about this many skus, never over a whole large basket.
 TILE_SKUS = 64

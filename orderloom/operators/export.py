@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import line_margin, total
 from orderloom.functions.columns import named
 from orderloom.model import OrderTables, Period
-from orderloom.operators.skew import broadcast_if_small, join_children
 from orderloom.operators.versions import winning_orders
+from orderloom.scaling.skew import broadcast_if_small, join_children
 
 # The columns of the export and its row order.
 EXPORT_COLUMNS = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import ratio
 from orderloom.functions.times import SECONDS_PER_HOUR, hours, instant, seconds_between
 from orderloom.model import OPEN_STATUSES
-from orderloom.operators.windows import fill_days, value_ranks
+from orderloom.scaling.windows import fill_days, value_ranks
 
 
 def delivery_lead_times(orders: DataFrame) -> DataFrame:

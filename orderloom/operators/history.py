@@ -11,7 +11,7 @@ from orderloom.functions.times import SECONDS_PER_HOUR, instant, seconds_between
 from orderloom.model import Period
 from orderloom.operators.export import order_lines, with_totals
 from orderloom.operators.versions import deciding_time, in_period, precedence
-from orderloom.operators.windows import (
+from orderloom.scaling.windows import (
     OrderedGroups,
     first_row,
     group_sum,

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import hours, seconds_between
-from orderloom.operators.components import connected_components
 from orderloom.operators.export import item_totals
-from orderloom.operators.skew import as_lookup, broadcast_if_small, materialize_if_large
-from orderloom.operators.windows import OrderedGroups, last_filled, next_row, previous_row
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.components import connected_components
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import as_lookup, broadcast_if_small, materialize_if_large
+from orderloom.scaling.windows import OrderedGroups, last_filled, next_row, previous_row
 
 # The same basket at the same seller counts as entered again if it comes within this many hours.
 REENTRY_HOURS = 1

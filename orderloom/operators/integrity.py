@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import total
 from orderloom.functions.columns import labels_where
 from orderloom.model import CHANNELS, STATUSES, TEXT, OrderTables
-from orderloom.operators.skew import as_lookup
+from orderloom.scaling.skew import as_lookup
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import ratio, total
 from orderloom.functions.times import within
 from orderloom.model import CATEGORIES, Period
-from orderloom.operators.skew import as_lookup, materialize_if_large
 from orderloom.operators.versions import in_period
-from orderloom.operators.windows import (
+from orderloom.scaling.skew import as_lookup, materialize_if_large
+from orderloom.scaling.windows import (
     group_sum,
     over_groups,
     row_number,

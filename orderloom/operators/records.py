@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import computed_once, named, null_columns
 from orderloom.functions.fields import to_declared_type
 from orderloom.model import Table
-from orderloom.operators.skew import as_lookup
+from orderloom.scaling.skew import as_lookup
 
 ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id"
 

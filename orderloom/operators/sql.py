@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from orderloom.model import TABLES, OrderTables, Period
-from orderloom.operators.skew import hot_keys
+from orderloom.scaling.skew import hot_keys
 
 # The export in Spark SQL, as a starting point for one's own statements.
 EXPORT_STATEMENT = files(__package__).joinpath("order_export.sql").read_text(encoding="utf-8")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant, latest_first
 from orderloom.model import Period
-from orderloom.operators.windows import over_groups, row_number, top_rows
+from orderloom.scaling.windows import over_groups, row_number, top_rows
 
 
 def deciding_time() -> Column:

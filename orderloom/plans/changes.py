@@ -37,8 +37,7 @@ def upsert_order_versions(
     data = DataFolder(spark, data_dir)
     store = output_store(spark, output)
     if ORDERS.name not in store:
-        with store.commit() as commit:
-            commit.replace(ORDERS.name, data.versions)
+        store.publish(ORDERS.name, data.versions)
     merge_feeds(store, data.order_feed)
     return change_outcomes(*store.base_and_changes(ORDERS.name), "id")
 
@@ -70,8 +69,7 @@ def merge_order_items(spark: SparkSession, data_dir: str, output: str | None = N
     data = DataFolder(spark, data_dir)
     store = output_store(spark, output)
     if ORDER_ITEMS.name not in store:
-        with store.commit() as commit:
-            commit.replace(ORDER_ITEMS.name, data.items)
+        store.publish(ORDER_ITEMS.name, data.items)
     merge_feeds(store, item_messages=data.item_feed)
     return money_as_double(store.read(ORDER_ITEMS.name).select(*ORDER_ITEMS.columns, "msg_id"))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from orderloom.model import Period
-from orderloom.sources.scratch import scratch_folder
+from orderloom.scaling.scratch import scratch_folder
 from orderloom.sources.store import TableStore
 
 # A fixed period and seed keep the named queries repeatable.

@@ -12,8 +12,8 @@ from orderloom.operators.export import with_totals
 from orderloom.operators.sales import seller_scorecard
 from orderloom.operators.versions import winning_orders
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
+from orderloom.scaling.scratch import materialize
 from orderloom.sources.folder import DataFolder
-from orderloom.sources.scratch import materialize
 
 DEFAULT_TRAINING_END = datetime(2025, 5, 1)
 
@@ -78,7 +78,6 @@ def order_anomaly_scores(
     """Learn and store what normal orders look like; ranks fault-free orders by how odd they are."""
     data = DataFolder(spark, data_dir)
     traits = materialize(anomalies.order_traits(winning_orders(data.versions), data.items))
-    store = output_store(spark, output)
-    with store.commit() as commit:
-        commit.replace(anomalies.ANOMALY_PROFILE, anomalies.learn_profile(traits))
-    return anomalies.rank_anomalies(traits, store.read(anomalies.ANOMALY_PROFILE))
+    profile = anomalies.learn_profile(traits)
+    stored = output_store(spark, output).publish(anomalies.ANOMALY_PROFILE, profile)
+    return anomalies.rank_anomalies(traits, stored)

@@ -71,10 +71,7 @@ def issue_log(
     tables = DataFolder(spark, data_dir).tables
     orders = named_orders(tables, period)
     log = quality.issue_log(export_rows(orders, tables.items), with_totals(orders, tables.items))
-    store = output_store(spark, output)
-    with store.commit() as commit:
-        commit.replace("issue_log", log)
-    return money_as_double(store.read("issue_log"))
+    return money_as_double(output_store(spark, output).publish("issue_log", log))
 
 
 ISSUE_LOG_SQL = f"""

@@ -18,10 +18,9 @@ def order_export(
 ) -> DataFrame:
     """Store the period's order lines with seller and margin, by date, counting each order once."""
     rows = export.order_export(DataFolder(spark, data_dir).tables, period)
-    store = output_store(spark, output)
-    with store.commit() as commit:
-        commit.replace("export", export.sort_export(rows))
-    return money_as_double(export.sort_export(store.read("export")))
+    written = output_store(spark, output).publish("export", export.sort_export(rows))
+    # Spark reads the files of a table in no particular order.
+    return money_as_double(export.sort_export(written))
 
 
 ORDER_EXPORT_SQL = f"""
@@ -78,10 +77,7 @@ def order_totals(spark: SparkSession, data_dir: str, output: str | None = None)
         *("items_count", "sku_count", "qty_sum", "revenue_sum", "margin_sum"),
         ratio("margin_sum", "revenue_sum").alias("margin_rate"),
     )
-    store = output_store(spark, output)
-    with store.commit() as commit:
-        commit.replace("order_totals", rows)
-    return money_as_double(store.read("order_totals"))
+    return money_as_double(output_store(spark, output).publish("order_totals", rows))
 
 
 ORDER_TOTALS_SQL = f"""

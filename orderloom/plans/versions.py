@@ -37,10 +37,8 @@ DEDUP_ORDERS_SQL = f"SELECT * FROM {WINNERS}"
 
 def order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each order's states with their validity intervals, for point-in-time lookups."""
-    store = output_store(spark, output)
-    with store.commit() as commit:
-        commit.replace("order_history", history.order_history(DataFolder(spark, data_dir).versions))
-    return store.read("order_history")
+    states = history.order_history(DataFolder(spark, data_dir).versions)
+    return output_store(spark, output).publish("order_history", states)
 
 
 ORDER_HISTORY_SQL = """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import broadcast_if_small
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import broadcast_if_small
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.files import TemporaryFolder
 from orderloom.session import is_local
-from orderloom.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
 
-# The session setting for how many rows of one key a task may take on, and its default.
-GROUP_ROWS_SETTING = "spark.orderloom.groupRows"
-DEFAULT_GROUP_ROWS = 100_000
+# Session settings: how many rows of one key a task may take on, and how much may be broadcast.
+GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS = "spark.orderloom.groupRows", 100_000
+BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.orderloom.broadcastBytes", 10 << 20
 
 # Sampled rows that stand for one task's share of a key.
 SAMPLES_PER_GROUP = 16
 
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_BYTES = 10 << 20
 _TYPICAL_ROW_BYTES = 100
 
 
+def _setting(frame: DataFrame, name: str, default: int) -> int:
+    return int(frame.sparkSession.conf.get(name, str(default)))
+
+
 def group_rows(frame: DataFrame) -> int:
     """How many rows of one key a task may take on before the key counts as hot."""
-    return int(frame.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    return _setting(frame, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
 
 
 def _input_bytes(frame: DataFrame) -> int:
@@ -30,7 +33,7 @@ def _input_bytes(frame: DataFrame) -> int:
 
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether the inputs of `frame` are so small that skew cannot matter. Runs no job."""
-    return _input_bytes(frame) <= min(group_rows(frame) * _TYPICAL_ROW_BYTES, MAX_BROADCAST_BYTES)
+    return _input_bytes(frame) <= group_rows(frame) * _TYPICAL_ROW_BYTES
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -39,11 +42,12 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark an extract of at most `MAX_BROADCAST_BYTES` of files for broadcast.
+    """Mark an extract of some files for broadcast if those files are within the size limit.
 
-    Beyond that the join is a shuffled one, in which adaptive execution splits hot keys.
+    Beyond it the join is a shuffled one, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(frame) if fits_one_task(frame) else frame
+    limit = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    return F.broadcast(frame) if _input_bytes(frame) <= limit else frame
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import computed_once
-from orderloom.operators.skew import (
+from orderloom.scaling.skew import (
     SAMPLES_PER_GROUP,
     fits_one_task,
     group_rows,

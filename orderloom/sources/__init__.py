@@ -1 +1 @@
-"""Reading and writing: Parquet folders, CSV deliveries, stored tables and scratch space."""
+"""Reading and writing: input folders, CSV deliveries and stored tables."""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import computed_once
 from orderloom.functions.fields import field_text, field_texts, split_fields
 from orderloom.model import Table
-from orderloom.operators.skew import as_lookup, broadcast_if_small
-from orderloom.operators.windows import next_row, over_groups, row_number
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import as_lookup, broadcast_if_small
+from orderloom.scaling.windows import next_row, over_groups, row_number
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 _PLACE = ["file_name", "line_no"]

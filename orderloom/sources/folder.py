@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom import files
 from orderloom.model import (
     ITEM_FEED,
     ORDER_FEED,
@@ -16,7 +17,6 @@ from orderloom.model import (
     Table,
 )
 from orderloom.session import side_by_side
-from orderloom.sources import files
 from orderloom.sources.csv_files import LINE_SCHEMA, CsvFiles, text_blocks
 from orderloom.sources.store import TableStore
 

@@ -12,6 +12,7 @@ Readers follow the newest manifest and see all of a commit or none of it. Nothin
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom import files
 from orderloom.model import TABLES, OrderTables
-from orderloom.sources import files
 from orderloom.sources.formats import read_folders, write_folder
 
 # More change sets than this are folded into one, so that reads stay quick.
 MAX_CHANGE_SETS = 8
+_COMMIT_FOLDER = re.compile(r"(\d{6,})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class Commit(Snapshot):
         self.name = f"{number:06d}-{uuid4().hex[:8]}"
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Make `rows` the whole table. Sorted rows stay sorted, in order of file name."""
+        """Make `rows` the whole table. Sorted rows stay sorted, by the files' part numbers."""
         folder = self._write(name, rows, file_format)
         self._entries[name] = _Entry(rows.schema.jsonValue(), [folder], file_format)
 
@@ -162,7 +164,8 @@ class Commit(Snapshot):
         `rows` has one row per key. Only they are written, however large the table is. The result
         holds the inserted and replaced rows as written.
         """
-        entry = replace(self.declare(name, rows.schema), key=list(key))
+        self.declare(name, rows.schema)
+        entry = replace(self._entry(name), key=list(key))
         earlier = entry.changes
         if len(earlier) >= MAX_CHANGE_SETS:
             earlier = [self._write(name, self._latest_changes(entry).withColumn("_set", F.lit(0)))]
@@ -177,13 +180,14 @@ class Commit(Snapshot):
         """Rewrite a table as plain files, with its merged changes applied."""
         self.replace(name, self.read(name), self.file_format(name))
 
-    def declare(self, name: str, schema: StructType) -> _Entry:
+    def declare(self, name: str, schema: StructType) -> None:
         """Make sure that a table exists and has these columns. In older rows they are null."""
         entry = self._entries.get(name, _Entry(schema.jsonValue()))
+        if entry.file_format != "parquet":
+            raise ValueError(f"table {name} is {entry.file_format}, which can only be replaced")
         known = StructType.fromJson(entry.schema)
         added = [column for column in schema if column.name not in known.names]
         self._entries[name] = replace(entry, schema=StructType(known.fields + added).jsonValue())
-        return self._entries[name]
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Publish a Spark ML model. Load it again from `paths(name)[0]`."""
@@ -202,7 +206,8 @@ class Commit(Snapshot):
             self._entries[name] = earlier._entry(name)
 
     def _add(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
-        entry = self.declare(name, schema)
+        self.declare(name, schema)
+        entry = self._entry(name)
         self._entries[name] = replace(entry, folders=entry.folders + folders)
         return read_folders(self.spark, self._resolve(folders), schema)
 
@@ -246,6 +251,12 @@ class TableStore(Snapshot):
         )
         self._entries, self.commit_count, self.last_batch_id = commit._entries, number, batch_id
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a commit of its own, and return it as written."""
+        with self.commit() as commit:
+            commit.replace(name, rows)
+        return self.read(name)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned commits, which no current table refers to."""
         used = {
@@ -253,11 +264,6 @@ class TableStore(Snapshot):
             for entry in self._entries.values()
             for folder in entry.folders + entry.changes
         }
-        numbers = {name: name.partition("-")[0] for name in files.names_in(self.spark, self.folder)}
-        return self._resolve(
-            [
-                name
-                for name, number in numbers.items()
-                if number.isdigit() and int(number) <= self.commit_count and name not in used
-            ]
-        )
+        matches = map(_COMMIT_FOLDER.fullmatch, files.names_in(self.spark, self.folder))
+        finished = {match[0] for match in matches if match and int(match[1]) <= self.commit_count}
+        return self._resolve(sorted(finished - used))

@@ -8,7 +8,7 @@ from orderloom.functions.times import hours, span_number
 from orderloom.model import ITEM_FEED, OPEN_STATUSES, ORDER_FEED
 from orderloom.operators.messages import complete_messages
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.operators.skew import materialize_if_large
+from orderloom.scaling.skew import materialize_if_large
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import start_stream
 

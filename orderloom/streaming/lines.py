@@ -13,7 +13,7 @@ from orderloom.functions.amounts import line_margin
 from orderloom.functions.times import hours, instant, span_number
 from orderloom.model import ITEM_FEED, ORDER_FEED
 from orderloom.operators.export import with_seller
-from orderloom.operators.skew import materialize_if_large
+from orderloom.scaling.skew import materialize_if_large
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import both_feeds, start_stream
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom import files
 from orderloom.model import ITEM_FEED, ORDER_FEED
 from orderloom.operators.messages import complete_messages
+from orderloom.scaling.scratch import materialize, scratch_scope
 from orderloom.session import is_local, session_settings
-from orderloom.sources import files
-from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Commit, TableStore
 
 _STATE_SETTINGS = {

@@ -12,9 +12,9 @@ from orderloom.jobs.merge import merge_versions
 from orderloom.model import ITEM_FEED, ORDER_FEED, ORDERS, Period
 from orderloom.operators.export import item_totals, with_seller
 from orderloom.operators.sales import SUMMARY_FIGURES, add_up, sales_summary
-from orderloom.operators.skew import materialize_if_large
 from orderloom.operators.versions import winning_orders
-from orderloom.sources.scratch import materialize
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import materialize_if_large
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import both_feeds, start_stream, stored_batch
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from orderloom import build_session
-from orderloom.operators.skew import GROUP_ROWS_SETTING
+from orderloom.scaling.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from tests.awkward import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -36,6 +37,7 @@ def strained(spark):
     """A session in which small tables behave like large ones, in a zone with summer time."""
     session = spark.newSession()
     session.conf.set(GROUP_ROWS_SETTING, "20")
+    session.conf.set(BROADCAST_BYTES_SETTING, "2000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
@@ -47,6 +49,12 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile(tmp_path_factory):
+    """A folder with the `awkward_tables`."""
+    return write_tables(tmp_path_factory.mktemp("hostile"), **awkward_tables())
+
+
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
     """Run a module's tests that are marked `side_by_side` at once, as small Spark jobs mostly wait.

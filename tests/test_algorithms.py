@@ -10,7 +10,7 @@ import pytest
 
 from orderloom.functions.amounts import conversion_ratio
 from orderloom.operators import baskets, products
-from orderloom.operators.components import connected_components
+from orderloom.scaling.components import connected_components
 from tests.comparing import frame_of, rows_of
 
 pytestmark = pytest.mark.side_by_side

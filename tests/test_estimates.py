@@ -7,7 +7,6 @@ import pytest
 from orderloom.operators.estimates import heavy_skus
 from orderloom.plans import estimates
 from orderloom.plans.shared_sql import EXPORT
-from tests.awkward import awkward_tables, write_tables
 from tests.comparing import connect, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -15,8 +14,7 @@ on_both = pytest.mark.parametrize("tables", ["sample", "hostile"])
 
 
 @pytest.fixture(scope="module")
-def folders(samples, tmp_path_factory):
-    hostile = write_tables(tmp_path_factory.mktemp("hostile"), **awkward_tables())
+def folders(samples, hostile):
     return {"sample": samples / "sf0.1", "hostile": hostile}
 
 

@@ -7,11 +7,13 @@ import pytest
 
 from orderloom.jobs.load import store_tables
 from orderloom.jobs.merge import CURRENT_ORDERS, merge_feeds, rebuild_current_orders
+from orderloom.model import ORDER_FEED
 from orderloom.plans import shared_sql, streams
 from orderloom.plans.catalog import QUERIES
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import TableStore
-from tests.awkward import awkward_tables, write_table, write_tables
+from orderloom.streaming import activity
+from tests.awkward import awkward_tables, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -65,7 +67,7 @@ def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_message(spark, t
     assert stalled_after(3, "A", 48, "delivered") == []
 
 
-def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
+def test_arriving_csv_files_are_loaded_once(spark, hostile, tmp_path):
     files = defaultdict(list)
     for file_name, _, line in TABLES["order_items_csv"]:
         files[file_name].append(line)
@@ -77,7 +79,7 @@ def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
         log = rows_of(streams.stream_csv_load(spark, landing.parent, output))
         stop_before(output, f"_checkpoint/commits/{batch}")
 
-    with connect(write_tables(tmp_path / "lines", **TABLES)) as database:
+    with connect(hostile) as database:
         expected = database.execute(streams.STREAM_CSV_LOAD_SQL).fetchall()
     assert_same_rows([(path.rsplit("/")[-1], *counts) for path, *counts in log], expected)
     store = TableStore(spark, str(output))
@@ -85,6 +87,23 @@ def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
     assert store.read("order_items_quarantine").count() == sum(row[2] for row in expected)
 
 
+def test_a_running_stream_picks_up_new_messages(spark, tmp_path):
+    feed = tmp_path / "order_feed.parquet"
+    feed.mkdir()
+    messages = DataFolder(spark, tmp_path).feed_stream(ORDER_FEED)
+    running = activity.track_funnel(messages, f"{tmp_path}/out", every="1 second")
+    try:
+        for part in (0, 1):
+            write_table(tmp_path / "draft", "order_feed", TABLES["order_feed"][part::2])
+            (tmp_path / "draft").rename(feed / f"{part}.parquet")
+            while TableStore(spark, f"{tmp_path}/out").last_batch_id < part:
+                running.processAllAvailable()
+            funnel = TableStore(spark, f"{tmp_path}/out").read(activity.FUNNEL)
+            assert_matches_sql(funnel, "stream_funnel", tmp_path)
+    finally:
+        running.stop()
+
+
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, samples, tmp_path):
     with TableStore(spark, str(tmp_path)).commit(batch_id=4):
         pass
@@ -92,8 +111,8 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, samples, tmp_pa
         streams.stream_order_ingest(spark, samples / "sf0.001", tmp_path)
 
 
-def test_merges_do_not_depend_on_batches_order_or_repeats(spark, tmp_path):
-    data = DataFolder(spark, write_tables(tmp_path / "in", **TABLES))
+def test_merges_do_not_depend_on_batches_order_or_repeats(spark, hostile, tmp_path):
+    data = DataFolder(spark, hostile)
     store = TableStore(spark, f"{tmp_path}/tables")
     store_tables(store, data.tables)
     with store.commit() as commit:

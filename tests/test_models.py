@@ -68,6 +68,21 @@ def test_delivery_estimates_beat_the_sellers_mean(spark, folder):
     assert error < (rows.baseline - rows.truth).abs().mean()
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (learning.cancellation_risk, "risk"),
+        (learning.delivery_time_estimate, "predicted_hours"),
+        (learning.order_volume_forecast, "forecast_orders"),
+        (learning.seller_segments, "segment"),
+        (learning.order_anomaly_scores, "anomaly_score"),
+    ],
+)
+def test_hostile_tables_give_finite_predictions(strained, hostile, query, column):
+    values = [value for (value,) in rows_of(query(strained, hostile).select(column))]
+    assert values and all(0 <= value < np.inf for value in values)
+
+
 def test_training_on_one_outcome_is_solvable_and_independent_of_partitioning(spark):
     rows = [(number % 7, "site", number % 4, "delivered") for number in range(200)]
     totals = frame_of(spark, rows, TOTALS_SCHEMA)

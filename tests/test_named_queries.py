@@ -1,22 +1,19 @@
 """Every named query against its DuckDB statement: on sample, hostile and empty tables."""
 
 import re
+from inspect import signature
 
 import pytest
 
 from orderloom.plans.catalog import QUERIES
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import write_tables
 from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, plan_of, rows_of, sql_of
 
 pytestmark = pytest.mark.side_by_side
 
 # The streams meet the hostile tables batch by batch, in their own tests.
 BATCH_QUERIES = [name for name in QUERIES_WITH_SQL if not name.startswith("stream_")]
-
-
-@pytest.fixture(scope="module")
-def hostile(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), **awkward_tables())
+STORING_QUERIES = [it for it in BATCH_QUERIES if "output" in signature(QUERIES[it]).parameters]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +33,12 @@ def test_on_hostile_tables(name, strained, hostile):
     assert_matches_sql(QUERIES[name](strained, hostile), name, hostile)
 
 
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_a_second_run_into_the_same_folder_gives_the_same_rows(name, spark, hostile, tmp_path):
+    QUERIES[name](spark, hostile, output=tmp_path)
+    assert_matches_sql(QUERIES[name](spark, hostile, output=tmp_path), name, hostile)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(name, spark, empty):
     result = QUERIES[name](spark, empty)

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import skew, windows
 from orderloom.operators.export import EXPORT_ORDER, sort_export
 from orderloom.plans import quality, sales
+from orderloom.scaling import skew, windows
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.side_by_side

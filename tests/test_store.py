@@ -6,13 +6,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.sources import scratch
+from orderloom.scaling import scratch
 from orderloom.sources.store import TableStore
 from tests.comparing import frame_of, rows_of
 
 
 def test_readers_keep_their_snapshot_and_nothing_is_deleted(spark, tmp_path):
-    (tmp_path / "2024-notes").mkdir()
+    (tmp_path / "1-notes").mkdir()
     store = TableStore(spark, str(tmp_path))
     with store.commit() as first:
         first.replace("numbers", spark.range(3))

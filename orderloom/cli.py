@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -28,7 +29,7 @@ from orderloom.sources.formats import write_folder
 from orderloom.sources.store import TableStore
 
 # Exit codes. 2 is a usage error.
-DONE, CHECKS_FAILED, DELIVERY_REFUSED = 0, 1, 3
+DONE, CHECKS_FAILED, DELIVERY_REFUSED, JOB_FAILED = 0, 1, 3, 4
 
 _CHECKS = {check.name: check for check in EXPORT_CHECKS}
 
@@ -166,7 +167,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in QUERIES.items():
             print(f"{name:26}{function.__doc__.splitlines()[0]}")
         return DONE
-    return args.run(build_session(args.master), args)
+    try:
+        return args.run(build_session(args.master), args)
+    except Exception:
+        # Python's own exit code for an error is 1, which here means a published report.
+        traceback.print_exc()
+        return JOB_FAILED
 
 
 def _period(args: argparse.Namespace) -> Period:

@@ -13,34 +13,36 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These settings only affect speed. Results are the same in any session, whatever its time zone.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets a join skip sorting the order lines once the other side is measured to be small enough.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-# On one machine, planning and generating code cost more than the data does.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join skip sorting the order lines once the other side is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Lets streams, which run in copies of the session, reuse its generated code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Without `master`, spark-submit decides."""
+    """A session for these jobs. `DEFAULT_SETTINGS` yield to what spark-submit has set."""
     builder = SparkSession.builder.appName("orderloom")
     if master:
         builder = builder.master(master)
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

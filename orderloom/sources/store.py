@@ -19,16 +19,18 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import files
 from orderloom.model import TABLES, OrderTables
+from orderloom.scaling.skew import as_lookup, broadcast_if_small
+from orderloom.scaling.windows import top_rows
 from orderloom.sources.formats import read_folders, write_folder
 
-# More change sets than this are folded into one, so that reads stay quick.
-MAX_CHANGE_SETS = 8
+# Whenever this many change sets of like size have gathered, they are folded into one.
+FOLD_EVERY = 8
 _COMMIT_FOLDER = re.compile(r"(\d{6,})-[0-9a-f]{8}")
 
 
@@ -41,6 +43,13 @@ class _Entry:
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    merges: int = 0
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in which null equals null."""
+    renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
+    return rows.join(renamed, [F.col(it).eqNullSafe(F.col(f"_{it}")) for it in keys.columns], how)
 
 
 class Snapshot:
@@ -71,28 +80,40 @@ class Snapshot:
     def file_format(self, name: str) -> str:
         return self._entry(name).file_format
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, or just those that equal a row of `only` in its columns."""
+    def read(self, name: str) -> DataFrame:
+        entry = self._entry(name)
+        base = self._base(entry)
+        return self._applied(entry, base, self._changes(entry)) if entry.changes else base
+
+    def lookup(self, name: str, wanted: DataFrame | Column) -> DataFrame:
+        """The rows that meet a condition, or that equal a row of `wanted` in its columns.
+
+        Unlike filtering `read`, this applies merged changes only to the rows in question. As long
+        as those are few, the table is scanned but not shuffled.
+        """
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return rows.join(only, only.columns, "left_semi").select(rows.columns)
+        def matching(rows: DataFrame) -> DataFrame:
+            if isinstance(wanted, Column):
+                return rows.where(wanted)
+            found = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+            return found.select(rows.columns)
 
         entry = self._entry(name)
-        rows = wanted(self._base(entry))
+        base = matching(self._base(entry))
         if not entry.changes:
-            return rows
-        changed = self._changes(entry).select([F.col(k).alias(f"_{k}") for k in entry.key])
-        same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in entry.key]
-        current = self._latest_changes(entry).where(~F.col("_removed")).select(rows.columns)
-        return rows.join(changed, same_key, "left_anti").unionByName(wanted(current))
+            return base
+        changes = self._changes(entry)
+        if isinstance(wanted, DataFrame) and set(wanted.columns) <= set(entry.key):
+            return self._applied(entry, base, matching(changes))
+        # A row that once matched may have changed since, so all changes to its key count.
+        keys = base.select(entry.key).union(matching(changes).select(entry.key)).distinct()
+        return matching(self._applied(entry, base, _by_key(changes, as_lookup(keys), "left_semi")))
 
     def base_and_changes(self, name: str) -> tuple[DataFrame, DataFrame]:
         """A table as it was before its merges, and each merged key's last row with `removed`."""
         entry = self._entry(name)
-        changes = self._latest_changes(entry).drop("_set").withColumnRenamed("_removed", "removed")
-        return self._base(entry), changes
+        latest = self._latest(entry, self._changes(entry))
+        return self._base(entry), latest.drop("_set").withColumnRenamed("_removed", "removed")
 
     def order_tables(self) -> OrderTables:
         """The three order tables, without the columns that record where a row came from."""
@@ -114,12 +135,12 @@ class Snapshot:
         schema = StructType.fromJson(entry.schema).add("_removed", "boolean").add("_set", "integer")
         return read_folders(self.spark, self._resolve(entry.changes), schema)
 
-    def _latest_changes(self, entry: _Entry) -> DataFrame:
-        changes = self._changes(entry)
-        if len(entry.changes) <= 1:
-            return changes
-        age = F.row_number().over(Window.partitionBy(*entry.key).orderBy(F.desc("_set")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+    def _latest(self, entry: _Entry, changes: DataFrame) -> DataFrame:
+        return top_rows(changes, entry.key, [F.desc("_set")]) if entry.changes[1:] else changes
+
+    def _applied(self, entry: _Entry, base: DataFrame, changes: DataFrame) -> DataFrame:
+        current = self._latest(entry, changes).where(~F.col("_removed")).select(base.columns)
+        return _by_key(base, changes.select(entry.key), "left_anti").unionByName(current)
 
 
 class Commit(Snapshot):
@@ -165,15 +186,13 @@ class Commit(Snapshot):
         holds the inserted and replaced rows as written.
         """
         self.declare(name, rows.schema)
-        entry = replace(self._entry(name), key=list(key))
-        earlier = entry.changes
-        if len(earlier) >= MAX_CHANGE_SETS:
-            earlier = [self._write(name, self._latest_changes(entry).withColumn("_set", F.lit(0)))]
+        entry = self._entry(name)
         removed = F.lit(False) if removed is None else removed
-        change_set = rows.withColumns({"_removed": removed, "_set": F.lit(len(earlier))})
-        written = self._write(name, change_set)
-        self._entries[name] = replace(entry, changes=[*earlier, written])
-        own_changes = self._changes(replace(entry, changes=[written]))
+        change_set = rows.withColumns({"_removed": removed, "_set": F.lit(entry.merges)})
+        written = [self._write(name, change_set)]
+        merged = replace(entry, key=list(key), changes=entry.changes + written)
+        self._entries[name] = self._folded(name, replace(merged, merges=entry.merges + 1))
+        own_changes = self._changes(replace(entry, changes=written))
         return own_changes.where(~F.col("_removed")).select(rows.columns)
 
     def compact(self, name: str) -> None:
@@ -211,6 +230,17 @@ class Commit(Snapshot):
         self._entries[name] = replace(entry, folders=entry.folders + folders)
         return read_folders(self.spark, self._resolve(folders), schema)
 
+    def _folded(self, name: str, entry: _Entry) -> _Entry:
+        """Fold change sets as a counter carries digits, so few remain and few are rewritten."""
+        count, merges = 1, entry.merges
+        while merges % FOLD_EVERY == 0:
+            count, merges = count + FOLD_EVERY - 1, merges // FOLD_EVERY
+        if count == 1:
+            return entry
+        newest = self._changes(replace(entry, changes=entry.changes[-count:]))
+        folded = self._write(name, self._latest(entry, newest))
+        return replace(entry, changes=[*entry.changes[:-count], folded])
+
     def _new_folder(self, label: str) -> str:
         return f"{self.name}/{label}-{uuid4().hex[:8]}"
 

@@ -8,7 +8,7 @@ from orderloom.functions.times import hours, span_number
 from orderloom.model import ITEM_FEED, OPEN_STATUSES, ORDER_FEED
 from orderloom.operators.messages import complete_messages
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.scaling.skew import materialize_if_large
+from orderloom.scaling.scratch import materialize
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import start_stream
 
@@ -74,11 +74,11 @@ def _update_stalled_orders(commit: Commit, batch: DataFrame) -> None:
     changed = commit.merge(_SPANS, batch, _SPAN_KEY)
     before, now = _advance_clock(commit, changed)
     deadline = F.col("deadline")
-    just_due = commit.read(_SPANS).where((deadline >= before) & (deadline < now))
-    keys = materialize_if_large(changed.unionByName(just_due).select("external_id").distinct())
+    just_due = commit.lookup(_SPANS, (deadline >= before) & (deadline < now))
+    keys = materialize(changed.unionByName(just_due).select("external_id").distinct())
 
     resumed_at = F.lead("first_sent").over(Window.partitionBy("external_id").orderBy("span"))
-    candidates = commit.read(_SPANS, only=keys).select(
+    candidates = commit.lookup(_SPANS, keys).select(
         *_SPAN_KEY, "msg_id", "status", "deadline", resumed_at.alias("resumed_at")
     )
     went_quiet = F.coalesce("resumed_at", now) > deadline

@@ -46,7 +46,7 @@ def track_sales_summary(
         batch = stored_batch(commit, batch)
         changed_keys = merge_versions(commit, batch.where(F.col("feed") == ORDER_FEED.name))
         grown = _add_lines(commit, batch.where(F.col("feed") == ITEM_FEED.name))
-        grown_keys = commit.read(ORDERS.name, only=grown.toDF("id")).select("external_id")
+        grown_keys = commit.lookup(ORDERS.name, grown.toDF("id")).select("external_id")
         keys = materialize(changed_keys.unionByName(grown_keys).distinct())
 
         difference = add_up(_replace_contributions(commit, keys, period), "channel", "seller_id")
@@ -64,7 +64,7 @@ def _add_lines(commit: Commit, items: DataFrame) -> DataFrame:
     typed = [F.col(name).cast(data_type) for name, data_type in _LINE_FIGURES.items()]
     added = materialize_if_large(item_totals(items).select("order_id", *typed))
     commit.declare(_LINE_TOTALS, added.schema)
-    so_far = commit.read(_LINE_TOTALS, only=added.select("order_id"))
+    so_far = commit.lookup(_LINE_TOTALS, added.select("order_id"))
     sums = [F.sum(name).alias(name) for name in _LINE_FIGURES]
     totals = so_far.unionByName(added).groupBy("order_id").agg(*sums)
     return commit.merge(_LINE_TOTALS, totals, ["order_id"]).select("order_id")
@@ -72,8 +72,8 @@ def _add_lines(commit: Commit, items: DataFrame) -> DataFrame:
 
 def _replace_contributions(commit: Commit, keys: DataFrame, period: Period) -> DataFrame:
     """Store what `keys` contribute now; return that with their earlier contributions negated."""
-    winners = materialize_if_large(winning_orders(commit.read(ORDERS.name, only=keys), period))
-    totals = commit.read(_LINE_TOTALS, only=winners.select("order_id"))
+    winners = materialize_if_large(winning_orders(commit.lookup(ORDERS.name, keys), period))
+    totals = commit.lookup(_LINE_TOTALS, winners.select("order_id"))
     contributions = winners.join(totals, "order_id", "left").select(
         "external_id",
         "channel",
@@ -82,7 +82,7 @@ def _replace_contributions(commit: Commit, keys: DataFrame, period: Period) -> D
         F.lit(1).alias("orders_count"),
     )
     commit.declare(_CONTRIBUTIONS, contributions.schema)
-    earlier = commit.read(_CONTRIBUTIONS, only=keys)
+    earlier = commit.lookup(_CONTRIBUTIONS, keys)
     outcome = keys.join(contributions, "external_id", "left")
     now = commit.merge(_CONTRIBUTIONS, outcome, ["external_id"], removed=F.isnull("orders_count"))
     return now.unionByName(earlier.withColumns({name: -F.col(name) for name in SUMMARY_FIGURES}))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.cli import CHECKS_FAILED, DELIVERY_REFUSED, DONE, main
+from orderloom.cli import CHECKS_FAILED, DELIVERY_REFUSED, DONE, JOB_FAILED, main
 from tests.golden import write_delivery
 
 PERIOD = ("--days", "30", "--as-of", "2024-04-01")
@@ -44,7 +44,8 @@ def test_load_merge_and_compact(run, samples, tmp_path):
     assert "merged changes" not in run("tables", "--input", tmp_path)[1]
 
 
-def test_listing_and_usage_errors(run):
+def test_listing_and_errors(run, tmp_path):
+    assert run("publish", "--input", tmp_path, "--output", tmp_path)[0] == JOB_FAILED
     assert "sales_summary" in run("list")[1]
     with pytest.raises(SystemExit):
         run("report", "--input", "a", "--output", "b", "--days", "-1")

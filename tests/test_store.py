@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.scaling import scratch
 from orderloom.sources.store import TableStore
-from tests.comparing import frame_of, rows_of
+from tests.comparing import assert_same_rows, frame_of, rows_of
 
 
 def test_readers_keep_their_snapshot_and_nothing_is_deleted(spark, tmp_path):
@@ -36,21 +36,27 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 def test_merges_behave_like_a_dictionary_through_folding_and_compaction(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("orderloom.sources.store.MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr("orderloom.sources.store.FOLD_EVERY", 2)
     schema = "key bigint, value string"
     expected = {1: "a", 2: "b", None: "c", 9: "untouched"}
     store = TableStore(spark, str(tmp_path))
     with store.commit() as commit:
         commit.replace("pairs", frame_of(spark, list(expected.items()), schema))
-    for changes in ({1: None, 3: "d"}, {None: "e", 3: None}, {2: "f"}, {3: "g", None: None}):
+    some_values = frame_of(spark, [("b",), ("e",), ("g",)], "value string")
+    some_keys = frame_of(spark, [(1,), (3,), (9,)], "key bigint")
+    steps = [{1: None, 3: "d"}, {None: "e", 3: None}, {2: "f"}, {3: "g", None: None}, {3: "h"}]
+    for changes in steps:
         with store.commit() as commit:
             rows = frame_of(spark, list(changes.items()), schema)
             commit.merge("pairs", rows, ["key"], removed=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value}
-        assert sorted(rows_of(store.read("pairs")), key=str) == sorted(expected.items(), key=str)
+        for found, kept in (
+            (store.read("pairs"), lambda key, value: True),
+            (store.lookup("pairs", some_values), lambda key, value: value in ("b", "e", "g")),
+            (store.lookup("pairs", some_keys), lambda key, value: key in (1, 3, 9)),
+        ):
+            assert_same_rows(rows_of(found), [row for row in expected.items() if kept(*row)])
 
-    only = frame_of(spark, [("b",), ("g",)], "value string")
-    assert rows_of(store.read("pairs", only)) == [(3, "g")]
     with store.commit() as commit:
         commit.compact("pairs")
     assert dict(rows_of(spark.read.parquet(*store.paths("pairs")))) == expected

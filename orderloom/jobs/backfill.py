@@ -19,7 +19,7 @@ from orderloom.operators.export import (
     export_rows,
     with_seller,
 )
-from orderloom.operators.versions import in_period, precedence
+from orderloom.operators.versions import in_period, precedence, same_order
 from orderloom.scaling.windows import top_rows
 from orderloom.sources.store import Snapshot, TableStore
 
@@ -64,7 +64,7 @@ def _past_exports(tables: OrderTables, periods: Sequence[Period]) -> DataFrame:
     }
     candidates = tables.versions.where(reduce(or_, visible.values()))
     candidates = candidates.withColumn("table", F.explode(labels_where(visible)))
-    winners = top_rows(candidates, ["external_id", "table"], precedence())
+    winners = top_rows(candidates, [*same_order(), "table"], precedence())
     order = [F.col("id").alias("order_id"), "external_id", "date", "channel", "seller_id", "status"]
     # One shuffle by id serves both this grouping and the join.
     orders = winners.repartition("id").groupBy(order).agg(F.collect_list("table").alias("tables"))

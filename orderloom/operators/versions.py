@@ -22,6 +22,15 @@ def precedence() -> list[Column]:
     return [F.col("delivered_at").isNull(), latest_first(deciding_time()), F.col("id")]
 
 
+def same_order() -> list[Column]:
+    """Groups the versions of an order for a sort.
+
+    Spark sorts quickly by the first eight bytes of the first column. Business keys share most of
+    those, so a hash of the key goes first.
+    """
+    return [F.hash("external_id"), F.col("external_id")]
+
+
 def in_period(period: Period) -> Column:
     """Whether a version is dated at or after the cutoff. Future dates belong to the period."""
     return F.col("date") >= instant(period.cutoff)
@@ -30,7 +39,7 @@ def in_period(period: Period) -> Column:
 def winning_versions(versions: DataFrame, period: Period | None = None) -> DataFrame:
     """The best version of each `external_id`. With a period, older versions do not compete."""
     candidates = versions if period is None else versions.where(in_period(period))
-    return top_rows(candidates, ["external_id"], precedence())
+    return top_rows(candidates, same_order(), precedence())
 
 
 def winning_orders(versions: DataFrame, period: Period | None = None) -> DataFrame:

@@ -41,13 +41,14 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if fits_one_task(frame) else materialize(frame)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark an extract of some files for broadcast if those files are within the size limit.
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether the files that `frame` is an extract of are within the broadcast limit."""
+    return _input_bytes(frame) <= _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 
-    Beyond it the join is a shuffled one, in which adaptive execution splits hot keys.
-    """
-    limit = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    return F.broadcast(frame) if _input_bytes(frame) <= limit else frame
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Broadcast within the limit. Beyond it, Spark shuffles and adaptively splits hot keys."""
+    return F.broadcast(frame) if can_broadcast(frame) else frame
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

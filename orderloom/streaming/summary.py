@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.merge import merge_versions
+from orderloom.jobs.merge import merge_versions, winners_of
 from orderloom.model import ITEM_FEED, ORDER_FEED, ORDERS, Period
 from orderloom.operators.export import item_totals, with_seller
 from orderloom.operators.sales import SUMMARY_FIGURES, add_up, sales_summary
-from orderloom.operators.versions import winning_orders
 from orderloom.scaling.scratch import materialize
 from orderloom.scaling.skew import materialize_if_large
 from orderloom.sources.store import Commit
@@ -72,7 +71,8 @@ def _add_lines(commit: Commit, items: DataFrame) -> DataFrame:
 
 def _replace_contributions(commit: Commit, keys: DataFrame, period: Period) -> DataFrame:
     """Store what `keys` contribute now; return that with their earlier contributions negated."""
-    winners = materialize_if_large(winning_orders(commit.lookup(ORDERS.name, keys), period))
+    winners = winners_of(commit, keys, period).withColumnRenamed("id", "order_id")
+    winners = materialize_if_large(winners.dropna(subset="order_id"))
     totals = commit.lookup(_LINE_TOTALS, winners.select("order_id"))
     contributions = winners.join(totals, "order_id", "left").select(
         "external_id",

@@ -1,9 +1,9 @@
 """Ranking unusual orders by how far into the tails of normal behaviour they lie.
 
 The model is one histogram per trait, on a logarithmic scale. An order's surprise in a trait is
-minus the log of the share of orders that are at least as extreme, and its score is the sum over
-the traits (after ECOD; Li and others, 2022). Histograms are exact counts, so they are learned in
-one pass, reruns agree, and the largest surprise explains the score.
+minus the log of the share of orders that are at least as extreme (after ECOD; Li and others, 2022).
+The score is the root of the squared surprises' sum, so one extreme trait outweighs several mild
+ones. Histograms are exact counts: they are learned in one pass, and reruns agree.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,15 +17,8 @@ from orderloom.scaling.skew import as_lookup, broadcast_if_small, materialize_if
 from orderloom.scaling.windows import over_groups, row_number
 
 ANOMALY_PROFILE = "anomaly_profile"
-TRAITS = (
-    "items_count",
-    "largest_qty",
-    "revenue_sum",
-    "highest_markup_pct",
-    "price_deviation_pct",
-    "delivery_hours",
-    "update_hours",
-)
+_LINE_TRAITS = ("largest_qty", "revenue_sum", "highest_markup_pct", "price_deviation_pct")
+TRAITS = ("items_count", *_LINE_TRAITS, "delivery_hours", "update_hours")
 # With this many bins per doubling, a trait has no more than a few thousand over all of its range.
 _BINS_PER_DOUBLING = 4
 _LOG_UNITS = 1_000
@@ -47,8 +40,11 @@ def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
         highest_markup_pct=(F.max(ratio("revenue", "cost")) - 1) * 100,
         price_deviation_pct=F.expm1(deviation) * 100,
     )
+    # An order without lines is odd once, for its size, and not again for each total of zero.
+    of_lines = {name: F.when(F.col("items_count") > 0, F.col(name)) for name in _LINE_TRAITS}
     return (
         totals.where("faults = 0")
+        .withColumns(of_lines)
         .withColumn("delivery_hours", hours_between(F.col("date"), F.col("delivered_at")))
         .withColumn("update_hours", hours_between(F.col("date"), F.col("updated_at")))
         .select("order_id", "external_id", *(F.col(name).cast("double") for name in TRAITS))
@@ -85,7 +81,7 @@ def rank_anomalies(traits: DataFrame, profile: DataFrame) -> DataFrame:
     scored = scored.select(
         "order_id",
         "external_id",
-        sum(surprises.values()).alias("anomaly_score"),
+        F.sqrt(sum(it * it for it in surprises.values())).alias("anomaly_score"),
         largest["trait"].alias("main_reason"),
         *TRAITS,
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import computed_once, named, null_columns
 from orderloom.functions.fields import to_declared_type
 from orderloom.model import Table
-from orderloom.scaling.skew import as_lookup
+from orderloom.scaling.skew import as_lookup, materialize_if_large
 
 ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id"
 
@@ -34,6 +34,8 @@ def with_verdict(records: DataFrame, table: Table) -> DataFrame:
     if table.key is None:
         return records.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
+    # Reading the records back is cheaper than parsing them twice.
+    records = materialize_if_large(records)
     # Only keys and places are shuffled, and a key of any frequency is one row per task.
     place = F.struct("file_name", "line_no")
     repeated = as_lookup(

@@ -145,6 +145,14 @@ def test_fewer_distinct_sellers_give_fewer_segments(spark):
     assert [row[4] for row in sorted(rows_of(segments.segment_sellers(traits)))] == [1, 2, 3] * 3
 
 
+def test_orders_with_tenfold_prices_rank_near_the_top(spark, folder):
+    ranks = dict(rows_of(learning.order_anomaly_scores(spark, folder)["order_id", "anomaly_rank"]))
+    with connect(folder) as database:
+        inflated = database.sql("SELECT order_id FROM order_items WHERE revenue > 8 * cost")
+        places = [ranks[order] / len(ranks) for (order,) in inflated.fetchall() if order in ranks]
+    assert len(places) > 10 and np.quantile(places, 0.9) < 0.05
+
+
 def test_planted_oddities_rank_first_and_faulty_orders_are_left_out(spark, tmp_path):
     placed = datetime(2025, 5, 1)
     versions = {

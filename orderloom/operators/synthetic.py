@@ -24,6 +24,22 @@ STATUS_WEIGHTS = {
     "created": 2,
 }
 SELLER_COUNT = 30
+# The share of delivered versions that are updated after their delivery.
+LATE_UPDATE_SHARE = 0.3
+
+# The ranges that generated values are drawn from, evenly and with both ends included.
+UNKNOWN_SELLER_IDS = (SELLER_COUNT + 1, SELLER_COUNT + 3)
+TRANSIT_DAYS = (2, 30)
+TRANSIT_EXTRA_HOURS = (1, 12)
+UPDATE_HOURS_AFTER_ORDER = (1, 240)
+UPDATE_HOURS_AFTER_DELIVERY = (1, 48)
+LINES_PER_ORDER = (1, 5)
+ARTICLE_NUMBERS = (1000, 9999)
+QUANTITIES = (1, 5)
+BAD_QUANTITIES = (-1, 0)
+UNIT_COSTS = (50, 500)
+PRICE_FACTORS = (1.15, 1.70)
+MISTAKEN_PRICE_FACTORS = (0.3, 0.9)
 
 _ROWS_PER_TASK = 1_000_000
 # Ten-digit keys. The multiplier is coprime to their number, so it permutes them.
@@ -69,7 +85,7 @@ def synthetic_versions(
     into_period = F.floor(dice.uniform("date", 0, period.days * SECONDS_PER_DAY))
     seller_id = F.when(
         dice.chance("has_unknown_seller", defects.unknown_seller),
-        SELLER_COUNT + dice.whole("unknown_seller", 1, 3),
+        dice.whole("unknown_seller", *UNKNOWN_SELLER_IDS),
     ).otherwise(dice.whole("seller", 1, SELLER_COUNT))
     placed = spark.range(1, count + 1, numPartitions=tasks).withColumns(
         {
@@ -81,12 +97,15 @@ def synthetic_versions(
         }
     )
 
-    transit = hours(24 * dice.whole("transit_days", 2, 30) + dice.whole("transit_hours", 1, 12))
+    transit_days = dice.whole("transit_days", *TRANSIT_DAYS)
+    transit = hours(24 * transit_days + dice.whole("transit_hours", *TRANSIT_EXTRA_HOURS))
     delivered = F.col("status") == "delivered"
+    after_delivery = hours(dice.whole("hours_after_delivery", *UPDATE_HOURS_AFTER_DELIVERY))
+    after_order = hours(dice.whole("hours_after_order", *UPDATE_HOURS_AFTER_ORDER))
     updated_at = F.when(
-        delivered & dice.chance("updated_after_delivery", 0.3),
-        F.col("delivered_at") + hours(dice.whole("hours_after_delivery", 1, 48)),
-    ).otherwise(F.col("date") + hours(dice.whole("hours_after_order", 1, 240)))
+        delivered & dice.chance("updated_after_delivery", LATE_UPDATE_SHARE),
+        F.col("delivered_at") + after_delivery,
+    ).otherwise(F.col("date") + after_order)
     return (
         placed.withColumn("external_id", _business_key(seed, F.col("key_owner")))
         .withColumn("delivered_at", F.when(delivered, F.col("date") + transit))
@@ -122,23 +141,24 @@ def synthetic_items(
     versions: DataFrame, seed: str, defects: DefectRates = DEFAULT_DEFECTS
 ) -> DataFrame:
     """One to five priced lines for each `id` of `versions`, numbered by `line_no`."""
-    line_count = Dice(seed, F.col("id")).whole("line_count", 1, 5).cast("int")
+    line_count = Dice(seed, F.col("id")).whole("line_count", *LINES_PER_ORDER).cast("int")
     lines = versions.select(
         F.col("id").alias("order_id"), F.explode(F.sequence(F.lit(1), line_count)).alias("line_no")
     )
     dice = Dice(seed, F.col("order_id"), F.col("line_no"))
-    article = dice.whole("article", 1000, 9999).cast("string")
+    article = dice.whole("article", *ARTICLE_NUMBERS).cast("string")
     qty = F.when(
-        dice.chance("has_bad_quantity", defects.bad_quantity), dice.whole("bad_quantity", -1, 0)
-    ).otherwise(dice.whole("quantity", 1, 5))
+        dice.chance("has_bad_quantity", defects.bad_quantity),
+        dice.whole("bad_quantity", *BAD_QUANTITIES),
+    ).otherwise(dice.whole("quantity", *QUANTITIES))
     cents = F.col("whole_cost") * 100
     revenue_cents = F.when(
         dice.chance("has_pricing_error", defects.pricing_error),
-        F.greatest(cents * dice.uniform("error_factor", 0.3, 0.9), F.lit(0)),
-    ).otherwise(cents * dice.uniform("price_factor", 1.15, 1.70))
+        F.greatest(cents * dice.uniform("error_factor", *MISTAKEN_PRICE_FACTORS), F.lit(0)),
+    ).otherwise(cents * dice.uniform("price_factor", *PRICE_FACTORS))
     return (
         lines.withColumn("qty", qty)
-        .withColumn("whole_cost", F.col("qty") * dice.whole("unit_cost", 50, 500))
+        .withColumn("whole_cost", F.col("qty") * dice.whole("unit_cost", *UNIT_COSTS))
         .select(
             "order_id",
             "line_no",

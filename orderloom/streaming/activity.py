@@ -10,7 +10,7 @@ from orderloom.model import ORDER_FEED, STAGES
 from orderloom.operators.funnel import conversion_ratios, reached_stages, status_flags
 from orderloom.operators.messages import complete_messages
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import distinct_values, start_stream
+from orderloom.streaming.runner import once_each, start_stream
 
 FUNNEL = "funnel"
 HOURLY_ACTIVITY = "hourly_activity"
@@ -26,7 +26,7 @@ def track_funnel(
     flagged = complete_messages(order_messages, ORDER_FEED).withColumns(status_flags())
     stage = F.explode(labels_where({name: F.col(name) == 1 for name in STAGES}))
     reached = reached_stages(flagged).withColumn("stage", stage)
-    counts = distinct_values(reached, "external_id", "stage").agg(
+    counts = once_each(reached.select("external_id", "stage")).agg(
         *(F.count_if(F.col("stage") == name).alias(name) for name in STAGES)
     )
 
@@ -47,11 +47,11 @@ def track_hourly_activity(
     hour = ["hour_start", "channel"]
     complete = complete_messages(order_messages, ORDER_FEED)
     timed = complete.withColumn("hour_start", hour_start(F.col("updated_at")))
-    first_sights = distinct_values(timed, *hour, "external_id")
-    messages = timed.dropDuplicates(["msg_id"]).drop("external_id")
     late = F.col("sent_at") - F.col("updated_at") > hours(LATE_AFTER_HOURS)
+    messages = timed.select(*hour, "msg_id", "status", late.alias("late"))
+    sightings = timed.select(*hour, "external_id")
     counts = (
-        messages.unionByName(first_sights, allowMissingColumns=True)
+        once_each(messages.unionByName(sightings, allowMissingColumns=True))
         .groupBy(hour)
         .agg(
             F.count("msg_id").alias("message_count"),
@@ -60,7 +60,7 @@ def track_hourly_activity(
                 F.count_if(F.col("status") == status).alias(status)
                 for status in ("created", "delivered", "cancelled")
             ),
-            F.count_if(late).alias("late_count"),
+            F.count_if("late").alias("late_count"),
         )
     )
 

@@ -10,7 +10,7 @@ from orderloom.operators.messages import complete_messages
 from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
 from orderloom.scaling.scratch import materialize
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import once_each, start_stream
 
 LINE_ALERTS = "line_alerts"
 STALLED_ORDERS = "stalled_orders"
@@ -25,8 +25,7 @@ def alert_on_faulty_lines(
     """Keep `LINE_ALERTS`: skus with `min_faults` faulty lines in 24 hours, sliding by 6 hours."""
     bad_quantity, below_cost = BAD_QUANTITY.condition, SOLD_BELOW_COST.condition
     alerts = (
-        complete_messages(item_messages, ITEM_FEED)
-        .dropDuplicates(["msg_id"])
+        once_each(complete_messages(item_messages, ITEM_FEED), "msg_id")
         .groupBy(F.window("sent_at", "24 hours", "6 hours"), "sku")
         .agg(
             F.count("*").alias("items_count"),
@@ -70,7 +69,7 @@ def alert_on_stalled_orders(
 
 
 def _update_stalled_orders(commit: Commit, batch: DataFrame) -> None:
-    """Judge again the keys with new messages and those whose deadline has just passed."""
+    """Reassess the keys with new messages and those whose deadline has just passed."""
     changed = commit.merge(_SPANS, batch, _SPAN_KEY)
     before, now = _advance_clock(commit, changed)
     deadline = F.col("deadline")

@@ -11,7 +11,7 @@ from orderloom.model import ORDER_FEED, ORDER_ITEMS, ORDERS, Table
 from orderloom.operators.messages import with_missing_columns
 from orderloom.sources.csv_files import CsvFiles, with_read_order
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import start_stream, stored_batch
+from orderloom.streaming.runner import once_each, start_stream, stored_batch
 
 LOADED_FILES = "loaded_files"
 
@@ -25,7 +25,7 @@ def land_messages(
         table = F.when(F.isnull("missing_columns"), feed.name).otherwise(feed.quarantine)
         commit.route(batch, table, {feed.name: feed.columns, feed.quarantine: batch.columns})
 
-    once = with_missing_columns(messages.dropDuplicates(["msg_id"]), feed)
+    once = with_missing_columns(once_each(messages, "msg_id"), feed)
     return start_stream(once, folder, land, every=every)
 
 

@@ -4,9 +4,10 @@ Messages come days late and must still count, so these streams set no watermark
 nothing. Their state is kept in RocksDB, on disk rather than on the executors' heaps.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +32,6 @@ _LOCAL_STATE_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_DISTINCT_SALTS = 64
 # A stream copies the session's settings as it starts, so streams must start one at a time.
 _starting = Lock()
 
@@ -78,14 +78,19 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
 
 
-def distinct_values(messages: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of `columns` in a stream of messages, once.
+def once_each(stream: DataFrame, *key: str) -> DataFrame:
+    """A stream without repeats. Rows with the same `key`, by default all columns, are copies.
 
-    Streaming deduplication has no step before its shuffle. A salted first step spreads a frequent
-    value over many tasks and lets only a few of its rows through to the second.
+    Streaming deduplication has no step before its shuffle, so it would send all copies of a row to
+    one task. They are first thinned to one per Arrow batch, where they are read.
     """
-    salted = messages.select(*columns, F.pmod(F.xxhash64("msg_id"), _DISTINCT_SALTS).alias("salt"))
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key or stream.columns))
 
 
 def both_feeds(order_messages: DataFrame, item_messages: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def both_feeds(order_messages: DataFrame, item_messages: DataFrame) -> DataFrame
         complete_messages(messages, feed).withColumn("feed", F.lit(feed.name))
         for messages, feed in ((order_messages, ORDER_FEED), (item_messages, ITEM_FEED))
     )
-    return orders.unionByName(items, allowMissingColumns=True).dropDuplicates(["feed", "msg_id"])
+    return once_each(orders.unionByName(items, allowMissingColumns=True), "feed", "msg_id")
 
 
 def stored_batch(commit: Commit, batch: DataFrame) -> DataFrame:

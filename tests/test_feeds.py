@@ -12,7 +12,7 @@ from orderloom.plans import shared_sql, streams
 from orderloom.plans.catalog import QUERIES
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import TableStore
-from orderloom.streaming import activity
+from orderloom.streaming import activity, ingest
 from tests.awkward import awkward_tables, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -104,6 +104,15 @@ def test_a_running_stream_picks_up_new_messages(spark, tmp_path):
         running.stop()
 
 
+def test_masses_of_copies_are_thinned_before_the_shuffle(spark, tmp_path):
+    write_table(tmp_path / "order_feed.parquet", "order_feed", TABLES["order_feed"][:2] * 20_000)
+    messages = DataFolder(spark, tmp_path).feed_stream(ORDER_FEED)
+    landing = ingest.land_messages(messages, ORDER_FEED, f"{tmp_path}/out")
+    landing.awaitTermination()
+    (state,) = landing.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, samples, tmp_path):
     with TableStore(spark, str(tmp_path)).commit(batch_id=4):
         pass

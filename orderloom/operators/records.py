@@ -45,8 +45,8 @@ def with_verdict(records: DataFrame, table: Table) -> DataFrame:
         .where("copies > 1")
     )
     verdict = verdict.when(place != F.col("first_place"), REPEATED_ID).otherwise(ACCEPTED)
-    judged = records.join(repeated, table.key, "left")
-    return judged.select(*records.columns, verdict.alias("verdict"))
+    marked = records.join(repeated, table.key, "left")
+    return marked.select(*records.columns, verdict.alias("verdict"))
 
 
 def file_audit(text: DataFrame, headers: DataFrame, table: Table) -> DataFrame:

@@ -18,7 +18,7 @@ from orderloom.operators.records import (
     typed_records,
 )
 from orderloom.plans.defaults import output_store
-from orderloom.plans.delivery_sql import judged_records, text_records
+from orderloom.plans.delivery_sql import text_records, validated_records
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import Snapshot, TableStore
 
@@ -47,7 +47,8 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS record_count,
            count(*) - count(typed.{column}) AS null_count,
            count(raw.{column}) - count(typed.{column}) AS unreadable_count
-    FROM {text_records(table)} raw JOIN {judged_records(table)} typed USING (file_name, line_no)"""
+    FROM {text_records(table)} raw
+    JOIN {validated_records(table)} typed USING (file_name, line_no)"""
     for table in TABLES
     for column in table.required
 )
@@ -67,7 +68,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, id, count(*) AS cnt
-    FROM {judged_records(table)} GROUP BY id HAVING cnt > 1 OR id IS NULL"""
+    FROM {validated_records(table)} GROUP BY id HAVING cnt > 1 OR id IS NULL"""
     for table in (SELLERS, ORDERS)
 )
 
@@ -93,7 +94,7 @@ DELIVERY_FILE_AUDIT_SQL = " UNION ALL ".join(
            count(*) FILTER (surplus_fields > 0) AS too_long,
            min(line_no) FILTER (verdict <> 'accepted') AS first_rejected
     FROM {table.name}_csv LEFT JOIN {text_records(table)} USING (file_name, line_no)
-    LEFT JOIN {judged_records(table)} USING (file_name, line_no) GROUP BY file_name"""
+    LEFT JOIN {validated_records(table)} USING (file_name, line_no) GROUP BY file_name"""
     for table in TABLES
 )
 
@@ -108,7 +109,7 @@ def load_sellers(spark: SparkSession, data_dir: str, output: str | None = None)
     return _load(output_store(spark, output), data_dir, SELLERS)
 
 
-LOAD_SELLERS_SQL = f"SELECT * FROM {judged_records(SELLERS)}"
+LOAD_SELLERS_SQL = f"SELECT * FROM {validated_records(SELLERS)}"
 
 
 def load_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,7 +117,7 @@ def load_orders(spark: SparkSession, data_dir: str, output: str | None = None) -
     return _load(output_store(spark, output), data_dir, ORDERS)
 
 
-LOAD_ORDERS_SQL = f"SELECT * FROM {judged_records(ORDERS)}"
+LOAD_ORDERS_SQL = f"SELECT * FROM {validated_records(ORDERS)}"
 
 
 def load_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,7 +127,7 @@ def load_order_items(spark: SparkSession, data_dir: str, output: str | None = No
 
 LOAD_ORDER_ITEMS_SQL = f"""
 SELECT * REPLACE (revenue::DOUBLE AS revenue, cost::DOUBLE AS cost)
-FROM {judged_records(ORDER_ITEMS)}"""
+FROM {validated_records(ORDER_ITEMS)}"""
 
 
 def refresh_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -158,9 +159,9 @@ def _attempt_log(attempt: int, result: LoadResult, stored: Snapshot) -> DataFram
 
 REFRESH_TABLES_SQL = f"""
 WITH records AS (
-    SELECT 'sellers' AS table_name, verdict FROM {judged_records(SELLERS)}
-    UNION ALL SELECT 'orders', verdict FROM {judged_records(ORDERS)}
-    UNION ALL SELECT 'order_items', verdict FROM {judged_records(ORDER_ITEMS)}),
+    SELECT 'sellers' AS table_name, verdict FROM {validated_records(SELLERS)}
+    UNION ALL SELECT 'orders', verdict FROM {validated_records(ORDERS)}
+    UNION ALL SELECT 'order_items', verdict FROM {validated_records(ORDER_ITEMS)}),
 loaded(table_name, old_rows) AS (
     SELECT 'sellers', count(*) FROM sellers
     UNION ALL SELECT 'orders', count(*) FROM order_versions

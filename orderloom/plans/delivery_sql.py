@@ -1,4 +1,4 @@
-"""DuckDB subqueries that split, type and judge the records of a table of CSV lines."""
+"""DuckDB subqueries that split, type and validate the records of a table of CSV lines."""
 
 from orderloom.model import MONEY, TEXT, TIME, WHOLE, Table
 
@@ -35,7 +35,7 @@ def text_records(table: Table) -> str:
         USING (file_name))"""
 
 
-def judged_records(table: Table) -> str:
+def validated_records(table: Table) -> str:
     """The records of `table` with typed values and a verdict."""
     values = ", ".join(
         f"{_TYPED[column.dataType].replace('@', column.name)} AS {column.name}"
@@ -55,4 +55,4 @@ def judged_records(table: Table) -> str:
 def accepted_rows(table: Table) -> str:
     """The rows that a load puts into `table`."""
     columns = ", ".join(table.columns)
-    return f"(SELECT {columns} FROM {judged_records(table)} WHERE verdict = 'accepted')"
+    return f"(SELECT {columns} FROM {validated_records(table)} WHERE verdict = 'accepted')"

@@ -10,7 +10,7 @@ from orderloom.functions.amounts import money_as_double
 from orderloom.jobs.merge import CURRENT_ORDERS
 from orderloom.model import ITEM_FEED, ORDER_FEED, ORDER_ITEMS, ORDERS, Period
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_folder
-from orderloom.plans.delivery_sql import judged_records
+from orderloom.plans.delivery_sql import validated_records
 from orderloom.plans.shared_sql import (
     BEST_PER_KEY,
     FEED_VERSIONS,
@@ -63,7 +63,7 @@ SELECT file_name, count(*) FILTER (verdict = 'accepted') AS accepted_count,
        count(*) FILTER (verdict <> 'accepted') AS rejected_count,
        coalesce(sum(revenue) FILTER (verdict = 'accepted'), 0)::DOUBLE AS revenue_sum
 FROM (SELECT DISTINCT file_name FROM order_items_csv)
-LEFT JOIN {judged_records(ORDER_ITEMS)} USING (file_name) GROUP BY file_name"""
+LEFT JOIN {validated_records(ORDER_ITEMS)} USING (file_name) GROUP BY file_name"""
 
 
 def stream_current_orders(

@@ -12,12 +12,19 @@ from orderloom.jobs.report import DeliveryRefused, ReportOptions, build_report,
 from orderloom.operators import quality
 from orderloom.operators.export import named_orders, order_export, seller_totals
 from orderloom.operators.sql import EXPORT_STATEMENT, run_sql
+from orderloom.plans.defaults import DEFAULT_PERIOD
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import Commit, TableStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.golden import PERIOD, REPORT, write_delivery
 
 
+def in_file_order(store, name):
+    """The rows of a stored table as dictionaries, file after file."""
+    parts = sorted(Path(store.paths(name)[0]).glob("part-*"))
+    return [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("golden")
@@ -44,6 +51,22 @@ def test_verdict_counts_a_row_in_every_check_that_it_fails(run):
     assert (run.verdict.total_issues, run.verdict.passed, run.load.rejected_rows) == (8, False, 0)
 
 
+def test_datasets_keep_their_order_across_files(spark, hostile, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store = TableStore(session, str(tmp_path))
+    publish_report(store, DataFolder(session, hostile).tables, ReportOptions(DEFAULT_PERIOD))
+    export, summary, margins, findings = (
+        in_file_order(store, name) for name in ("export", "summary", "channel_margin", "qty_le_0")
+    )
+    assert len(list(Path(store.paths("export")[0]).glob("part-*"))) > 1
+    assert export == sorted(export, key=lambda it: (it["date"], it["order_id"], it["sku"]))
+    assert summary == sorted(summary, key=lambda it: (it["channel"], it["seller"]))
+    assert margins == sorted(margins, key=lambda it: (-it["margin"], it["channel"]))
+    failing = [it for it in export if it["qty"] is not None and it["qty"] <= 0]
+    assert [it["order_id"] for it in findings] == [it["order_id"] for it in failing]
+
+
 def test_a_stopped_report_leaves_the_old_one_and_a_rerun_replaces_it_whole(
     spark, tables, tmp_path, monkeypatch
 ):
@@ -121,9 +144,8 @@ def test_backfill_resumes_and_redoes_single_exports(spark, tables, tmp_path, mon
     after = [store.paths(backfill.export_name(period)) for period in periods]
     assert after[0] != before[0] and after[1:] == before[1:]
 
-    parts = sorted(Path(after[2][0]).glob("part-*"))
-    written = [it for part in parts for it in pq.ParquetFile(part).read()["order_id"].to_pylist()]
-    assert written == [6, 4, 1, 1, 9, 12, 7, 7]
+    written = in_file_order(store, backfill.export_name(periods[2]))
+    assert [row["order_id"] for row in written] == [6, 4, 1, 1, 9, 12, 7, 7]
 
 
 def test_period_rules():

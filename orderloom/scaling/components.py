@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.scaling.scratch import materialize
-from orderloom.scaling.skew import broadcast_if_small
+from orderloom.scaling.skew import join_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(_merge_targets(edges, len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = edges.join(broadcast_if_small(merge.toDF(end, "target")), end)
+            edges = join_lookup(edges, merge.toDF(end, "target"), end)
             edges = edges.withColumn(end, F.col("target")).select("a", "b")
         edges = _simplified(edges)
     if not merges:
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Follow the merges back from the last, small graph to the first.
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        onward = merge.join(broadcast_if_small(labels.toDF("target", "final")), "target", "left")
+        onward = join_lookup(merge, labels.toDF("target", "final"), "target", "left")
         final = F.coalesce("final", "target").alias("component")
         labels = materialize(onward.select("node", final))
     return labels

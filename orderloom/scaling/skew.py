@@ -13,6 +13,7 @@ BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.orderloom.broadcastByt
 SAMPLES_PER_GROUP = 16
 
 MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 1024
 _TYPICAL_ROW_BYTES = 100
 
 
@@ -103,3 +104,22 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -
     shuffled = parents.where(is_cold).join(children.where(is_cold), key, how)
     in_place = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
     return shuffled.unionByName(in_place)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join many `rows` to a `lookup` with few rows per `key`: inner, left, semi or anti.
+
+    A lookup within the limit is broadcast. Otherwise the rows of a hot or null key are salted by
+    the partition they come from, and its entry is repeated for every salt. Hot keys are found in
+    `keys`, a frame with the same keys that is cheaper to read, or else in `rows`.
+    """
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    is_hot = F.col(key).isin(hot_keys(rows if keys is None else keys, key)) | F.isnull(key)
+    salts = min(_setting(rows, "spark.sql.shuffle.partitions", _MAX_SALTS), _MAX_SALTS)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt)
+    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")

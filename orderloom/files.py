@@ -51,6 +51,16 @@ def publish_text(spark: SparkSession, text: str, draft_path: str, path: str) ->
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files of a folder that was just written the suffix that their content calls for."""
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            system, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if system.exists(target) or not system.rename(source, target):
+                raise FileExistsError(f"{folder}/{name} could not be renamed")
+
+
 class TemporaryFolder:
     """A new folder that goes away on `remove()`, or else when the application ends."""
 

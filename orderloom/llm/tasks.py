@@ -1,14 +1,14 @@
 """Running NumPy code over the texts of a Spark task, a bounded chunk at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -48,6 +48,35 @@ def map_texts(
     return over_texts.asNondeterministic()(text)
 
 
+def count_keys(
+    rows: DataFrame, keys_of: Callable[[list[bytes]], Iterable[np.ndarray]]
+) -> DataFrame:
+    """The `count` of each 64-bit `key` that `keys_of` finds in chunks of `text`, by `label`."""
+    rows = rows.select("label", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in pc.unique(batch["label"]):
+                texts = batch["text"].filter(pc.equal(batch["label"], label))
+                for found in chain.from_iterable(map(keys_of, chunks(texts))):
+                    keys, counts = np.unique(found.view(np.int64), return_counts=True)
+                    labels = pa.repeat(label, len(keys))
+                    yield pa.record_batch({"label": labels, "key": keys, "count": counts})
+
+    schema = rows.select("label").schema.toDDL() + ", key long, count long"
+    return rows.mapInArrow(count, schema).groupBy("label", "key").agg(F.sum("count").alias("count"))
+
+
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Split at ASCII white space: the distinct words, and each occurrence's word and text."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    words = lists.flatten().dictionary_encode()
+    # White space at either end of a text gives an empty piece.
+    occurrences = words.indices.to_numpy()
+    real = occurrences != pc.index(words.dictionary, "").as_py()
+    return words.dictionary, occurrences[real], pc.list_parent_indices(lists).to_numpy()[real]
+
+
 class _WithCode:
     """Unpickles as the wrapped value even where this package cannot be imported."""
 
@@ -92,3 +121,17 @@ class Tape:
         self.data = np.frombuffer(joined, np.uint8)
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.starts = np.cumsum(self.lengths + HISTORY_BYTES) - self.lengths
+
+    def windows(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Blocks of positions: the first one, and for each the eight bytes that end there.
+
+        The byte at the position itself is the top byte of its window.
+        """
+        runs = eight_bytes(self.data)
+        for first in range(0, len(runs), CHUNK_BYTES):
+            yield first + 7, runs[first : first + CHUNK_BYTES].copy()
+
+    def grams(self, length: int) -> Iterator[np.ndarray]:
+        """Blocks of the `length` bytes that end at each byte of a text, the last byte on top."""
+        for _, windows in self.windows():
+            yield windows[windows >> 56 != PAD] >> (64 - 8 * length)

@@ -1,18 +1,37 @@
 """Named corpus queries: each applies one operator to the whole of a table in an input folder."""
 
+import math
 from datetime import datetime
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import decontamination, mixing, sharding, simhash, warc
+from orderloom.llm import (
+    context_mixing,
+    decontamination,
+    language,
+    mixing,
+    neighbours,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    unigrams,
+    warc,
+)
 from orderloom.llm.rows import small_frame
 from orderloom.scaling.scratch import materialize, scratch_folder
 from orderloom.scaling.skew import broadcast_if_small
 
 SHARDS = 24
 
+# Every row whose id is a multiple of the first number asks for so many neighbours.
+QUERY_EVERY, NEIGHBOURS = 50, 5
+
+# The documents that a model does not learn from, as arguments of `in_fold`.
+LANGUAGE_MODEL_FOLD, TOXICITY_FOLD, LANGUAGE_ID_FOLD = (7, 2), (3, 1), (4, 2)
+
 # The mix: weights that the sources get in turn, its size over the corpus's, and passes per source.
 SOURCE_WEIGHTS, MIX_SHARE, MAX_PASSES = (3, 1, 2), 1.5, 2
 
@@ -36,6 +55,52 @@ def mix_targets(pool: mixing.SourcePool) -> dict[mixing.Source, float]:
     return mixing.capped_targets(sizes, weights, MIX_SHARE * sum(sizes.values()), MAX_PASSES)
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier learned from `docs` and the folder's labels outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
+    return toxicity.learn_toxicity(docs, labels)
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: those the rules find, and other tokens of the same formats."""
+    docs = read_table(spark, data_dir, "documents")
+    formats = secret_scan.learn_formats(secret_scan.labelled_by_rules(docs), docs)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(each, ",")
+
+    return docs.select("doc_id", secret_scan.secret_spans("text", formats).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(of_kind(*secret_scan.RULES)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, beside that by a unigram model."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", in_fold(*LANGUAGE_MODEL_FOLD).alias("held_out"), "text"
+    )
+    training = docs.where(~F.col("held_out"))
+    counts = unigrams.count_unigrams(training)
+    scored = context_mixing.score_texts(docs, context_mixing.learn_contexts(training))
+    return unigrams.score_unigrams(scored, counts).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        (0 - F.col("bits") * math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes, with equal texts in one shard."""
     measured = read_table(spark, data_dir, "documents").select(
@@ -58,6 +123,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, among all others, for every fiftieth id."""
+    index = neighbours.VectorIndex.build(read_table(spark, data_dir, "embeddings"))
+    return index.search(F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     found = decontamination.find_overlap(
@@ -73,6 +144,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        in_fold(*TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of 150% of the corpus takes from each document."""
     measured = read_table(spark, data_dir, "documents").select(
@@ -101,6 +183,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language whose compression model codes each document shortest, and its probability."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(*LANGUAGE_ID_FOLD)
+    guessed = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return guessed.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the pages as WARC, with revisits for repeats; returns the records read and verified."""
     path = str(output or f"{scratch_folder(spark)}/archives")

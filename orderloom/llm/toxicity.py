@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.amounts import total
 from orderloom.llm.rows import packed, sample_by_label, unpacked
 from orderloom.llm.tasks import count_keys, map_texts, ranges, share, split_words
 from orderloom.scaling.scratch import materialize
@@ -113,14 +114,18 @@ def learn_toxicity(
 
     Training uses up to `sample_rows` ids, half of each label, and of their bags up to
     `sample_entries` entries. Null ids and labels are ignored, an id with both labels is toxic, and
-    equal texts of a label count once. Without labels every text scores 0.5.
+    equal texts of a label count once. Unless both labels occur, every text scores 0.5.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("label")))
     chosen = materialize(sample_by_label(known, F.lit(1), sample_rows))
     texts = join_lookup(docs.select("doc_id", "text"), chosen, "doc_id")
     sample = materialize(texts.select("label", "text").distinct())
-    vocabulary = _telling_grams(sample, vocabulary_size)
+    text_counts = dict(sample.groupBy("label").count().collect())
+    if len(text_counts) < 2:
+        shapes = (0, dimensions), (dimensions, 2), 2
+        return ToxicityModel(np.empty(0, np.int64), *map(np.zeros, shapes))
+    vocabulary = _telling_grams(sample, text_counts, vocabulary_size)
 
     def bags(chunk: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         subwords = _Subwords(chunk)
@@ -163,26 +168,19 @@ def _grams_once_per_text(texts: list[bytes]) -> Iterator[np.ndarray]:
         yield encoded.dictionary.to_numpy()[subwords.bags(encoded.indices.to_numpy())[1]]
 
 
-def _telling_grams(sample: DataFrame, size: int) -> np.ndarray:
-    """Up to `size` n-grams that are in markedly more of the toxic texts than of the clean ones."""
-    texts = dict(sample.groupBy("label").count().collect())
-    if len(texts) < 2:
-        return np.empty(0, np.int64)
-    clean, toxic = (F.sum(F.when(F.col("label") == it, F.col("count")).otherwise(0)) for it in (0, 1))
+def _telling_grams(sample: DataFrame, texts: dict[int, int], size: int) -> np.ndarray:
+    """Up to `size` n-grams that are in markedly more of the toxic `texts` than of the clean."""
+    clean, toxic = (total("count", F.col("label") == label) for label in (0, 1))
     rate = (clean + toxic) / (texts[0] + texts[1])
     evidence = sum(
         2 * seen * F.log(F.greatest(seen, F.lit(1)) / (rate * texts[label]))
         for label, seen in enumerate((clean, toxic))
     )
-    best = (
-        count_keys(sample, _grams_once_per_text)
-        .groupBy("key")
-        .agg(evidence.alias("evidence"), (toxic / texts[1] >= _MIN_LIFT * clean / texts[0]).alias("lifted"))
-        .where("lifted")
-    )
-    best = materialize(best.where(F.col("evidence") > 0))
-    bar = min(_MIN_EVIDENCE, (best.agg(F.max("evidence")).first()[0] or 0) / 2)
-    chosen = best.where(F.col("evidence") >= bar).orderBy(F.desc("evidence"), "key").limit(size)
+    lifted = toxic / texts[1] >= _MIN_LIFT * clean / texts[0]
+    grams = count_keys(sample, _grams_once_per_text).groupBy("key")
+    grams = materialize(grams.agg(F.when(lifted, evidence).alias("evidence")).dropna())
+    bar = min(_MIN_EVIDENCE, (grams.agg(F.max("evidence")).first()[0] or 0) / 2)
+    chosen = grams.where(F.col("evidence") >= bar).orderBy(F.desc("evidence"), "key").limit(size)
     return chosen.toArrow()["key"].to_numpy()
 
 
@@ -202,7 +200,7 @@ def _train(examples: pa.Table, size: int, dimensions: int, steps: int) -> list[n
     lead = np.array([-1.0, 1.0])
     for step in range(1, steps + 1):
         leads = np.bincount(rows, shares * (vectors @ weights @ lead)[places], len(toxic))
-        errors = (np.exp(-np.logaddexp(0, -leads - bias @ lead)) - toxic) / max(len(toxic), 1)
+        errors = (np.exp(-np.logaddexp(0, -leads - bias @ lead)) - toxic) / len(toxic)
         by_gram = np.outer(np.bincount(places, shares * errors[rows], size), lead)
         gradients = [by_gram @ weights.T + _DECAY * vectors, vectors.T @ by_gram, errors.sum() * lead]
         for value, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 from orderloom.scaling.scratch import materialize
-from orderloom.scaling.skew import as_lookup, broadcast_if_small
+from orderloom.scaling.skew import as_lookup, broadcast_if_small, join_lookup
 from orderloom.scaling.windows import top_rows
 
 # Pairs are formed between tiles of about this many skus, never over a whole large basket.
@@ -33,7 +33,7 @@ def frequent_sets(lines: DataFrame, one_in: int = 1000, min_orders: int = 5) ->
     members, basket_count = _members(lines)
     needed = max(min_orders, -(-basket_count // one_in))
     baskets = materialize(
-        members.join(_popular_skus(members, needed), "sku", "left_semi")
+        join_lookup(members, _popular_skus(members, needed), "sku", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("sku").alias("items"))
         .where(F.size("items") >= 2)
@@ -64,7 +64,7 @@ def sku_pairs(lines: DataFrame, min_orders: int = 3, tile_skus: int = TILE_SKUS)
     members, basket_count = _members(lines)
     skus = _popular_skus(members, min_orders)
     oversized = as_lookup(_basket_sizes(members).where(F.col("size") > tile_skus))
-    members = members.join(skus, "sku", "left_semi")
+    members = join_lookup(members, skus, "sku", "left_semi")
 
     in_oversized = materialize(members.join(oversized, "order_id"))
     held = top_rows(in_oversized, ["sku"], [F.desc("size"), "order_id"], min_orders - 1)

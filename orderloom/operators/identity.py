@@ -9,7 +9,7 @@ from orderloom.functions.times import hours, seconds_between
 from orderloom.operators.export import item_totals
 from orderloom.scaling.components import connected_components
 from orderloom.scaling.scratch import materialize
-from orderloom.scaling.skew import as_lookup, broadcast_if_small, materialize_if_large
+from orderloom.scaling.skew import as_lookup, broadcast_if_small, join_lookup, materialize_if_large
 from orderloom.scaling.windows import OrderedGroups, last_filled, next_row, previous_row
 
 # The same basket at the same seller counts as entered again if it comes within this many hours.
@@ -98,7 +98,7 @@ def identity_clusters(orders: DataFrame, items: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("order_id").alias("lowest_id"), F.count("*").alias("size")
     )
-    linked = members.join(as_lookup(clusters), "component")
+    linked = join_lookup(members, as_lookup(clusters), "component")
     return orders.join(broadcast_if_small(linked), "order_id", "left").select(
         "order_id",
         "external_id",

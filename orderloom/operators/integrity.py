@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import total
 from orderloom.functions.columns import labels_where
 from orderloom.model import CHANNELS, STATUSES, TEXT, OrderTables
-from orderloom.scaling.skew import as_lookup
+from orderloom.scaling.skew import as_lookup, join_lookup
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -26,7 +26,7 @@ def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """
     used = children.select(column).dropna().distinct()
     unknown = used.join(parents.select(F.col("id").alias(column)), column, "left_anti")
-    return children.join(as_lookup(unknown), column, "left_semi")
+    return join_lookup(children, as_lookup(unknown), column, "left_semi")
 
 
 def broken_references(tables: OrderTables) -> DataFrame:

@@ -7,7 +7,7 @@ from orderloom.functions.amounts import ratio, total
 from orderloom.functions.times import within
 from orderloom.model import CATEGORIES, Period
 from orderloom.operators.versions import in_period
-from orderloom.scaling.skew import as_lookup, materialize_if_large
+from orderloom.scaling.skew import as_lookup, join_lookup, materialize_if_large
 from orderloom.scaling.windows import (
     group_sum,
     over_groups,
@@ -141,7 +141,8 @@ def price_outliers(lines: DataFrame, factor: int = 2, min_lines: int = 5) -> Dat
         .withColumn("median_price", (F.col("lower.unit_price") + F.col("upper.unit_price")) / 2)
     )
     outside = (_beyond_median(factor, 1) < 0) | (_beyond_median(1, factor) > 0)
-    return priced.join(middles, "sku").where(outside).select(*priced.columns, "median_price")
+    compared = join_lookup(priced, middles, "sku")
+    return compared.where(outside).select(*priced.columns, "median_price")
 
 
 def _beyond_median(price_weight: int, median_weight: int) -> Column:

@@ -55,3 +55,13 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def shuffled_once(frame: DataFrame) -> DataFrame:
+    """`frame`, in the same order, with its shuffles run now and shared by all who read it.
+
+    Nothing is copied. What a lost executor held is computed again, within the same ranges.
+    """
+    spark, plan = frame.sparkSession, frame._jdf
+    rows, schema = plan.queryExecution().toRdd(), plan.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)

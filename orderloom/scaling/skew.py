@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ SAMPLES_PER_GROUP = 16
 
 MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 1024
+# The 64-bit words of the largest Bloom filter, which serves some twenty million keys.
+_FILTER_WORDS = 1 << 21
 _TYPICAL_ROW_BYTES = 100
 
 
@@ -107,7 +111,12 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, how: str) -
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join many `rows` to a `lookup` with few rows per `key`: inner, left, semi or anti.
 
@@ -116,10 +125,34 @@ def join_lookup(
     `keys`, a frame with the same keys that is cheaper to read, or else in `rows`.
     """
     if can_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), [key, *also_on], how)
     is_hot = F.col(key).isin(hot_keys(rows if keys is None else keys, key)) | F.isnull(key)
-    salts = min(_setting(rows, "spark.sql.shuffle.partitions", _MAX_SALTS), _MAX_SALTS)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    salted, repeated = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose value is in the one column of `keys`.
+
+    Hardly any other row is shuffled. The lowest and highest key reach the scan, which skips the
+    files outside them. Keys too many to broadcast are preceded by a Bloom filter of bounded size,
+    with three bits per key in one word.
+    """
+    (key,) = keys.columns
+    keys = materialize(keys.distinct())
+    in_bounds = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {n}))" for n in (0, 6, 12)))
+
+    def matching(rows: DataFrame) -> DataFrame:
+        near = rows.where(in_bounds)
+        if not can_broadcast(keys):
+            words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+            near = near.join(F.broadcast(words), passes, "left_semi")
+        return join_lookup(near, keys, key, "left_semi").select(rows.columns)
+
+    return matching

@@ -34,12 +34,17 @@ LOCAL_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for these jobs. `DEFAULT_SETTINGS` yield to what spark-submit has set."""
+    """A session for these jobs."""
     builder = SparkSession.builder.appName("orderloom")
     if master:
         builder = builder.master(master)
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
     spark = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})}).getOrCreate()
+    return with_default_settings(spark)
+
+
+def with_default_settings(spark: SparkSession) -> SparkSession:
+    """Give a session those of the `DEFAULT_SETTINGS` that its owner has not set."""
     for name, value in DEFAULT_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -44,7 +44,8 @@ MISTAKEN_PRICE_FACTORS = (0.3, 0.9)
 _ROWS_PER_TASK = 1_000_000
 # Ten-digit keys. The multiplier is coprime to their number, so it permutes them.
 _LOWEST_KEY, _KEY_COUNT, _KEY_MULTIPLIER = 10**9, 9 * 10**9, 982_451_653
-_KEY_ATTEMPTS = 8
+# Odd multipliers, small enough for products with ids of 42 bits.
+_SHUFFLE_MULTIPLIERS = (1_296_121, 868_669, 1_535_219)
 
 
 @dataclass(frozen=True)
@@ -87,9 +88,9 @@ def synthetic_versions(
         dice.chance("has_unknown_seller", defects.unknown_seller),
         dice.whole("unknown_seller", *UNKNOWN_SELLER_IDS),
     ).otherwise(dice.whole("seller", 1, SELLER_COUNT))
-    placed = spark.range(1, count + 1, numPartitions=tasks).withColumns(
+    ids = spark.range(1, count + 1, numPartitions=tasks)
+    placed = _with_key_numbers(ids, seed, defects.repeated_key).withColumns(
         {
-            "key_owner": _key_owner(seed, defects.repeated_key),
             "date": instant(period.cutoff) + seconds(into_period),
             "channel": dice.weighted("channel", CHANNEL_WEIGHTS),
             "seller_id": seller_id,
@@ -107,33 +108,46 @@ def synthetic_versions(
         F.col("delivered_at") + after_delivery,
     ).otherwise(F.col("date") + after_order)
     return (
-        placed.withColumn("external_id", _business_key(seed, F.col("key_owner")))
+        placed.withColumn("external_id", _business_key(seed, F.col("key_number")))
         .withColumn("delivered_at", F.when(delivered, F.col("date") + transit))
         .withColumn("updated_at", updated_at)
         .select(ORDERS.columns)
     )
 
 
-def _key_owner(seed: str, repeat_rate: float) -> Column:
-    """The id whose key a row carries: its own, or for a repeat that of an earlier original.
+def _with_key_numbers(ids: DataFrame, seed: str, repeat_rate: float) -> DataFrame:
+    """Add `key_number`: one of its own for an original, and a lower id's for a repeat.
 
-    Whether any id is an original follows from the id alone, so a few draws find one without a
-    lookup. Id 1 is always an original.
+    The ids between two powers of two are shuffled among themselves. Those that land in the first
+    places are the originals, numbered by their place. So all numbers in use below a power of two
+    are known, and a repeat draws one of them without a search.
     """
 
-    def is_original(row_id: Column) -> Column:
-        return (row_id == 1) | ~Dice(seed, row_id).chance("repeats_key", repeat_rate)
+    def power_below(number: Column) -> Column:
+        return F.pow(2, F.length(F.bin(number)) - 1).cast("long")
 
-    own = F.col("id")
-    earlier = [Dice(seed, own).whole(f"earlier_{n}", 1, own - 1) for n in range(_KEY_ATTEMPTS)]
-    return F.coalesce(*(F.when(is_original(it), it) for it in (own, *earlier)), F.lit(1))
+    def originals(power: Column) -> Column:
+        return F.greatest(F.ceil(power * (1 - repeat_rate)), F.lit(1))
 
+    power, place = F.col("power"), F.col("place")
+    rows = ids.withColumns({"power": power_below(F.col("id")), "place": F.col("id")})
+    for multiplier in _SHUFFLE_MULTIPLIERS:
+        shift = Dice(seed, power).whole(f"shuffle_{multiplier}", 0, power - 1)
+        rows = rows.withColumn("place", (place * multiplier + shift) % power)
+        rows = rows.withColumn("place", place.bitwiseXOR(F.shiftright(place, 5)))
 
-def _business_key(seed: str, owner: Column) -> Column:
-    """A distinct, scattered key for each id. Beyond nine billion ids, keys get more digits."""
+    dice = Dice(seed, F.col("id"))
+    earlier = power_below(dice.whole("earlier_id", 1, power - 1))
+    repeated = earlier + dice.whole("earlier_place", 0, originals(earlier) - 1)
+    number = F.when(place < originals(power), power + place).otherwise(repeated)
+    return rows.select("id", number.alias("key_number"))
+
+
+def _business_key(seed: str, number: Column) -> Column:
+    """A distinct, scattered key for each number. Beyond nine billion, keys get more digits."""
     shift = Dice(seed).whole("key_shift", 0, _KEY_COUNT - 1)
-    scattered = (owner % _KEY_COUNT * _KEY_MULTIPLIER + shift) % _KEY_COUNT
-    series = F.floor(owner / _KEY_COUNT) * (_LOWEST_KEY + _KEY_COUNT)
+    scattered = (number % _KEY_COUNT * _KEY_MULTIPLIER + shift) % _KEY_COUNT
+    series = F.floor(number / _KEY_COUNT) * (_LOWEST_KEY + _KEY_COUNT)
     return F.concat(F.lit("ORD-"), (series + _LOWEST_KEY + scattered).cast("string"))
 
 

@@ -36,9 +36,10 @@ def test_versions(spark, samples):
     assert rows.external_id.str.fullmatch(r"ORD-[1-9]\d{9}").all()
     assert_share(rows.external_id.duplicated(), 0.05)
     assert_uniform((rows.date - PERIOD.cutoff).dt.days, range(90))
-    for channel, percent in synthetic.CHANNEL_WEIGHTS.items():
+    for channel, percent in {"site": 50, "ozon": 30, "b24": 20}.items():
         assert_share(rows.channel == channel, percent / 100)
-    for status, percent in synthetic.STATUS_WEIGHTS.items():
+    unfinished = {"shipped": 3, "prod_started": 4, "paid": 4, "created": 2}
+    for status, percent in {"delivered": 72, "cancelled": 15, **unfinished}.items():
         assert_share(rows.status == status, percent / 100)
         assert_share((rows.status == status) & (rows.channel == "site"), percent / 200)
     assert_share(rows.seller_id > 30, 0.005)
@@ -84,6 +85,14 @@ def test_rows_depend_on_the_seed_but_not_on_size_or_partitioning(spark):
     assert sorted(whole) == sorted(split)
 
 
+def test_frequent_repeats_spread_over_the_earlier_keys(spark):
+    versions = synthetic_versions(spark, "a", 100_000, PERIOD, DefectRates(repeated_key=0.9))
+    keys = versions.toArrow()["external_id"].to_pandas()
+    assert_share(~keys.duplicated(), 0.1)
+    assert_share(~keys.duplicated() & ~keys.duplicated().shift(fill_value=True), 0.01)
+    assert keys.value_counts().max() < 200
+
+
 def test_defects_can_be_turned_off(spark):
     flawless = DefectRates(0, 0, 0, 0)
     _, versions, items = synthetic.synthetic_tables(spark, "a", 5000, PERIOD, flawless)

@@ -1,22 +1,30 @@
 """Ranking unusual orders by how far into the tails of normal behaviour they lie.
 
-The model is one histogram per trait, on a logarithmic scale. An order's surprise in a trait is
-minus the log of the share of orders that are at least as extreme (after ECOD; Li and others, 2022).
-The score is the root of the squared surprises' sum, so one extreme trait outweighs several mild
-ones. Histograms are exact counts: they are learned in one pass, and reruns agree.
+The model is each product's usual price, and one histogram per trait on a logarithmic scale. An
+order's surprise in a trait is minus the log of the share of orders that are at least as extreme
+(after ECOD; Li and others, 2022). The score is the root of the squared surprises' sum, so one
+extreme trait outweighs several mild ones. Histograms are exact counts, so reruns agree.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 from orderloom.functions.times import hours_between
-from orderloom.operators.export import with_totals
-from orderloom.operators.quality import BAD_QUANTITY, SOLD_BELOW_COST
-from orderloom.scaling.skew import as_lookup, broadcast_if_small, materialize_if_large
+from orderloom.model import OrderTables
+from orderloom.operators.export import seller_totals
+from orderloom.operators.quality import BAD_QUANTITY, MISSING_REFERENCE, SOLD_BELOW_COST
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import join_lookup, materialize_if_large
 from orderloom.scaling.windows import over_groups, row_number
+from orderloom.sources.store import Snapshot, TableStore
 
-ANOMALY_PROFILE = "anomaly_profile"
+USUAL_PRICES, ANOMALY_PROFILE = "usual_prices", "anomaly_profile"
 _LINE_TRAITS = ("largest_qty", "revenue_sum", "highest_markup_pct", "price_deviation_pct")
 TRAITS = ("items_count", *_LINE_TRAITS, "delivery_hours", "update_hours")
 # With this many bins per doubling, a trait has no more than a few thousand over all of its range.
@@ -24,70 +32,86 @@ _BINS_PER_DOUBLING = 4
 _LOG_UNITS = 1_000
 
 
-def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The `TRAITS` of the orders that have a seller id and a channel, and no faulty line."""
-    log_price = F.rint(F.log(ratio("revenue", "qty")) * _LOG_UNITS).cast("long")
-    priced = items.withColumn("log_price", log_price)
-    usual = as_lookup(
-        priced.groupBy("sku").agg(ratio(F.sum("log_price"), F.count("log_price")).alias("usual"))
-    )
-    deviation = F.max(F.abs(F.col("log_price") - F.col("usual"))) / _LOG_UNITS
-    totals = with_totals(
-        orders.where(F.col("seller_id").isNotNull() & (F.col("channel") != "")),
-        priced.join(usual, "sku"),
+def learn_model(store: TableStore, tables: OrderTables) -> DataFrame:
+    """Publish what the unflagged orders of `tables` look like; return `score_orders` of all."""
+    usual = ratio(F.sum(_log_price()), F.count(_log_price())).alias("usual")
+    with store.commit() as commit:
+        commit.replace(USUAL_PRICES, tables.items.groupBy("sku").agg(usual))
+        traits = materialize(_order_traits(tables, commit.read(USUAL_PRICES)))
+        bins = traits.where("NOT flagged").select([_bin(F.col(it)).alias(it) for it in TRAITS])
+        counted = bins.unpivot([], list(TRAITS), "trait", "bin").dropna().groupBy("trait", "bin")
+        commit.replace(ANOMALY_PROFILE, counted.count())
+    return _scored(traits, store.read(ANOMALY_PROFILE))
+
+
+def score_orders(stored: Snapshot, tables: OrderTables) -> DataFrame:
+    """The winners of `tables` with their `TRAITS`, `score` and `main_reason`, by a stored model.
+
+    `flagged` tells whether the quantity, margin or reference check finds the order anyway.
+    """
+    return _scored(_order_traits(tables, stored.read(USUAL_PRICES)), stored.read(ANOMALY_PROFILE))
+
+
+def rank_anomalies(scored: DataFrame) -> DataFrame:
+    """Add `anomaly_rank`: 1 for the most unusual unflagged order, and null for flagged ones."""
+    by_score = [F.col("flagged"), -F.col("score"), "order_id"]
+    ranked = over_groups(materialize_if_large(scored), [], by_score, anomaly_rank=row_number())
+    return ranked.withColumn("anomaly_rank", F.when(~F.col("flagged"), F.col("anomaly_rank")))
+
+
+def _log_price() -> Column:
+    return F.rint(F.log(ratio("revenue", "qty")) * _LOG_UNITS).cast("long")
+
+
+def _order_traits(tables: OrderTables, usual_prices: DataFrame) -> DataFrame:
+    deviation = F.max(F.abs(_log_price() - F.col("usual"))) / _LOG_UNITS
+    totals = seller_totals(
+        tables._replace(items=join_lookup(tables.items, usual_prices, "sku", "left")),
         faults=F.count_if(BAD_QUANTITY.condition | SOLD_BELOW_COST.condition),
         largest_qty=F.max("qty"),
         highest_markup_pct=(F.max(ratio("revenue", "cost")) - 1) * 100,
         price_deviation_pct=F.expm1(deviation) * 100,
     )
+    flagged = ((F.col("faults") > 0) | MISSING_REFERENCE.condition).alias("flagged")
     # An order without lines is odd once, for its size, and not again for each total of zero.
     of_lines = {name: F.when(F.col("items_count") > 0, F.col(name)) for name in _LINE_TRAITS}
     return (
-        totals.where("faults = 0")
-        .withColumns(of_lines)
+        totals.withColumns(of_lines)
         .withColumn("delivery_hours", hours_between(F.col("date"), F.col("delivered_at")))
         .withColumn("update_hours", hours_between(F.col("date"), F.col("updated_at")))
-        .select("order_id", "external_id", *(F.col(name).cast("double") for name in TRAITS))
+        .select("order_id", flagged, *(F.col(name).cast("double") for name in TRAITS))
     )
 
 
-def learn_profile(traits: DataFrame) -> DataFrame:
-    """The `surprise` of each `trait` and `bin` that occurs. It is 0 for the median's bin."""
-    trait = Window.partitionBy("trait")
-    at_most = F.sum("count").over(trait.orderBy("bin"))
-    at_least = F.sum("count").over(trait.orderBy(F.desc("bin")))
-    both_tails = ratio(2 * F.least(at_most, at_least), F.sum("count").over(trait))
-    return (
-        traits.select([_bin(F.col(name)).alias(name) for name in TRAITS])
-        .unpivot([], list(TRAITS), "trait", "bin")
-        .dropna()
-        .groupBy("trait", "bin")
-        .count()
-        .select("trait", "bin", F.greatest(F.lit(0.0), -F.log(both_tails)).alias("surprise"))
+def _scored(traits: DataFrame, profile: DataFrame) -> DataFrame:
+    histograms = defaultdict(dict)
+    for trait, number, count in profile.collect():
+        histograms[trait][number] = count
+    surprises = {f"{it}_surprise": _surprise(_bin(F.col(it)), histograms[it]) for it in TRAITS}
+    reasons = (F.struct(F.col(f"{it}_surprise").alias("size"), F.lit(it)) for it in TRAITS)
+    largest = F.greatest(*reasons).cast("struct<size: double, trait: string>")
+    return traits.withColumns(surprises).select(
+        *traits.columns,
+        F.sqrt(sum(F.col(name) ** 2 for name in surprises)).alias("score"),
+        largest["trait"].alias("main_reason"),
     )
 
 
-def rank_anomalies(traits: DataFrame, profile: DataFrame) -> DataFrame:
-    """Score and rank the orders that a stored `profile` was learned from; 1 is the most unusual."""
-    scored, profile = traits, broadcast_if_small(profile)
-    for name in TRAITS:
-        surprise = F.col("surprise").alias(f"{name}_surprise")
-        bins = profile.where(F.col("trait") == name).select("bin", surprise)
-        scored = scored.withColumn("bin", _bin(F.col(name))).join(bins, "bin", "left")
-    surprises = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in TRAITS}
-    largest = F.greatest(
-        *(F.struct(it.alias("size"), F.lit(name).alias("trait")) for name, it in surprises.items())
-    )
-    scored = scored.select(
-        "order_id",
-        "external_id",
-        F.sqrt(sum(it * it for it in surprises.values())).alias("anomaly_score"),
-        largest["trait"].alias("main_reason"),
-        *TRAITS,
+def _surprise(number: Column, counts: Mapping[int, int]) -> Column:
+    """0 for the median's bin and for no value. Beyond all learned bins it keeps growing."""
+    if not counts:
+        return F.lit(0.0)
+    bins, orders = range(min(counts) - 1, max(counts) + 2), sum(counts.values())
+    sizes = [counts.get(it, 0) for it in bins]
+    as_extreme = (
+        min(at_most, orders - at_most + size)
+        for size, at_most in zip(sizes, accumulate(sizes), strict=True)
     )
-    by_score = [-F.col("anomaly_score"), "order_id"]
-    ranked = over_groups(materialize_if_large(scored), [], by_score, anomaly_rank=row_number())
-    return ranked.select("anomaly_rank", *scored.columns)
+    # Where no order was as extreme, half a one is assumed.
+    by_bin = [max(0.0, math.log(orders / max(2 * count, 1))) for count in as_extreme]
+    inside = F.greatest(F.least(number, F.lit(bins[-1])), F.lit(bins[0]))
+    doublings_beyond = F.abs(number - inside) / _BINS_PER_DOUBLING
+    return F.coalesce(F.lit(by_bin)[inside - bins[0]] + doublings_beyond, F.lit(0.0))
 
 
 def _bin(value: Column) -> Column:

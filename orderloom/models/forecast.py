@@ -1,38 +1,45 @@
-"""Forecasting daily order counts as a linear trend times a weekday factor, per channel."""
+"""Forecasting daily order counts as a linear trend times a weekday factor, per channel.
+
+Both are fitted on every day of the history, by least squares in which recent days weigh more.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 
-HISTORY_WEEKS = 12
 MIN_WEEKS_FOR_TREND = 4
 # A day is cut back to its weekday's median plus this many Poisson deviations, so that one
-# promotion does not lift the forecast.
-SPIKE_DEVIATIONS = 4
+# promotion does not lift the forecast. The median is that of so many weeks on either side.
+SPIKE_DEVIATIONS, SPIKE_WEEKS = 4, 4
 
 
-def forecast_volume(orders: DataFrame, start: date, days: int = 14) -> DataFrame:
+def forecast_volume(
+    orders: DataFrame, start: date, days: int = 14, half_life_weeks: float = 8
+) -> DataFrame:
     """Forecast and actual orders for `days` from `start`, learned from the days before it only."""
-    series = _daily_series(orders, start, days)
     channel = Window.partitionBy("channel")
     weekday = Window.partitionBy("channel", F.pmod("day", 7))
-    week, usual, calm = F.floor(F.col("day") / 7), F.col("usual"), F.col("calm")
-    ceiling = usual + SPIKE_DEVIATIONS * F.sqrt(usual + 1)
-    slope = F.when(
-        F.count(calm).over(channel) >= 7 * MIN_WEEKS_FOR_TREND,
-        F.regr_slope(calm, week).over(channel),
-    ).otherwise(0.0)
-    mean = F.avg(calm).over(channel)
-    level = mean + slope * (week - F.regr_avgx(calm, week).over(channel))
-    forecast = F.greatest(level * ratio(F.avg(calm).over(weekday), mean), F.lit(0.0))
+    week, calm, factor = F.floor(F.col("day") / 7), F.col("calm"), F.col("factor")
+    recency = F.when(F.col("day") < 0, F.pow(2, week / half_life_weeks))
+
+    def mean(value: Column, weight: Column, window: WindowSpec) -> Column:
+        return ratio(F.sum(value * weight).over(window), F.sum(weight).over(window))
+
+    # Against its weekday's mean a day averages 1, and it is the more exact the larger that mean.
+    trust, offset = recency * factor, F.col("offset")
+    growth = ratio(
+        mean(offset * ratio(calm, factor), trust, channel), mean(offset * offset, trust, channel)
+    )
+    has_trend = F.count(calm).over(channel) >= 7 * MIN_WEEKS_FOR_TREND
+    forecast = factor * (1 + F.coalesce(F.when(has_trend, growth * offset), F.lit(0.0)))
     return (
-        series.withColumn("past", F.when(F.col("day") < 0, F.col("orders")))
-        .withColumn("usual", F.median("past").over(weekday))
-        .withColumn("calm", F.when(F.col("past") > ceiling, ceiling).otherwise(F.col("past")))
-        .withColumn("forecast_orders", F.round(forecast, 3))
+        _without_spikes(_daily_series(orders, start, days), weekday)
+        .withColumn("factor", mean(calm, recency, weekday))
+        .withColumn("offset", week - mean(week, trust, channel))
+        .withColumn("forecast_orders", F.round(F.greatest(forecast, F.lit(0.0)), 3))
         .where(F.col("day") >= 0)
         .select(
             "channel",
@@ -43,15 +50,23 @@ def forecast_volume(orders: DataFrame, start: date, days: int = 14) -> DataFrame
     )
 
 
+def _without_spikes(series: DataFrame, weekday: WindowSpec) -> DataFrame:
+    """Add `calm`: a past day's orders up to its ceiling, and null for the days to forecast."""
+    past, nearby = F.when(F.col("day") < 0, F.col("orders")), F.col("nearby")
+    around = weekday.orderBy("day").rowsBetween(-SPIKE_WEEKS, SPIKE_WEEKS)
+    usual = F.get(nearby, F.shiftright(F.size(nearby), 1))
+    ceiling = usual + SPIKE_DEVIATIONS * F.sqrt(usual + 1)
+    listed = series.withColumn("nearby", F.sort_array(F.collect_list(past).over(around)))
+    return listed.withColumn("calm", F.when(past > ceiling, ceiling).otherwise(past))
+
+
 def _daily_series(orders: DataFrame, start: date, days: int) -> DataFrame:
-    """Orders per `day` counted from `start`, over whole past weeks and the days to forecast.
+    """Orders per `day` counted from `start`, over at least a past week and the days to forecast.
 
     Only channels with an order before `start` take part. Days without orders count 0.
     """
-    # Everything before the history falls on one day, which only shows that the channel existed.
-    day = F.greatest(F.datediff(F.to_date("date"), F.lit(start)), F.lit(-7 * HISTORY_WEEKS - 1))
+    day = F.datediff(F.to_date("date"), F.lit(start))
     daily = orders.groupBy("channel", day.alias("day")).count().where(F.col("day") < days)
-    weeks = F.greatest(F.floor(-F.col("first_day") / 7), F.lit(1)).cast("int")
     return (
         daily.groupBy("channel")
         .agg(
@@ -59,6 +74,6 @@ def _daily_series(orders: DataFrame, start: date, days: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"),
         )
         .where("first_day < 0")
-        .withColumn("day", F.explode(F.sequence(-7 * weeks, F.lit(days - 1))))
+        .withColumn("day", F.explode(F.sequence(F.least("first_day", F.lit(-7)), F.lit(days - 1))))
         .select("channel", "day", F.expr("coalesce(counts[day], 0) AS orders"))
     )

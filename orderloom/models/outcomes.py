@@ -1,32 +1,52 @@
 """Predicting how an order will end: whether it is cancelled, and how long delivery takes.
 
-Both models are ridge regressions on what is known when the order is placed: its seller, channel
-and basket size. Orders that agree in those are first folded into one weighted row. That gives the
-same fit, but the history is read once and the solver iterates over a small table. The penalty
-draws rare sellers towards the average, which is also what an unseen seller gets.
+Both models add up one effect for each thing that is known when the order is placed: its channel,
+basket size and seller. The effects are tables, fitted in turn to what the others leave unexplained
+and joined on to score, so there may be any number of sellers. Shrinkage draws rare values towards
+no effect, which is also what an unseen value gets.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import ratio
+from orderloom.functions.columns import named
 from orderloom.functions.times import hours_between
-from orderloom.scaling.scratch import materialize, scratch_scope
-from orderloom.sources.store import Snapshot
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import join_lookup
+from orderloom.session import side_by_side
+from orderloom.sources.store import Snapshot, TableStore
 
 CANCELLATION_MODEL = "cancellation_model"
 DELIVERY_MODEL = "delivery_model"
 
-# A basket gets one term for each of these numbers of lines that it reaches.
+# Baskets are told apart by how many of these numbers of lines they reach.
 SIZE_STEPS = (1, 2, 3, 4, 5, 6, 8, 12, 24)
-# The most terms that Spark's solver takes. Beyond that, the rarest sellers count as average.
-MAX_TERMS = 4096
-_GROUPS_PER_TASK = 500_000
+
+# Sellers differ in their channels and baskets, so those effects are fitted again once theirs are.
+_FITTING_ORDER = ("overall", "channel", "size", "seller", "channel", "size", "seller")
 _TARGET_UNITS = 100_000
 
+# For each feature, a table of its `value`s and their `effect`.
+Effects = Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class _Scale:
+    """The scale on which effects add up, and the way back from it to a mean."""
+
+    of_mean: Callable[[Column], Column]
+    to_mean: Callable[[Column], Column]
+
+
+_LINEAR = _Scale(lambda mean: mean, lambda score: score)
+# The small terms keep the odds finite when all orders end alike.
+_LOG_ODDS = _Scale(
+    lambda mean: F.log((mean + 1e-4) / (1 - mean + 1e-4)), lambda score: 1 / (1 + F.exp(-score))
+)
+
 
 def cancellation_label() -> Column:
     """1 for a cancelled order, 0 for a delivered one, null while the outcome is open."""
@@ -39,79 +59,82 @@ def delivery_hours() -> Column:
     return F.when(delivered >= placed, hours_between(placed, delivered))
 
 
-def train_cancellation_model(totals: DataFrame) -> PipelineModel:
-    """A logistic regression on the orders in `totals` that have a `cancellation_label`."""
-    return _fit(totals, cancellation_label(), "binomial", shrinkage=12)
+def train_cancellation_model(totals: DataFrame) -> Effects:
+    """Effects on the log odds, from the orders in `totals` that have a `cancellation_label`."""
+    return _fit(totals, cancellation_label(), _LOG_ODDS, shrinkage=12)
 
 
-def train_delivery_model(totals: DataFrame) -> PipelineModel:
-    """A linear regression on the orders in `totals` that have `delivery_hours`.
+def train_delivery_model(totals: DataFrame) -> Effects:
+    """Effects on the time, from the orders in `totals` that have `delivery_hours`.
 
     The target is the logarithm, so that effects multiply and a prediction is a typical time, not a
     mean inflated by stragglers.
     """
-    return _fit(totals, F.log1p(delivery_hours()), "gaussian", shrinkage=1)
+    return _fit(totals, F.log1p(delivery_hours()), _LINEAR, shrinkage=0.3)
 
 
-def with_cancellation_risk(totals: DataFrame, model: PipelineModel) -> DataFrame:
+def with_cancellation_risk(totals: DataFrame, model: Effects) -> DataFrame:
     """Add `risk`, the predicted chance of cancellation."""
-    return _predict(totals, model).select(*totals.columns, F.col("prediction").alias("risk"))
+    risk = _LOG_ODDS.to_mean(F.col("score")).alias("risk")
+    return _scored(_with_features(totals), model).select(*totals.columns, risk)
 
 
-def with_predicted_hours(totals: DataFrame, model: PipelineModel) -> DataFrame:
+def with_predicted_hours(totals: DataFrame, model: Effects) -> DataFrame:
     """Add `predicted_hours` from order to delivery."""
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return _predict(totals, model).select(*totals.columns, predicted.alias("predicted_hours"))
-
-
-def load_model(stored: Snapshot, name: str) -> PipelineModel:
-    """A model that was published with `Commit.save_model`."""
-    return PipelineModel.load(stored.paths(name)[0])
-
-
-def _with_size(totals: DataFrame) -> DataFrame:
-    steps = sum((F.col("items_count") >= lines).cast("int") for lines in SIZE_STEPS)
-    return totals.withColumn("size_steps", steps)
-
-
-def _terms() -> Column:
-    seller = F.concat(F.lit("seller="), F.coalesce(F.col("seller_id").cast("string"), F.lit("")))
-    channel = F.concat(F.lit("channel="), "channel")
-    sizes = F.slice(F.lit([f"lines>={lines}" for lines in SIZE_STEPS]), 1, F.col("size_steps"))
-    return F.concat(F.array(seller, channel), sizes).alias("terms")
-
-
-def _predict(totals: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(_with_size(totals).select("*", _terms()))
-
-
-def _vocabulary(groups: DataFrame) -> list[str]:
-    """The most common terms in a fixed order, which `CountVectorizer` does not give on ties."""
-    uses = groups.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
-    return [row.term for row in uses.orderBy(F.desc("sum(weight)"), "term").take(MAX_TERMS)]
-
-
-def _fit(totals: DataFrame, target: Column, family: str, shrinkage: float) -> PipelineModel:
-    """Fit `target`, shrinking each effect as if it had about `shrinkage` more average orders."""
-    # Whole units give the same sum in any order.
-    units = F.rint(target * _TARGET_UNITS).cast("long")
-    groups = (
-        _with_size(totals.where(target.isNotNull()))
-        .groupBy("seller_id", "channel", "size_steps")
-        .agg(F.sum(units).alias("units"), F.count("*").alias("weight"))
-        .select(_terms(), (ratio("units", "weight") / _TARGET_UNITS).alias("label"), "weight")
-    )
-    # Two faint rows keep an empty or uniform history solvable.
-    prior = totals.sparkSession.range(2, numPartitions=1).select(
-        F.lit(["prior"]).alias("terms"), F.col("id").alias("label"), F.lit(0.01).alias("weight")
-    )
-    with scratch_scope():
-        rows = materialize(groups.unionByName(prior))
-        count, weight = rows.agg(F.count("*"), F.ceil(F.sum("weight"))).first()
-        encoder = CountVectorizerModel.from_vocabulary(_vocabulary(rows), "terms", "features")
-        learner = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=shrinkage / weight, tol=1e-3
-        )
-        # A fixed layout fixes the order of floating-point sums, so that reruns agree.
-        rows = rows.repartition(1 + count // _GROUPS_PER_TASK, "terms")
-        return Pipeline(stages=[encoder, learner]).fit(rows.sortWithinPartitions("terms", "label"))
+    predicted = F.greatest(F.expm1("score"), F.lit(0.0)).alias("predicted_hours")
+    return _scored(_with_features(totals), model).select(*totals.columns, predicted)
+
+
+def save_model(store: TableStore, name: str, model: Effects) -> None:
+    """Publish a model's tables together, as `<name>_<feature>`."""
+    with store.commit() as commit:
+        side_by_side(store.spark, lambda it: commit.replace(f"{name}_{it}", model[it]), model)
+
+
+def load_model(stored: Snapshot, name: str) -> Effects:
+    return {feature: stored.read(f"{name}_{feature}") for feature in _FITTING_ORDER}
+
+
+def _with_features(totals: DataFrame) -> DataFrame:
+    features = {
+        "overall": F.lit(0),
+        "channel": F.col("channel"),
+        "size": sum((F.col("items_count") >= lines).cast("int") for lines in SIZE_STEPS),
+        "seller": F.coalesce(F.col("seller_id").cast("string"), F.lit("none")),
+    }
+    return totals.withColumn("features", F.struct(*named(features)))
+
+
+def _scored(rows: DataFrame, model: Effects) -> DataFrame:
+    """Add `score`, the sum of the effects of each row's `features`."""
+    rows = rows.withColumn("score", F.lit(0.0))
+    for feature, effects in model.items():
+        keyed = rows.withColumn("value", F.col("features")[feature])
+        score = F.col("score") + F.coalesce("effect", F.lit(0.0))
+        joined = join_lookup(keyed, effects, "value", "left")
+        rows = joined.withColumn("score", score).select(rows.columns)
+    return rows
+
+
+def _fit(totals: DataFrame, target: Column, scale: _Scale, shrinkage: float) -> Effects:
+    """Fit `target`, shrinking each effect as if its value had `shrinkage` more ordinary orders."""
+
+    def exact_sum(value: Column) -> Column:
+        # Whole units give the same sum in any order.
+        return F.sum(F.rint(value * _TARGET_UNITS).cast("long")) / _TARGET_UNITS
+
+    # Orders with the same features fold into one row, so the history is read once.
+    alike = _with_features(totals.where(target.isNotNull())).groupBy("features")
+    groups = materialize(alike.agg(exact_sum(target).alias("total"), F.count("*").alias("orders")))
+    orders = F.sum("orders")
+    expected = exact_sum(scale.to_mean(F.col("score")) * F.col("orders")) / orders
+
+    model = {}
+    for feature in _FITTING_ORDER:
+        prior = 0 if feature == "overall" else shrinkage
+        observed = (exact_sum(F.col("total")) + prior * expected) / (orders + prior)
+        effect = (scale.of_mean(observed) - scale.of_mean(expected)).alias("effect")
+        others = _scored(groups, {name: it for name, it in model.items() if name != feature})
+        values = others.groupBy(F.col("features")[feature].alias("value"))
+        model[feature] = materialize(values.agg(effect))
+    return model

@@ -36,8 +36,7 @@ def cancellation_risk(
     """Learn and store a model of cancellations; returns the risk of each newer order."""
     past, newer = _split_by_date(DataFolder(spark, data_dir), training_end)
     model = outcomes.train_cancellation_model(past)
-    with output_store(spark, output).commit() as commit:
-        commit.save_model(outcomes.CANCELLATION_MODEL, model)
+    outcomes.save_model(output_store(spark, output), outcomes.CANCELLATION_MODEL, model)
     scored = outcomes.with_cancellation_risk(newer, model)
     return scored.select("order_id", outcomes.cancellation_label().alias("label"), "risk")
 
@@ -51,8 +50,7 @@ def delivery_time_estimate(
     """Learn and store a model of delivery times; returns a prediction for each newer order."""
     past, newer = _split_by_date(DataFolder(spark, data_dir), training_end)
     model = outcomes.train_delivery_model(past)
-    with output_store(spark, output).commit() as commit:
-        commit.save_model(outcomes.DELIVERY_MODEL, model)
+    outcomes.save_model(output_store(spark, output), outcomes.DELIVERY_MODEL, model)
     actual = outcomes.delivery_hours().alias("actual_hours")
     return outcomes.with_predicted_hours(newer, model).select("order_id", actual, "predicted_hours")
 
@@ -76,8 +74,5 @@ def order_anomaly_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn and store what normal orders look like; ranks fault-free orders by how odd they are."""
-    data = DataFolder(spark, data_dir)
-    traits = materialize(anomalies.order_traits(winning_orders(data.versions), data.items))
-    profile = anomalies.learn_profile(traits)
-    stored = output_store(spark, output).publish(anomalies.ANOMALY_PROFILE, profile)
-    return anomalies.rank_anomalies(traits, stored)
+    scored = anomalies.learn_model(output_store(spark, output), DataFolder(spark, data_dir).tables)
+    return anomalies.rank_anomalies(scored.select("order_id", "flagged", "score"))

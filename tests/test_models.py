@@ -6,9 +6,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from orderloom.models import forecast, outcomes, segments
+from orderloom.models import anomalies, forecast, outcomes, segments
 from orderloom.plans import learning
 from orderloom.plans.shared_sql import FULL_EXPORT, WINNERS
+from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import TableStore
 from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, connect, frame_of, rows_of
@@ -75,7 +76,7 @@ def test_delivery_estimates_beat_the_sellers_mean(spark, folder):
         (learning.delivery_time_estimate, "predicted_hours"),
         (learning.order_volume_forecast, "forecast_orders"),
         (learning.seller_segments, "segment"),
-        (learning.order_anomaly_scores, "anomaly_score"),
+        (learning.order_anomaly_scores, "score"),
     ],
 )
 def test_hostile_tables_give_finite_predictions(strained, hostile, query, column):
@@ -93,6 +94,34 @@ def test_training_on_one_outcome_is_solvable_and_independent_of_partitioning(spa
     assert first == second and all(0 <= row[-1] < 0.01 for row in first)
 
 
+def test_both_models_tell_thousands_of_sellers_apart(spark, tmp_path):
+    rng, versions = np.random.default_rng(0), []
+    risks, days = rng.beta(1, 3, 6000), rng.uniform(2, 20, 6000)
+    for number, seller in enumerate(rng.integers(0, 6000, 120_000).tolist()):
+        placed = datetime(2025, 4 if number % 4 else 5, 1)
+        arrival = placed + timedelta(days=days[seller] * rng.uniform(0.7, 1.3))
+        end = ("cancelled", None) if rng.random() < risks[seller] else ("delivered", arrival)
+        versions.append((number, f"K{number}", placed, "site", seller, end[0], placed, end[1]))
+    folder = write_tables(tmp_path, order_versions=versions)
+
+    rows = held_out(learning.cancellation_risk(spark, folder), folder, "status = 'cancelled'")
+    assert area_under_roc(rows.risk, rows.truth) > area_under_roc(rows.baseline, rows.truth) - 0.01
+    target = "epoch(delivered_at - date) / 3600"
+    rows = held_out(learning.delivery_time_estimate(spark, folder), folder, target)
+    error = (rows.predicted_hours - rows.truth).abs().mean()
+    assert error < 1.02 * (rows.baseline - rows.truth).abs().mean()
+
+
+def test_the_oldest_weeks_count_in_the_forecast_if_only_a_little(spark):
+    start = datetime(2025, 6, 17)
+    placed = [(channel, day) for channel in ("even", "slowed") for day in range(-280, 0)] * 10
+    placed += [("slowed", day) for day in range(-280, -250)] * 5
+    rows = [(channel, start + timedelta(days=day)) for channel, day in placed]
+    orders = frame_of(spark, rows, "channel string, date timestamp_ntz")
+    ahead = {row[0]: row[-1] for row in rows_of(forecast.forecast_volume(orders, start.date(), 1))}
+    assert ahead["even"] == 10 and 9 < ahead["slowed"] < 10
+
+
 def test_the_forecast_is_within_fifteen_percent(spark, folder):
     rows = rows_of(learning.order_volume_forecast(spark, folder))
     with connect(folder) as database:
@@ -146,14 +175,39 @@ def test_fewer_distinct_sellers_give_fewer_segments(spark):
 
 
 def test_orders_with_tenfold_prices_rank_near_the_top(spark, folder):
-    ranks = dict(rows_of(learning.order_anomaly_scores(spark, folder)["order_id", "anomaly_rank"]))
+    ranked = learning.order_anomaly_scores(spark, folder)["order_id", "anomaly_rank"].dropna()
+    ranks = dict(rows_of(ranked))
     with connect(folder) as database:
         inflated = database.sql("SELECT order_id FROM order_items WHERE revenue > 8 * cost")
         places = [ranks[order] / len(ranks) for (order,) in inflated.fetchall() if order in ranks]
     assert len(places) > 10 and np.quantile(places, 0.9) < 0.05
 
 
-def test_planted_oddities_rank_first_and_faulty_orders_are_left_out(spark, tmp_path):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_top_twentieth_holds_the_overpriced_and_oversized_orders(spark, samples, size):
+    rows = learning.order_anomaly_scores(spark, samples / size).toArrow().to_pandas()
+    with connect(samples / size) as database:
+        truth = database.execute(f"""
+            SELECT order_id, bool_or(qty < 1 OR margin < 0 OR seller IS NULL OR channel = '')
+                             IS TRUE AS faulty,
+                   bool_or(price > 5 * usual AND usual > 0 AND lines >= 5) IS TRUE AS overpriced,
+                   bool_or(qty > 5 * usual_qty) IS TRUE AS oversized
+            FROM (SELECT *, if(qty > 0, revenue / qty, NULL) AS price,
+                         median(price) OVER (PARTITION BY sku) AS usual,
+                         count(price) OVER (PARTITION BY sku) AS lines,
+                         median(qty) FILTER (qty > 0) OVER () AS usual_qty
+                  FROM {FULL_EXPORT})
+            GROUP BY order_id""").df()
+    assert sorted(rows.order_id) == sorted(truth.order_id)
+    rows = rows.merge(truth).sort_values(["score", "order_id"], ascending=[False, True])
+    assert (rows.flagged == rows.faulty).all() and rows.anomaly_rank[rows.flagged].isna().all()
+    ranked = rows[~rows.flagged]
+    assert list(ranked.anomaly_rank) == list(range(1, len(ranked) + 1))
+    on_top = ranked.anomaly_rank <= len(ranked) / 20
+    assert on_top[ranked.overpriced].mean() >= 0.9 and on_top[ranked.oversized].mean() >= 0.6
+
+
+def test_planted_oddities_rank_first_and_the_saved_model_scores_new_ones(spark, tmp_path):
     placed = datetime(2025, 5, 1)
     versions = {
         n: (n, f"K{n}", placed, "site", 1, "delivered", placed, placed + timedelta(days=5))
@@ -163,10 +217,17 @@ def test_planted_oddities_rank_first_and_faulty_orders_are_left_out(spark, tmp_p
     items[1] = (1, "TB-1", 1, Decimal(1500), Decimal(100))
     versions[2] = (*versions[2][:-1], placed - timedelta(days=1))
     items[3] = (3, "TB-1", -1, Decimal(-150), Decimal(-100))
-    write_tables(tmp_path, order_versions=versions.values(), order_items=items.values())
-
-    ranked = sorted(learning.order_anomaly_scores(spark, tmp_path).collect())
-    assert [row.anomaly_rank for row in ranked] == list(range(1, 300))
-    assert [row.order_id for row in ranked[:2]] == [1, 2]
-    assert ranked[1].main_reason == "delivery_hours" and ranked[2].anomaly_score == 0
-    assert 3 not in {row.order_id for row in ranked}
+    tables = {"sellers": [(1, "Oak")], "order_versions": versions.values()}
+    write_tables(tmp_path, **tables, order_items=items.values())
+
+    ranked = learning.order_anomaly_scores(spark, tmp_path, tmp_path / "model")
+    ranks = dict(rows_of(ranked["order_id", "anomaly_rank"]))
+    assert ranks == {1: 1, 2: 2, 0: 3, 3: None} | {n: n for n in range(4, 300)}
+
+    items[4] = (4, "NEW", 10**9, Decimal(150), Decimal(100))
+    items[5] = (5, "NEW", 10**3, Decimal(150), Decimal(100))
+    newer = DataFolder(spark, write_tables(tmp_path / "new", **tables, order_items=items.values()))
+    scored = anomalies.score_orders(TableStore(spark, f"{tmp_path}/model"), newer.tables)
+    rows = {row.order_id: row for row in scored.collect()}
+    assert rows[4].score > rows[5].score > rows[1].score > rows[0].score == 0
+    assert (rows[2].main_reason, rows[4].main_reason) == ("delivery_hours", "largest_qty")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import line_margin, total
 from orderloom.functions.columns import named
 from orderloom.model import OrderTables, Period
-from orderloom.operators.versions import winning_orders
-from orderloom.scaling.skew import broadcast_if_small, join_children
+from orderloom.operators.versions import in_period, winning_orders
+from orderloom.scaling.skew import broadcast_if_small, fits_one_task, join_children
 
 # The columns of the export and its row order.
 EXPORT_COLUMNS = (
@@ -37,6 +37,14 @@ def named_orders(tables: OrderTables, period: Period | None = None) -> DataFrame
     return with_seller(winning_orders(tables.versions, period), tables.sellers)
 
 
+def period_items(versions: DataFrame, items: DataFrame, period: Period | None) -> DataFrame:
+    """`items` from the period's lowest order id on, which lets the scan skip older files."""
+    if period is None or fits_one_task(items):
+        return items
+    (lowest,) = versions.where(in_period(period)).agg(F.min("id")).first()
+    return items.where(F.col("order_id") >= lowest)
+
+
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The lines of `orders` with their `margin`. Orders without lines give no row."""
     return join_children(orders, items, "order_id", "inner").withColumn("margin", line_margin())
@@ -49,7 +57,8 @@ def export_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_export(tables: OrderTables, period: Period) -> DataFrame:
     """The period's export, unsorted. Names are joined last, so the join does not shuffle them."""
-    rows = export_rows(winning_orders(tables.versions, period), tables.items)
+    items = period_items(tables.versions, tables.items, period)
+    rows = export_rows(winning_orders(tables.versions, period), items)
     return with_seller(rows, tables.sellers).select(*EXPORT_COLUMNS)
 
 
@@ -94,7 +103,8 @@ def with_totals(orders: DataFrame, items: DataFrame, **extra: Column) -> DataFra
 
 def seller_totals(tables: OrderTables, period: Period | None = None, **extra: Column) -> DataFrame:
     """The winning orders with their totals and their sellers' names."""
-    totals = with_totals(winning_orders(tables.versions, period), tables.items, **extra)
+    items = period_items(tables.versions, tables.items, period)
+    totals = with_totals(winning_orders(tables.versions, period), items, **extra)
     return with_seller(totals, tables.sellers)
 
 

@@ -1,33 +1,29 @@
 -- The lines of each order's winning version, for the period that the parameters give. Unsorted.
-WITH best AS (
-    SELECT external_id,
-           max_by(
-               struct(id AS order_id, date, channel, seller_id, status),
-               struct(isnotnull(delivered_at), nvl(delivered_at, updated_at), ~id)
-           ) AS version
+WITH ranked AS (
+    SELECT id AS order_id, external_id, date, channel, seller_id, status,
+           row_number() OVER (
+               PARTITION BY external_id
+               ORDER BY isnull(delivered_at), nvl(delivered_at, updated_at) DESC, id
+           ) AS place
     FROM orders
     WHERE date >= CAST(:as_of AS TIMESTAMP_NTZ) - make_dt_interval(:days)
-    GROUP BY external_id
+),
+-- The lines of the few huge orders, if there are any, are dealt out over 256 salts.
+hot AS (
+    SELECT explode(CAST(:hot_orders AS ARRAY<BIGINT>)) AS order_id, 256 AS salts
 ),
 winners AS (
-    SELECT external_id, version.*,
-           size(:hot_orders) > 0 AND array_contains(:hot_orders, version.order_id) AS hot
-    FROM best
+    SELECT /*+ BROADCAST(hot) */ *, explode(sequence(0, nvl(salts, 1) - 1)) AS salt
+    FROM ranked LEFT JOIN hot USING (order_id)
+    WHERE place = 1
 ),
+-- This part does not depend on the period, so several periods in one query share it.
 items AS (
-    SELECT *, size(:hot_orders) > 0 AND array_contains(:hot_orders, order_id) AS in_hot_order
-    FROM order_items
-),
--- The lines of the few huge orders, if there are any, stay in place instead of being shuffled.
-export_rows AS (
-    SELECT *
-    FROM (SELECT * FROM winners WHERE NOT hot)
-    LEFT JOIN (SELECT * FROM items WHERE NOT in_hot_order) USING (order_id)
-    UNION ALL
-    SELECT /*+ BROADCAST(huge) */ *
-    FROM (SELECT * FROM winners WHERE hot) AS huge
-    JOIN items USING (order_id)
+    SELECT /*+ BROADCAST(hot) */ order_id, sku, qty, revenue, cost,
+           spark_partition_id() % nvl(salts, 1) AS salt
+    FROM order_items LEFT JOIN hot USING (order_id)
 )
 SELECT order_id, date, channel, name AS seller, external_id, sku, qty, revenue, cost,
        revenue - cost AS margin, status
-FROM export_rows LEFT JOIN sellers ON sellers.id = seller_id
+FROM winners LEFT JOIN items USING (order_id, salt) LEFT JOIN sellers ON sellers.id = seller_id
+WHERE salts IS NULL OR sku IS NOT NULL

@@ -9,6 +9,8 @@ from orderloom.operators.export import order_export, order_lines, with_totals
 from orderloom.operators.versions import winning_orders
 from orderloom.plans.defaults import DEFAULT_PERIOD, DEFAULT_SEED
 from orderloom.plans.shared_sql import EXPORT
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import key_filter
 from orderloom.sources.folder import DataFolder
 
 
@@ -43,8 +45,10 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable 2% sample of each channel's orders in the period, for manual audit."""
     data = DataFolder(spark, data_dir)
-    sample = estimates.audit_sample(winning_orders(data.versions, period), seed)
-    return money_as_double(with_totals(sample, data.items)).select(
+    drawn = estimates.audit_sample(winning_orders(data.versions, period), seed)
+    sample = materialize(drawn.select("order_id", "external_id", "channel", "sample_weight"))
+    lines = data.items.transform(key_filter(sample.select("order_id")))
+    return money_as_double(with_totals(sample, lines)).select(
         "order_id", "external_id", "channel", "sample_weight", "items_count", "margin_sum"
     )
 

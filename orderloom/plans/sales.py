@@ -10,6 +10,7 @@ from orderloom.operators.export import seller_totals, with_totals
 from orderloom.operators.versions import winning_orders
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
 from orderloom.plans.shared_sql import EXPORT, FULL_EXPORT, IN_PERIOD, PERIOD_WINNERS, summary_of
+from orderloom.scaling.scratch import shuffled_once
 from orderloom.sources.folder import DataFolder
 
 
@@ -18,9 +19,9 @@ def order_export(
 ) -> DataFrame:
     """Store the period's order lines with seller and margin, by date, counting each order once."""
     rows = export.order_export(DataFolder(spark, data_dir).tables, period)
-    written = output_store(spark, output).publish("export", export.sort_export(rows))
-    # Spark reads the files of a table in no particular order.
-    return money_as_double(export.sort_export(written))
+    ordered = shuffled_once(export.sort_export(rows))
+    output_store(spark, output).publish("export", ordered)
+    return money_as_double(ordered)
 
 
 ORDER_EXPORT_SQL = f"""
@@ -45,7 +46,8 @@ def channel_margin(
 ) -> DataFrame:
     """The period's margin by channel, best first."""
     data = DataFolder(spark, data_dir)
-    totals = with_totals(winning_orders(data.versions, period), data.items)
+    items = export.period_items(data.versions, data.items, period)
+    totals = with_totals(winning_orders(data.versions, period), items)
     return money_as_double(sales.channel_margin(totals))
 
 

@@ -37,15 +37,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, text: str, draft_path: str, path: str) -> None:
-    """Create the new file `path` by renaming a draft, so that nobody sees it half written."""
-    system, draft = _locate(spark, draft_path)
-    _, target = _locate(spark, path)
-    stream = system.create(draft, False)
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Create the new file `path`."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, text: str, draft_path: str, path: str) -> None:
+    """Create the new file `path` by renaming a draft, so that nobody sees it half written."""
+    system, draft = _locate(spark, draft_path)
+    _, target = _locate(spark, path)
+    write_text(spark, text, draft_path)
     system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{path} was created by another writer")
@@ -61,6 +67,21 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
                 raise FileExistsError(f"{folder}/{name} could not be renamed")
 
 
+def put_in_place(spark: SparkSession, draft_path: str, path: str) -> None:
+    """Give the output file `path` the content of a finished draft, in one step."""
+    system, draft = _locate(spark, draft_path)
+    _, target = _locate(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target):
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(draft, target, options)
+    elif not system.rename(draft, target):
+        raise OSError(f"{draft_path} could not be renamed to {path}")
+
+
 class TemporaryFolder:
     """A new folder that goes away on `remove()`, or else when the application ends."""
 

@@ -9,9 +9,14 @@ from pyspark.sql.types import DataType
 
 from orderloom.model import MONEY, TEXT, TIME, WHOLE
 
+# What stands between a field's quotes. Possessive repeats keep long fields off the regex stack.
+_QUOTED = r'(?:[^"]++|"")*+'
+
 _PATTERNS = {
-    # A comma and the field behind it. Possessive repeats keep long fields off the regex stack.
-    "field": r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)',
+    # A comma and the field behind it. Only a quote at the start of a field opens anything.
+    "field": rf',((?:"{_QUOTED}"?+)?+[^,]*+)',
+    "closed": rf'(?s)\A"({_QUOTED})"(.*)',
+    "unclosed": rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z',
     "whole": r"\A[+-]?\d+(?:\.0*)?\z",
     "amount": r"\A[+-]?(?:\d{1,16}(?:\.\d*)?|\.\d+)\z",
     "time": (
@@ -26,8 +31,11 @@ _SPLIT = """
 
 _UNQUOTE = """
     CASE WHEN {text} IN ('', '""') THEN NULL
-         WHEN {text} LIKE '"%"' THEN replace(substr({text}, 2, length({text}) - 2), '""', '"')
-         ELSE {text} END"""
+         WHEN NOT startswith({text}, '"') THEN {text}
+         WHEN locate('"', {text}, 2) = length({text}) THEN substr({text}, 2, length({text}) - 2)
+         WHEN {text} RLIKE r'{closed}'
+         THEN replace(regexp_extract({text}, r'{closed}', 1), '""', '"')
+              || regexp_extract({text}, r'{closed}', 2) END"""
 
 _READ_AS = {
     TEXT: "{text}",
@@ -59,8 +67,13 @@ def split_fields(line: str) -> Column:
     return F.expr(_filled(_SPLIT, line))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_PATTERNS["unclosed"])
+
+
 def field_text(field: str) -> Column:
-    """The text of one field without its quoting; null if it is empty, quoted or not."""
+    """The text of one field without its quoting; null if it is empty or its quote is not closed."""
     return F.expr(_filled(_UNQUOTE, field))
 
 

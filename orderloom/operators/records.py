@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import computed_once, named, null_columns
 from orderloom.functions.fields import to_declared_type
-from orderloom.model import Table
-from orderloom.scaling.skew import as_lookup, materialize_if_large
+from orderloom.model import WHOLE, Table
+from orderloom.operators.integrity import duplicate_keys
+from orderloom.scaling.skew import as_lookup, join_lookup
 
 ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id"
 
@@ -19,40 +20,43 @@ def _with_typed(text: DataFrame, table: Table, columns: list[str]) -> DataFrame:
 def typed_records(text: DataFrame, table: Table, columns: list[str] | None = None) -> DataFrame:
     """The records with the table's `columns`, by default all, in their declared types."""
     typed = _with_typed(text, table, columns or table.columns)
-    return typed.select("file_name", "line_no", "line", "typed.*")
+    return typed.select("file_name", "line_no", "line", "typed.*", "surplus_fields")
 
 
-def with_verdict(records: DataFrame, table: Table) -> DataFrame:
-    """Add `verdict` and `missing_columns` to typed records.
+def judged_records(text: DataFrame, table: Table, columns: list[str] | None = None) -> DataFrame:
+    """`typed_records`, with at least the required columns, and `missing_columns` and `verdict`.
 
     A record that lacks a required value is `missing_value`. Among the others with one key, the
     first by file name and line number is `accepted` and the rest are `repeated_id`.
     """
+    records = typed_records(text, table, columns)
     records = records.withColumn("missing_columns", null_columns(table.required))
-    complete = F.isnull("missing_columns")
-    verdict = F.when(~complete, MISSING_VALUE)
+    verdict = F.when(F.isnotnull("missing_columns"), MISSING_VALUE)
     if table.key is None:
         return records.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
-    # Reading the records back is cheaper than parsing them twice.
-    records = materialize_if_large(records)
-    # Only keys and places are shuffled, and a key of any frequency is one row per task.
-    place = F.struct("file_name", "line_no")
-    repeated = as_lookup(
-        records.where(complete)
-        .groupBy(table.key)
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    verdict = verdict.when(place != F.col("first_place"), REPEATED_ID).otherwise(ACCEPTED)
-    marked = records.join(repeated, table.key, "left")
+    later = F.struct("file_name", "line_no") != F.col("first_place")
+    verdict = verdict.when(later, REPEATED_ID).otherwise(ACCEPTED)
+    keys = typed_records(text, table, [table.key])
+    marked = join_lookup(records, _first_places(text, table), table.key, "left", keys)
     return marked.select(*records.columns, verdict.alias("verdict"))
 
 
+def _first_places(text: DataFrame, table: Table) -> DataFrame:
+    """Where each key that repeats has its first complete record.
+
+    Finding those keys takes one field of each record. Only their records are typed in full.
+    """
+    keyed = text.withColumn("key", computed_once(to_declared_type(table.key, WHOLE)))
+    repeated = as_lookup(duplicate_keys(keyed, "key").select("key"))
+    rivals = typed_records(join_lookup(keyed, repeated, "key", "left_semi"), table, table.required)
+    first = F.min(F.struct("file_name", "line_no")).alias("first_place")
+    return as_lookup(rivals.dropna(subset=table.required).groupBy(table.key).agg(first))
+
+
 def file_audit(text: DataFrame, headers: DataFrame, table: Table) -> DataFrame:
     """Per file: its records by verdict, and those with fewer or more fields than its header."""
-    typed = _with_typed(text, table, table.required)
-    records = with_verdict(typed.select("file_name", "line_no", "surplus_fields", "typed.*"), table)
+    records = judged_records(text, table, table.required)
     verdicts = (ACCEPTED, MISSING_VALUE, REPEATED_ID)
     return (
         records.unionByName(headers.select("file_name"), allowMissingColumns=True)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_as_double
-from orderloom.jobs.load import LoadResult, load_delivery, loaded_records, store_tables
+from orderloom.jobs.load import (
+    LoadResult,
+    load_delivery,
+    loaded_records,
+    store_tables,
+    write_delivery,
+)
 from orderloom.model import ORDER_ITEMS, ORDERS, SELLERS, TABLES, Table
 from orderloom.operators.export import with_seller, with_totals
 from orderloom.operators.integrity import duplicate_keys
@@ -17,7 +23,7 @@ from orderloom.operators.records import (
     missing_values,
     typed_records,
 )
-from orderloom.plans.defaults import output_store
+from orderloom.plans.defaults import output_folder, output_store
 from orderloom.plans.delivery_sql import text_records, validated_records
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import Snapshot, TableStore
@@ -181,9 +187,8 @@ UNION ALL SELECT 2, table_name, accepted, 0, 0, true, accepted FROM counts"""
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the loaded tables as CSV; returns the versions read back, with lines and seller."""
-    store = output_store(spark, output)
-    store_tables(store, DataFolder(spark, data_dir).tables, "csv")
-    sellers, versions, items = store.order_tables()
+    tables = DataFolder(spark, data_dir).tables
+    sellers, versions, items = write_delivery(output_folder(spark, output), tables)
     counted = with_totals(versions.withColumn("order_id", F.col("id")), items)
     return with_seller(counted, sellers).select(*ORDERS.columns, "items_count", "seller")
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import computed_once
-from orderloom.functions.fields import field_text, field_texts, split_fields
+from orderloom.functions.fields import ends_in_quotes, field_text, field_texts, split_fields
 from orderloom.model import Table
 from orderloom.scaling.scratch import materialize
-from orderloom.scaling.skew import as_lookup, broadcast_if_small
-from orderloom.scaling.windows import next_row, over_groups, row_number
+from orderloom.scaling.skew import as_lookup, broadcast_if_small, join_lookup
+from orderloom.sources.quoted_breaks import join_quoted_breaks
 
+# Only a line feed ends a line, so that a carriage return inside quotes stays what it is.
+TEXT_OPTIONS = {"lineSep": "\n"}
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 _PLACE = ["file_name", "line_no"]
 _BYTE_ORDER_MARK = "\ufeff"
@@ -24,79 +26,58 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files with one record per line. See `join_quoted_breaks` for other files."""
+    """A set of CSV files, as one row per record with the number of its first line."""
 
-    lines: DataFrame  # file_name, line_no (from 1), line
+    lines: DataFrame  # file_name, line_no (from 1), line, unclosed (part of a broken record)
     headers: DataFrame  # file_name, header
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """Files that are held as a table of `LINE_SCHEMA`."""
-        headers = lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
-        return cls(lines, headers)
+        """Files that are held as a table of `LINE_SCHEMA`, with a whole record in each row."""
+        return cls(lines.withColumn("unclosed", F.lit(False)), _headers(lines))
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame) -> "CsvFiles":
         """Files from a stored copy of `with_read_order(text_blocks(...))`.
 
         A line's number is its place in its block plus the lines of the file's earlier blocks. Only
-        one summary row per block is shuffled.
+        one summary row per block is shuffled, which also tells whether any record spans lines.
         """
         sizes = blocks.groupBy("file_name", "block").agg(
-            F.count("*").alias("size"), F.max("read_order").alias("last_read")
+            F.count("*").alias("size"),
+            F.max("read_order").alias("last_read"),
+            F.bool_or(ends_in_quotes(F.col("line"))).alias("has_breaks"),
         )
         last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-        shift = (last_line_no - F.col("last_read")).alias("shift")
-        shifts = as_lookup(sizes.select("file_name", "block", shift))
-        numbered = blocks.join(shifts, ["file_name", "block"]).withColumn(
-            "line_no", F.col("read_order") + F.col("shift")
+        sizes = materialize(sizes.withColumn("last_line_no", last_line_no))
+        numbered = blocks.join(broadcast_if_small(sizes), ["file_name", "block"]).withColumn(
+            "line_no", F.col("read_order") - F.col("last_read") + F.col("last_line_no")
         )
-        headers = cls.from_lines(numbered.where("block = 0")).headers
-        return cls(numbered.select("file_name", "line_no", "line"), headers)
+        if sizes.where("has_breaks").isEmpty():
+            lines = _without_return(numbered).withColumn("unclosed", F.lit(False))
+            headers = _headers(lines.where("block = 0"))
+            return cls(lines.select(*_PLACE, "line", "unclosed"), headers)
+        line_counts = sizes.groupBy("file_name").agg(F.max("last_line_no").alias("last_line_no"))
+        lines = _without_return(join_quoted_breaks(numbered.select(*_PLACE, "line"), line_counts))
+        return cls(lines, _headers(lines))
 
     @classmethod
     def read(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":
         """The files at `paths`, which may be files, folders or patterns."""
-        return cls.from_blocks(materialize(with_read_order(text_blocks(spark.read.text(paths)))))
+        text = spark.read.options(**TEXT_OPTIONS).text(paths)
+        return cls.from_blocks(materialize(with_read_order(text_blocks(text))))
 
     def without(self, records: DataFrame) -> "CsvFiles":
         """The same files without the lines that `records` names by `file_name` and `line_no`."""
         unwanted = broadcast_if_small(records.select(_PLACE))
         return CsvFiles(self.lines.join(unwanted, _PLACE, "left_anti"), self.headers)
 
-    def join_quoted_breaks(self) -> "CsvFiles":
-        """Make one line of each record with line breaks in quoted fields, numbered as its first.
-
-        Quoting must be well formed. Then the lines with an odd number of quotes take turns in
-        opening and closing such a record, and only the lines of those records are shuffled.
-        """
-        quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-        odd = materialize(self.lines.where(quotes % 2 == 1).select(_PLACE))
-        if odd.isEmpty():
-            return self
-        turns = over_groups(
-            odd, ["file_name"], ["line_no"], turn=row_number(), to=next_row("line_no")
-        )
-        spanned = turns.where("turn % 2 = 1").select(
-            "file_name",
-            F.explode(F.sequence("line_no", "to.line_no")).alias("line_no"),
-            F.col("line_no").alias("first_line_no"),
-        )
-        spanned = broadcast_if_small(materialize(spanned))
-        parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-        joined = (
-            self.lines.join(spanned, _PLACE)
-            .groupBy("file_name", F.col("first_line_no").alias("line_no"))
-            .agg(F.array_join(parts, "\n").alias("line"))
-        )
-        single = self.lines.join(spanned, _PLACE, "left_anti")
-        return CsvFiles(single.unionByName(joined), self.headers)
-
     def records(self, table: Table) -> DataFrame:
-        """Every non-empty line after a header, with the text of each column of `table`.
+        """Every non-empty record after a header, with the text of each column of `table`.
 
         Empty and absent fields are null, and unknown ones are ignored. `surplus_fields` is the
-        record's number of fields minus its header's.
+        record's number of fields minus its header's. Each line under a quote that is never closed
+        gives a row of nulls.
         """
         names = field_texts(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM header)")
         layouts = self.headers.select("file_name", names.alias("names")).select(
@@ -107,20 +88,31 @@ class CsvFiles:
                 for name in table.columns
             ),
         )
+        filled = self.lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         return (
-            self.lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(as_lookup(layouts), "file_name", "left")
-            .withColumn("fields", computed_once(split_fields("line")))
+            join_lookup(filled, as_lookup(layouts), "file_name", "left")
+            .withColumn("fields", computed_once(F.when(~F.col("unclosed"), split_fields("line"))))
             .select(
                 "file_name",
                 "line_no",
                 "line",
                 *(field_text(f"get(fields, {name}_at)").alias(name) for name in table.columns),
-                (F.size("fields") - F.col("width")).alias("surplus_fields"),
+                (F.array_size("fields") - F.col("width")).alias("surplus_fields"),
             )
         )
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    """Take the carriage return off records that end in one before their line feed."""
+    line = F.col("line")
+    trimmed = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return lines.withColumn("line", trimmed)
+
+
 def text_blocks(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, with their file and the start of their block."""
     return text.select(

@@ -16,12 +16,12 @@ from orderloom.model import (
     OrderTables,
     Table,
 )
-from orderloom.session import side_by_side
-from orderloom.sources.csv_files import LINE_SCHEMA, CsvFiles, text_blocks
+from orderloom.session import side_by_side, with_default_settings
+from orderloom.sources.csv_files import LINE_SCHEMA, TEXT_OPTIONS, CsvFiles, text_blocks
 from orderloom.sources.store import TableStore
 
 # A backlog is worked off in micro-batches of about this much input.
-MAX_BATCH_BYTES = 8 << 30
+MAX_BATCH_BYTES = 512 << 20
 
 
 class DataFolder:
@@ -30,16 +30,15 @@ class DataFolder:
     * Loaded tables: a `TableStore`, or `sellers.parquet`, `order_versions.parquet` and
       `order_items.parquet`.
     * Feeds: `order_feed.parquet` and `item_feed.parquet`.
-    * The CSV delivery of a table such as `orders`: a `TableStore` of CSV tables, a table of lines
-      `orders_csv.parquet`, a folder `orders/` or files `orders*.csv`, whichever is found first.
+    * The CSV delivery of a table such as `orders`: a table of lines `orders_csv.parquet`, a folder
+      `orders/` or files `orders*.csv`, whichever is found first.
 
-    Each `.parquet` name may be a file or a folder of files. With `multiline`, quoted CSV fields may
-    hold line breaks.
+    Each `.parquet` name may be a file or a folder of files. The session gets the library's default
+    settings for skewed joins, where it has none of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False) -> None:
-        self.spark = spark
-        self.multiline = multiline
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = with_default_settings(spark)
         self.path = str(path).rstrip("/")
 
     @cached_property
@@ -68,8 +67,9 @@ class DataFolder:
 
     def csv_files(self, table: Table) -> CsvFiles:
         """The delivered CSV files of one table."""
-        found = self._open_csv(table)
-        return found.join_quoted_breaks() if self.multiline else found
+        if files.exists(self.spark, lines := self._lines_path(table)):
+            return CsvFiles.from_lines(self.spark.read.schema(LINE_SCHEMA).parquet(lines))
+        return CsvFiles.read(self.spark, self._csv_path(table))
 
     def delivery(self) -> dict[str, CsvFiles]:
         """The delivered CSV files of all three tables, by table name."""
@@ -97,13 +97,6 @@ class DataFolder:
         path = f"{self.path}/{file_stem or table.name}.parquet"
         return self.spark.read.schema(table.schema).parquet(path)
 
-    def _open_csv(self, table: Table) -> CsvFiles:
-        if table.name in self._store and self._store.file_format(table.name) == "csv":
-            return CsvFiles.read(self.spark, self._store.paths(table.name))
-        if files.exists(self.spark, lines := self._lines_path(table)):
-            return CsvFiles.from_lines(self.spark.read.schema(LINE_SCHEMA).parquet(lines))
-        return CsvFiles.read(self.spark, self._csv_path(table))
-
     def _lines_path(self, table: Table) -> str:
         return f"{self.path}/{table.name}_csv.parquet"
 
@@ -118,6 +111,8 @@ class DataFolder:
             # A file stream takes a folder or a pattern; this pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.format(file_format).schema(schema)
+        if file_format == "text":
+            reader = reader.options(**TEXT_OPTIONS)
         if batched:
             reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         return reader.load(path)

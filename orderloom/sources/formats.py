@@ -1,11 +1,17 @@
 """The file formats that tables are written in: Parquet, and CSV that reads back without loss."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom import files
+from orderloom.session import side_by_side
+
+_CSV_PART = re.compile(r"part-(\d{6})\.csv")
+
 # UTF-8 with a header, doubled quotes, untouched spaces and ISO times in whole seconds.
 _CSV_DIALECT = {
     "header": "true",
@@ -49,3 +55,36 @@ def read_folders(
         )
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     return reader.schema(schema).load(list(paths))
+
+
+def replace_csv_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write each table as `<folder>/<name>/part-000000.csv` and so on; return them as written.
+
+    All tables are drafted before any file changes, and sorted rows stay sorted by part number. The
+    files of an earlier run get the new content, or just the header where it needs fewer. Nothing
+    else in the folder is touched, so a wrong path cannot wipe anything out.
+    """
+    drafts = files.TemporaryFolder(spark, folder)
+    paths = {name: f"{drafts.path}/{name}" for name in tables}
+    try:
+        side_by_side(spark, lambda name: write_folder(tables[name], paths[name], "csv"), tables)
+        for name, rows in tables.items():
+            _put_parts_in_place(spark, paths[name], f"{folder}/{name}", rows.columns)
+    finally:
+        drafts.remove()
+    return {
+        name: read_folders(spark, [f"{folder}/{name}/*.csv"], rows.schema, "csv")
+        for name, rows in tables.items()
+    }
+
+
+def _put_parts_in_place(spark: SparkSession, draft: str, target: str, columns: list[str]) -> None:
+    parts = dict(enumerate(it for it in files.names_in(spark, draft) if it.startswith("part-")))
+    earlier = {int(it[1]) for it in map(_CSV_PART.fullmatch, files.names_in(spark, target)) if it}
+    for number in earlier - parts.keys():
+        parts[number] = f"header-{number}"
+        files.write_text(spark, ",".join(columns) + "\n", f"{draft}/{parts[number]}")
+    for number, name in parts.items():
+        files.put_in_place(spark, f"{draft}/{name}", f"{target}/part-{number:06d}.csv")

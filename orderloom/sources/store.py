@@ -15,17 +15,17 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
+from operator import methodcaller
 from uuid import uuid4
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import files
 from orderloom.model import TABLES, OrderTables
-from orderloom.scaling.skew import as_lookup, broadcast_if_small
+from orderloom.scaling.skew import key_filter
 from orderloom.scaling.windows import top_rows
 from orderloom.sources.formats import read_folders, write_folder
 
@@ -40,7 +40,6 @@ class _Entry:
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     merges: int = 0
@@ -77,37 +76,30 @@ class Snapshot:
             raise ValueError(f"table {name} has merged changes; compact it first")
         return self._resolve(self._entry(name).folders)
 
-    def file_format(self, name: str) -> str:
-        return self._entry(name).file_format
-
     def read(self, name: str) -> DataFrame:
         entry = self._entry(name)
         base = self._base(entry)
         return self._applied(entry, base, self._changes(entry)) if entry.changes else base
 
     def lookup(self, name: str, wanted: DataFrame | Column) -> DataFrame:
-        """The rows that meet a condition, or that equal a row of `wanted` in its columns.
+        """The rows that meet a condition, or whose value is in the one column of `wanted`.
 
-        Unlike filtering `read`, this applies merged changes only to the rows in question. As long
-        as those are few, the table is scanned but not shuffled.
+        Unlike filtering `read`, this applies merged changes only to the rows in question. The
+        table is scanned, but only those rows are shuffled.
         """
-
-        def matching(rows: DataFrame) -> DataFrame:
-            if isinstance(wanted, Column):
-                return rows.where(wanted)
-            found = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
-            return found.select(rows.columns)
-
+        by_value = isinstance(wanted, DataFrame)
+        matching = key_filter(wanted) if by_value else methodcaller("where", wanted)
         entry = self._entry(name)
         base = matching(self._base(entry))
         if not entry.changes:
             return base
         changes = self._changes(entry)
-        if isinstance(wanted, DataFrame) and set(wanted.columns) <= set(entry.key):
+        if by_value and set(wanted.columns) <= set(entry.key):
             return self._applied(entry, base, matching(changes))
         # A row that once matched may have changed since, so all changes to its key count.
-        keys = base.select(entry.key).union(matching(changes).select(entry.key)).distinct()
-        return matching(self._applied(entry, base, _by_key(changes, as_lookup(keys), "left_semi")))
+        hashed = F.xxhash64(*entry.key).alias("_hash")
+        of_keys = key_filter(base.select(hashed).union(matching(changes).select(hashed)))
+        return matching(self._applied(entry, base, of_keys(changes.select("*", hashed))))
 
     def base_and_changes(self, name: str) -> tuple[DataFrame, DataFrame]:
         """A table as it was before its merges, and each merged key's last row with `removed`."""
@@ -129,7 +121,7 @@ class Snapshot:
 
     def _base(self, entry: _Entry) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-        return read_folders(self.spark, self._resolve(entry.folders), schema, entry.file_format)
+        return read_folders(self.spark, self._resolve(entry.folders), schema)
 
     def _changes(self, entry: _Entry) -> DataFrame:
         schema = StructType.fromJson(entry.schema).add("_removed", "boolean").add("_set", "integer")
@@ -150,10 +142,9 @@ class Commit(Snapshot):
         super().__init__(base.spark, base.folder, base._entries)
         self.name = f"{number:06d}-{uuid4().hex[:8]}"
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. Sorted rows stay sorted, by the files' part numbers."""
-        folder = self._write(name, rows, file_format)
-        self._entries[name] = _Entry(rows.schema.jsonValue(), [folder], file_format)
+        self._entries[name] = _Entry(rows.schema.jsonValue(), [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as written."""
@@ -197,23 +188,15 @@ class Commit(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table as plain files, with its merged changes applied."""
-        self.replace(name, self.read(name), self.file_format(name))
+        self.replace(name, self.read(name))
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make sure that a table exists and has these columns. In older rows they are null."""
         entry = self._entries.get(name, _Entry(schema.jsonValue()))
-        if entry.file_format != "parquet":
-            raise ValueError(f"table {name} is {entry.file_format}, which can only be replaced")
         known = StructType.fromJson(entry.schema)
         added = [column for column in schema if column.name not in known.names]
         self._entries[name] = replace(entry, schema=StructType(known.fields + added).jsonValue())
 
-    def save_model(self, name: str, model: MLWritable) -> None:
-        """Publish a Spark ML model. Load it again from `paths(name)[0]`."""
-        folder = self._new_folder(name)
-        model.save(f"{self.folder}/{folder}")
-        self._entries[name] = _Entry(StructType().jsonValue(), [folder], "model")
-
     def drop(self, name: str) -> None:
         """Leave a table, if there is one, out of this commit. Its files stay."""
         self._entries.pop(name, None)
@@ -244,9 +227,9 @@ class Commit(Snapshot):
     def _new_folder(self, label: str) -> str:
         return f"{self.name}/{label}-{uuid4().hex[:8]}"
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        write_folder(rows, f"{self.folder}/{folder}", file_format)
+        write_folder(rows, f"{self.folder}/{folder}")
         return folder
 
 
@@ -257,7 +240,10 @@ class TableStore(Snapshot):
         manifest = {"number": 0, "batch_id": -1, "tables": {}}
         if commits := files.names_in(spark, f"{folder}/_commits"):
             manifest = json.loads(files.read_text(spark, f"{folder}/_commits/{commits[-1]}"))
-        entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        entries = {
+            name: _Entry(*(entry[it.name] for it in fields(_Entry)))
+            for name, entry in manifest["tables"].items()
+        }
         super().__init__(spark, folder, entries)
         self.commit_count: int = manifest["number"]
         self.last_batch_id: int = manifest["batch_id"]

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -9,12 +10,14 @@ from decimal import Decimal
 import pytest
 
 from orderloom.functions.fields import to_declared_type
-from orderloom.jobs.load import load_delivery, loaded_records, store_tables
+from orderloom.jobs.load import load_delivery, loaded_records, write_delivery
 from orderloom.model import MONEY, ORDER_ITEMS, ORDERS, SELLERS, TIME, WHOLE
 from orderloom.plans.delivery import csv_scan
+from orderloom.scaling.skew import GROUP_ROWS_SETTING
 from orderloom.sources.csv_files import CsvFiles
 from orderloom.sources.folder import DataFolder
-from orderloom.sources.formats import read_folders, write_folder
+from orderloom.sources.formats import read_folders, replace_csv_tables, write_folder
+from orderloom.sources.quoted_breaks import MAX_RECORD_LINES
 from orderloom.sources.store import TableStore
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, frame_of, rows_of
@@ -91,6 +94,47 @@ def test_files_split_across_tasks_keep_their_line_numbers(spark, tmp_path):
     assert_same_rows(rows_of(records.select("line_no", "id", "name")), expected)
 
 
+@pytest.mark.parametrize("large", [False, True], ids=["plain", "sliced"])
+def test_any_quoting_gives_the_records_of_pythons_csv_reader(spark, tmp_path, large):
+    session, rng, expected = spark.newSession(), random.Random(5), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set(GROUP_ROWS_SETTING, "20" if large else "100000")
+    for number, quotes in enumerate((0.2, 2, 6)):
+        pieces = rng.choices(["a", "é", ",", '"', "\n", "\r\n"], [4, 1, 3, quotes, 2, 1], k=4000)
+        # The last line ends outside quotes, whether or not it begins inside.
+        text = "id,name\n" + "".join(pieces) + 'a"\n'
+        (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
+        reader, line_no = csv.reader(io.StringIO(text, newline="")), 1
+        for fields in reader:
+            if fields and line_no > 1:
+                values = (field or None for field in [*fields, ""][:2])
+                expected.append((line_no, *values, len(fields) - 2))
+            line_no = reader.line_num + 1
+    records = CsvFiles.read(session, str(tmp_path)).records(SELLERS)
+    assert_same_rows(rows_of(records.drop("file_name", "line")), expected)
+
+
+def test_lines_under_a_quote_that_stays_open_are_quarantined_one_by_one(spark, tmp_path):
+    swallowed = [f"{n},Elm" for n in range(100, 100 + MAX_RECORD_LINES)]
+    lines = ["id,name", '1,TV 32"', '2,"Oak', *swallowed, '3,Ash"', '4,TV 40"', '5,"Fir', "6,Yew"]
+    (tmp_path / "sellers.csv").write_text("\n".join(lines))
+    store = TableStore(spark, f"{tmp_path}/tables")
+    load_delivery(store, {SELLERS.name: DataFolder(spark, tmp_path).csv_files(SELLERS)})
+    assert sorted(rows_of(store.read("sellers")["id", "name"])) == [(1, 'TV 32"'), (4, 'TV 40"')]
+    rejected = [(n, line) for n, line in enumerate(lines, 1) if n > 1 and "TV" not in line]
+    assert sorted(rows_of(store.read("sellers_quarantine")["line_no", "line"])) == rejected
+
+
+def test_a_second_csv_run_leaves_each_row_once_and_other_files_alone(spark, tmp_path):
+    replace_csv_tables(spark, str(tmp_path), {"numbers": spark.range(0, 40, numPartitions=4)})
+    (tmp_path / "numbers" / "notes.txt").write_text("mine")
+    written = replace_csv_tables(spark, str(tmp_path), {"numbers": spark.range(50, 56, 1, 2)})
+    parts = [it.read_text().split() for it in sorted(tmp_path.glob("*/*.csv"))]
+    assert parts == [["id", "50", "51", "52"], ["id", "53", "54", "55"], ["id"], ["id"]]
+    assert written["numbers"].count() == 6 and [it.name for it in tmp_path.iterdir()] == ["numbers"]
+    assert (tmp_path / "numbers" / "notes.txt").read_text() == "mine"
+
+
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     texts = [*odd_texts(600, 'a ,"\\#\t\n\r\x00\ufeffé'), "NA", "null", '""']
     rows = [(text, number, text) for number, text in enumerate(texts)]
@@ -101,12 +145,12 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
 
 def test_tables_written_as_csv_load_again_with_their_line_breaks(spark, tmp_path):
     tables = awkward_tables()
-    tables["sellers"] = list(enumerate(odd_texts(200, 'a,"\n')))
+    tables["sellers"] = list(enumerate(odd_texts(200, 'a,"\n\r')))
     source = DataFolder(spark, write_tables(tmp_path / "in", **tables))
-    store_tables(TableStore(spark, f"{tmp_path}/csv"), source.tables, "csv")
+    write_delivery(f"{tmp_path}/csv", source.tables)
 
     loaded = TableStore(spark, f"{tmp_path}/tables")
-    load_delivery(loaded, DataFolder(spark, tmp_path / "csv", multiline=True).delivery())
+    load_delivery(loaded, DataFolder(spark, tmp_path / "csv").delivery())
     assert_same_rows(rows_of(loaded.order_tables().sellers), tables["sellers"])
     # CSV cannot tell an empty sku from a missing one, so those lines are quarantined.
     lines = loaded_records(loaded, ORDER_ITEMS).select(*ORDER_ITEMS.columns, "verdict")

@@ -40,8 +40,8 @@ def tables(run):
 @pytest.mark.parametrize("dataset", REPORT)
 def test_datasets_equal_the_hand_computed_report(run, dataset):
     header, *expected = REPORT[dataset].splitlines()
-    (folder,) = run.report.paths(f"{dataset}_csv")
-    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+    folder = Path(run.report.folder, dataset)
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
     assert {part[0] for part in parts} == {header}
     assert [line for part in parts for line in part[1:]] == expected
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.export import EXPORT_ORDER, sort_export
 from orderloom.plans import quality, sales
 from orderloom.scaling import skew, windows
+from orderloom.sources.folder import DataFolder
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -68,6 +69,36 @@ def test_hot_children_join_like_the_others(strained, lopsided, how):
     assert_same_rows(rows_of(joined), rows_of(parents.join(lopsided, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_salted_and_joins_like_a_plain_one(strained, lopsided, how):
+    lookup = strained.range(-3, 300).selectExpr("nullif(id, -3) AS key", "id * 2 AS value")
+    joined = skew.join_lookup(lopsided, lookup, "key", how)
+    assert "_salt" in plan_of(joined)
+    assert_same_rows(rows_of(joined), rows_of(lopsided.join(lookup, "key", how)))
+
+
+@pytest.mark.parametrize("count", [0, 3, 2000])
+def test_a_key_filter_keeps_exactly_the_rows_of_its_keys(strained, lopsided, count):
+    keys = strained.range(count).selectExpr("id * 3 - 1 AS key")
+    expected = lopsided.join(keys, "key", "left_semi").select(lopsided.columns)
+    assert_same_rows(rows_of(skew.key_filter(keys)(lopsided)), rows_of(expected))
+
+
+def test_a_callers_session_gets_the_skew_setting_unless_it_has_its_own(spark, samples):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    plain, opposed = spark.newSession(), spark.newSession()
+    opposed.conf.set(setting, "false")
+    chosen = [DataFolder(it, samples).spark.conf.get(setting) for it in (plain, opposed)]
+    assert chosen == ["true", "false"]
+
+
+def test_a_period_report_pushes_its_lowest_order_id_into_a_large_line_scan(spark, samples):
+    session = spark.newSession()
+    session.conf.set(skew.GROUP_ROWS_SETTING, "20")
+    plan = plan_of(sales.sales_summary(session, samples / "sf0.001"))
+    assert "GreaterThanOrEqual(order_id," in plan
+
+
 def test_a_lookup_is_broadcast_only_if_its_stored_size_is_small(strained):
     rows = strained.range(20_000).withColumn("key", F.xxhash64("id"))
     few, many = (skew.as_lookup(rows.select("key").limit(count)) for count in (5, 10_000))

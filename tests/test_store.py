@@ -72,7 +72,10 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
 
 def test_a_cluster_gets_no_machine_local_scratch():
     cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+    cluster.conf["spark.sql.warehouse.dir"] = "hdfs:///warehouse"
+    assert scratch.shared_folder(cluster) == "hdfs:///warehouse"

@@ -10,10 +10,11 @@ from orderloom.model import ORDER_FEED, STAGES
 from orderloom.operators.funnel import conversion_ratios, reached_stages, status_flags
 from orderloom.operators.messages import complete_messages
 from orderloom.sources.store import Commit
-from orderloom.streaming.runner import once_each, start_stream
+from orderloom.streaming.runner import first_sightings, start_stream, stored_batch
 
 FUNNEL = "funnel"
 HOURLY_ACTIVITY = "hourly_activity"
+_STAGE_COUNTS = "stage_counts"
 
 # An update is reported late if its message is sent more than this many hours after it.
 LATE_AFTER_HOURS = 1
@@ -26,14 +27,15 @@ def track_funnel(
     flagged = complete_messages(order_messages, ORDER_FEED).withColumns(status_flags())
     stage = F.explode(labels_where({name: F.col(name) == 1 for name in STAGES}))
     reached = reached_stages(flagged).withColumn("stage", stage)
-    counts = once_each(reached.select("external_id", "stage")).agg(
-        *(F.count_if(F.col("stage") == name).alias(name) for name in STAGES)
-    )
+    sightings = first_sightings(reached.select("external_id", "stage"))
 
     def publish(commit: Commit, batch: DataFrame) -> None:
-        commit.replace(FUNNEL, conversion_ratios(batch))
+        added = batch.agg(*(F.count_if(F.col("stage") == name).alias(name) for name in STAGES))
+        commit.declare(_STAGE_COUNTS, added.schema)
+        commit.replace(_STAGE_COUNTS, _added_up(added, commit.read(_STAGE_COUNTS)))
+        commit.replace(FUNNEL, conversion_ratios(commit.read(_STAGE_COUNTS)))
 
-    return start_stream(counts, folder, publish, "complete", every)
+    return start_stream(sightings, folder, publish, "update", every)
 
 
 def track_hourly_activity(
@@ -50,10 +52,10 @@ def track_hourly_activity(
     late = F.col("sent_at") - F.col("updated_at") > hours(LATE_AFTER_HOURS)
     messages = timed.select(*hour, "msg_id", "status", late.alias("late"))
     sightings = timed.select(*hour, "external_id")
-    counts = (
-        once_each(messages.unionByName(sightings, allowMissingColumns=True))
-        .groupBy(hour)
-        .agg(
+    events = first_sightings(messages.unionByName(sightings, allowMissingColumns=True))
+
+    def update_hours(commit: Commit, batch: DataFrame) -> None:
+        added = batch.groupBy(hour).agg(
             F.count("msg_id").alias("message_count"),
             F.count("external_id").alias("key_count"),
             *(
@@ -62,9 +64,14 @@ def track_hourly_activity(
             ),
             F.count_if("late").alias("late_count"),
         )
-    )
+        commit.declare(HOURLY_ACTIVITY, added.schema)
+        added = stored_batch(commit, added)
+        so_far = commit.read(HOURLY_ACTIVITY).join(added, hour, "left_semi")
+        commit.merge(HOURLY_ACTIVITY, _added_up(added, so_far, *hour), hour)
+
+    return start_stream(events, folder, update_hours, "update", every)
 
-    def update_hours(commit: Commit, changed: DataFrame) -> None:
-        commit.merge(HOURLY_ACTIVITY, changed, hour)
 
-    return start_stream(counts, folder, update_hours, "update", every)
+def _added_up(added: DataFrame, so_far: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in added.columns if name not in keys)
+    return added.unionByName(so_far).groupBy(*keys).agg(*sums)

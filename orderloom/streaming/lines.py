@@ -5,15 +5,18 @@ landed in tables instead. A line without a match is stored as waiting, and that
 whenever its order does arrive.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.amounts import line_margin
-from orderloom.functions.times import hours, instant, span_number
+from orderloom.functions.times import hours, hours_between, instant, span_number
 from orderloom.model import ITEM_FEED, ORDER_FEED
 from orderloom.operators.export import with_seller
-from orderloom.scaling.skew import materialize_if_large
+from orderloom.scaling.skew import as_lookup, join_lookup, key_filter, materialize_if_large
 from orderloom.sources.store import Commit
 from orderloom.streaming.runner import both_feeds, start_stream
 
@@ -38,9 +41,10 @@ def match_order_lines(
         feeds = {feed.name: feed.columns for feed in (ORDER_FEED, ITEM_FEED)}
         new_orders, new_items = commit.route(batch, F.col("feed"), feeds)
 
-        in_reach = _in_reach_of(new_orders.select("sent_at").union(new_items.select("sent_at")))
-        of_new_items = _matches(new_items, commit.read(ORDER_FEED.name).where(in_reach))
-        of_old_items = _matches(old_items.where(in_reach), new_orders)
+        their_orders = _within_reach(commit.read(ORDER_FEED.name), "id", new_items, "order_id")
+        their_items = _within_reach(old_items, "order_id", new_orders, "id")
+        of_new_items = _matches(new_items, their_orders)
+        of_old_items = _matches(their_items, new_orders)
         matched = _matched_rows(of_new_items.unionByName(of_old_items), sellers)
         changes = _with_waiting_rows(materialize_if_large(matched), new_items)
         commit.merge(MATCHED_LINES, changes, ["item_msg_id", "order_msg_id"], F.isnull("order_id"))
@@ -49,13 +53,22 @@ def match_order_lines(
     return start_stream(messages, folder, update_lines, every=every)
 
 
-def _in_reach_of(messages: DataFrame) -> Column:
-    """Whether a message could match one of `messages`. Literal bounds let scans skip old files."""
-    first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
-    if first is None:
-        return F.lit(False)
+def _within_reach(stored: DataFrame, stored_id: str, new: DataFrame, new_id: str) -> DataFrame:
+    """The `stored` messages of the orders that `new` ones name, sent around the same times.
+
+    The times form one range for each doubling of their age, so a late message opens only the files
+    around it. Literal bounds let the scan skip all others.
+    """
+    (latest,) = new.agg(F.max("sent_at")).first()
+    if latest is None:
+        return stored.limit(0)
+    age = F.floor(F.log2(hours_between(F.col("sent_at"), instant(latest)) + 1))
     reach = hours(MATCH_HOURS)
-    return F.col("sent_at").between(instant(first) - reach, instant(last) + reach)
+    ranges = (
+        F.col("sent_at").between(instant(first) - reach, instant(last) + reach)
+        for _, first, last in new.groupBy(age).agg(F.min("sent_at"), F.max("sent_at")).collect()
+    )
+    return key_filter(new.select(F.col(new_id).alias(stored_id)))(stored.where(reduce(or_, ranges)))
 
 
 def _with_waiting_rows(matched: DataFrame, new_items: DataFrame) -> DataFrame:
@@ -92,12 +105,9 @@ def _matches(items: DataFrame, orders: DataFrame) -> DataFrame:
         "status",
         F.explode(F.sequence(span - 1, span + 1)).alias("span"),
     )
-    return (
-        _item_values(items)
-        .withColumn("span", span)
-        .join(versions, ["order_id", "span"])
-        .where(F.abs(F.col("sent_at") - F.col("order_sent_at")) <= hours(MATCH_HOURS))
-    )
+    lines = _item_values(items).withColumn("span", span)
+    near = join_lookup(lines, as_lookup(versions), "order_id", also_on=["span"])
+    return near.where(F.abs(F.col("sent_at") - F.col("order_sent_at")) <= hours(MATCH_HOURS))
 
 
 def _matched_rows(matches: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from orderloom.model import ITEM_FEED, ORDER_FEED
 from orderloom.operators.messages import complete_messages
 from orderloom.scaling.scratch import materialize, scratch_scope
 from orderloom.session import is_local, session_settings
+from orderloom.sources.formats import read_folders
 from orderloom.sources.store import Commit, TableStore
 
 _STATE_SETTINGS = {
@@ -46,7 +47,8 @@ def start_stream(
     """Apply each micro-batch of `stream` to the store in `folder` as one commit.
 
     With an interval such as `"1 minute"` for `every`, the query runs until it is stopped. Without,
-    it works off what has arrived and ends. Either way it resumes where it last stopped.
+    it works off what has arrived and is returned once it has ended. Either way it resumes where it
+    last stopped, and its tables exist even if nothing has arrived yet.
     """
     spark = stream.sparkSession
     store = TableStore(spark, folder)
@@ -62,10 +64,21 @@ def start_stream(
         with scratch_scope(), store.commit(batch_id) as commit:
             apply_batch(commit, batch)
 
+    def declare_tables() -> None:
+        if store.last_batch_id < 0:
+            with scratch_scope(), store.commit() as commit:
+                apply_batch(commit, read_folders(spark, [], stream.schema))
+
+    if every:
+        declare_tables()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_once).outputMode(mode).trigger(**trigger)
     with _starting, session_settings(spark, _stream_settings(spark)):
-        return writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=checkpoint)
+    if not every:
+        query.awaitTermination()
+        declare_tables()
+    return query
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -78,11 +91,22 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a stream in the first batch that holds it.
+
+    Unlike deduplication, an aggregate combines copies before its shuffle. But nothing stateful may
+    follow it, and its state holds whole rows.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
+    seen = timed.agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
+    return seen.where("in_one_batch").select(stream.columns)
+
+
 def once_each(stream: DataFrame, *key: str) -> DataFrame:
-    """A stream without repeats. Rows with the same `key`, by default all columns, are copies.
+    """A stream without repeats, in any mode. Rows with the same `key` are copies.
 
-    Streaming deduplication has no step before its shuffle, so it would send all copies of a row to
-    one task. They are first thinned to one per Arrow batch, where they are read.
+    Streaming deduplication keeps only the keys, but has no step before its shuffle, so it would
+    send all copies of a row to one task. They are first thinned to one per Arrow batch.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +114,7 @@ def once_each(stream: DataFrame, *key: str) -> DataFrame:
             alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from alike.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key or stream.columns))
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))
 
 
 def both_feeds(order_messages: DataFrame, item_messages: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.times import instant
+from orderloom.jobs.archive import archive_closed_orders
 from orderloom.jobs.load import LoadResult, load_delivery
 from orderloom.jobs.merge import merge_feeds
 from orderloom.jobs.report import (
@@ -18,9 +21,11 @@ from orderloom.jobs.report import (
     build_report,
     generate_and_report,
     publish_report,
+    refresh_report,
+    verdict_of,
 )
 from orderloom.model import Period
-from orderloom.operators.quality import EXPORT_CHECKS, Verdict
+from orderloom.operators.quality import EXPORT_CHECKS, Check, Verdict
 from orderloom.operators.sql import run_sql
 from orderloom.plans.catalog import QUERIES
 from orderloom.session import build_session
@@ -45,6 +50,7 @@ _ARGUMENTS = {
     "file": {"type": Path, "help": "a file with one Spark SQL query"},
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to publish in"},
+    "--tables": {"required": True, "help": "the folder of the stored tables"},
     "--store": {"help": "where the query keeps the tables that it stores (default: scratch)"},
     "--result": {"help": "a new folder for the result (default: show its first rows)"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of the result"},
@@ -53,7 +59,6 @@ _ARGUMENTS = {
     "--checks": {"nargs": "+", "choices": _CHECKS, "default": _CHECKS, "help": "default: all"},
     "--csv": {"action": "store_true", "help": "publish CSV copies of the datasets as well"},
     "--strict": {"action": "store_true", "help": "refuse a delivery with any rejected record"},
-    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--seed": {"required": True, "help": "any text; with the same period it gives the same rows"},
     "--orders": {"type": _count, "default": 8000, "help": "versions to make (default: 8000)"},
     "--every": {"help": "keep a streaming query running, at an interval such as '1 minute'"},
@@ -66,7 +71,7 @@ _RESULT = ("--input", *_PERIOD, "--result", "--format")
 
 def report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a CSV delivery, publish its report and give the verdict."""
-    delivery = DataFolder(spark, args.input, args.multiline)
+    delivery = DataFolder(spark, args.input)
     try:
         run = build_report(delivery, args.output, _report_options(args), args.strict)
     except DeliveryRefused as refusal:
@@ -86,7 +91,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the stored tables with a CSV delivery."""
-    delivery = DataFolder(spark, args.input, args.multiline).delivery()
+    delivery = DataFolder(spark, args.input).delivery()
     result = load_delivery(TableStore(spark, args.output), delivery, args.strict)
     _print_load(result)
     return DONE if result.replaced else DELIVERY_REFUSED
@@ -105,6 +110,23 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return _print_verdict(publish_report(store, tables, _report_options(args)))
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the messages sent before the as-of time, rewrite the CSV report, give the verdict."""
+    feeds = DataFolder(spark, args.input)
+    options = ReportOptions(_period(args), _chosen_checks(args))
+    sent = F.col("sent_at") < instant(options.period.as_of)
+    messages = feeds.order_feed.where(sent), feeds.item_feed.where(sent)
+    totals = refresh_report(TableStore(spark, args.tables), *messages, args.output, options)
+    return _print_verdict(verdict_of(totals, options.checks))
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Move the finished orders from before the period to monthly archive tables."""
+    for month in archive_closed_orders(TableStore(spark, args.tables), _period(args)):
+        print(f"archived orders of {month:%Y-%m}")
+    return DONE
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run SQL over sellers, orders and order_items, with :days and :as_of bound."""
     text = args.file.read_text(encoding="utf-8")
@@ -140,11 +162,13 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], Sequence[str]] = {
-    report: ("--input", *_REPORT, "--strict", "--multiline"),
+    report: ("--input", *_REPORT, "--strict"),
     generate: ("--seed", "--orders", *_REPORT),
-    load: ("--input", "--output", "--strict", "--multiline"),
+    load: ("--input", "--output", "--strict"),
     merge: ("--input", "--output"),
     publish: ("--input", *_REPORT),
+    refresh: ("--input", "--tables", "--output", *_PERIOD, "--checks"),
+    archive: ("--tables", *_PERIOD),
     sql: ("file", *_RESULT),
     query: ("name", *_RESULT, "--store", "--every"),
     tables: ("--input",),
@@ -179,9 +203,12 @@ def _period(args: argparse.Namespace) -> Period:
     return Period(args.days, args.as_of) if args.as_of else Period(args.days)
 
 
+def _chosen_checks(args: argparse.Namespace) -> list[Check]:
+    return [check for name, check in _CHECKS.items() if name in args.checks]
+
+
 def _report_options(args: argparse.Namespace) -> ReportOptions:
-    checks = [check for name, check in _CHECKS.items() if name in args.checks]
-    return ReportOptions(_period(args), checks, args.csv)
+    return ReportOptions(_period(args), _chosen_checks(args), args.csv)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:

@@ -1,11 +1,16 @@
-"""Queries that apply the feeds to the loaded tables, and show what changes."""
+"""Queries that change stored copies of the loaded tables, and show what changes."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_as_double
+from orderloom.jobs import archive
 from orderloom.jobs.merge import CURRENT_ORDERS, merge_feeds, rebuild_current_orders
-from orderloom.model import ITEM_FEED, ORDER_FEED, ORDER_ITEMS, ORDERS, Period
+from orderloom.model import ITEM_FEED, ORDER_FEED, ORDER_ITEMS, ORDERS, Period, Table
 from orderloom.operators import sales
+from orderloom.operators.export import with_totals
 from orderloom.operators.messages import added_lines, apply_versions, change_outcomes, daily_traffic
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
 from orderloom.plans.shared_sql import (
@@ -121,3 +126,42 @@ SELECT channel, seller,
 FROM {summary_of(EXPORT)} b FULL JOIN {summary_of(_RESTATED_EXPORT)} a USING (channel, seller)
 WHERE (a.orders_count, a.revenue_sum, a.margin_sum)
       IS DISTINCT FROM (b.orders_count, b.revenue_sum, b.margin_sum)"""
+
+
+def archive_closed_orders(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, output: str | None = None
+) -> DataFrame:
+    """Move finished orders from before the period to monthly archives; returns where each is."""
+    data, store = DataFolder(spark, data_dir), output_store(spark, output)
+    if ORDERS.name not in store:
+        with store.commit() as commit:
+            commit.replace(ORDERS.name, data.versions)
+            commit.replace(ORDER_ITEMS.name, data.items)
+    archive.archive_closed_orders(store, period)
+
+    def everywhere(table: Table, version: str) -> DataFrame:
+        parts = (
+            store.read(archive.table_name(table, month))
+            .select(*table.columns, F.lit(month).cast("date").alias("archive_month"))
+            for month in (None, *archive.archived_months(store))
+        )
+        # Lines count for a version only if they are stored with it.
+        stored_as = F.struct(F.col(version).alias("id"), "archive_month")
+        return reduce(DataFrame.union, parts).withColumn("order_id", stored_as)
+
+    totals = with_totals(everywhere(ORDERS, "id"), everywhere(ORDER_ITEMS, "order_id"))
+    place = F.when(F.isnull("archive_month"), "live").otherwise("archive").alias("store")
+    return money_as_double(
+        totals.select("id", "external_id", place, "archive_month", "items_count", "revenue_sum")
+    )
+
+
+ARCHIVE_CLOSED_ORDERS_SQL = f"""
+WITH closed AS (
+    SELECT external_id, date_trunc('month', date)::DATE AS archive_month FROM {WINNERS}
+    WHERE (delivered_at IS NOT NULL OR status = 'cancelled')
+          AND external_id NOT IN (SELECT external_id FROM order_versions WHERE {IN_PERIOD}))
+SELECT id, external_id, if(archive_month IS NULL, 'live', 'archive') AS store, archive_month,
+       count(sku) AS items_count, coalesce(sum(revenue), 0)::DOUBLE AS revenue_sum
+FROM order_versions LEFT JOIN closed USING (external_id) LEFT JOIN order_items ON order_id = id
+GROUP BY ALL"""

@@ -44,6 +44,16 @@ def test_load_merge_and_compact(run, samples, tmp_path):
     assert "merged changes" not in run("tables", "--input", tmp_path)[1]
 
 
+def test_refresh_and_archive(run, samples, tmp_path):
+    source, tables = ("--input", samples / "sf0.001"), ("--tables", tmp_path / "tables")
+    night = ("--as-of", "2025-07-02")
+    assert run("load", *source, "--output", tmp_path / "tables")[0] == DONE
+    code, printed = run("refresh", *source, *tables, *night, "--output", tmp_path / "report")
+    assert code == CHECKS_FAILED and "FAILED with" in printed
+    assert len(list(tmp_path.glob("report/*/part-000000.csv"))) == 8
+    assert "archived orders of 2025-01" in run("archive", *tables, *night)[1]
+
+
 def test_listing_and_errors(run, tmp_path):
     assert run("publish", "--input", tmp_path, "--output", tmp_path)[0] == JOB_FAILED
     assert "sales_summary" in run("list")[1]

@@ -5,15 +5,18 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from orderloom.jobs import archive
 from orderloom.jobs.load import store_tables
 from orderloom.jobs.merge import CURRENT_ORDERS, merge_feeds, rebuild_current_orders
-from orderloom.model import ORDER_FEED
-from orderloom.plans import shared_sql, streams
+from orderloom.model import ORDER_FEED, ORDER_ITEMS, ORDERS
+from orderloom.operators.export import order_export
+from orderloom.plans import reports, shared_sql, streams
 from orderloom.plans.catalog import QUERIES
+from orderloom.plans.defaults import DEFAULT_PERIOD
 from orderloom.sources.folder import DataFolder
 from orderloom.sources.store import TableStore
 from orderloom.streaming import activity, ingest
-from tests.awkward import awkward_tables, write_table
+from tests.awkward import awkward_tables, write_table, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -52,6 +55,15 @@ def test_streams_survive_late_messages_and_stops(name, strained, tmp_path):
     deliver(2)
 
 
+@pytest.mark.parametrize("name", [*FEED_STREAMS, "stream_csv_load"])
+def test_a_stream_has_its_tables_before_any_file_arrives(name, spark, tmp_path):
+    write_table(tmp_path / "sellers.parquet", "sellers", TABLES["sellers"])
+    for landing in ("order_feed.parquet", "item_feed.parquet", "order_items"):
+        (tmp_path / landing).mkdir()
+    counts = [row[1:] for row in rows_of(QUERIES[name](spark, tmp_path))]
+    assert counts == ([(0, 0, 0.0)] * 5 if name == "stream_funnel" else [])
+
+
 def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_message(spark, tmp_path):
     start = datetime(2025, 7, 1)
 
@@ -87,6 +99,15 @@ def test_arriving_csv_files_are_loaded_once(spark, hostile, tmp_path):
     assert store.read("order_items_quarantine").count() == sum(row[2] for row in expected)
 
 
+def test_an_arriving_file_may_hold_quoted_breaks_and_stray_quotes(spark, tmp_path):
+    text = 'order_id,sku,qty,revenue,cost\n1,TV 32",1,5,1\n2,"two\r\nlines",1,7,1\r\n3,X,1,9,"1'
+    (tmp_path / "order_items.csv").write_text(text, newline="")
+    (log,) = rows_of(streams.stream_csv_load(spark, tmp_path, tmp_path / "out"))
+    stored = TableStore(spark, f"{tmp_path}/out").read("order_items").select("line_no", "sku")
+    assert log[1:] == (2, 1, 12.0)
+    assert sorted(rows_of(stored)) == [(2, 'TV 32"'), (3, "two\r\nlines")]
+
+
 def test_a_running_stream_picks_up_new_messages(spark, tmp_path):
     feed = tmp_path / "order_feed.parquet"
     feed.mkdir()
@@ -141,3 +162,26 @@ def test_merges_do_not_depend_on_batches_order_or_repeats(spark, hostile, tmp_pa
             (rejected, f"FROM order_feed EXCEPT FROM {shared_sql.ORDER_MESSAGES}"),
         ):
             assert_same_rows(rows_of(rows), database.execute(statement).fetchall())
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["hostile", "empty"])
+def test_nightly_reports_follow_the_merged_tables(strained, hostile, tmp_path, empty):
+    folder = write_tables(tmp_path) if empty else hostile
+    with connect(folder) as database:
+        expected = database.execute(reports.nightly_totals_sql(2)).fetchall()
+    assert_same_rows(rows_of(reports.daily_report_refresh(strained, folder, nights=2)), expected)
+
+
+def test_archiving_in_two_steps_keeps_every_row_once_and_the_export(spark, hostile, tmp_path):
+    tables, store = DataFolder(spark, hostile).tables, TableStore(spark, str(tmp_path))
+    store_tables(store, tables)
+    assert archive.archive_closed_orders(store, DEFAULT_PERIOD.earlier(45))
+    assert archive.archive_closed_orders(store, DEFAULT_PERIOD)
+    assert not archive.archive_closed_orders(store, DEFAULT_PERIOD)
+
+    months = [None, *archive.archived_months(store)]
+    for table, given in ((ORDERS, "order_versions"), (ORDER_ITEMS, "order_items")):
+        parts = (rows_of(store.read(archive.table_name(table, month))) for month in months)
+        assert_same_rows([row for part in parts for row in part], TABLES[given])
+    before, after = (order_export(it, DEFAULT_PERIOD) for it in (tables, store.order_tables()))
+    assert_same_rows(rows_of(after), rows_of(before))

@@ -4,6 +4,7 @@ import re
 from inspect import signature
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.plans.catalog import QUERIES
 from tests.awkward import write_tables
@@ -11,8 +12,9 @@ from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, plan_of, rows_
 
 pytestmark = pytest.mark.side_by_side
 
-# The streams meet the hostile tables batch by batch, in their own tests.
-BATCH_QUERIES = [name for name in QUERIES_WITH_SQL if not name.startswith("stream_")]
+# The streams and the nightly job meet the hostile tables batch by batch, in their own tests.
+NIGHTLY = "daily_report_refresh"
+BATCH_QUERIES = [name for name in QUERIES_WITH_SQL if not name.startswith(("stream_", NIGHTLY))]
 STORING_QUERIES = [it for it in BATCH_QUERIES if "output" in signature(QUERIES[it]).parameters]
 
 
@@ -21,10 +23,28 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+def assert_sound_plan(frame):
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(frame))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked():
+    """A query that stores its result does its work in the writes, so their plans count too."""
+    create = DataFrameWriter.__init__
+
+    def checking(writer, frame):
+        assert_sound_plan(frame)
+        create(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "__init__", checking)
+        yield
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_on_sample_tables(name, spark, samples):
     result = QUERIES[name](spark, samples / "sf0.001")
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_sound_plan(result)
     assert_matches_sql(result, name, samples / "sf0.001")
 
 
@@ -39,7 +59,7 @@ def test_a_second_run_into_the_same_folder_gives_the_same_rows(name, spark, host
     assert_matches_sql(QUERIES[name](spark, hostile, output=tmp_path), name, hostile)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != NIGHTLY])
 def test_on_empty_tables(name, spark, empty):
     result = QUERIES[name](spark, empty)
     if sql_of(name):

@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's `documents` after all `STAGES`. Extra columns pass through; no rows give none."""
+    """The folder's `documents` after all `STAGES`. Extra columns stay; no rows give none."""
     docs = queries.read_table(spark, sf_dir, "documents")
     results = scratch_folder(spark)
     for name, stage in STAGES:

@@ -78,12 +78,13 @@ class LanguageModels:
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each language, by column, needs for each text, by row."""
         tape = Tape(texts)
+        bounds = np.stack([tape.starts, tape.starts + tape.lengths])
         totals = np.zeros((len(texts), len(self.trees)), np.int64)
         for first, windows in tape.windows():
             encoded = pa.array(windows >> (56 - 8 * self.order)).dictionary_encode()
             grams, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             units = (grams >> (8 * self.order) != PAD) / _BIT_FRACTION
-            starts, ends = np.clip([tape.starts, tape.starts + tape.lengths], first, first + len(places)) - first
+            starts, ends = np.clip(bounds - first, 0, len(places))
             for language, tree in enumerate(self.trees):
                 costs = np.rint(_gram_bits(tree, grams) * units).astype(np.int64)
                 so_far = np.cumulative_sum(costs[places], include_initial=True)
@@ -105,13 +106,13 @@ def learn_languages(
 ) -> LanguageModels:
     """Count contexts of up to `order` bytes, 7 at most, in the `text` of each `lang` of `docs`.
 
-    The counts come from a sample of whole texts, `sample_bytes` in all and alike for each language,
-    which also bounds the model. Rows without a language or a text are ignored, and equal texts of
-    a language count once.
+    The counts come from a sample of whole texts, about `sample_bytes` in all and alike for each
+    language, which bounds the model. Rows without a language or a text are ignored, and equal
+    texts of a language count once.
     """
-    labelled = docs.where(F.length("text") > 0).select(F.col("lang").alias("label"), "doc_id", "text")
-    sample = sample_by_label(labelled, F.octet_length("text"), sample_bytes).drop("doc_id").distinct()
-    counted = count_keys(sample, lambda texts: Tape(texts).grams(order + 1)).toArrow()
+    labelled = docs.select(F.col("lang").alias("label"), "doc_id", "text").where("text <> ''")
+    sample = sample_by_label(labelled, F.octet_length("text"), sample_bytes).drop("doc_id")
+    counted = count_keys(sample.distinct(), lambda texts: Tape(texts).grams(order + 1)).toArrow()
 
     languages, trees = sorted(pc.unique(counted["label"]).to_pylist()), []
     for language in languages:
@@ -129,7 +130,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     no language was learned. Each row gives one row, and columns of those two names are replaced.
     """
     shared = share(docs.sparkSession, models)
-    best = map_texts("text", lambda texts: shared.value.identify(texts), "name string, score double")
+    best = map_texts("text", lambda it: shared.value.identify(it), "name string, score double")
     readable = F.col("row.text").rlike(r"\p{L}")
     guesses = packed(docs, best=best).withColumns(
         {

@@ -65,10 +65,10 @@ def _weight_before(window: WindowSpec) -> Column:
 
 
 def sample_by_label(rows: DataFrame, size: Column, budget: int) -> DataFrame:
-    """A repeatable sample whose `size` adds up to `budget` at most, shared equally by the labels.
+    """A repeatable sample whose `size` adds up to about `budget`, shared equally by the labels.
 
-    Rows are taken in the order of their hash, and rows without a `label` never. A label that fits
-    its share is taken whole. Each label gives at least its first step of rows, however large.
+    A label's rows are taken in the order of their hash, in small steps, until its share is reached
+    or none is left. Rows without a `label` are never taken.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) + 1) / 2.0**53
     stepped = rows.where(F.col("label").isNotNull()).withColumn(
@@ -77,8 +77,8 @@ def sample_by_label(rows: DataFrame, size: Column, budget: int) -> DataFrame:
     steps = stepped.groupBy("label", "step").agg(F.sum(size).alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("step"))
     steps = materialize(steps.withColumn("so_far", so_far))
-    share = budget // max(1, steps.select("label").distinct().count())
-    last_fitting = F.max(F.when(F.col("so_far") <= share, F.col("step")))
-    cuts = steps.groupBy("label").agg(F.coalesce(last_fitting, F.min("step")).alias("cut"))
+    share = budget / max(1, steps.select("label").distinct().count())
+    needed = steps.where(F.col("so_far") - F.col("size") < share)
+    cuts = needed.groupBy("label").agg(F.max("step").alias("cut"))
     taken = stepped.join(broadcast_if_small(cuts), "label").where("step <= cut")
     return taken.select(*rows.columns)

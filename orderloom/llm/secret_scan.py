@@ -19,14 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.automata import END, SYMBOLS, Automaton, bigram_automaton, infer_automaton, symbols
+from orderloom.llm.automata import (
+    END,
+    SYMBOLS,
+    Automaton,
+    bigram_automaton,
+    infer_automaton,
+    symbols,
+)
 from orderloom.llm.rows import sample_by_label
 from orderloom.llm.tasks import count_keys, map_texts
 from orderloom.scaling.scratch import materialize
 
 # The fixed rules: a pattern whose first group is the secret, and the least length of that group.
 RULES = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        8,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
@@ -56,7 +66,7 @@ class SecretFormats:
     background: Automaton
 
     def best(self, candidate: str) -> tuple[float, str | None]:
-        """The likeliest format that allows this length, after its lead in bits on the background."""
+        """The largest lead in bits over the background, and its format, of those this long."""
         word = symbols(candidate)
         leads = (
             (self.background.bits(word) - automaton.bits(word), label)
@@ -81,17 +91,23 @@ def labelled_by_rules(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    credentials: DataFrame, docs: DataFrame, sample_characters: int = 200_000
+    credentials: DataFrame,
+    docs: DataFrame,
+    sample_characters: int = 200_000,
+    longest_example: int = 4096,
 ) -> SecretFormats:
     """Infer a format per `label` of `credentials`, and the background from every text of `docs`.
 
-    The formats are fitted on a sample of distinct values, `sample_characters` long in all. Rows
-    with a null or empty label or value are ignored. Without any, only the rules will find secrets.
+    The formats are fitted on a sample of the distinct values of up to `longest_example` characters,
+    about `sample_characters` in all. Rows with a null or empty label or value are ignored. Without
+    any other, only the rules will find secrets.
     """
     values = credentials.select(F.col("label").cast("string"), "value")
-    values = materialize(values.where("label <> '' AND value <> ''").distinct())
+    usable = (F.col("label") != "") & F.length("value").between(1, longest_example)
+    values = materialize(values.where(usable).distinct())
+    sample = sample_by_label(values, F.length("value"), sample_characters)
     examples = defaultdict(list)
-    for label, value in sorted(sample_by_label(values, F.length("value"), sample_characters).collect()):
+    for label, value in sorted(sample.collect()):
         examples[label].append(value)
     formats = {
         label: (infer_automaton(seen), range(min(map(len, seen)), max(map(len, seen)) + 1))
@@ -99,7 +115,8 @@ def learn_formats(
     }
 
     counts = np.zeros(SYMBOLS**2)
-    for _, bigram, count in count_keys(docs.select(F.lit(0).alias("label"), "text"), _bigrams).collect():
+    unlabelled = docs.select(F.lit(0).alias("label"), "text")
+    for _, bigram, count in count_keys(unlabelled, _bigrams).collect():
         counts[bigram] = count
     return SecretFormats(formats, bigram_automaton(counts.reshape(SYMBOLS, SYMBOLS)))
 

@@ -84,9 +84,10 @@ def test_empty_tables_give_no_rows(spark, empty, query):
     assert rows_of(query(spark, empty)) == []
 
 
-def test_a_sample_keeps_its_budget_and_takes_small_labels_whole(spark):
+def test_a_sample_just_reaches_its_budget_and_takes_small_labels_whole(spark):
     rows = spark.range(20_000).selectExpr("id", "nullif(least(id DIV 50, 2), 1) AS label")
-    first, second = (rows_of(sample_by_label(it, F.lit(3), 6000)) for it in (rows, rows.coalesce(1)))
+    layouts = rows, rows.coalesce(1)
+    first, second = (rows_of(sample_by_label(it, F.lit(3), 6000)) for it in layouts)
     taken = Counter(label for _, label in first)
-    assert taken.keys() == {0, 2} and taken[0] == 50 and 950 < taken[2] <= 1000
+    assert taken.keys() == {0, 2} and taken[0] == 50 and 1000 <= taken[2] < 1030
     assert_same_rows(first, second)

@@ -35,7 +35,8 @@ def close_pairs(
     for first, end in pairwise([*firsts, len(codes)]):
         queries = np.repeat(np.arange(first, end), block_counts[first:end])
         blocks = ranges(starts[first:end] // 64, block_counts[first:end])
-        wanted = _lanes_from(starts[queries] - 64 * blocks) & ~_lanes_from(ends[queries] - 64 * blocks)
+        wanted = _lanes_from(starts[queries] - 64 * blocks)
+        wanted &= ~_lanes_from(ends[queries] - 64 * blocks)
         kept, lanes = _within(planes, codes[queries], blocks, wanted, radius)
         bits = np.unpackbits(lanes.view(np.uint8), bitorder="little").reshape(-1, 64)
         row, lane = np.nonzero(bits)
@@ -69,7 +70,9 @@ def _within(
     return kept, alive
 
 
-def linked_roots(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int) -> np.ndarray:
+def linked_roots(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
+) -> np.ndarray:
     """For each position, the lowest that a chain of `close_pairs` leads to."""
     roots = np.arange(len(codes))
     for left, right in close_pairs(codes, starts, ends, radius):

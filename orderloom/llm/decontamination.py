@@ -103,9 +103,9 @@ class _WindowSet:
             for text, count in enumerate(np.diff(words.firsts).tolist())
         ]
 
-    def _items_with(self, passage: list[bytes], passage_hash: np.uint64) -> list[str | None]:
+    def _items_with(self, passage: list[bytes], own_hash: np.uint64) -> list[str | None]:
         hashes, firsts = self._by_length[len(passage)]
-        alike = firsts[hashes.searchsorted(passage_hash) : hashes.searchsorted(passage_hash, "right")]
+        alike = firsts[hashes.searchsorted(own_hash) : hashes.searchsorted(own_hash, "right")]
         equal = [first for first in alike if self._words.passage(first, len(passage)) == passage]
         return [self._item_ids[item] for item in self._words.owners(equal)]
 

@@ -25,7 +25,7 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, bits: int) -> "Quantizer":
-        """Learn rotations of the principal axes, as many as `bits` takes, that lose least by signs."""
+        """Learn rotations of the principal axes, enough for `bits`, that lose least to signs."""
         centre = sample.mean(axis=0)
         centred = sample - centre
         axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :bits]
@@ -56,7 +56,7 @@ class Quantizer:
 
 
 class MultiIndex:
-    """The substring tables of some codes. Substrings are as long as gives a bucket about one."""
+    """The substring tables of some codes, with about as many buckets as there are codes."""
 
     def __init__(self, codes: np.ndarray) -> None:
         self.codes, self.bits = codes, 64 * codes.shape[1]
@@ -78,11 +78,12 @@ class MultiIndex:
     def buckets(self, codes: np.ndarray) -> np.ndarray:
         """The bucket of each code in each table, numbered across all tables."""
         bits = np.unpackbits(codes.view(np.uint8), axis=1, count=self.tables * self._width)
-        values = bits.reshape(len(codes), self.tables, -1) @ (1 << np.arange(self._width, dtype=np.uint16))
+        powers = 1 << np.arange(self._width, dtype=np.uint16)
+        values = bits.reshape(len(codes), self.tables, -1) @ powers
         return values + (np.arange(self.tables) << self._width)
 
     def probe(self, buckets: np.ndarray, beyond: int, radius: int) -> np.ndarray:
-        """The rows, with repeats, that a query meets as its radius grows `beyond` one to another."""
+        """The rows, with repeats, in the shells that lie `beyond` one radius up to another."""
         shells = slice(self._probes_before[beyond + 1], self._probes_before[radius + 1])
         probed = buckets[self._probe_tables[shells]] ^ self._probe_flips[shells]
         probed = probed[self._sizes[probed] > 0]
@@ -103,7 +104,8 @@ class Ball:
         met = np.zeros(len(self._distances), bool)
         met[self._index.probe(self._buckets, self.radius, radius)] = True
         new = np.flatnonzero(met & (self._distances == self._unmet))
-        self._distances[new] = sum(np.bitwise_count(self._index.codes.take(new, axis=0) ^ self._code).T, np.int16(0))
+        by_word = np.bitwise_count(self._index.codes.take(new, axis=0) ^ self._code)
+        self._distances[new] = sum(by_word.T, np.int16(0))
         entering = np.flatnonzero((self._distances > self.radius) & (self._distances <= radius))
         self.radius = radius
         return entering

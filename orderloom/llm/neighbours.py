@@ -26,7 +26,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 class _Block:
-    """Rows of an index in NumPy, by id. Scaling by a power of two keeps squares finite and exact."""
+    """Some rows of an index in NumPy, in order of id."""
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by("vec_id")
@@ -49,6 +49,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their norms. Scaling by a power of two keeps squares finite, and is exact."""
     vectors = _matrix(embeddings).astype(np.float64)
     vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
@@ -95,7 +96,11 @@ class VectorIndex:
         return cls(materialize(rows.withColumn("code", code("embedding"))), quantizer)
 
     def search(
-        self, is_query: Column, count: int, confidence: float = 0.95, block_values: int = BLOCK_VALUES
+        self,
+        is_query: Column,
+        count: int,
+        confidence: float = 0.95,
+        block_values: int = BLOCK_VALUES,
     ) -> DataFrame:
         """The `count` nearest other rows found for each row where `is_query` holds.
 
@@ -109,6 +114,7 @@ class VectorIndex:
             index = MultiIndex(block.codes)
 
             def find(query: int) -> tuple[np.ndarray, np.ndarray]:
+                unit = queries.vectors[query] / queries.norms[query]
                 ball, needed = Ball(index, queries.codes[query]), index.bits
                 rows, scores = np.empty(0, np.int64), np.empty(0)
                 while ball.radius < needed:
@@ -117,8 +123,8 @@ class VectorIndex:
                     rows = np.append(rows, new)
                     scores = np.append(scores, block.cosines(new, queries, query))
                     if len(scores) >= count:
-                        unit = queries.vectors[query] / queries.norms[query]
-                        needed = quantizer.radius(unit, np.partition(scores, -count)[-count], confidence)
+                        to_beat = np.partition(scores, -count)[-count]
+                        needed = quantizer.radius(unit, to_beat, confidence)
                 return rows, scores
 
             return find
@@ -142,7 +148,9 @@ class VectorIndex:
         compared = truth.join(hits, ["query_id", "vec_id"], "left").fillna({"hit": 0})
         return compared.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
-    def _nearest(self, is_query: Column, count: int, finder: _Finder, block_values: int) -> DataFrame:
+    def _nearest(
+        self, is_query: Column, count: int, finder: _Finder, block_values: int
+    ) -> DataFrame:
         queries = self.rows.where(is_query)
         block_rows = max(1, block_values // len(self.quantizer.centre))
         row_blocks = max(_MIN_BLOCKS, -(-self.rows.count() // block_rows))
@@ -156,7 +164,8 @@ class VectorIndex:
                 for query, query_id in enumerate(wanted.ids):
                     found, scores = find(query)
                     for place in np.lexsort((found, -scores))[:count]:
-                        best.append({"query_id": query_id, "vec_id": block.ids[found[place]], "score": scores[place]})
+                        values = query_id, block.ids[found[place]], scores[place]
+                        best.append(dict(zip(_FOUND.names, values, strict=True)))
             return pa.Table.from_pylist(best, _FOUND)
 
         cells = ("row_block", "query_block")

@@ -130,7 +130,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     found = decontamination.find_overlap(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -192,7 +192,7 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the pages as WARC, with revisits for repeats; returns the records read and verified."""
+    """Archive the pages as WARC, with revisits for repeats; returns the verified records."""
     path = str(output or f"{scratch_folder(spark)}/archives")
     warc.write_warc(read_table(spark, data_dir, "pages"), path, CAPTURED_AT)
     fields = F.col("fields")

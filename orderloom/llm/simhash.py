@@ -73,11 +73,11 @@ def near_duplicate_classes(
     smallest `doc_id` that links lead to. It is null only if all ids of the class are. Texts without
     words are one class, repeated rows stay repeated, and other columns are ignored.
     """
-    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints)
+    prints = _stored_fingerprints(docs, F.col("doc_id"), shingle_words)
     owners = _class_minimum(prints, F.col("doc_id"), max_distance, tile_size)
     classes = join_lookup(prints, owners, "fingerprint", "left")
-    return classes.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
+    component_id = F.coalesce("least", "doc_id").alias("component_id")
+    return classes.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -91,9 +91,8 @@ def drop_near_duplicates(
     The smallest `doc_id` stays, and a null id only if there is no other. Hashes of the text, and
     then of the whole row, decide among rows with the same id.
     """
-    identity = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", F.xxhash64("text").alias("text"))
-    prints = docs.select(identity.alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints)
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    prints = _stored_fingerprints(docs, identity.alias("key"), shingle_words)
     owners = _class_minimum(prints, F.col("key"), max_distance, tile_size)
     # A key is contested if it loses, or if it wins but stands for several rows.
     contested = materialize(
@@ -102,7 +101,8 @@ def drop_near_duplicates(
         .count()
         .where("NOT wins OR count > 1")
     )
-    keyed, keys = packed(docs, key=F.to_json(identity)), prints.select(F.to_json("key").alias("key"))
+    keyed = packed(docs, key=F.to_json(identity))
+    keys = prints.select(F.to_json("key").alias("key"))
     kept = join_lookup(keyed, contested.select("key"), "key", "left_anti", keys)
     tied = contested.where("wins").select("key")
     if not tied.isEmpty():
@@ -111,12 +111,16 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
+def _stored_fingerprints(docs: DataFrame, name: Column, shingle_words: int) -> DataFrame:
+    return materialize(docs.select(name, fingerprint("text", shingle_words).alias("fingerprint")))
+
+
 def _class_minimum(
     prints: DataFrame, value: Column, max_distance: int, tile_size: int
 ) -> DataFrame:
     """The `least` value in the class of each `fingerprint`, but for classes of a single row."""
-    distinct = prints.groupBy("fingerprint").agg(F.min(value).alias("own"), F.count("*").alias("rows"))
-    distinct = materialize(distinct)
+    equal = prints.groupBy("fingerprint")
+    distinct = materialize(equal.agg(F.min(value).alias("own"), F.count("*").alias("rows")))
     links = spanning_links(distinct.select("fingerprint"), max_distance, tile_size)
     components = connected_components(links).toDF("fingerprint", "component")
     shared = materialize(
@@ -146,10 +150,11 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = TILE_S
     oversized = materialize(sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
 
     entries = join_lookup(prints.select("fingerprint", bucket), oversized, "bucket", "left")
-    entries = entries.fillna({"tiles": 1}).withColumns(
-        {"own": F.pmod(F.xxhash64("fingerprint"), "tiles")}
+    met = (
+        entries.fillna({"tiles": 1})
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
-    met = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     units = met.select(
         "bucket",
         F.least("own", "other").cast("int").alias("low"),

@@ -66,6 +66,9 @@ class _Subwords:
         by_word = np.bincount(self._owners, values, self._word_count)
         return np.bincount(self._texts, by_word[self._words], self._text_count)
 
+    def bag_sizes(self) -> np.ndarray:
+        return self.sums() + _PADDING
+
     def places_in(self, vocabulary: np.ndarray) -> np.ndarray:
         """Where each of `grams` stands in `vocabulary`, or -1."""
         return pc.index_in(self.grams, pa.array(vocabulary)).fill_null(-1).to_numpy()
@@ -78,7 +81,8 @@ class _Subwords:
         uses, repeats = np.unique(self._texts << 32 | self._words, return_counts=True)
         words = uses & 0xFFFFFFFF
         found = places[ranges((np.cumsum(per_word) - per_word)[words], per_word[words])]
-        pairs, merged = np.unique(np.repeat(uses - words, per_word[words]) | found, return_inverse=True)
+        in_text = np.repeat(uses - words, per_word[words]) | found
+        pairs, merged = np.unique(in_text, return_inverse=True)
         counts = np.bincount(merged, np.repeat(repeats, per_word[words]))
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
@@ -97,7 +101,7 @@ class ToxicityModel:
         subwords = _Subwords(texts)
         # The softmax is linear, so it can be applied to each vector before the mean is taken.
         leads = np.append(self.vectors @ (self.weights[:, 1] - self.weights[:, 0]), 0.0)
-        mean = subwords.sums(leads[subwords.places_in(self.vocabulary)]) / (subwords.sums() + _PADDING)
+        mean = subwords.sums(leads[subwords.places_in(self.vocabulary)]) / subwords.bag_sizes()
         return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - mean))
 
 
@@ -130,7 +134,7 @@ def learn_toxicity(
     def bags(chunk: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         subwords = _Subwords(chunk)
         rows, places, counts = subwords.bags(subwords.places_in(vocabulary))
-        shares = counts / (subwords.sums() + _PADDING)[rows]
+        shares = counts / subwords.bag_sizes()[rows]
         cuts = np.searchsorted(rows, np.arange(1, len(chunk)))
         return list(zip(np.split(places, cuts), np.split(shares, cuts), strict=True))
 
@@ -202,10 +206,10 @@ def _train(examples: pa.Table, size: int, dimensions: int, steps: int) -> list[n
         leads = np.bincount(rows, shares * (vectors @ weights @ lead)[places], len(toxic))
         errors = (np.exp(-np.logaddexp(0, -leads - bias @ lead)) - toxic) / len(toxic)
         by_gram = np.outer(np.bincount(places, shares * errors[rows], size), lead)
-        gradients = [by_gram @ weights.T + _DECAY * vectors, vectors.T @ by_gram, errors.sum() * lead]
-        for value, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
+        slopes = [by_gram @ weights.T + _DECAY * vectors, vectors.T @ by_gram, errors.sum() * lead]
+        for value, slope, mean, square in zip(parameters, slopes, means, squares, strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + _DAMPING
             value -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread
     return [vectors * _VECTOR_UNIT, weights, bias]

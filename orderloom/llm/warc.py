@@ -25,7 +25,9 @@ from orderloom.scaling.skew import join_lookup
 PAGE_ID_FIELD, ORIGINAL_ID_FIELD = "Page-ID", "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
@@ -87,7 +89,8 @@ def write_warc(
     is in UTC.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    rows = pages.select("page_id", "url", payload.alias("payload"))
+    rows = rows.withColumn("key", F.sha2("payload", 256))
     summary = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     first = F.min(F.struct(F.isnull("page_id").alias("missing"), "page_id", "url"))
     originals = summary.groupBy("key").agg(first.alias("original"), F.count("*").alias("copies"))
@@ -100,8 +103,8 @@ def write_warc(
                 records = (_record(date, **row) for row in batch.slice(start, 256).to_pylist())
                 yield pa.record_batch({"value": [_open_ended(gzip_member(it)) for it in records]})
 
-    members = join_lookup(rows, originals, "key", "left", summary).mapInArrow(encode, "value binary")
-    writer = members.select(F.col("value").cast("string")).write
+    marked = join_lookup(rows, originals, "key", "left", summary)
+    writer = marked.mapInArrow(encode, "value binary").select(F.col("value").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_archive).text(path, "none", lineSep="\0")
     files.change_suffix(pages.sparkSession, path, ".txt", ".warc.gz")
 

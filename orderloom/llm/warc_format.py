@@ -41,8 +41,8 @@ def gzip_member(data: bytes, level: int = zlib.Z_DEFAULT_COMPRESSION) -> bytes:
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """An uncompressed record with those `fields` that are not None, its digest and its length."""
     framed = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in framed.items() if value is not None)]
-    return b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = (f"{name}: {value}" for name, value in framed.items() if value is not None)
+    return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
 def read_records(archive: bytes, max_block_bytes: int = MAX_BLOCK_BYTES) -> Iterator[Record]:

@@ -49,7 +49,7 @@ def prose(seed, length, words=WORDS):
 def odd_rows(long_words=450_000):
     """Ids with odd texts, one text longer than a chunk, and null and repeated ids and rows."""
     rows = list(enumerate([*ODD_TEXTS, prose(-1, long_words), "x" * 70_000], start=-3))
-    return [*rows, (None, "no id"), (None, None), (900, "twice over"), (900, "twice over"), (900, "")]
+    return [*rows, (None, "no id"), (None, None), *[(900, "twice over")] * 2, (900, "")]
 
 
 def docs_of(spark, rows, ddl="doc_id long, text string"):

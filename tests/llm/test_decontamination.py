@@ -1,8 +1,8 @@
 """Benchmark overlap against a comparison of every window."""
 
-import hashlib
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -83,7 +83,7 @@ def test_the_query_on_sample_documents(spark, samples):
     folder = samples / "sf0.01"
     rows = read_rows(folder, "documents", "doc_id", "text")
     expected = [
-        (it, words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (it, words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for it, words, hit, ids in overlaps(rows, read_rows(folder, "benchmark", "item_id", "text"))
     ]
     assert any(row[-1] for row in expected)

@@ -9,13 +9,21 @@ import pytest
 
 from orderloom.llm import language, queries
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import WORDS, assert_extras_kept, docs_of, odd_rows, prose, read_rows, vocabulary
+from tests.llm.corpus import (
+    WORDS,
+    assert_extras_kept,
+    docs_of,
+    odd_rows,
+    prose,
+    read_rows,
+    vocabulary,
+)
 
 pytestmark = pytest.mark.side_by_side
 
 SCHEMA = "doc_id long, text string, lang string"
 VOCABULARIES = {"aa": WORDS, "bb": vocabulary("sch ü ber en ta pf"), "cc": vocabulary("да не ко")}
-TRAINING = [(n, prose(n, 80, words), name) for name, words in VOCABULARIES.items() for n in range(9)]
+TRAINING = [(n, prose(n, 80, it), name) for name, it in VOCABULARIES.items() for n in range(9)]
 
 
 def bytes_in_context(text, order):
@@ -47,12 +55,11 @@ def test_code_lengths_are_exact(spark, order):
     ignored = [(1, "zzz", None), (2, None, "dd"), (None, "", "dd"), *TRAINING[:2]]
     models = language.learn_languages(docs_of(spark, TRAINING + ignored, SCHEMA), order)
     texts = ["", "z", "🪑 Ta", *(prose(50, 30, words) for words in VOCABULARIES.values())]
-    expected = [
-        [plain_code_length(text, [it[1] for it in TRAINING if it[2] == name], order) for name in VOCABULARIES]
-        for text in texts
-    ]
+    learned = [[text for _, text, lang in TRAINING if lang == name] for name in VOCABULARIES]
+    expected = [[plain_code_length(text, known, order) for known in learned] for text in texts]
     assert models.languages == list(VOCABULARIES)
-    np.testing.assert_allclose(models.code_lengths([it.encode() for it in texts]), expected, atol=1e-4)
+    found = models.code_lengths([text.encode() for text in texts])
+    np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
 def test_odd_rows_and_a_long_text_whose_beginning_misleads(strained):

@@ -38,7 +38,7 @@ def bits_in_context(text, orders):
 def code_length_bit_by_bit(text, counts, orders):
     size = len(orders)
     weights = np.array([[0.5 ** (g - k + 1) * (k <= g) for k in range(size)] for g in range(size)])
-    learners = [(values, np.full_like(values, 100), 0 * values) for values in (weights, np.zeros(12))]
+    learners = [(it, np.full_like(it, 100), 0 * it) for it in (weights, np.zeros(12))]
     (_, _, weight_pulls), (corrections, _, map_pulls) = learners
     total, stretch = 0.0, 0
     for place, contexts, bit in bits_in_context(text, orders):
@@ -51,7 +51,8 @@ def code_length_bit_by_bit(text, counts, orders):
         logits = np.zeros(size)
         for k, (zeros, ones) in enumerate(counts.get(it, (0, 0)) for it in contexts):
             exact = 12 * math.log((ones + 0.3) / (zeros + 0.3))
-            logits[k] = math.copysign(min(max(round(abs(exact)), zeros + ones > 0), 127), exact) / 12
+            units = min(max(round(abs(exact)), zeros + ones > 0), 127)
+            logits[k] = math.copysign(units, exact) / 12
         gate = np.count_nonzero(logits) - 1
         mixed = weights[gate] @ logits
         level = min(int(abs(mixed)), 11)
@@ -85,7 +86,8 @@ def test_odd_rows_are_scored_whole_and_noise_costs_more_than_prose(strained):
     scored = context_mixing.score_texts(docs, model)
     found = rows_of(scored.select("doc_id", "text", "bits", "bits_per_byte"))
     assert_same_rows([row[:2] for row in found], rows)
-    assert all(0 < bits == pytest.approx(rate * (len((text or "").encode()) + 1)) for _, text, bits, rate in found)
+    for _, text, bits, rate in found:
+        assert 0 < bits == pytest.approx(rate * (len((text or "").encode()) + 1))
     rates = {row[0]: row[3] for row in found}
     assert rates[1001] < 2 and rates[1002] > 3.7 and rates[7] == pytest.approx(rates[1001], rel=0.1)
     assert_extras_kept(scored, "bits")
@@ -118,7 +120,8 @@ def test_the_query_on_sample_documents_beats_a_compressor_on_held_out_texts(spar
     found = rows_of(queries.language_model_scores(spark, samples / "sf0.01"))
 
     figures = ((doc_id, *unigram_figures(text, counts)) for doc_id, text in texts.items())
-    expected = [(it, it in held, n, known, counts.total(), score) for it, n, known, score in figures]
+    expected = [(it, it in held, *sizes, counts.total(), score) for it, *sizes, score in figures]
     assert_same_rows([row[:6] for row in found], expected)
     model_bytes = -sum(row[6] for row in found if row[1]) / math.log10(256)
-    assert model_bytes < 0.9 * len(zlib.compress("".join(texts[it] for it in held).lower().encode()))
+    compressed = zlib.compress("".join(texts[it] for it in held).lower().encode())
+    assert model_bytes < 0.9 * len(compressed)

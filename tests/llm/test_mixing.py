@@ -48,8 +48,9 @@ def test_shared_documents_go_where_they_save_repetition(strained):
     memberships = [["web"], ["web"], ["books", "web", "web"], ["books"], None, []]
     rows = [(n, memberships[n % 6], 10) for n in range(1200)] + [(None, ["web"], None)]
     docs = docs_of(strained, rows, "doc_id long, sources array<string>, words long")
+    columns = F.col("sources"), F.col("words"), F.col("doc_id")
     pools = [
-        mixing.SourcePool.of(it, F.col("sources"), F.col("words"), F.col("doc_id"), seed)
+        mixing.SourcePool.of(it, *columns, seed)
         for it, seed in ((docs, 0), (docs.coalesce(1), 0), (docs, 1))
     ]
     assert pools[0].source_sizes == {"books": 4000, "web": 6000}
@@ -64,9 +65,9 @@ def test_shared_documents_go_where_they_save_repetition(strained):
 
     mixed = pools[0].mix({"books": 5000, "web": 1000}, 2)
     assert mixed.columns == docs.columns
-    assert Counter(row[0] for row in rows_of(mixed)) == +Counter({n: len(it) for n, it in first.items()})
+    assert sorted(row[0] for row in rows_of(mixed)) == [n for n in range(1200) for _ in first[n]]
     with pytest.raises(ValueError, match="combinations"):
-        mixing.SourcePool.of(docs, F.col("sources"), F.col("words"), F.col("doc_id"), max_patterns=3)
+        mixing.SourcePool.of(docs, *columns, max_patterns=3)
 
 
 def test_the_query_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
@@ -76,7 +77,7 @@ def test_the_query_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     rows = [(n, prose(seed, 50), None, name) for n, (seed, name) in enumerate(rows)]
     found = rows_of(queries.source_mix(spark, write_corpus(tmp_path, documents=rows)))
     # Of 90,000 words, the two sources of weight 3 are capped. The others share 70,000 as 1:2:1.
-    # That exceeds the cap of the one in the middle, which leaves 46,000 for the last two.
+    # That exceeds two more caps, which leaves 30,000 for the largest source.
     targets = {"B": 2000, "a": 30_000, "～": 24_000, "🪑": 18_000, None: 16_000}
     taken = Counter()
     for _, size, source_size, target, words, source in found:

@@ -36,7 +36,8 @@ def recall_of(found, rows, every):
 def test_a_ball_holds_exactly_the_codes_within_its_radius(count, words):
     codes = np.random.default_rng(count).integers(0, 2**64, (count, words), np.uint64)
     for query in (codes[0], ~codes[0]):
-        ball, distances = Ball(MultiIndex(codes), query), np.bitwise_count(codes ^ query).sum(axis=1)
+        ball = Ball(MultiIndex(codes), query)
+        distances = np.bitwise_count(codes ^ query).sum(axis=1)
         for radius in (*range(0, 64 * words, 3), 64 * words):
             expected = np.flatnonzero((distances.astype(int) > ball.radius) & (distances <= radius))
             np.testing.assert_array_equal(ball.grow(radius), expected)
@@ -76,4 +77,5 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_the_query_on_sample_embeddings(spark, samples):
     rows = read_rows(samples / "sf0.1", "embeddings", "vec_id", "embedding")
-    assert recall_of(rows_of(queries.nearest_neighbours(spark, samples / "sf0.1")), rows, 50) >= 0.97
+    found = rows_of(queries.nearest_neighbours(spark, samples / "sf0.1"))
+    assert recall_of(found, rows, 50) >= 0.97

@@ -68,7 +68,8 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
 def test_bare_tokens_of_a_format_assigned_elsewhere_are_found_and_redacted(strained):
     long_words = vocabulary("inter nation alis ation counter measure ments", 200)
     assigned = [f"{prose(n, 40, long_words)} token: tk_{token(n, 30)}" for n in range(150)]
-    bare = [f"é see tk_{token(n, 30)}. Then counterinternationalisationnation" for n in range(200, 220)]
+    word_as_long = "counterinternationalisationnation"
+    bare = [f"é see tk_{token(n, 30)}. Then {word_as_long}" for n in range(200, 220)]
     docs = docs_of(strained, [*enumerate(assigned), *enumerate(bare, start=200), (None, None)])
     formats = secret_scan.learn_formats(secret_scan.labelled_by_rules(docs), docs)
 

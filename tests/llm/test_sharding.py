@@ -82,7 +82,8 @@ def test_odd_rows_are_all_placed_and_written_in_order(spark, tmp_path):
 
 
 def test_the_query_on_sample_documents(spark, samples):
-    texts = {it: text.encode() for it, text in read_rows(samples / "sf0.01", "documents", "doc_id", "text")}
+    rows = read_rows(samples / "sf0.01", "documents", "doc_id", "text")
+    texts = {doc_id: text.encode() for doc_id, text in rows}
     found = rows_of(queries.balanced_shards(spark, samples / "sf0.01"))
     expected = [(it, len(text) + 8, zlib.crc32(text), "bytes", None) for it, text in texts.items()]
     assert_same_rows([(*row[:4], row[6]) for row in found], expected)

@@ -24,7 +24,7 @@ def fingerprint_of(text):
 def reachable(linked):
     """For each row of a symmetric matrix of links, the lowest row that it leads to."""
     lowest = np.arange(len(linked))
-    while not np.array_equal(onward := np.where(linked, lowest, lowest[:, None]).min(axis=1), lowest):
+    while ((onward := np.where(linked, lowest, lowest[:, None]).min(axis=1)) < lowest).any():
         lowest = onward
     return lowest
 
@@ -46,14 +46,16 @@ def random_walk(count, bits=64, seed=0):
     """Distinct codes, each a few of its lowest `bits` away from an earlier one."""
     rng, codes = random.Random(seed), [2**64 - 1, 0]
     while len(set(codes)) < count:
-        codes.append(rng.choice(codes) ^ sum(1 << it for it in rng.sample(range(bits), rng.randint(2, 6))))
+        earlier, flipped = rng.choice(codes), rng.sample(range(bits), rng.randint(2, 6))
+        codes.append(earlier ^ sum(1 << bit for bit in flipped))
     return list(set(codes))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 9])
 def test_bit_slices_find_exactly_the_close_pairs_in_each_range(radius):
     codes = np.array(random_walk(2500) * 2, np.uint64)
-    starts, ends = np.sort(np.random.default_rng(0).integers(0, len(codes) + 1, (2, len(codes))), axis=0)
+    bounds = np.random.default_rng(0).integers(0, len(codes) + 1, (2, len(codes)))
+    starts, ends = np.sort(bounds, axis=0)
     found = np.zeros((len(codes), len(codes)), bool)
     for left, right in bit_slices.close_pairs(codes, starts, ends, radius):
         found[left, right] = True

@@ -31,7 +31,8 @@ LABELS = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in TRAINING]
 def model(strained):
     odd_labels = [(None, 1), (1001, None), (1002, 7), (1000, 0), (5555, 1), (-3, 0), (900, 0)]
     labels = docs_of(strained, LABELS + odd_labels, LABEL_SCHEMA)
-    return toxicity.learn_toxicity(docs_of(strained, TRAINING + odd_rows(10)), labels, sample_rows=300)
+    docs = docs_of(strained, TRAINING + odd_rows(10))
+    return toxicity.learn_toxicity(docs, labels, sample_rows=300)
 
 
 def test_unseen_misspellings_are_caught_and_clean_texts_are_not(model):
@@ -46,12 +47,13 @@ def test_a_score_is_the_softmax_of_the_mean_of_the_subword_vectors(model):
     text = "(Grubwump) tane é whopjaws ..."
     marked = [f" {word} " for word in ("grubwump", "tane", "é", "whopjaws")]
     grams = [it[i : i + n] for it in marked for n in range(3, 7) for i in range(len(it) - n + 1)]
-    vectors, total = dict(zip(model.vocabulary.view(np.uint64).tolist(), model.vectors, strict=True)), 0
+    vectors = dict(zip(model.vocabulary.view(np.uint64).tolist(), model.vectors, strict=True))
+    total = 0
     for gram in grams:
         key = sum(ord(it) * 0x9E3779B97F4A7C15**k for k, it in enumerate(reversed(gram))) % 2**64
         total += vectors.get(key, 0)
     chances = np.exp(total / (len(grams) + 200) @ model.weights + model.bias)
-    assert 1 - model.scores([text.encode()])[0] == pytest.approx(chances[0] / chances.sum(), abs=1e-12)
+    assert model.scores([text.encode()]) == pytest.approx([chances[1] / chances.sum()], abs=1e-12)
 
 
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
@@ -71,7 +73,8 @@ def test_without_both_labels_nothing_is_rejected(spark, labels):
 def test_held_out_labels_play_no_part(spark, tmp_path):
     held = {it for it, _ in TRAINING if zlib.crc32(str(it).encode()) % 3 == 1}
     labels = [(doc_id, 1, toxic ^ (doc_id in held)) for doc_id, toxic in LABELS]
-    found = rows_of(queries.toxicity_scores(spark, write_corpus(tmp_path, documents=TRAINING, labels=labels)))
+    folder = write_corpus(tmp_path, documents=TRAINING, labels=labels)
+    found = rows_of(queries.toxicity_scores(spark, folder))
     expected = [(doc_id, doc_id in held, toxic) for doc_id, toxic in LABELS]
     assert_same_rows([(*row[:2], row[3]) for row in found], expected)
 
@@ -79,5 +82,5 @@ def test_held_out_labels_play_no_part(spark, tmp_path):
 def test_held_out_accuracy_on_sample_documents(spark, samples):
     truth = dict(read_rows(samples / "sf0.1", "labels", "doc_id", "toxic"))
     found = rows_of(queries.toxicity_scores(spark, samples / "sf0.1"))
-    pairs = np.array([(truth[it], predicted) for it, held, _, predicted in found if held and it in truth])
+    pairs = np.array([(truth[it], said) for it, held, _, said in found if held and it in truth])
     assert pairs[pairs[:, 0] == 1, 1].mean() > 0.85 and pairs[pairs[:, 0] == 0, 1].mean() < 0.005

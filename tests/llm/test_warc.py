@@ -76,8 +76,9 @@ def test_pages_read_back_exactly_and_revisits_point_to_their_response(strained,
     inflated = b"".join(gzip.decompress(it.read_bytes()) for it in archives)
     assert len(archives) > 6 and inflated.count(b"WARC/1.1\r\nWARC-Type") == len(pages)
 
-    records = [(dict(it), body) for it, body in rows_of(warc.read_warc(strained, path)["fields", "payload"])]
-    responses = {it["warc-record-id"]: body for it, body in records if it["warc-type"] == "response"}
+    read = warc.read_warc(strained, path).select("fields", "payload")
+    records = [(dict(fields), body) for fields, body in rows_of(read)]
+    responses = {it["warc-record-id"]: body for it, body in records if it["warc-type"] != "revisit"}
     restored = [
         (it.get("page-id"), responses[it.get("warc-refers-to", it["warc-record-id"])].decode())
         for it, _ in records

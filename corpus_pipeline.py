@@ -5,9 +5,12 @@ labels and the benchmark. Results are written to the shared folder between stage
 executor costs a part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import build_session
 from orderloom.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from orderloom.scaling.scratch import scratch_folder, scratch_scope
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(f"{results}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into balanced training shards.")
+    parser.add_argument("--input", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--master", help="a Spark master such as local[8] (default: as submitted)")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session(args.master), args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()

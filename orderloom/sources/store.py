@@ -87,9 +87,11 @@ class Snapshot:
         Unlike filtering `read`, this applies merged changes only to the rows in question. The
         table is scanned, but only those rows are shuffled.
         """
+        entry = self._entry(name)
+        if not entry.folders and not entry.changes:
+            return self._base(entry)
         by_value = isinstance(wanted, DataFrame)
         matching = key_filter(wanted) if by_value else methodcaller("where", wanted)
-        entry = self._entry(name)
         base = matching(self._base(entry))
         if not entry.changes:
             return base

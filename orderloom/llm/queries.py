@@ -103,11 +103,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes, with equal texts in one shard."""
+    text = F.coalesce("text", F.lit(""))
     measured = read_table(spark, data_dir, "documents").select(
         "doc_id",
         sharding.stored_bytes("text").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
     )
     placed = sharding.assign_shards(
         materialize(measured), SHARDS, F.col("size"), F.col("text_hash"), F.col("doc_id")

@@ -124,7 +124,7 @@ class SourcePool:
         seed: int = 0,
         max_patterns: int = 100_000,
     ) -> "SourcePool":
-        """Survey `rows`, each of which belongs to the array of `sources`.
+        """Add up `rows`, each of which belongs to the array of `sources`.
 
         Null is a source like any other, while a null or empty array belongs to none. A null size
         counts as 0. `row_id` and `seed` decide the order of selection, and rows of one pattern

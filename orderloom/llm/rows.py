@@ -18,6 +18,9 @@ LANE_BITS = 12
 # A sample's size is chosen in steps of about 1%.
 _STEPS_PER_HALVING = 64
 
+# Every label adds at least one row to a sample, so their number is part of its bound.
+MAX_LABELS = 4096
+
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A few tuples as a DataFrame whose size Spark knows."""
@@ -68,7 +71,7 @@ def sample_by_label(rows: DataFrame, size: Column, budget: int) -> DataFrame:
     """A repeatable sample whose `size` adds up to about `budget`, shared equally by the labels.
 
     A label's rows are taken in the order of their hash, in small steps, until its share is reached
-    or none is left. Rows without a `label` are never taken.
+    or none is left. Rows without a `label` are never taken. More than `MAX_LABELS` are refused.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) + 1) / 2.0**53
     stepped = rows.where(F.col("label").isNotNull()).withColumn(
@@ -77,7 +80,10 @@ def sample_by_label(rows: DataFrame, size: Column, budget: int) -> DataFrame:
     steps = stepped.groupBy("label", "step").agg(F.sum(size).alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("step"))
     steps = materialize(steps.withColumn("so_far", so_far))
-    share = budget / max(1, steps.select("label").distinct().count())
+    labels = steps.select("label").distinct().count()
+    if labels > MAX_LABELS:
+        raise ValueError(f"{labels} labels are too many to learn from a bounded sample")
+    share = budget / max(1, labels)
     needed = steps.where(F.col("so_far") - F.col("size") < share)
     cuts = needed.groupBy("label").agg(F.max("step").alias("cut"))
     taken = stepped.join(broadcast_if_small(cuts), "label").where("step <= cut")

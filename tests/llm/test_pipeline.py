@@ -91,3 +91,5 @@ def test_a_sample_just_reaches_its_budget_and_takes_small_labels_whole(spark):
     taken = Counter(label for _, label in first)
     assert taken.keys() == {0, 2} and taken[0] == 50 and 1000 <= taken[2] < 1030
     assert_same_rows(first, second)
+    with pytest.raises(ValueError, match="too many"):
+        sample_by_label(rows.withColumn("label", F.col("id")), F.lit(3), 6000)

@@ -27,7 +27,7 @@ ORDERS = (1, 2, 3, 4, 6)
 STEP_BYTES, _LANES = 256, 32
 
 # Large chunks let texts of nearly the same length be read together.
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 
 # A slot holds the counts of the 16 half bytes that may follow a context. Slots travel in pages.
 _PAGE_BITS = 12
@@ -172,12 +172,10 @@ def learn_contexts(
                 for order in orders:
                     for half in _cells(grams << (64 - 8 * longest), [order], slot_bits)[0]:
                         np.add.at(counts, half, repeats)
-        filled = np.flatnonzero(counts)
-        pages, firsts = np.unique(filled >> _PAGE_BITS, return_index=True)
-        offsets = np.append(firsts, len(filled)).astype(np.int32)
-        places = (filled % (1 << _PAGE_BITS)).astype(np.int16)
-        lists = [pa.ListArray.from_arrays(offsets, it) for it in (places, counts[filled])]
-        yield pa.record_batch([pages, *lists], ["page", "places", "counts"])
+        for page, cells_of_page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)):
+            if len(places := np.flatnonzero(cells_of_page).astype(np.int16)):
+                filled = {"page": [page], "places": [places], "counts": [cells_of_page[places]]}
+                yield pa.record_batch(filled)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = defaultdict(lambda: np.zeros(1 << _PAGE_BITS, np.int64))

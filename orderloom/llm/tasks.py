@@ -18,6 +18,7 @@ CHUNK_BYTES = 2 << 20
 
 # What stands before each text on a `Tape`. The byte never occurs in UTF-8.
 PAD, HISTORY_BYTES = 0xFF, 8
+_WINDOWS_AT_ONCE = 1 << 20
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
@@ -27,6 +28,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[byt
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
     for first, end in pairwise([*firsts, len(texts)]):
         yield [text or b"" for text in encoded[first:end].to_pylist()]
+    # Workers outlive their tasks, and Arrow would keep what it has freed from NumPy and the JVM.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -128,8 +131,8 @@ class Tape:
         The byte at the position itself is the top byte of its window.
         """
         runs = eight_bytes(self.data)
-        for first in range(0, len(runs), CHUNK_BYTES):
-            yield first + 7, runs[first : first + CHUNK_BYTES].copy()
+        for first in range(0, len(runs), _WINDOWS_AT_ONCE):
+            yield first + 7, runs[first : first + _WINDOWS_AT_ONCE].copy()
 
     def grams(self, length: int) -> Iterator[np.ndarray]:
         """Blocks of the `length` bytes that end at each byte of a text, the last byte on top."""

@@ -22,7 +22,7 @@ from orderloom.scaling.skew import join_lookup
 # A word is broadcast if it is short and more than one in this many tokens, so fewer are.
 FREQUENT_WORDS, _FREQUENT_WORD_BYTES = 1 << 21, 32
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _LOOKED_UP = "words long, known long, log_counts double, rare array<string>"
 
 
@@ -41,17 +41,10 @@ def count_unigrams(docs: DataFrame) -> UnigramCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # The end is counted as the empty word.
-            parts = [pa.table({"word": [""], "count": [len(batch)]})]
-            for texts in chunks(batch["text"], _CHUNK_BYTES):
-                words, occurrences, _ = split_words([text.lower() for text in texts])
-                counts = np.bincount(occurrences, minlength=len(words))
-                parts.append(pa.table({"word": words, "count": counts}))
-            grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
-            yield from grouped.aggregate([("count", "sum")]).to_batches()
-
-    counted = docs.select("text").mapInArrow(count, "word string, count_sum long")
-    words = materialize(counted.groupBy("word").agg(F.sum("count_sum").alias("count")))
+            yield _word_counts(batch["text"])
+
+    counted = docs.select("text").mapInArrow(count, "word string, count long")
+    words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.sum(F.when(F.col("word") == "", F.col("count")))
     totals = words.agg(ends, F.sum("count"), F.count("*")).first()
     return UnigramCounts(words, *(total or 0 for total in totals))
@@ -92,6 +85,18 @@ def score_unigrams(
     return unpacked(whole.withColumns(scores), *scores).drop("text")
 
 
+def _word_counts(texts: pa.Array) -> pa.RecordBatch:
+    """The end is counted as the empty word."""
+    words, counts = [pa.array([""])], [[len(texts)]]
+    for chunk in chunks(texts, _CHUNK_BYTES):
+        distinct, occurrences, _ = split_words([text.lower() for text in chunk])
+        words.append(distinct)
+        counts.append(np.bincount(occurrences, minlength=len(distinct)))
+    merged = pa.concat_arrays(words).dictionary_encode()
+    totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+    return pa.record_batch({"word": merged.dictionary, "count": totals})
+
+
 def _look_up(texts: list[bytes], frequent: pa.Table) -> pa.StructArray:
     """For each text, its totals over the frequent words, and its other words."""
     words, occurrences, owners = split_words([text.lower() for text in texts])

@@ -90,6 +90,41 @@ class _Learner:
         self.values[:active] += self._rate * gradient / np.sqrt(self._squares[:active])
 
 
+class _GatedInputs:
+    """Logits `[text, predictor, bit]`, for use with weights `[text, gate, predictor]`.
+
+    Mostly all predictors know their context, which selects the last gate. That case is one matrix
+    product, and the other bits are picked out.
+    """
+
+    def __init__(self, stored: np.ndarray) -> None:
+        self._logits = stored.astype(np.float32)
+        predictors, bits = stored.shape[1:]
+        knowing = (stored != 0).view(np.int8).sum(axis=1, dtype=np.int8)
+        self._picked = np.flatnonzero((knowing > 0) & (knowing < predictors))
+        texts = self._picked // bits
+        self._picked_sets = texts * predictors + knowing.take(self._picked) - 1
+        firsts = self._picked + texts * (predictors - 1) * bits
+        self._picked_logits = self._logits.take(firsts + np.arange(predictors)[:, None] * bits)
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        weights = weights * _LOGIT_UNIT
+        sums = (weights[:, -1:] @ self._logits)[:, 0]
+        chosen = weights.reshape(-1, weights.shape[-1]).take(self._picked_sets, axis=0)
+        sums.put(self._picked, np.einsum("bp,pb->b", chosen, self._picked_logits))
+        return sums
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        texts, predictors, _ = self._logits.shape
+        pulls = self._picked_logits * errors.take(self._picked)
+        columns = [np.bincount(self._picked_sets, it, texts * predictors) for it in pulls]
+        gradient = np.stack(columns, axis=1, dtype=np.float32).reshape(texts, predictors, -1)
+        of_last_gate = errors.copy()
+        of_last_gate.put(self._picked, 0)
+        gradient[:, -1] = (self._logits @ of_last_gate[..., None])[..., 0]
+        return gradient * _LOGIT_UNIT
+
+
 class _Mixer:
     """The gated weights and the adaptive maps of several texts that are read side by side."""
 
@@ -98,28 +133,25 @@ class _Mixer:
         below_longest = np.subtract.outer(np.arange(predictors), np.arange(predictors))
         self._weights = _Learner(np.tril(0.5 ** (below_longest + 1)), texts, _WEIGHT_RATE)
         self._map = _Learner(np.zeros(_MAP_SIZE), texts, _MAP_RATE)
-        self._gates = np.arange(1, predictors + 1, dtype=np.int8)[:, None]
 
     def read(self, stored: np.ndarray) -> np.ndarray:
         """The cost in bits of each text's stretch, given logits `[text, predictor, bit]`."""
-        texts = len(stored)
-        inputs = stored.astype(np.float32)
-        knowing = (stored != 0).view(np.int8).sum(axis=1, keepdims=True, dtype=np.int8)
-        gates = (knowing == self._gates).astype(np.float32)
-        mixed = np.einsum("tgb,tgb->tb", (self._weights.values[:texts] * _LOGIT_UNIT) @ inputs, gates)
+        inputs = _GatedInputs(stored)
+        mixed = inputs.weighted(self._weights.values[: len(stored)])
 
         signs = (mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)
-        levels = np.minimum(abs(mixed), _MAP_SIZE - 1).astype(np.intp)
-        levels += np.arange(texts)[:, None] * _MAP_SIZE
+        levels = np.minimum(abs(mixed), _MAP_SIZE - 1).astype(np.int32)
+        levels = levels + np.arange(len(stored))[:, None] * _MAP_SIZE
         mixed += self._map.values.take(levels) * signs
 
         inverse_chances = 1 + np.exp(-np.clip(mixed, -16, 16))
         errors = 1 - 1 / inverse_chances
-        gates *= errors[:, None]
-        self._weights.climb(gates @ inputs.transpose(0, 2, 1) * _LOGIT_UNIT)
-        pulls = np.bincount(levels.ravel(), (errors * signs).ravel(), texts * _MAP_SIZE)
-        self._map.climb(pulls.reshape(texts, _MAP_SIZE))
-        return np.log(inverse_chances).sum(axis=1) / np.log(2)
+        self._weights.climb(inputs.gradient(errors))
+        pulls = np.bincount(levels.ravel(), (errors * signs).ravel(), len(stored) * _MAP_SIZE)
+        self._map.climb(pulls.reshape(-1, _MAP_SIZE))
+        # One logarithm serves four bits, whose product cannot overflow.
+        products = inverse_chances.reshape(len(stored), 4, -1).prod(axis=1)
+        return np.log(products).sum(axis=1) / np.log(2)
 
 
 @dataclass(frozen=True)

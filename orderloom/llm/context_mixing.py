@@ -217,9 +217,10 @@ def learn_contexts(
         for page, counts in pages.items():
             yield pa.record_batch({"page": [page], "logits": [_logits(counts).tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count, "page long, places array<short>, counts array<long>")
+    sparse_page = "page long, places array<short>, counts array<long>"
+    counted = docs.select("text").mapInArrow(count, sparse_page).repartition("page")
     table = np.zeros((cells >> _PAGE_BITS, 1 << _PAGE_BITS), np.uint32)
-    for page, logits in counted.repartition("page").mapInArrow(add_up, "page long, logits binary").collect():
+    for page, logits in counted.mapInArrow(add_up, "page long, logits binary").collect():
         table[page] = np.frombuffer(logits, np.uint32)
     return ContextModel(tuple(orders), slot_bits, table.ravel())
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.rows import unpacked
+from orderloom.llm.rows import packed, unpacked
 from orderloom.llm.tasks import chunks, map_texts, share, split_words
 from orderloom.scaling.scratch import materialize
 from orderloom.scaling.skew import join_lookup
@@ -23,6 +23,7 @@ from orderloom.scaling.skew import join_lookup
 FREQUENT_WORDS, _FREQUENT_WORD_BYTES = 1 << 21, 32
 
 _CHUNK_BYTES = 3 << 20
+_LOG_UNIT = 2.0**-36
 _LOOKED_UP = "words long, known long, log_counts double, rare array<string>"
 
 
@@ -63,16 +64,18 @@ def score_unigrams(
     )
     frequent = share(docs.sparkSession, counts.words.where(is_frequent).toArrow())
     found = map_texts("text", lambda it: _look_up(it, frequent.value), _LOOKED_UP, _CHUNK_BYTES)
-    rows = docs.withColumn("text", found).select(F.struct("*").alias("row"))
-    others = F.col("row").withField("text", F.lit(0)).alias("row")
+    rows = packed(docs, found=found, id=F.monotonically_increasing_id())
+    without_text = F.col("row").withField("text", F.lit("")).alias("row")
     # Writing the rows fixes their numbers, whatever tasks are run again later.
-    rows = materialize(rows.select(others, "row.text.*", F.monotonically_increasing_id().alias("id")))
+    rows = materialize(rows.select(without_text, "found.*", "id"))
 
     rare = rows.select("id", F.explode("rare").alias("word"))
+    # Whole units give the same sum in any order.
+    log_units = F.rint(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long")
     rare_sums = (
         join_lookup(rare, counts.words.where(~is_frequent), "word")
         .groupBy("id")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*").alias("rare_known"), (F.sum(log_units) * _LOG_UNIT).alias("rare_logs"))
     )
     whole = rows.drop("rare").join(rare_sums, "id", "left").fillna(0, ["rare_known", "rare_logs"])
     n_tokens = F.col("words") + 1

@@ -15,8 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.llm.rows import packed, unpacked
 from orderloom.llm.tasks import Tape, chunks, eight_bytes, map_texts, share
@@ -225,14 +224,21 @@ def learn_contexts(
     return ContextModel(tuple(orders), slot_bits, table.ravel())
 
 
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """`docs` with the `bits` that the whole `text` takes in lower case, and `bits_per_byte`.
+def text_bits(spark: SparkSession, text: Column | str, model: ContextModel) -> Column:
+    """The `bits` that a whole text takes in lower case, and its `bits_per_byte`, as a struct.
 
-    The end of a text counts as one more byte, and is all there is of a null or empty one. Each row
-    gives one row, and columns of those two names are replaced.
+    The end of a text counts as one more byte, and is all there is of a null or empty one.
     """
-    shared = share(docs.sparkSession, model)
-    bits = map_texts("text", lambda texts: shared.value.code_lengths(texts), "double", _CHUNK_BYTES)
-    per_byte = F.col("bits") / (F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1)
-    scored = packed(docs, bits=bits).withColumn("bits_per_byte", per_byte)
-    return unpacked(scored, "bits", "bits_per_byte")
+    shared = share(spark, model)
+
+    def measure(texts: list[bytes]) -> list[tuple[float, float]]:
+        lengths = zip(shared.value.code_lengths(texts), texts, strict=True)
+        return [(bits, bits / (len(whole) + len(_END))) for bits, whole in lengths]
+
+    return map_texts(text, measure, "bits double, bits_per_byte double", _CHUNK_BYTES)
+
+
+def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """Each row of `docs` with the two `text_bits` of its `text`, in place of columns so named."""
+    scored = packed(docs, coded=text_bits(docs.sparkSession, "text", model))
+    return unpacked(scored.select("row", "coded.*"), "bits", "bits_per_byte")

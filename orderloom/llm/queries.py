@@ -88,16 +88,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     training = docs.where(~F.col("held_out"))
     counts = unigrams.count_unigrams(training)
-    scored = context_mixing.score_texts(docs, context_mixing.learn_contexts(training))
-    return unigrams.score_unigrams(scored, counts).select(
+    coded = context_mixing.text_bits(spark, "text", context_mixing.learn_contexts(training))
+    return unigrams.score_unigrams(docs, counts, coded=coded).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         "base_score",
-        (0 - F.col("bits") * math.log10(2)).alias("score"),
-        "bits_per_byte",
+        (F.col("coded.bits") * -math.log10(2)).alias("score"),
+        "coded.bits_per_byte",
     )
 
 

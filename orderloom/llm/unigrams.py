@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.rows import packed, unpacked
@@ -52,22 +52,23 @@ def count_unigrams(docs: DataFrame) -> UnigramCounts:
 
 
 def score_unigrams(
-    docs: DataFrame, counts: UnigramCounts, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame, counts: UnigramCounts, frequent_words: int = FREQUENT_WORDS, **further: Column
 ) -> DataFrame:
     """`docs` with `n_tokens`, `n_known` and the log10 probability `base_score` in place of `text`.
 
     A token seen `c` times has the probability (c + 1) / (tokens + distinct + 1). A null text is
-    empty, each row gives one row, and columns of those three names are replaced.
+    empty, each row gives one row, and columns of those three names are replaced. `further` columns
+    of the text are added in the same pass, and so by the same Python worker.
     """
     is_frequent = (F.col("count") > counts.tokens / frequent_words) & (
         F.octet_length("word") <= _FREQUENT_WORD_BYTES
     )
     frequent = share(docs.sparkSession, counts.words.where(is_frequent).toArrow())
     found = map_texts("text", lambda it: _look_up(it, frequent.value), _LOOKED_UP, _CHUNK_BYTES)
-    rows = packed(docs, found=found, id=F.monotonically_increasing_id())
+    rows = packed(docs, found=found, id=F.monotonically_increasing_id(), **further)
     without_text = F.col("row").withField("text", F.lit("")).alias("row")
     # Writing the rows fixes their numbers, whatever tasks are run again later.
-    rows = materialize(rows.select(without_text, "found.*", "id"))
+    rows = materialize(rows.select(without_text, "found.*", "id", *further))
 
     rare = rows.select("id", F.explode("rare").alias("word"))
     # Whole units give the same sum in any order.
@@ -85,7 +86,7 @@ def score_unigrams(
         "n_known": F.col("known") + F.col("rare_known") + min(counts.ends, 1),
         "base_score": log_counts - n_tokens * math.log10(counts.tokens + counts.distinct + 1),
     }
-    return unpacked(whole.withColumns(scores), *scores).drop("text")
+    return unpacked(whole.withColumns(scores), *scores, *further).drop("text")
 
 
 def _word_counts(texts: pa.Array) -> pa.RecordBatch:

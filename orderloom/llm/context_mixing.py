@@ -11,6 +11,7 @@ So a score is a true code length, and does not depend on which texts share a tas
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ ORDERS = (1, 2, 3, 4, 6)
 # The mixer learns after every so many bytes. So many texts are read side by side.
 STEP_BYTES, _LANES = 256, 32
 
+# Looking up several steps at once finds the table's frequent cells still in the processor's cache.
+_STEPS_AHEAD = 8
+
 # Large chunks let texts of nearly the same length be read together.
 _CHUNK_BYTES = 8 << 20
 
@@ -34,8 +38,12 @@ _PAGE_BITS = 12
 # Logits are stored as bytes in these units, and each bit value starts with this count.
 _LOGIT_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 
-# The adaptive map has one correction for each whole logit below this.
+# The adaptive map has one correction for each whole logit below this size. The matrix spreads them
+# over the signed levels, such that a logit and its opposite get opposite corrections.
 _MAP_SIZE = 12
+_LEVELS = np.arange(1 - 2 * _MAP_SIZE, 2 * _MAP_SIZE)
+_MIRROR = np.float32(np.sign(_LEVELS) * (abs(_LEVELS) // 2 == np.arange(_MAP_SIZE)[:, None]))
+
 _WEIGHT_RATE, _MAP_RATE, _FIRST_SQUARE = 0.1, 0.1, 100.0
 
 # A byte that UTF-8 never uses ends each text, so that the probabilities of all texts add up to 1.
@@ -48,18 +56,34 @@ def _tape(texts: list[bytes]) -> Tape:
 
 
 def _cells(windows: np.ndarray, orders: Sequence[int], slot_bits: int) -> np.ndarray:
-    """For windows `[..., position]`, the cells `[..., order, half, position]` of their top byte."""
-    lengths = np.array(orders, np.uint64)[:, None]
-    contexts = (windows << 8 >> 8)[..., None, :] >> (56 - 8 * lengths)
-    contexts += (lengths + 1) << 56
-    contexts *= _MULTIPLIER
-    contexts >>= 64 - slot_bits
-    contexts <<= 4
+    """The cells `[order, half, ...]` of the two halves of the top byte of each of `windows`."""
     # The second half of a byte has a slot of its own for each first half.
     high, low = windows >> 60, windows >> 56 & 15
-    elsewhere = (high + 1) * _MULTIPLIER >> (64 - slot_bits) << 4
-    halves = np.stack([high, elsewhere | low], axis=-2)
-    return (contexts[..., None, :] ^ halves[..., None, :, :]).view(np.int64)
+    second = (high + 1) * _MULTIPLIER >> (64 - slot_bits) << 4 | low
+    before = windows & (1 << 56) - 1
+    cells = np.empty((len(orders), 2, *windows.shape), np.uint64)
+    for order, (first_half, second_half) in zip(orders, cells, strict=True):
+        slots = before >> (56 - 8 * order)
+        slots += (order + 1) << 56
+        slots *= _MULTIPLIER
+        slots >>= 64 - slot_bits
+        slots <<= 4
+        np.bitwise_xor(slots, high, out=first_half)
+        np.bitwise_xor(slots, second, out=second_half)
+    return cells.view(np.int64)
+
+
+def _count_grams(counts: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -> None:
+    """Add grams of the longest order. Sorted, those that share a shorter context are neighbours."""
+    slot_bits = len(counts).bit_length() - 5
+    grams, repeats = np.unique(grams, return_counts=True)
+    for longer, order in pairwise([orders[-1], *reversed(orders)]):
+        if order < longer:
+            grams = grams >> 8 * (longer - order)
+            firsts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+            grams, repeats = grams[firsts], np.add.reduceat(repeats, firsts)
+        for half in _cells(grams << (56 - 8 * order), [order], slot_bits)[0]:
+            np.add.at(counts, half, repeats)
 
 
 def _logits(counts: np.ndarray) -> np.ndarray:
@@ -132,24 +156,25 @@ class _Mixer:
         below_longest = np.subtract.outer(np.arange(predictors), np.arange(predictors))
         self._weights = _Learner(np.tril(0.5 ** (below_longest + 1)), texts, _WEIGHT_RATE)
         self._map = _Learner(np.zeros(_MAP_SIZE), texts, _MAP_RATE)
+        self._zeros = (np.arange(texts)[:, None] * len(_LEVELS) - _LEVELS[0]).astype(np.float32)
 
     def read(self, stored: np.ndarray) -> np.ndarray:
         """The cost in bits of each text's stretch, given logits `[text, predictor, bit]`."""
-        inputs = _GatedInputs(stored)
-        mixed = inputs.weighted(self._weights.values[: len(stored)])
+        texts, inputs = len(stored), _GatedInputs(stored)
+        mixed = inputs.weighted(self._weights.values[:texts])
 
-        signs = (mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)
-        levels = np.minimum(abs(mixed), _MAP_SIZE - 1).astype(np.int32)
-        levels = levels + np.arange(len(stored))[:, None] * _MAP_SIZE
-        mixed += self._map.values.take(levels) * signs
+        # Floor plus ceiling tells the sign and the whole part of a logit at once.
+        bounded = mixed.clip(0.5 - _MAP_SIZE, _MAP_SIZE - 0.5)
+        levels = (np.floor(bounded) + np.ceil(bounded) + self._zeros[:texts]).astype(np.intp)
+        mixed += (self._map.values[:texts] @ _MIRROR).take(levels, mode="clip")
 
-        inverse_chances = 1 + np.exp(-np.clip(mixed, -16, 16))
+        inverse_chances = 1 + np.exp(-mixed.clip(-16, 16))
         errors = 1 - 1 / inverse_chances
         self._weights.climb(inputs.gradient(errors))
-        pulls = np.bincount(levels.ravel(), (errors * signs).ravel(), len(stored) * _MAP_SIZE)
-        self._map.climb(pulls.reshape(-1, _MAP_SIZE))
+        pulls = np.bincount(levels.ravel(), errors.ravel(), texts * len(_LEVELS))
+        self._map.climb(pulls.reshape(texts, -1) @ _MIRROR.T)
         # One logarithm serves four bits, whose product cannot overflow.
-        products = inverse_chances.reshape(len(stored), 4, -1).prod(axis=1)
+        products = inverse_chances.reshape(texts, 4, -1).prod(axis=1)
         return np.log(products).sum(axis=1) / np.log(2)
 
 
@@ -168,21 +193,29 @@ class ContextModel:
         longest_first = np.argsort(-tape.lengths)
         for first in range(0, len(texts), _LANES):
             lanes = longest_first[first : first + _LANES]
-            bits[lanes] = self._read(tape.data, tape.starts[lanes], tape.lengths[lanes])
-        return bits
-
-    def _read(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        stretches = sliding_window_view(data, 7 + STEP_BYTES)
-        mixer, bits = _Mixer(len(starts), len(self.orders)), np.zeros(len(starts))
-        for done in range(0, lengths[0], STEP_BYTES):
-            active = np.count_nonzero(lengths > done)
-            windows = eight_bytes(stretches[starts[:active] + done - 7]).copy()
-            stored = self.table.take(_cells(windows, self.orders, self.slot_bits))
-            if lengths[active - 1] < done + STEP_BYTES:
-                stored *= done + np.arange(STEP_BYTES) < lengths[:active, None, None, None]
-            bits[:active] += mixer.read(stored.view(np.int8).reshape(active, len(self.orders), -1))
+            mixer = _Mixer(len(lanes), len(self.orders))
+            for stored in self._steps(tape.data, tape.starts[lanes], tape.lengths[lanes]):
+                bits[lanes[: len(stored)]] += mixer.read(stored)
         # Past a text's end all logits were 0, which teaches nothing and costs one bit per bit.
-        return bits - 8 * (-lengths % STEP_BYTES)
+        return bits - 8 * (-tape.lengths % STEP_BYTES)
+
+    def _steps(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Step by step, the logits `[text, predictor, bit]` of the texts that have not ended."""
+        stretches, span = sliding_window_view(data, 7 + STEP_BYTES), _STEPS_AHEAD * STEP_BYTES
+        for first in range(0, lengths[0], span):
+            done = np.arange(first, min(first + span, lengths[0]), STEP_BYTES)[:, None]
+            going_on = done < lengths
+            windows = eight_bytes(stretches[(starts + done - 7)[going_on]]).copy()
+            # The cells are in range, and `clip` spares NumPy from checking that.
+            found = self.table.take(_cells(windows, self.orders, self.slot_bits), mode="clip")
+            found = np.ascontiguousarray(found.transpose(2, 0, 1, 3))
+            left = (lengths - done)[going_on]
+            ending = left < STEP_BYTES
+            found[ending] *= np.arange(STEP_BYTES) < left[ending, None, None, None]
+            logits = found.view(np.int8).reshape(len(found), len(self.orders), -1)
+            yield from np.split(logits, np.cumsum(going_on.sum(axis=1))[:-1])
 
 
 def learn_contexts(
@@ -199,10 +232,7 @@ def learn_contexts(
         counts = np.zeros(cells, np.int64)
         for texts in (texts for batch in batches for texts in chunks(batch["text"])):
             for grams in _tape(texts).grams(longest):
-                grams, repeats = np.unique(grams, return_counts=True)
-                for order in orders:
-                    for half in _cells(grams << (64 - 8 * longest), [order], slot_bits)[0]:
-                        np.add.at(counts, half, repeats)
+                _count_grams(counts, grams, orders)
         for page, cells_of_page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)):
             if len(places := np.flatnonzero(cells_of_page).astype(np.int16)):
                 filled = {"page": [page], "places": [places], "counts": [cells_of_page[places]]}

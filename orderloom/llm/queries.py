@@ -23,6 +23,7 @@ from orderloom.llm import (
 from orderloom.llm.rows import small_frame
 from orderloom.scaling.scratch import materialize, scratch_folder
 from orderloom.scaling.skew import broadcast_if_small
+from orderloom.session import with_default_settings
 
 SHARDS = 24
 
@@ -40,7 +41,7 @@ CAPTURED_AT = datetime(2025, 7, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return with_default_settings(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def in_fold(folds: int, remainder: int) -> Column:

@@ -70,14 +70,10 @@ def count_keys(
     return rows.mapInArrow(count, schema).groupBy("label", "key").agg(F.sum("count").alias("count"))
 
 
-def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, and each occurrence's word and text."""
-    lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-    words = lists.flatten().dictionary_encode()
-    # White space at either end of a text gives an empty piece.
-    occurrences = words.indices.to_numpy()
-    real = occurrences != pc.index(words.dictionary, "").as_py()
-    return words.dictionary, occurrences[real], pc.list_parent_indices(lists).to_numpy()[real]
+def split_words(texts: list[bytes]) -> pa.ListArray:
+    """The words between ASCII white space of each text; null for a text without any."""
+    trimmed = pa.array([text.strip() or None for text in texts], pa.binary())
+    return pc.ascii_split_whitespace(trimmed.view(pa.string()))
 
 
 class _WithCode:

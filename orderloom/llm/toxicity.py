@@ -43,7 +43,10 @@ class _Subwords:
     """The words of several texts, and the hashed n-grams of each distinct word in lower case."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        distinct, self._words, self._texts = split_words(texts)
+        lists = split_words(texts)
+        encoded = lists.flatten().dictionary_encode()
+        distinct, self._words = encoded.dictionary, encoded.indices.to_numpy()
+        self._texts = pc.list_parent_indices(lists).to_numpy()
         self._word_count, self._text_count = len(distinct), len(texts)
         trimmed = pc.ascii_trim(distinct, string.punctuation).cast(pa.binary()).to_pylist()
         # The spaces between the words also mark where a word begins and ends.

@@ -22,7 +22,7 @@ from orderloom.scaling.skew import join_lookup
 # A word is broadcast if it is short and more than one in this many tokens, so fewer are.
 FREQUENT_WORDS, _FREQUENT_WORD_BYTES = 1 << 21, 32
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 4 << 20
 _LOG_UNIT = 2.0**-36
 _LOOKED_UP = "words long, known long, log_counts double, rare array<string>"
 
@@ -42,7 +42,11 @@ def count_unigrams(docs: DataFrame) -> UnigramCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _word_counts(batch["text"])
+            # The end is counted as the empty word.
+            yield pa.record_batch({"word": [""], "count": [len(batch)]})
+            words = (_words(texts).flatten() for texts in chunks(batch["text"]))
+            counts = pc.value_counts(pa.chunked_array(words, pa.string()))
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
 
     counted = docs.select("text").mapInArrow(count, "word string, count long")
     words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -89,27 +93,25 @@ def score_unigrams(
     return unpacked(whole.withColumns(scores), *scores, *further).drop("text")
 
 
-def _word_counts(texts: pa.Array) -> pa.RecordBatch:
-    """The end is counted as the empty word."""
-    words, counts = [pa.array([""])], [[len(texts)]]
-    for chunk in chunks(texts, _CHUNK_BYTES):
-        distinct, occurrences, _ = split_words([text.lower() for text in chunk])
-        words.append(distinct)
-        counts.append(np.bincount(occurrences, minlength=len(distinct)))
-    merged = pa.concat_arrays(words).dictionary_encode()
-    totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
-    return pa.record_batch({"word": merged.dictionary, "count": totals})
+def _words(texts: list[bytes]) -> pa.ListArray:
+    return split_words([text.lower() for text in texts])
 
 
 def _look_up(texts: list[bytes], frequent: pa.Table) -> pa.StructArray:
     """For each text, its totals over the frequent words, and its other words."""
-    words, occurrences, owners = split_words([text.lower() for text in texts])
-    places = pc.index_in(words, frequent["word"])
-    word_counts = frequent["count"].take(places).fill_null(0).to_numpy()
-    is_rare = (word_counts == 0)[occurrences]
-    sizes, rare_sizes = (np.bincount(it, minlength=len(texts)) for it in (owners, owners[is_rare]))
-    log_counts = np.bincount(owners, np.log10(word_counts + 1)[occurrences], len(texts))
+    lists = _words(texts)
+    words, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    places = pc.index_in(words, frequent["word"]).fill_null(len(frequent)).to_numpy()
+    logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
+    rare = np.flatnonzero(places == len(frequent))
+
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    rare_sizes = np.bincount(owners[rare], minlength=len(texts))
     offsets = np.cumulative_sum(rare_sizes, dtype=np.int32, include_initial=True)
-    rare = pa.ListArray.from_arrays(offsets, words.take(occurrences[is_rare]))
-    columns = [sizes, sizes - rare_sizes, log_counts, rare]
-    return pa.StructArray.from_arrays(columns, ["words", "known", "log_counts", "rare"])
+    columns = {
+        "words": sizes,
+        "known": sizes - rare_sizes,
+        "log_counts": np.bincount(owners, logs[places], len(texts)).astype(np.float64),
+        "rare": pa.ListArray.from_arrays(offsets, words.take(rare)),
+    }
+    return pa.record_batch(columns).to_struct_array()

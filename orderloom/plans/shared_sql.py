@@ -73,3 +73,21 @@ MERGED_VERSIONS = f"""(
     SELECT {ORDER_COLUMNS} FROM {FEED_VERSIONS}
     UNION ALL
     SELECT {ORDER_COLUMNS} FROM order_versions WHERE id NOT IN (SELECT id FROM {FEED_VERSIONS}))"""
+
+
+def after_each_night(statement: str, nights: int) -> str:
+    """The rows of `statement` at each midnight, with the period moved and the messages merged."""
+
+    def after(night: int) -> str:
+        as_of = f"TIMESTAMP '2025-07-01' + INTERVAL {night} DAY"
+        sent = f"sent_at < {as_of} OR {night == nights}"
+        moved_on = statement.replace(IN_PERIOD, f"date >= {as_of} - INTERVAL 90 DAY")
+        return f"""(
+            WITH order_feed AS (FROM main.order_feed WHERE {sent}),
+            item_feed AS (FROM main.item_feed WHERE {sent}),
+            merged AS MATERIALIZED {MERGED_VERSIONS},
+            order_versions AS (FROM merged),
+            order_items AS (FROM main.order_items UNION ALL BY NAME FROM {ITEM_MESSAGES})
+            SELECT {as_of} AS as_of, * FROM ({moved_on}))"""
+
+    return " UNION ALL ".join(after(night) for night in range(1, nights + 1))

@@ -167,8 +167,9 @@ def test_merges_do_not_depend_on_batches_order_or_repeats(spark, hostile, tmp_pa
 @pytest.mark.parametrize("empty", [False, True], ids=["hostile", "empty"])
 def test_nightly_reports_follow_the_merged_tables(strained, hostile, tmp_path, empty):
     folder = write_tables(tmp_path) if empty else hostile
+    statement = shared_sql.after_each_night(reports.PUBLISH_REPORT_SQL, 2)
     with connect(folder) as database:
-        expected = database.execute(reports.nightly_totals_sql(2)).fetchall()
+        expected = database.execute(statement).fetchall()
     assert_same_rows(rows_of(reports.daily_report_refresh(strained, folder, nights=2)), expected)
 
 

@@ -59,7 +59,7 @@ class CsvFiles:
             return cls(lines.select(*_PLACE, "line", "unclosed"), headers)
         line_counts = sizes.groupBy("file_name").agg(F.max("last_line_no").alias("last_line_no"))
         lines = _without_return(join_quoted_breaks(numbered.select(*_PLACE, "line"), line_counts))
-        return cls(lines, _headers(lines))
+        return cls(lines, materialize(_headers(lines)))
 
     @classmethod
     def read(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":

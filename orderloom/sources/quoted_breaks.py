@@ -39,7 +39,7 @@ def join_quoted_breaks(lines: DataFrame, line_counts: DataFrame) -> DataFrame:
 
     joins = F.col("span.closed").eqNullSafe(True)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
+    joined = materialize(
         placed.where(joins)
         .groupBy("file_name", F.col("span.first").alias("line_no"))
         .agg(F.array_join(parts, "\n").alias("line"), F.lit(False).alias("unclosed"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.rows import packed, unpacked
 from orderloom.llm.tasks import Tape, chunks, eight_bytes, map_texts, share
@@ -34,6 +35,7 @@ _CHUNK_BYTES = 8 << 20
 
 # A slot holds the counts of the 16 half bytes that may follow a context. Slots travel in pages.
 _PAGE_BITS = 12
+_PAGE = pa.schema({"page": pa.int64(), "cells": pa.binary()})
 
 # Logits are stored as bytes in these units, and each bit value starts with this count.
 _LOGIT_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
@@ -86,6 +88,10 @@ def _count_grams(counts: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -
             np.add.at(counts, half, repeats)
 
 
+def _page_row(page: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[page], [cells.tobytes()]], _PAGE)
+
+
 def _logits(counts: np.ndarray) -> np.ndarray:
     """For each cell, the logits that its four bits, one after another, take the values they have.
 
@@ -125,26 +131,24 @@ class _GatedInputs:
         predictors, bits = stored.shape[1:]
         knowing = (stored != 0).view(np.int8).sum(axis=1, dtype=np.int8)
         self._picked = np.flatnonzero((knowing > 0) & (knowing < predictors))
-        texts = self._picked // bits
-        self._picked_sets = texts * predictors + knowing.take(self._picked) - 1
+        texts, each = self._picked // bits, np.arange(predictors)[:, None]
+        gates = texts * predictors + knowing.take(self._picked) - 1
+        self._picked_weights = gates * predictors + each
         firsts = self._picked + texts * (predictors - 1) * bits
-        self._picked_logits = self._logits.take(firsts + np.arange(predictors)[:, None] * bits)
+        self._picked_logits = self._logits.take(firsts + each * bits)
 
     def weighted(self, weights: np.ndarray) -> np.ndarray:
         weights = weights * _LOGIT_UNIT
         sums = (weights[:, -1:] @ self._logits)[:, 0]
-        chosen = weights.reshape(-1, weights.shape[-1]).take(self._picked_sets, axis=0)
-        sums.put(self._picked, np.einsum("bp,pb->b", chosen, self._picked_logits))
+        sums.put(self._picked, (weights.take(self._picked_weights) * self._picked_logits).sum(0))
         return sums
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
         texts, predictors, _ = self._logits.shape
+        gradient = np.zeros((texts, predictors, predictors), np.float32)
         pulls = self._picked_logits * errors.take(self._picked)
-        columns = [np.bincount(self._picked_sets, it, texts * predictors) for it in pulls]
-        gradient = np.stack(columns, axis=1, dtype=np.float32).reshape(texts, predictors, -1)
-        of_last_gate = errors.copy()
-        of_last_gate.put(self._picked, 0)
-        gradient[:, -1] = (self._logits @ of_last_gate[..., None])[..., 0]
+        np.add.at(gradient.ravel(), self._picked_weights.ravel(), pulls.ravel())
+        gradient[:, -1] = (self._logits @ errors[..., None])[..., 0] - gradient.sum(axis=1)
         return gradient * _LOGIT_UNIT
 
 
@@ -162,21 +166,31 @@ class _Mixer:
         """The cost in bits of each text's stretch, given logits `[text, predictor, bit]`."""
         texts, inputs = len(stored), _GatedInputs(stored)
         mixed = inputs.weighted(self._weights.values[:texts])
+        levels = self._levels(mixed)
+        against = (self._map.values[:texts] @ -_MIRROR).take(levels, mode="clip")
+        against -= mixed
 
-        # Floor plus ceiling tells the sign and the whole part of a logit at once.
-        bounded = mixed.clip(0.5 - _MAP_SIZE, _MAP_SIZE - 0.5)
-        levels = (np.floor(bounded) + np.ceil(bounded) + self._zeros[:texts]).astype(np.intp)
-        mixed += (self._map.values[:texts] @ _MIRROR).take(levels, mode="clip")
+        # These steps work in place, so that their arrays stay in the processor's cache.
+        inverse_chances = np.exp(against.clip(-16, 16, out=against), out=against)
+        inverse_chances += 1
+        errors = np.subtract(1, np.reciprocal(inverse_chances, out=mixed), out=mixed)
 
-        inverse_chances = 1 + np.exp(-mixed.clip(-16, 16))
-        errors = 1 - 1 / inverse_chances
         self._weights.climb(inputs.gradient(errors))
-        pulls = np.bincount(levels.ravel(), errors.ravel(), texts * len(_LEVELS))
-        self._map.climb(pulls.reshape(texts, -1) @ _MIRROR.T)
+        pulls = np.zeros(texts * len(_LEVELS), np.float32)
+        np.add.at(pulls, levels.ravel(), errors.ravel())
+        self._map.climb(np.einsum("tl,ml->tm", pulls.reshape(texts, -1), _MIRROR))
         # One logarithm serves four bits, whose product cannot overflow.
         products = inverse_chances.reshape(texts, 4, -1).prod(axis=1)
         return np.log(products).sum(axis=1) / np.log(2)
 
+    def _levels(self, logits: np.ndarray) -> np.ndarray:
+        """Each logit's place in its text's map. Floor plus ceiling tells both sign and size."""
+        bounded = logits.clip(0.5 - _MAP_SIZE, _MAP_SIZE - 0.5)
+        levels = np.floor(bounded)
+        levels += np.ceil(bounded, out=bounded)
+        levels += self._zeros[: len(logits)]
+        return levels.astype(np.intp)
+
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -233,23 +247,22 @@ def learn_contexts(
         for texts in (texts for batch in batches for texts in chunks(batch["text"])):
             for grams in _tape(texts).grams(longest):
                 _count_grams(counts, grams, orders)
-        for page, cells_of_page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)):
-            if len(places := np.flatnonzero(cells_of_page).astype(np.int16)):
-                filled = {"page": [page], "places": [places], "counts": [cells_of_page[places]]}
-                yield pa.record_batch(filled)
+        for page, of_page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)):
+            # A filled cell travels as one number: its count, and below that its place in the page.
+            if len(places := np.flatnonzero(of_page > 0)):
+                yield _page_row(page, of_page[places] << _PAGE_BITS | places)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = defaultdict(lambda: np.zeros(1 << _PAGE_BITS, np.int64))
-        for batch in batches:
-            for page, places, counts in zip(*batch.columns, strict=True):
-                pages[page.as_py()][places.values.to_numpy()] += counts.values.to_numpy()
-        for page, counts in pages.items():
-            yield pa.record_batch({"page": [page], "logits": [_logits(counts).tobytes()]})
-
-    sparse_page = "page long, places array<short>, counts array<long>"
-    counted = docs.select("text").mapInArrow(count, sparse_page).repartition("page")
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            filled = np.frombuffer(row["cells"], np.int64)
+            pages[row["page"]][filled & (1 << _PAGE_BITS) - 1] += filled >> _PAGE_BITS
+        return (_page_row(page, _logits(counts)) for page, counts in pages.items())
+
+    page_rows = from_arrow_schema(_PAGE)
+    counted = docs.select("text").mapInArrow(count, page_rows).repartition("page")
     table = np.zeros((cells >> _PAGE_BITS, 1 << _PAGE_BITS), np.uint32)
-    for page, logits in counted.mapInArrow(add_up, "page long, logits binary").collect():
+    for page, logits in counted.mapInArrow(add_up, page_rows).collect():
         table[page] = np.frombuffer(logits, np.uint32)
     return ContextModel(tuple(orders), slot_bits, table.ravel())
 

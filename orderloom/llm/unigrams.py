@@ -48,7 +48,8 @@ def count_unigrams(docs: DataFrame) -> UnigramCounts:
             counts = pc.value_counts(pa.chunked_array(words, pa.string()))
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
-    counted = docs.select("text").mapInArrow(count, "word string, count long")
+    # The batches are added up already, so Spark need not try that again before the shuffle.
+    counted = docs.select("text").mapInArrow(count, "word string, count long").repartition("word")
     words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.sum(F.when(F.col("word") == "", F.col("count")))
     totals = words.agg(ends, F.sum("count"), F.count("*")).first()

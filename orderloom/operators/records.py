@@ -7,7 +7,8 @@ from orderloom.functions.columns import computed_once, named, null_columns
 from orderloom.functions.fields import to_declared_type
 from orderloom.model import WHOLE, Table
 from orderloom.operators.integrity import duplicate_keys
-from orderloom.scaling.skew import as_lookup, join_lookup
+from orderloom.scaling.scratch import materialize
+from orderloom.scaling.skew import as_lookup, fits_one_task, join_lookup
 
 ACCEPTED, MISSING_VALUE, REPEATED_ID = "accepted", "missing_value", "repeated_id"
 
@@ -32,26 +33,35 @@ def judged_records(text: DataFrame, table: Table, columns: list[str] | None = No
     records = typed_records(text, table, columns)
     records = records.withColumn("missing_columns", null_columns(table.required))
     verdict = F.when(F.isnotnull("missing_columns"), MISSING_VALUE)
-    if table.key is None:
+    rivals = _rivals(text, table.key) if table.key else None
+    if rivals is None:
         return records.withColumn("verdict", verdict.otherwise(ACCEPTED))
 
-    later = F.struct("file_name", "line_no") != F.col("first_place")
-    verdict = verdict.when(later, REPEATED_ID).otherwise(ACCEPTED)
+    # Only keys and places are shuffled, and a key of any frequency is one row per task.
+    place = F.struct("file_name", "line_no")
+    repeated = as_lookup(
+        typed_records(rivals, table, table.required)
+        .dropna(subset=table.required)
+        .groupBy(table.key)
+        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    verdict = verdict.when(place != F.col("first_place"), REPEATED_ID).otherwise(ACCEPTED)
     keys = typed_records(text, table, [table.key])
-    marked = join_lookup(records, _first_places(text, table), table.key, "left", keys)
+    marked = join_lookup(records, repeated, table.key, "left", keys)
     return marked.select(*records.columns, verdict.alias("verdict"))
 
 
-def _first_places(text: DataFrame, table: Table) -> DataFrame:
-    """Where each key that repeats has its first complete record.
+def _rivals(text: DataFrame, key: str) -> DataFrame | None:
+    """At least the records whose key repeats, or None if none does.
 
-    Finding those keys takes one field of each record. Only their records are typed in full.
+    Reading one field of every record spares a large delivery from being typed twice in full.
     """
-    keyed = text.withColumn("key", computed_once(to_declared_type(table.key, WHOLE)))
-    repeated = as_lookup(duplicate_keys(keyed, "key").select("key"))
-    rivals = typed_records(join_lookup(keyed, repeated, "key", "left_semi"), table, table.required)
-    first = F.min(F.struct("file_name", "line_no")).alias("first_place")
-    return as_lookup(rivals.dropna(subset=table.required).groupBy(table.key).agg(first))
+    if fits_one_task(text):
+        return text
+    keyed = text.withColumn("key", computed_once(to_declared_type(key, WHOLE)))
+    repeated = materialize(duplicate_keys(keyed, "key").select("key").dropna())
+    return None if repeated.isEmpty() else join_lookup(keyed, repeated, "key", "left_semi")
 
 
 def file_audit(text: DataFrame, headers: DataFrame, table: Table) -> DataFrame:

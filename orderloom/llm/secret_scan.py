@@ -117,7 +117,8 @@ def learn_formats(
     counts = np.zeros(SYMBOLS**2)
     unlabelled = docs.select(F.lit(0).alias("label"), "text")
     for _, bigram, count in count_keys(unlabelled, _bigrams).collect():
-        counts[bigram] = count
+        # Leaving one out keeps a secret from looking ordinary on the strength of its own bigrams.
+        counts[bigram] = count - 1
     return SecretFormats(formats, bigram_automaton(counts.reshape(SYMBOLS, SYMBOLS)))
 
 

@@ -15,7 +15,8 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _PATTERNS = {
     # A comma and the field behind it. Only a quote at the start of a field opens anything.
     "field": rf',((?:"{_QUOTED}"?+)?+[^,]*+)',
-    "closed": rf'(?s)\A"({_QUOTED})"(.*)',
+    # A field that is never closed, or else each quoted run and the quote that doubles its last.
+    "quoting": rf'\A"{_QUOTED}\z|\G"([^"]*+)"(?=("?))',
     "unclosed": rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z',
     "whole": r"\A[+-]?\d+(?:\.0*)?\z",
     "amount": r"\A[+-]?(?:\d{1,16}(?:\.\d*)?|\.\d+)\z",
@@ -31,11 +32,8 @@ _SPLIT = """
 
 _UNQUOTE = """
     CASE WHEN {text} IN ('', '""') THEN NULL
-         WHEN NOT startswith({text}, '"') THEN {text}
-         WHEN locate('"', {text}, 2) = length({text}) THEN substr({text}, 2, length({text}) - 2)
-         WHEN {text} RLIKE r'{closed}'
-         THEN replace(regexp_extract({text}, r'{closed}', 1), '""', '"')
-              || regexp_extract({text}, r'{closed}', 2) END"""
+         WHEN startswith({text}, '"') THEN nullif(regexp_replace({text}, r'{quoting}', '$1$2'), '')
+         ELSE {text} END"""
 
 _READ_AS = {
     TEXT: "{text}",

@@ -50,6 +50,11 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return join_children(orders, items, "order_id", "inner").withColumn("margin", line_margin())
 
 
+def winning_lines(versions: DataFrame, items: DataFrame, period: Period | None = None) -> DataFrame:
+    """The `order_lines` of the winning orders, of all time or of one period."""
+    return order_lines(winning_orders(versions, period), period_items(versions, items, period))
+
+
 def export_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Like `order_lines`, but an order without lines gives one row with null line values."""
     return join_children(orders, items, "order_id", "left").withColumn("margin", line_margin())
@@ -101,10 +106,17 @@ def with_totals(orders: DataFrame, items: DataFrame, **extra: Column) -> DataFra
     return orders.join(totals, "order_id", "left").withColumns(zeroed)
 
 
+def winning_totals(
+    versions: DataFrame, items: DataFrame, period: Period | None = None, **extra: Column
+) -> DataFrame:
+    """The winning orders `with_totals`, of all time or of one period."""
+    orders = winning_orders(versions, period)
+    return with_totals(orders, period_items(versions, items, period), **extra)
+
+
 def seller_totals(tables: OrderTables, period: Period | None = None, **extra: Column) -> DataFrame:
     """The winning orders with their totals and their sellers' names."""
-    items = period_items(tables.versions, tables.items, period)
-    totals = with_totals(winning_orders(tables.versions, period), items, **extra)
+    totals = winning_totals(tables.versions, tables.items, period, **extra)
     return with_seller(totals, tables.sellers)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.amounts import money_as_double
 from orderloom.model import Period
 from orderloom.operators import estimates
-from orderloom.operators.export import order_export, order_lines, with_totals
+from orderloom.operators.export import order_export, winning_lines, with_totals
 from orderloom.operators.versions import winning_orders
 from orderloom.plans.defaults import DEFAULT_PERIOD, DEFAULT_SEED
 from orderloom.plans.shared_sql import EXPORT
@@ -31,8 +31,7 @@ def approx_margin_quantiles(
 ) -> DataFrame:
     """The approximate distribution of the period's line margins per channel."""
     data = DataFolder(spark, data_dir)
-    lines = order_lines(winning_orders(data.versions, period), data.items)
-    return estimates.margin_quantiles(lines)
+    return estimates.margin_quantiles(winning_lines(data.versions, data.items, period))
 
 
 def heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:

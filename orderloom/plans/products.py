@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.amounts import money_as_double
 from orderloom.model import Period
 from orderloom.operators import baskets, products
-from orderloom.operators.export import order_lines, with_seller
-from orderloom.operators.versions import winning_orders
+from orderloom.operators.export import winning_lines, with_seller
 from orderloom.plans.defaults import DEFAULT_PERIOD
 from orderloom.plans.shared_sql import EXPORT, FULL_EXPORT, IN_PERIOD
 from orderloom.sources.folder import DataFolder
 
 
 def _winning_lines(data: DataFolder, period: Period | None = None) -> DataFrame:
-    return order_lines(winning_orders(data.versions, period), data.items)
+    return winning_lines(data.versions, data.items, period)
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:

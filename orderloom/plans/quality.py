@@ -7,17 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.amounts import money_as_double
 from orderloom.model import Period
 from orderloom.operators import integrity, quality
-from orderloom.operators.export import export_rows, named_orders, order_lines, with_totals
-from orderloom.operators.versions import winning_orders
+from orderloom.operators.export import (
+    export_rows,
+    named_orders,
+    period_items,
+    winning_lines,
+    winning_totals,
+    with_totals,
+)
 from orderloom.plans.defaults import DEFAULT_PERIOD, output_store
 from orderloom.plans.shared_sql import EXPORT, ORDER_COLUMNS
 from orderloom.sources.folder import DataFolder
 
 
+def _orders_and_items(data: DataFolder, period: Period) -> tuple[DataFrame, DataFrame]:
+    return named_orders(data.tables, period), period_items(data.versions, data.items, period)
+
+
 def check_qty(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Exported lines with a quantity of zero or less."""
     data = DataFolder(spark, data_dir)
-    lines = order_lines(winning_orders(data.versions, period), data.items)
+    lines = winning_lines(data.versions, data.items, period)
     return quality.BAD_QUANTITY.failing_rows(lines)
 
 
@@ -27,7 +37,7 @@ CHECK_QTY_SQL = f"SELECT order_id, external_id, sku, qty, status FROM {EXPORT} W
 def check_margin(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Exported lines that were sold below cost."""
     data = DataFolder(spark, data_dir)
-    lines = order_lines(winning_orders(data.versions, period), data.items)
+    lines = winning_lines(data.versions, data.items, period)
     return money_as_double(quality.SOLD_BELOW_COST.failing_rows(lines))
 
 
@@ -41,8 +51,7 @@ def check_missing_refs(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Export rows without a known seller or without a channel."""
-    tables = DataFolder(spark, data_dir).tables
-    export = export_rows(named_orders(tables, period), tables.items)
+    export = export_rows(*_orders_and_items(DataFolder(spark, data_dir), period))
     return quality.MISSING_REFERENCE.failing_rows(export)
 
 
@@ -56,7 +65,7 @@ def check_repeated_keys(
 ) -> DataFrame:
     """Business keys on more than one export row, which are the orders of several lines."""
     data = DataFolder(spark, data_dir)
-    totals = with_totals(winning_orders(data.versions, period), data.items)
+    totals = winning_totals(data.versions, data.items, period)
     return quality.REPEATED_KEY.failing_keys(totals)
 
 
@@ -68,9 +77,8 @@ def issue_log(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, output: str | None = None
 ) -> DataFrame:
     """Store the findings of all export checks as one labelled table."""
-    tables = DataFolder(spark, data_dir).tables
-    orders = named_orders(tables, period)
-    log = quality.issue_log(export_rows(orders, tables.items), with_totals(orders, tables.items))
+    orders, items = _orders_and_items(DataFolder(spark, data_dir), period)
+    log = quality.issue_log(export_rows(orders, items), with_totals(orders, items))
     return money_as_double(output_store(spark, output).publish("issue_log", log))
 
 
@@ -91,8 +99,7 @@ def quality_gate(
     checks: Sequence[quality.Check] = quality.EXPORT_CHECKS,
 ) -> DataFrame:
     """The number of findings of each export check, and whether the report passes."""
-    tables = DataFolder(spark, data_dir).tables
-    return quality.quality_gate(named_orders(tables, period), tables.items, checks)
+    return quality.quality_gate(*_orders_and_items(DataFolder(spark, data_dir), period), checks)
 
 
 QUALITY_GATE_SQL = f"""

@@ -46,8 +46,7 @@ def channel_margin(
 ) -> DataFrame:
     """The period's margin by channel, best first."""
     data = DataFolder(spark, data_dir)
-    items = export.period_items(data.versions, data.items, period)
-    totals = with_totals(winning_orders(data.versions, period), items)
+    totals = export.winning_totals(data.versions, data.items, period)
     return money_as_double(sales.channel_margin(totals))
 
 

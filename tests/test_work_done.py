@@ -23,6 +23,20 @@ STREAMS = (
     "stream_order_lines",
 )
 
+PERIOD_REPORTS = (
+    "sales_summary",
+    "channel_margin",
+    "quality_gate",
+    "check_qty",
+    "check_margin",
+    "check_missing_refs",
+    "check_repeated_keys",
+    "issue_log",
+    "top_skus_per_seller",
+    "sku_abc_classes",
+    "approx_margin_quantiles",
+)
+
 
 def counted(spark, counter, action):
     """How much a counter of the executor grows during `action`."""
@@ -104,3 +118,24 @@ def test_reports_pass_over_and_shuffle_no_more_lines_than_they_need(spark, tmp_p
     assert work("shuffleRecordsWritten", estimates.audit_sample) < 3000
     # With the lines broadcast, the period's 500 orders and their 4000 lines are shuffled once.
     assert work("shuffleRecordsWritten", sales.order_export, spark) == 500 + 4000
+
+
+def test_period_reports_skip_the_files_of_older_lines(strained, tmp_path):
+    # Only the last ten orders are in the period, and the lowest of them must keep its line.
+    orders = [order(n, datetime(2025 if n >= 90 else 2024, 6, 1)) for n in range(100)]
+    write_table(tmp_path / "sellers.parquet", "sellers", [(2, "Oak")])
+    write_table(tmp_path / "order_versions.parquet", "order_versions", orders)
+    old_lines = 50_000
+    for name, ids in (("old", [n % 90 for n in range(old_lines)]), ("new", range(90, 100))):
+        faulty = [(order_id, "X", 0, Decimal(1), Decimal(2)) for order_id in ids]
+        write_table(tmp_path / f"order_items.parquet/{name}.parquet", "order_items", faulty)
+
+    results = {}
+
+    def report(name):
+        results[name] = rows_of(QUERIES[name](strained, tmp_path))
+
+    run_all = partial(side_by_side, strained, report, PERIOD_REPORTS)
+    assert counted(strained, "recordsRead", run_all) < old_lines
+    assert sorted(row[0] for row in results["check_qty"]) == list(range(90, 100))
+    assert len(results["issue_log"]) == 30

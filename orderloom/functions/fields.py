@@ -70,6 +70,13 @@ def ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_PATTERNS["unclosed"])
 
 
+def holds_unquoted(record: Column, character: str) -> Column:
+    """Whether a record has the line break `character` outside quotes, before its very end."""
+    field = rf'(?:"{_QUOTED}"|(?!"))[^,{character}]*+'
+    inside = record.contains(character) & (F.instr(record, character) < F.length(record))
+    return inside & record.rlike(rf"\A(?:{field},)*+{field}{character}++(?!\z)")
+
+
 def field_text(field: str) -> Column:
     """The text of one field without its quoting; null if it is empty or its quote is not closed."""
     return F.expr(_filled(_UNQUOTE, field))

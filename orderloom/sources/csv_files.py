@@ -5,20 +5,30 @@ text of a line. Deliveries differ in column order from file to file, and a rejec
 traceable, so files are read as text instead. Large files are split across tasks.
 """
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import computed_once
-from orderloom.functions.fields import ends_in_quotes, field_text, field_texts, split_fields
+from orderloom.functions.fields import (
+    ends_in_quotes,
+    field_text,
+    field_texts,
+    holds_unquoted,
+    split_fields,
+)
 from orderloom.model import Table
 from orderloom.scaling.scratch import materialize
 from orderloom.scaling.skew import as_lookup, broadcast_if_small, join_lookup
 from orderloom.sources.quoted_breaks import join_quoted_breaks
 
-# Only a line feed ends a line, so that a carriage return inside quotes stays what it is.
-TEXT_OPTIONS = {"lineSep": "\n"}
+_LINE_FEED, _RETURN = "\n", "\r"
+
+# A file is split at only one of the two, so that a line break inside quotes stays what it is.
+TEXT_OPTIONS = {"lineSep": _LINE_FEED}
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 _PLACE = ["file_name", "line_no"]
 _BYTE_ORDER_MARK = "\ufeff"
@@ -40,33 +50,43 @@ class CsvFiles:
     def from_blocks(cls, blocks: DataFrame) -> "CsvFiles":
         """Files from a stored copy of `with_read_order(text_blocks(...))`.
 
-        A line's number is its place in its block plus the lines of the file's earlier blocks. Only
-        one summary row per block is shuffled, which also tells whether any record spans lines.
+        A file whose header turns out to end in a carriage return alone is read once more, split at
+        those. Only the names of such files are collected, a part of the listing that Spark holds.
         """
-        sizes = blocks.groupBy("file_name", "block").agg(
-            F.count("*").alias("size"),
-            F.max("read_order").alias("last_read"),
-            F.bool_or(ends_in_quotes(F.col("line"))).alias("has_breaks"),
-        )
-        last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-        sizes = materialize(sizes.withColumn("last_line_no", last_line_no))
+        sizes, by_return = _block_sizes(blocks), F.col("by_return")
+        has_breaks, names = sizes.agg(
+            F.bool_or(F.col("has_breaks") & ~by_return),
+            F.collect_set(F.when(by_return, F.col("file_name"))),
+        ).first()
+        files = cls._numbered(blocks, sizes.where(~by_return), _LINE_FEED, has_breaks)
+        if not names:
+            return files
+        again = _stored_blocks(blocks.sparkSession, [_exact_path(it) for it in names], _RETURN)
+        others = cls._numbered(again, _block_sizes(again), _RETURN, has_breaks=True)
+        return cls(files.lines.unionByName(others.lines), files.headers.unionByName(others.headers))
+
+    @classmethod
+    def read(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":
+        """The files at `paths`, which may be files, folders or patterns."""
+        return cls.from_blocks(_stored_blocks(spark, paths, _LINE_FEED))
+
+    @classmethod
+    def _numbered(
+        cls, blocks: DataFrame, sizes: DataFrame, ending: str, has_breaks: bool
+    ) -> "CsvFiles":
+        """A line's number is its place in its block plus the lines of the file's earlier blocks."""
         numbered = blocks.join(broadcast_if_small(sizes), ["file_name", "block"]).withColumn(
             "line_no", F.col("read_order") - F.col("last_read") + F.col("last_line_no")
         )
-        if sizes.where("has_breaks").isEmpty():
-            lines = _without_return(numbered).withColumn("unclosed", F.lit(False))
+        if not has_breaks:
+            lines = _tidied(numbered.withColumn("unclosed", F.lit(False)), ending)
             headers = _headers(lines.where("block = 0"))
             return cls(lines.select(*_PLACE, "line", "unclosed"), headers)
         line_counts = sizes.groupBy("file_name").agg(F.max("last_line_no").alias("last_line_no"))
-        lines = _without_return(join_quoted_breaks(numbered.select(*_PLACE, "line"), line_counts))
+        joined = join_quoted_breaks(numbered.select(*_PLACE, "line"), line_counts, ending)
+        lines = _tidied(joined, ending)
         return cls(lines, materialize(_headers(lines)))
 
-    @classmethod
-    def read(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":
-        """The files at `paths`, which may be files, folders or patterns."""
-        text = spark.read.options(**TEXT_OPTIONS).text(paths)
-        return cls.from_blocks(materialize(with_read_order(text_blocks(text))))
-
     def without(self, records: DataFrame) -> "CsvFiles":
         """The same files without the lines that `records` names by `file_name` and `line_no`."""
         unwanted = broadcast_if_small(records.select(_PLACE))
@@ -106,11 +126,46 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
 
 
-def _without_return(lines: DataFrame) -> DataFrame:
-    """Take the carriage return off records that end in one before their line feed."""
+def _stored_blocks(spark: SparkSession, paths: str | list[str], ending: str) -> DataFrame:
+    return materialize(with_read_order(text_blocks(spark.read.text(paths, lineSep=ending))))
+
+
+def _exact_path(file_name: str) -> str:
+    """The pattern that matches only the file which a scan has named by this URL."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_name))
+
+
+def _block_sizes(blocks: DataFrame) -> DataFrame:
+    """One row per block, which is all that numbering shuffles.
+
+    `has_breaks` tells whether a record spans lines, and `by_return` whether the file's first line
+    goes on behind a carriage return.
+    """
+    line, read_order = F.col("line"), F.col("read_order")
+    first_with_return = F.min(F.when(holds_unquoted(line, _RETURN), read_order))
+    sizes = blocks.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"),
+        F.max(read_order).alias("last_read"),
+        F.bool_or(ends_in_quotes(line)).alias("has_breaks"),
+        first_with_return.eqNullSafe(F.min(read_order)).alias("by_return"),
+    )
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    of_file = {"last_line_no": F.sum("size"), "by_return": F.first("by_return")}
+    return materialize(sizes.withColumns({name: it.over(so_far) for name, it in of_file.items()}))
+
+
+def _tidied(records: DataFrame, ending: str) -> DataFrame:
+    """Take off what splitting at `ending` has left of a carriage return with a line feed.
+
+    Where lines end in carriage returns, a line feed outside quotes would run two records together,
+    so that record counts as broken.
+    """
     line = F.col("line")
-    trimmed = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
-    return lines.withColumn("line", trimmed)
+    if ending == _LINE_FEED:
+        trimmed = F.when(line.endswith(_RETURN), F.rtrim(line, F.lit(_RETURN))).otherwise(line)
+        return records.withColumn("line", trimmed)
+    records = records.withColumn("line", F.trim(line, F.lit(_LINE_FEED)))
+    return records.withColumn("unclosed", F.col("unclosed") | holds_unquoted(line, _LINE_FEED))
 
 
 def text_blocks(text: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ MAX_RECORD_LINES = 10_000
 _LINES_PER_PAGE = 64
 
 
-def join_quoted_breaks(lines: DataFrame, line_counts: DataFrame) -> DataFrame:
-    """Make one row of each record of `lines`, numbered as its first line.
+def join_quoted_breaks(lines: DataFrame, line_counts: DataFrame, ending: str) -> DataFrame:
+    """Make one row of each record of `lines` that were split at `ending`, numbered as its first.
 
     `line_counts` has each `file_name` with its `last_line_no`. Where a quote is not closed, the
     lines that it covers stay apart and are marked `unclosed`.
@@ -42,7 +42,7 @@ def join_quoted_breaks(lines: DataFrame, line_counts: DataFrame) -> DataFrame:
     joined = materialize(
         placed.where(joins)
         .groupBy("file_name", F.col("span.first").alias("line_no"))
-        .agg(F.array_join(parts, "\n").alias("line"), F.lit(False).alias("unclosed"))
+        .agg(F.array_join(parts, ending).alias("line"), F.lit(False).alias("unclosed"))
     )
     single = placed.where(~joins).withColumn("unclosed", F.isnotnull("span"))
     return single.select(joined.columns).union(joined)

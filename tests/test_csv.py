@@ -13,6 +13,7 @@ from orderloom.functions.fields import to_declared_type
 from orderloom.jobs.load import load_delivery, loaded_records, write_delivery
 from orderloom.model import MONEY, ORDER_ITEMS, ORDERS, SELLERS, TIME, WHOLE
 from orderloom.plans.delivery import csv_scan
+from orderloom.plans.streams import stream_csv_load
 from orderloom.scaling.skew import GROUP_ROWS_SETTING
 from orderloom.sources.csv_files import CsvFiles
 from orderloom.sources.folder import DataFolder
@@ -114,6 +115,39 @@ def test_any_quoting_gives_the_records_of_pythons_csv_reader(spark, tmp_path, la
     assert_same_rows(rows_of(records.drop("file_name", "line")), expected)
 
 
+def test_files_with_any_line_ending_load_side_by_side(spark, tmp_path):
+    session, expected = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    names = odd_texts(100, 'a,"\n\r')
+    for name, ending in {"feed": "\n", "both": "\r\n", "100% [return] {a+b}": "\r"}.items():
+        sellers = list(enumerate(names, start=len(expected)))
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([SELLERS.columns, *sellers])
+        expected += sellers
+    store = TableStore(session, f"{tmp_path}/tables")
+    delivery = {SELLERS.name: CsvFiles.read(session, f"{tmp_path}/*.csv")}
+    assert load_delivery(store, delivery, strict=True).replaced
+    assert_same_rows(rows_of(store.read("sellers")["id", "name"]), expected)
+
+
+def test_records_that_mixed_line_endings_run_together_are_quarantined(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_bytes(b"id,name\r1,Oak\r\n2,Elm\r3,Ash\n4,Fir\r5,Yew\n")
+    store = TableStore(spark, f"{tmp_path}/tables")
+    load_delivery(store, {SELLERS.name: DataFolder(spark, tmp_path).csv_files(SELLERS)})
+    accepted = sorted(rows_of(store.read("sellers")["line_no", "id", "name"]))
+    assert accepted == [(2, 1, "Oak"), (3, 2, "Elm"), (5, 5, "Yew")]
+    assert rows_of(store.read("sellers_quarantine")["line_no", "line"]) == [(4, "3,Ash\n4,Fir")]
+
+
+def test_a_stream_loads_files_whose_lines_end_in_carriage_returns(spark, tmp_path):
+    (tmp_path / "order_items").mkdir()
+    lines = [",".join(ORDER_ITEMS.columns), "1,A,1,2.00,1.00", "2,B,1,3.00,1.00"]
+    (tmp_path / "order_items" / "first.csv").write_bytes("\r".join(lines).encode())
+    log = stream_csv_load(spark, tmp_path, output=tmp_path / "out")
+    assert rows_of(log["accepted_count", "rejected_count"]) == [(2, 0)]
+
+
 def test_lines_under_a_quote_that_stays_open_are_quarantined_one_by_one(spark, tmp_path):
     swallowed = [f"{n},Elm" for n in range(100, 100 + MAX_RECORD_LINES)]
     lines = ["id,name", '1,TV 32"', '2,"Oak', *swallowed, '3,Ash"', '4,TV 40"', '5,"Fir', "6,Yew"]

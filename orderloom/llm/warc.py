@@ -5,8 +5,10 @@ reaches, and a task that is lost or run twice leaves no partial or second archiv
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -17,13 +19,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom import files
 from orderloom.llm.tasks import CHUNK_BYTES
-from orderloom.llm.warc_format import digest, encode_record, gzip_member, read_records
+from orderloom.llm.warc_format import GZIP_MAGIC, digest, encode_record, gzip_member, read_records
 from orderloom.scaling.scratch import materialize
 from orderloom.scaling.skew import join_lookup
 
 # Extension fields that carry a page's id, and the id of the page that a revisit refers to.
 PAGE_ID_FIELD, ORIGINAL_ID_FIELD = "Page-ID", "Refers-To-Page-ID"
 
+# With these options, Spark's text reader streams an archive still compressed, about a member a row.
+_STREAM_OPTIONS = {
+    "pathGlobFilter": "*.warc.gz",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting, as the shaded Hadoop client that comes with Spark calls it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+    "lineSep": GZIP_MAGIC.decode("latin-1"),
+    "encoding": "ISO-8859-1",
+}
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -47,20 +60,30 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
 
     The columns are `archive`, the member's `offset`, the WARC `fields` and `http_fields` by name in
     lower case, the `payload` and `error`. A record with broken framing or a wrong digest fails the
-    job, or, without `strict`, gives a row with its `error`. A task holds one compressed archive at
-    a time, which may have up to 2 GB, and inflates it record by record.
+    job, or, without `strict`, gives a row with its `error`. Each archive, of any size, streams
+    through one task, which holds a batch of its members and inflates them one by one.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                yield from _record_batches(name, content.as_py(), strict)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (name, size), of_archive in groupby(rows, itemgetter(0, 1)):
+            archive = _rejoined(map(itemgetter(2), of_archive), size)
+            yield from _record_batches(name, archive, strict)
+
+    text = spark.read.options(**_STREAM_OPTIONS).text(path)
+    pieces = text.select("_metadata.file_path", "_metadata.file_size", text.value.cast("binary"))
+    return pieces.mapInArrow(parse, from_arrow_schema(_RECORDS))
+
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    return archives.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORDS))
+def _rejoined(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The `size` bytes of a file, from the pieces between its occurrences of `GZIP_MAGIC`."""
+    for piece in pieces:
+        whole = (piece + GZIP_MAGIC)[:size]
+        size -= len(whole)
+        yield whole
 
 
-def _record_batches(name: str, archive: bytes, strict: bool) -> Iterator[pa.RecordBatch]:
+def _record_batches(name: str, archive: Iterable[bytes], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for record in read_records(archive):
         if record.error and strict:

@@ -3,13 +3,16 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 # The largest block that is read into memory. A larger one is reported as damaged.
 MAX_BLOCK_BYTES = 1 << 30
 
-_GZIP, _GZIP_MAGIC = zlib.MAX_WBITS | 16, b"\x1f\x8b\x08"
+# The bytes that every member starts with. They may also occur inside one.
+GZIP_MAGIC = b"\x1f\x8b\x08"
+
+_GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
 _INPUT_STEP, _OUTPUT_STEP, _MAX_HEADER_BYTES = 1 << 14, 1 << 16, 1 << 20
 
@@ -45,41 +48,75 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def read_records(archive: bytes, max_block_bytes: int = MAX_BLOCK_BYTES) -> Iterator[Record]:
+def read_records(
+    archive: bytes | Iterable[bytes], max_block_bytes: int = MAX_BLOCK_BYTES
+) -> Iterator[Record]:
     """The records of an archive in order, inflated one at a time and checked against their digests.
 
-    A damaged member gives a record with only `error` set. Reading then goes on at the next member.
+    The archive may come in pieces, cut anywhere, which are fetched as needed and not kept. A
+    damaged member gives a record with only `error` set. Reading then goes on at the next member.
     """
-    offset = 0
-    while 0 <= offset < len(archive):
-        member = _Member(archive, offset)
+    rest = _Unread([archive] if isinstance(archive, bytes) else archive)
+    while rest.peek(0, 1):
+        member = _Member(rest)
         try:
             if member.fill(1):
-                yield _parse(member, offset, max_block_bytes)
+                yield _parse(member, rest.offset, max_block_bytes)
         except (_Damage, zlib.error) as damage:
-            yield Record(offset, error=str(damage))
-        offset = member.end or archive.find(_GZIP_MAGIC, offset + 1)
+            yield Record(rest.offset, error=str(damage))
+        if member.stored_bytes:
+            rest.skip(member.stored_bytes)
+        else:
+            rest.skip_to_next(GZIP_MAGIC)
+
+
+class _Unread:
+    """The bytes of an archive from `offset` on."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.offset = 0
+        self._pieces, self._held = filter(None, pieces), bytearray()
+
+    def peek(self, start: int, size: int) -> bytearray:
+        """`size` bytes from `start` bytes ahead, or fewer at the end of the archive."""
+        while len(self._held) < start + size and (piece := next(self._pieces, None)):
+            self._held += piece
+        return self._held[start : start + size]
+
+    def skip(self, size: int) -> None:
+        """Let go of `size` bytes that have been looked at."""
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to_next(self, mark: bytes) -> None:
+        """Move on by at least one byte, to the next `mark` or to the end."""
+        self.skip(1)
+        while ahead := self.peek(0, _INPUT_STEP):
+            if (found := ahead.find(mark)) >= 0:
+                self.skip(found)
+                return
+            self.skip(max(1, len(ahead) - len(mark)))
 
 
 class _Member:
-    """Inflates one gzip member into `data`, no further than asked. `end` is set once it ends."""
+    """Inflates one gzip member into `data`, no further than asked. Its end sets `stored_bytes`."""
 
-    def __init__(self, archive: bytes, offset: int) -> None:
-        self.data, self.end = bytearray(), None
-        self._archive, self._position = archive, offset
+    def __init__(self, source: _Unread) -> None:
+        self.data, self.stored_bytes = bytearray(), None
+        self._source, self._position = source, 0
         self._inflater = zlib.decompressobj(_GZIP)
 
     def fill(self, size: int) -> bool:
         """Whether the member holds at least `size` bytes."""
-        while len(self.data) < size and self.end is None:
+        while len(self.data) < size and self.stored_bytes is None:
             piece = self._inflater.unconsumed_tail
             if not piece:
-                piece = self._archive[self._position : self._position + _INPUT_STEP]
+                piece = self._source.peek(self._position, _INPUT_STEP)
                 self._position += len(piece)
             inflated = self._inflater.decompress(piece, _OUTPUT_STEP)
             self.data += inflated
             if self._inflater.eof:
-                self.end = self._position - len(self._inflater.unused_data)
+                self.stored_bytes = self._position - len(self._inflater.unused_data)
             elif not piece and not inflated:
                 raise _Damage("the archive ends inside a member")
         return len(self.data) >= size

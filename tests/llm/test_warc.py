@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries, warc
-from orderloom.llm.warc_format import read_records
+from orderloom.llm.warc_format import GZIP_MAGIC, read_records
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import docs_of, write_corpus
 
@@ -68,6 +68,43 @@ def test_other_writers_spellings_and_a_cut_off_archive():
     assert (whole.error, whole.fields["note"]) == (None, "one two") and "ends inside" in cut.error
 
 
+@pytest.mark.parametrize("step", [1, 7, 20_000])
+def test_records_do_not_depend_on_where_the_archive_is_cut(step):
+    # The stretches of junk put the start of the next member on either side of a search window.
+    junk = (b"j" * size + by_hand(b"after") for size in range(2**14 - 4, 2**14 + 3))
+    archive = by_hand(random.Random(1).randbytes(50_000)) + b"".join(junk) + by_hand(b"cut")[:-9]
+    records = list(read_records(archive[at : at + step] for at in range(0, len(archive), step)))
+    assert records == list(read_records(archive))
+    assert [it.payload for it in records[1:]] == [None, b"after"] * 7 + [None]
+
+
+def test_pieces_are_fetched_only_as_records_need_them():
+    pieces = iter([by_hand(random.Random(2).randbytes(100_000))] * 1000)
+    assert next(read_records(pieces)).error is None and len(list(pieces)) >= 998
+
+
+def test_members_that_hold_the_gzip_mark_survive_being_streamed_in_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.files.maxPartitionNum", "1")
+    payloads = [GZIP_MAGIC * n + b"\x1f" + by_hand(b"nested") for n in range(5)]
+    # Without compression, the marks of the payloads stand in the archive as they are.
+    sound = b"".join(gzip.compress(gzip.decompress(by_hand(it)), 0) for it in payloads)
+    archives = {"sound": sound, "cut": sound + GZIP_MAGIC, "late": b"junk" + sound}
+    for name, archive in archives.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(archive)
+    expected = [
+        (f"{name}.warc.gz", it.offset, it.payload, it.error)
+        for name, archive in archives.items()
+        for it in read_records(archive)
+    ]
+    assert [row[2] for row in expected] == [*payloads, *payloads, None, None, *payloads]
+    read = warc.read_warc(session, str(tmp_path), strict=False)
+    name = F.substring_index("archive", "/", -1)
+    assert_same_rows(rows_of(read.select(name, "offset", "payload", "error")), expected)
+
+
 def test_pages_read_back_exactly_and_revisits_point_to_their_response(strained, tmp_path):
     pages = [*PAGES, (8, "http://example.org/large", "x" * 2**24)]
     path = f"{tmp_path}/archives"

@@ -1,44 +1,55 @@
 """A byte-level language model that mixes bit predictors online (Mahoney, 2005).
 
-Each predictor looks up the next bit in a hashed context: the last few bytes and the bits so far of
-the current one. Its counts come from all training texts and fill a table of fixed size. While a
+Each predictor looks up the next bit in its context: the last few bytes and the bits so far of the
+current one. Its counts come from all training texts, and `grams` keeps every context apart. While a
 text is read, the predictors' logits are added up with a set of weights that is chosen by how many
 of them know their context. An adaptive map then corrects the sum by its confidence. Weights and
 map learn from every stretch of the text after it has been scored, and start afresh with each text.
 So a score is a true code length, and does not depend on which texts share a task.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from orderloom.llm.rows import packed, unpacked
-from orderloom.llm.tasks import Tape, chunks, eight_bytes, map_texts, share
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import DataType, StructType
+
+from orderloom.llm.grams import (
+    LOGIT_UNIT,
+    PAGE_BYTES,
+    QUESTION,
+    GramCounts,
+    Predictions,
+    answers,
+    count_grams,
+    questions,
+    tape_of,
+)
+from orderloom.llm.rows import packed, small_frame, unpacked
+from orderloom.llm.tasks import Tape, chunks, eight_bytes
+from orderloom.scaling.scratch import materialize
 
 ORDERS = (1, 2, 3, 4, 6)
 
 # The mixer learns after every so many bytes. So many texts are read side by side.
 STEP_BYTES, _LANES = 256, 32
 
-# Looking up several steps at once finds the table's frequent cells still in the processor's cache.
+# Looking up several steps at once finds the frequent grams still in the processor's cache.
 _STEPS_AHEAD = 8
 
 # Large chunks let texts of nearly the same length be read together.
 _CHUNK_BYTES = 8 << 20
 
-# A slot holds the counts of the 16 half bytes that may follow a context. Slots travel in pages.
-_PAGE_BITS = 12
-_PAGE = pa.schema({"page": pa.int64(), "cells": pa.binary()})
+# A block is a chunk's rows, compressed, with the size of its texts and its questions to the pages.
+_BLOCK = pa.schema({"rows": pa.binary(), "size": pa.int64(), "questions": pa.list_(QUESTION)})
 
-# Logits are stored as bytes in these units, and each bit value starts with this count.
-_LOGIT_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
+# A broadcast gram and its logits take 16 bytes, so a slot of 64 bytes has room for this many.
+_GRAMS_PER_SLOT = 4
 
 # The adaptive map has one correction for each whole logit below this size. The matrix spreads them
 # over the signed levels, such that a logit and its opposite get opposite corrections.
@@ -48,63 +59,6 @@ _MIRROR = np.float32(np.sign(_LEVELS) * (abs(_LEVELS) // 2 == np.arange(_MAP_SIZ
 
 _WEIGHT_RATE, _MAP_RATE, _FIRST_SQUARE = 0.1, 0.1, 100.0
 
-# A byte that UTF-8 never uses ends each text, so that the probabilities of all texts add up to 1.
-_END = b"\xfe"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _tape(texts: list[bytes]) -> Tape:
-    return Tape([text.lower() + _END for text in texts], trailing=STEP_BYTES)
-
-
-def _cells(windows: np.ndarray, orders: Sequence[int], slot_bits: int) -> np.ndarray:
-    """The cells `[order, half, ...]` of the two halves of the top byte of each of `windows`."""
-    # The second half of a byte has a slot of its own for each first half.
-    high, low = windows >> 60, windows >> 56 & 15
-    second = (high + 1) * _MULTIPLIER >> (64 - slot_bits) << 4 | low
-    before = windows & (1 << 56) - 1
-    cells = np.empty((len(orders), 2, *windows.shape), np.uint64)
-    for order, (first_half, second_half) in zip(orders, cells, strict=True):
-        slots = before >> (56 - 8 * order)
-        slots += (order + 1) << 56
-        slots *= _MULTIPLIER
-        slots >>= 64 - slot_bits
-        slots <<= 4
-        np.bitwise_xor(slots, high, out=first_half)
-        np.bitwise_xor(slots, second, out=second_half)
-    return cells.view(np.int64)
-
-
-def _count_grams(counts: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -> None:
-    """Add grams of the longest order. Sorted, those that share a shorter context are neighbours."""
-    slot_bits = len(counts).bit_length() - 5
-    grams, repeats = np.unique(grams, return_counts=True)
-    for longer, order in pairwise([orders[-1], *reversed(orders)]):
-        if order < longer:
-            grams = grams >> 8 * (longer - order)
-            firsts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
-            grams, repeats = grams[firsts], np.add.reduceat(repeats, firsts)
-        for half in _cells(grams << (56 - 8 * order), [order], slot_bits)[0]:
-            np.add.at(counts, half, repeats)
-
-
-def _page_row(page: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([[page], [cells.tobytes()]], _PAGE)
-
-
-def _logits(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the logits that its four bits, one after another, take the values they have.
-
-    A logit is 0 exactly if the context and the earlier bits were never seen together.
-    """
-    columns = []
-    for depth in range(4):
-        zeros, ones = np.moveaxis(counts.reshape(-1, 2, 8 >> depth).sum(axis=2), 1, 0)
-        exact = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _LOGIT_UNIT
-        of_one = np.copysign(np.clip(np.rint(abs(exact)), zeros + ones > 0, 127), exact)
-        columns.append(np.repeat(np.stack([-of_one, of_one], axis=1), 8 >> depth))
-    return np.stack(columns, axis=1).astype(np.int8)
-
 
 class _Learner:
     """Parameters that AdaGrad moves, so that no stretch of text, however odd, throws them far."""
@@ -138,7 +92,7 @@ class _GatedInputs:
         self._picked_logits = self._logits.take(firsts + each * bits)
 
     def weighted(self, weights: np.ndarray) -> np.ndarray:
-        weights = weights * _LOGIT_UNIT
+        weights = weights * LOGIT_UNIT
         sums = (weights[:, -1:] @ self._logits)[:, 0]
         sums.put(self._picked, (weights.take(self._picked_weights) * self._picked_logits).sum(0))
         return sums
@@ -149,7 +103,7 @@ class _GatedInputs:
         pulls = self._picked_logits * errors.take(self._picked)
         np.add.at(gradient.ravel(), self._picked_weights.ravel(), pulls.ravel())
         gradient[:, -1] = (self._logits @ errors[..., None])[..., 0] - gradient.sum(axis=1)
-        return gradient * _LOGIT_UNIT
+        return gradient * LOGIT_UNIT
 
 
 class _Mixer:
@@ -192,96 +146,110 @@ class _Mixer:
         return levels.astype(np.intp)
 
 
+def _code_lengths(tape: Tape, predictions: Predictions) -> np.ndarray:
+    bits = np.zeros(len(tape.lengths))
+    longest_first = np.argsort(-tape.lengths)
+    for first in range(0, len(bits), _LANES):
+        lanes = longest_first[first : first + _LANES]
+        mixer = _Mixer(len(lanes), len(predictions.orders))
+        for stored in _steps(predictions, tape.data, tape.starts[lanes], tape.lengths[lanes]):
+            bits[lanes[: len(stored)]] += mixer.read(stored)
+    # Past a text's end all logits were 0, which teaches nothing and costs one bit per bit.
+    return bits - 8 * (-tape.lengths % STEP_BYTES)
+
+
+def _steps(
+    predictions: Predictions, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Step by step, the logits `[text, predictor, bit]` of the texts that have not ended."""
+    stretches, span = sliding_window_view(data, 7 + STEP_BYTES), _STEPS_AHEAD * STEP_BYTES
+    for first in range(0, lengths[0], span):
+        done = np.arange(first, min(first + span, lengths[0]), STEP_BYTES)[:, None]
+        going_on = done < lengths
+        windows = eight_bytes(stretches[(starts + done - 7)[going_on]]).copy()
+        found = np.ascontiguousarray(predictions.of(windows).transpose(0, 2, 1))
+        left = (lengths - done)[going_on]
+        ending = left < STEP_BYTES
+        found[ending] *= np.arange(STEP_BYTES) < left[ending, None, None]
+        yield from np.split(found.view(np.int8), np.cumsum(going_on.sum(axis=1))[:-1])
+
+
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' context lengths, and their table: four logits in each 32-bit cell."""
+    """What the predictors know: the counts of all contexts of the training texts."""
 
-    orders: tuple[int, ...]
-    slot_bits: int
-    table: np.ndarray
+    counts: GramCounts
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each text takes, with its end."""
-        tape = _tape(texts)
-        bits = np.zeros(len(texts))
-        longest_first = np.argsort(-tape.lengths)
-        for first in range(0, len(texts), _LANES):
-            lanes = longest_first[first : first + _LANES]
-            mixer = _Mixer(len(lanes), len(self.orders))
-            for stored in self._steps(tape.data, tape.starts[lanes], tape.lengths[lanes]):
-                bits[lanes[: len(stored)]] += mixer.read(stored)
-        # Past a text's end all logits were 0, which teaches nothing and costs one bit per bit.
-        return bits - 8 * (-tape.lengths % STEP_BYTES)
-
-    def _steps(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Step by step, the logits `[text, predictor, bit]` of the texts that have not ended."""
-        stretches, span = sliding_window_view(data, 7 + STEP_BYTES), _STEPS_AHEAD * STEP_BYTES
-        for first in range(0, lengths[0], span):
-            done = np.arange(first, min(first + span, lengths[0]), STEP_BYTES)[:, None]
-            going_on = done < lengths
-            windows = eight_bytes(stretches[(starts + done - 7)[going_on]]).copy()
-            # The cells are in range, and `clip` spares NumPy from checking that.
-            found = self.table.take(_cells(windows, self.orders, self.slot_bits), mode="clip")
-            found = np.ascontiguousarray(found.transpose(2, 0, 1, 3))
-            left = (lengths - done)[going_on]
-            ending = left < STEP_BYTES
-            found[ending] *= np.arange(STEP_BYTES) < left[ending, None, None, None]
-            logits = found.view(np.int8).reshape(len(found), len(self.orders), -1)
-            yield from np.split(logits, np.cumsum(going_on.sum(axis=1))[:-1])
+        """The bits that each of a few texts takes, with its end. Runs Spark jobs."""
+        docs = small_frame(self.counts.pages.sparkSession, enumerate(texts), "id long, text binary")
+        scored = score_texts(docs, self).select("id", "bits").collect()
+        return np.array([bits for _, bits in sorted(scored)])
 
 
 def learn_contexts(
-    docs: DataFrame, orders: Sequence[int] = ORDERS, slot_bits: int = 19
+    docs: DataFrame,
+    orders: Sequence[int] = ORDERS,
+    slot_bits: int = 19,
+    page_bytes: int = PAGE_BYTES,
 ) -> ContextModel:
     """Count what follows each context in every `text` of `docs`, with A to Z in lower case.
 
-    `orders` are ascending context lengths of up to 7 bytes. The model takes 64 bytes for each of
-    its 2 ** `slot_bits` slots. A null text is empty. With no text at all, a byte costs 8 bits.
-    """
-    cells, longest = 16 << slot_bits, max(orders) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for texts in (texts for batch in batches for texts in chunks(batch["text"])):
-            for grams in _tape(texts).grams(longest):
-                _count_grams(counts, grams, orders)
-        for page, of_page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)):
-            # A filled cell travels as one number: its count, and below that its place in the page.
-            if len(places := np.flatnonzero(of_page > 0)):
-                yield _page_row(page, of_page[places] << _PAGE_BITS | places)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = defaultdict(lambda: np.zeros(1 << _PAGE_BITS, np.int64))
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            filled = np.frombuffer(row["cells"], np.int64)
-            pages[row["page"]][filled & (1 << _PAGE_BITS) - 1] += filled >> _PAGE_BITS
-        return (_page_row(page, _logits(counts)) for page, counts in pages.items())
-
-    page_rows = from_arrow_schema(_PAGE)
-    counted = docs.select("text").mapInArrow(count, page_rows).repartition("page")
-    table = np.zeros((cells >> _PAGE_BITS, 1 << _PAGE_BITS), np.uint32)
-    for page, logits in counted.mapInArrow(add_up, page_rows).collect():
-        table[page] = np.frombuffer(logits, np.uint32)
-    return ContextModel(tuple(orders), slot_bits, table.ravel())
-
-
-def text_bits(spark: SparkSession, text: Column | str, model: ContextModel) -> Column:
-    """The `bits` that a whole text takes in lower case, and its `bits_per_byte`, as a struct.
-
-    The end of a text counts as one more byte, and is all there is of a null or empty one.
+    `orders` are ascending context lengths of up to 7 bytes. Each has a page of counts for every
+    `page_bytes` of text, and the most frequent grams are also broadcast, in up to 2 ** `slot_bits`
+    slots of 64 bytes. Neither number changes a score. A null text is empty. With no text at all, a
+    byte costs 8 bits.
     """
-    shared = share(spark, model)
+    return ContextModel(count_grams(docs, orders, _GRAMS_PER_SLOT << slot_bits, page_bytes))
 
-    def measure(texts: list[bytes]) -> list[tuple[float, float]]:
-        lengths = zip(shared.value.code_lengths(texts), texts, strict=True)
-        return [(bits, bits / (len(whole) + len(_END))) for bits, whole in lengths]
 
-    return map_texts(text, measure, "bits double, bits_per_byte double", _CHUNK_BYTES)
+def score_texts(docs: DataFrame, model: ContextModel, **further: tuple[Callable, str]) -> DataFrame:
+    """`docs` with the `bits` that each whole `text` takes in lower case, and its `bits_per_byte`.
 
-
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Each row of `docs` with the two `text_bits` of its `text`, in place of columns so named."""
-    scored = packed(docs, coded=text_bits(docs.sparkSession, "text", model))
-    return unpacked(scored.select("row", "coded.*"), "bits", "bits_per_byte")
+    The end of a text counts as one more byte, and is all there is of a null or empty one. `further`
+    columns, each a function and a type as for `map_texts`, are added in the same pass, and so by
+    the same Python worker. Columns of the same names are replaced.
+    """
+    frequent, page_count = model.counts.frequent, model.counts.page_count
+    added = StructType.fromDDL("bits double, bits_per_byte double")
+    for name, (_, result_type) in further.items():
+        added.add(name, DataType.fromDDL(result_type))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for texts in chunks(batch["text"], _CHUNK_BYTES):
+                own = _compressed(batch.slice(first, len(texts)))
+                asked = questions(texts, frequent.value, page_count)
+                yield pa.record_batch([[own], [sum(map(len, texts))], [asked]], _BLOCK)
+                first += len(texts)
+
+    def measure(block: pa.Table, answered: pa.Table) -> pa.Table:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        own = pa.ipc.open_stream(block["rows"][0].as_py(), options=options).read_all()
+        texts = [text for chunk in chunks(own["text"]) for text in chunk]
+        tape = tape_of(texts, STEP_BYTES)
+        bits = _code_lengths(tape, Predictions(tape, frequent.value, answered.to_pylist()))
+        results = bits, bits / tape.lengths, *(function(texts) for function, _ in further.values())
+        for field, values in zip(to_arrow_schema(added), results, strict=True):
+            own = own.append_column(field, pa.array(values, field.type))
+        return own
+
+    rows = packed(docs, text=F.col("text"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    blocks = rows.mapInArrow(ask, from_arrow_schema(_BLOCK))
+    # Writing the blocks fixes their numbers, whatever tasks are run again later.
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    answered = answers(blocks, model.counts).groupBy("block")
+    together = blocks.select("block", "rows").groupBy("block").cogroup(answered)
+    scored = together.applyInArrow(measure, StructType(rows.schema.fields + added.fields))
+    scored = scored.withColumn("row", F.col("row").withField("text", F.col("text")))
+    return unpacked(scored, *added.names)

@@ -89,16 +89,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     training = docs.where(~F.col("held_out"))
     counts = unigrams.count_unigrams(training)
-    coded = context_mixing.text_bits(spark, "text", context_mixing.learn_contexts(training))
-    return unigrams.score_unigrams(docs, counts, coded=coded).select(
+    model = context_mixing.learn_contexts(training)
+    coded = context_mixing.score_texts(docs, model, words=unigrams.word_lookup(counts))
+    return unigrams.score_unigrams(coded, counts, looked_up="words").select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         "base_score",
-        (F.col("coded.bits") * -math.log10(2)).alias("score"),
-        "coded.bits_per_byte",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
     )
 
 

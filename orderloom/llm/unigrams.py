@@ -5,7 +5,7 @@ The vocabulary stays a table. Only its frequent words are broadcast; the others
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,24 +56,37 @@ def count_unigrams(docs: DataFrame) -> UnigramCounts:
     return UnigramCounts(words, *(total or 0 for total in totals))
 
 
+def word_lookup(
+    counts: UnigramCounts, frequent_words: int = FREQUENT_WORDS
+) -> tuple[Callable[[list[bytes]], pa.StructArray], str]:
+    """The function that looks up chunks of texts among the frequent words, and its result type."""
+    words = counts.words.where(_is_frequent(counts, frequent_words))
+    frequent = share(words.sparkSession, words.toArrow())
+    return lambda texts: _look_up(texts, frequent.value), _LOOKED_UP
+
+
 def score_unigrams(
-    docs: DataFrame, counts: UnigramCounts, frequent_words: int = FREQUENT_WORDS, **further: Column
+    docs: DataFrame,
+    counts: UnigramCounts,
+    frequent_words: int = FREQUENT_WORDS,
+    looked_up: str | None = None,
 ) -> DataFrame:
     """`docs` with `n_tokens`, `n_known` and the log10 probability `base_score` in place of `text`.
 
     A token seen `c` times has the probability (c + 1) / (tokens + distinct + 1). A null text is
-    empty, each row gives one row, and columns of those three names are replaced. `further` columns
-    of the text are added in the same pass, and so by the same Python worker.
+    empty, each row gives one row, and columns of those three names are replaced. If an earlier pass
+    has run the same `word_lookup`, `looked_up` names the column with its results, which is used up.
     """
-    is_frequent = (F.col("count") > counts.tokens / frequent_words) & (
-        F.octet_length("word") <= _FREQUENT_WORD_BYTES
-    )
-    frequent = share(docs.sparkSession, counts.words.where(is_frequent).toArrow())
-    found = map_texts("text", lambda it: _look_up(it, frequent.value), _LOOKED_UP, _CHUNK_BYTES)
-    rows = packed(docs, found=found, id=F.monotonically_increasing_id(), **further)
-    without_text = F.col("row").withField("text", F.lit("")).alias("row")
+    is_frequent = _is_frequent(counts, frequent_words)
+    row = F.col("row")
+    if looked_up:
+        found, row = F.col(looked_up), row.dropFields(looked_up)
+    else:
+        found = map_texts("text", *word_lookup(counts, frequent_words), _CHUNK_BYTES)
+    rows = packed(docs, found=found, id=F.monotonically_increasing_id())
+    without_text = row.withField("text", F.lit("")).alias("row")
     # Writing the rows fixes their numbers, whatever tasks are run again later.
-    rows = materialize(rows.select(without_text, "found.*", "id", *further))
+    rows = materialize(rows.select(without_text, "found.*", "id"))
 
     rare = rows.select("id", F.explode("rare").alias("word"))
     # Whole units give the same sum in any order.
@@ -91,7 +104,13 @@ def score_unigrams(
         "n_known": F.col("known") + F.col("rare_known") + min(counts.ends, 1),
         "base_score": log_counts - n_tokens * math.log10(counts.tokens + counts.distinct + 1),
     }
-    return unpacked(whole.withColumns(scores), *scores, *further).drop("text")
+    return unpacked(whole.withColumns(scores), *scores).drop("text")
+
+
+def _is_frequent(counts: UnigramCounts, frequent_words: int) -> Column:
+    return (F.col("count") > counts.tokens / frequent_words) & (
+        F.octet_length("word") <= _FREQUENT_WORD_BYTES
+    )
 
 
 def _words(texts: list[bytes]) -> pa.ListArray:

@@ -78,6 +78,30 @@ def test_code_lengths_equal_those_of_a_coder_that_sees_only_the_past(spark):
     assert [model.code_lengths([text.encode()])[0] for text in texts] == list(together)
 
 
+@pytest.mark.parametrize(
+    ("orders", "sizes"),
+    [(context_mixing.ORDERS, {"slot_bits": 8}), ((0, 3, 7), {"slot_bits": 0, "page_bytes": 500})],
+)
+def test_contexts_beyond_the_broadcast_keep_their_own_counts(strained, orders, sizes):
+    training = [prose(n, 100) + " é" for n in range(8)]
+    counts = defaultdict(lambda: [0, 0])
+    for _, contexts, bit in (it for text in training for it in bits_in_context(text, orders)):
+        for context in contexts:
+            counts[context][bit] += 1
+    texts = ["", training[0], prose(9, 150), "wholly unseen: 日本語 0123456789"]
+
+    def bits(**sizes):
+        known, new = (docs_of(strained, list(enumerate(it))) for it in (training, texts))
+        model = context_mixing.learn_contexts(known, orders, **sizes)
+        scored = context_mixing.score_texts(new, model).select("doc_id", "bits")
+        return [it for _, it in sorted(rows_of(scored))]
+
+    crowded = bits(**sizes)
+    expected = [code_length_bit_by_bit(text, counts, orders) for text in texts]
+    np.testing.assert_allclose(crowded, expected, rtol=1e-4)
+    assert crowded == bits()
+
+
 def test_odd_rows_are_scored_whole_and_noise_costs_more_than_prose(strained):
     noise = "".join(random.Random(0).choices("aeiklmnorstu ", k=2000))
     rows = [*odd_rows(), (1001, prose(1001, 400)), (1002, noise)]

@@ -41,11 +41,22 @@ class Automaton:
 
     def bits(self, word: Iterable[int]) -> float:
         """Minus the binary logarithm of the probability of a sequence of `symbols`."""
-        state, total = self.start, 0.0
+        return self.read(word, self.start)[0]
+
+    def read(self, word: Iterable[int], state: int) -> tuple[float, int]:
+        """The bits that `word` takes from `state` on, and the state after it."""
+        total = 0.0
         for symbol in word:
             total += self.costs[state][symbol]
             state = self.successors[state][symbol]
-        return total
+        return total, state
+
+    def given_length(self) -> "Automaton":
+        """The same for words whose length is known: the end is free and cannot come early."""
+        costs = np.array(self.costs)
+        costs += np.log2(np.exp2(-costs[:, :END]).sum(axis=1, keepdims=True))
+        costs[:, END] = 0
+        return Automaton(costs.tolist(), self.successors, self.start)
 
 
 def bigram_automaton(counts: np.ndarray) -> Automaton:

@@ -1,10 +1,12 @@
 """Finding credentials in texts: by fixed rules, and by formats inferred from labelled examples.
 
-Each label's examples give a probabilistic automaton. Every long token that the rules leave is a
-candidate, and is reported if a format explains it far better than the corpus's candidates at large.
+Each label's examples give a probabilistic automaton and a smoothed distribution of lengths. Every
+long token that the rules leave is a candidate. It, or a stretch of it between slashes, is reported
+if a format explains it far better than the corpus's candidates at large.
 Offsets count code points from 0, and ends are exclusive.
 """
 
+import math
 import re
 from bisect import bisect_left
 from collections import defaultdict
@@ -47,6 +49,7 @@ MIN_EVIDENCE_BITS = 20.0
 
 # A candidate: 16 or more token characters, without a sentence's full stop, and any padding.
 _CANDIDATE = r"([A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*)"
+_SHORTEST = 16
 _SPANS = "array<struct<kind: string, start: long, end: long, format: string, evidence: double>>"
 
 
@@ -58,22 +61,84 @@ class Span(NamedTuple):
     evidence: float | None = None
 
 
+class _Stretch(NamedTuple):
+    """A candidate read from `start` on: the format's lead so far, and both automata's states."""
+
+    start: int
+    lead: float
+    states: tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Format:
+    """An automaton of the characters at a given length, and the `counts` of the `lengths` seen."""
+
+    automaton: Automaton
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    def length_bits(self, length: int) -> float:
+        """Witten-Bell smoothing, which backs off to nearby lengths and rules out none."""
+        return self._gap_bits(abs(self.lengths - length))
+
+    def _gap_bits(self, gaps: np.ndarray) -> float:
+        total, kinds = self.counts.sum(), len(self.counts)
+        # Over all gaps to both sides, these weights add up to 1.
+        nearby = self.counts @ (2 / 3 / (gaps + 1) / (gaps + 2)) / total
+        return math.log2((total + kinds) / (self.counts[gaps == 0].sum() + kinds * nearby))
+
+    def leads(self, candidate: str, background: Automaton) -> Iterator[tuple[float, int, int]]:
+        """Up to each slash and up to the end, the best stretch: its lead in bits, start and end.
+
+        A stretch starts with the candidate or after a slash, and is long enough to be a candidate.
+        """
+
+        def extended(stretch: _Stretch, word: list[int]) -> _Stretch:
+            own, state = self.automaton.read(word, stretch.states[0])
+            usual, usual_state = background.read(word, stretch.states[1])
+            return _Stretch(stretch.start, stretch.lead + usual - own, (state, usual_state))
+
+        dearest_length = self._gap_bits(np.maximum(self.lengths, len(candidate)))
+        stretches, end = [], -1
+        for part in candidate.split("/"):
+            word = symbols(f"/{part}")[:-1]
+            fresh = _Stretch(end + 1, 0.0, (self.automaton.start, background.start))
+            stretches = [*(extended(it, word) for it in stretches), extended(fresh, word[1:])]
+            end += len(word)
+            if not (long := [it for it in stretches if end - it.start >= _SHORTEST]):
+                continue
+            yield max(
+                (extended(it, [END]).lead - self.length_bits(end - it.start), it.start, end)
+                for it in long
+            )
+            # In equal states, a stretch that trails by more than any length costs can never win.
+            best = {it.states: it.lead for it in sorted(long, key=lambda it: it.lead)}
+            stretches = [
+                it for it in stretches if it.lead + dearest_length >= best.get(it.states, it.lead)
+            ]
+
+
 @dataclass(frozen=True)
 class SecretFormats:
-    """For each label its automaton and the lengths of its examples, and a model of other tokens."""
+    """The format of each label, and a model of other tokens."""
 
-    formats: dict[str, tuple[Automaton, range]]
+    formats: dict[str, Format]
     background: Automaton
 
-    def best(self, candidate: str) -> tuple[float, str | None]:
-        """The largest lead in bits over the background, and its format, of those this long."""
-        word = symbols(candidate)
-        leads = (
-            (self.background.bits(word) - automaton.bits(word), label)
-            for label, (automaton, lengths) in self.formats.items()
-            if len(candidate) in lengths
-        )
-        return max(leads, default=(-np.inf, None))
+    def spans(self, candidate: str, min_evidence: float) -> list[Span]:
+        """The stretches of `candidate` with enough evidence. Of overlapping ones, the best wins."""
+        convincing = [
+            Span(LEARNED, start, end, label, lead)
+            for label, known in self.formats.items()
+            for lead, start, end in known.leads(candidate, self.background)
+            if lead >= min_evidence
+        ]
+        found, taken = [], bytearray(len(candidate))
+        for span in sorted(convincing, key=lambda it: (it.evidence, it.format), reverse=True):
+            if taken.find(1, span.start, span.end) < 0:
+                taken[span.start : span.end] = b"\1" * (span.end - span.start)
+                found.append(span)
+        return found
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
@@ -98,19 +163,21 @@ def learn_formats(
 ) -> SecretFormats:
     """Infer a format per `label` of `credentials`, and the background from every text of `docs`.
 
-    The formats are fitted on a sample of the distinct values of up to `longest_example` characters,
-    about `sample_characters` in all. Rows with a null or empty label or value are ignored. Without
-    any other, only the rules will find secrets.
+    Lengths are counted over all distinct values. The automata are fitted on a sample of those of up
+    to `longest_example` characters, about `sample_characters` in all. Rows with a null or empty
+    label or value are ignored. Without any other, only the rules will find secrets.
     """
     values = credentials.select(F.col("label").cast("string"), "value")
-    usable = (F.col("label") != "") & F.length("value").between(1, longest_example)
-    values = materialize(values.where(usable).distinct())
-    sample = sample_by_label(values, F.length("value"), sample_characters)
-    examples = defaultdict(list)
+    length = F.length("value")
+    values = materialize(values.where((F.col("label") != "") & (length > 0)).distinct())
+    sample = sample_by_label(values.where(length <= longest_example), length, sample_characters)
+    examples, lengths = defaultdict(list), defaultdict(list)
     for label, value in sorted(sample.collect()):
         examples[label].append(value)
+    for label, *counted in sorted(values.groupBy("label", length).count().collect()):
+        lengths[label].append(counted)
     formats = {
-        label: (infer_automaton(seen), range(min(map(len, seen)), max(map(len, seen)) + 1))
+        label: Format(infer_automaton(seen).given_length(), *np.array(lengths[label]).T)
         for label, seen in examples.items()
     }
 
@@ -202,7 +269,6 @@ def _scan(chunk: list[bytes], formats: SecretFormats, min_evidence: float) -> li
     texts = _decoded(chunk)
     found = _rule_spans(chunk, texts)
     for row, start, end in list(_candidates(chunk, texts, found)):
-        evidence, label = formats.best(texts[row][start:end])
-        if evidence >= min_evidence:
-            found[row].append(Span(LEARNED, start, end, label, evidence))
+        for span in formats.spans(texts[row][start:end], min_evidence):
+            found[row].append(span._replace(start=start + span.start, end=start + span.end))
     return [sorted(spans, key=lambda span: span.start) for spans in found]

@@ -86,6 +86,36 @@ def test_bare_tokens_of_a_format_assigned_elsewhere_are_found_and_redacted(strai
             assert cleaned.startswith("é see [SECRET]. Then")
 
 
+def formats_of(spark, values, **options):
+    """The format of `values`, against a background of long words and paths."""
+    words = vocabulary("inter nation alis ation counter measure ments keys/ home/", 200)
+    docs = docs_of(spark, [(n, prose(n, 40, words)) for n in range(100)])
+    credentials = frame_of(spark, [("tk", it) for it in values], "label string, value string")
+    return secret_scan.learn_formats(credentials, docs, **options)
+
+
+def test_tokens_of_unseen_lengths_and_inside_paths_are_found(spark):
+    # These tokens and paths are made up for the test.
+    formats = formats_of(spark, [f"tk_{token(n, 30)}" for n in range(150)])
+    folder = "internationalisation/countermeasurements/keys/" * 4
+    cleaned = {f"see tk_{token(-n, n)}.": "see [SECRET]." for n in (20, 29, 31, 60)} | {
+        f"é {folder}tk_{token(200, 30)}/{folder}": f"é {folder}[SECRET]/{folder}",
+        f"{folder}tk_{token(201, 15)}/{token(202, 14)}": f"{folder}[SECRET]",
+        f"tk_{token(203, 30)}/{folder}tk_{token(204, 31)}": f"[SECRET]/{folder}[SECRET]",
+        f"{folder} counternationalisation": f"{folder} counternationalisation",
+    }
+    docs = docs_of(spark, list(enumerate(cleaned)))
+    assert dict(rows_of(docs.select("text", secret_scan.redacted("text", formats)))) == cleaned
+
+
+def test_lengths_are_counted_beyond_the_sample_and_add_up_to_one(spark):
+    # These tokens are made up for the test.
+    values = [*(f"tk_{token(n, 30)}" for n in range(150)), f"tk_{token(-1, 77)}"]
+    known = formats_of(spark, values, sample_characters=1000, longest_example=50).formats["tk"]
+    assert known.length_bits(33) < known.length_bits(80) < known.length_bits(34)
+    assert sum(2 ** -known.length_bits(n) for n in range(1, 2000)) == pytest.approx(1, abs=1e-3)
+
+
 def test_unusable_labels_leave_the_rules_and_overlaps_are_masked_once(spark):
     rows = [(None, "abc"), ("a", None), ("", "abc"), ("a", "")]
     docs = docs_of(spark, [(1, f"token={token(1, 40, HEX)}; {token(2, 30)}")])

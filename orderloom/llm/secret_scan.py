@@ -50,7 +50,10 @@ MIN_EVIDENCE_BITS = 20.0
 # A candidate: 16 or more token characters, without a sentence's full stop, and any padding.
 _CANDIDATE = r"([A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*)"
 _SHORTEST = 16
-_SPANS = "array<struct<kind: string, start: long, end: long, format: string, evidence: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, format: string, evidence: double, "
+    "prefix_length: long>>"
+)
 
 
 class Span(NamedTuple):
@@ -59,6 +62,7 @@ class Span(NamedTuple):
     end: int
     format: str | None = None
     evidence: float | None = None
+    prefix_length: int = 0
 
 
 class _Stretch(NamedTuple):
@@ -195,11 +199,27 @@ def secret_spans(
     """The secrets in a text as an array of spans, by start and then in the order of the `RULES`.
 
     Spans of different rules may overlap. A `LEARNED` span overlaps no other, and names its `format`
-    and its `evidence` in bits. A null or empty text has no spans.
+    and its `evidence` in bits. `prefix_length` is how much a rule matched before the secret itself,
+    such as `token = "`. A null or empty text has no spans.
     """
     return map_texts(text, lambda chunk: _scan(chunk, formats, min_evidence), _SPANS)
 
 
+def whole_matches(spans: Column | str) -> Column:
+    """The `start`, `kind` and `end` of `secret_spans` with their prefixes, sorted likewise."""
+    kinds = F.lit([*RULES, LEARNED])
+
+    def widened(span: Column) -> Column:
+        return F.struct(
+            (span["start"] - span["prefix_length"]).alias("start"),
+            F.array_position(kinds, span["kind"]).alias("place"),
+            span["kind"].alias("kind"),
+            span["end"].alias("end"),
+        )
+
+    return F.transform(F.sort_array(F.transform(spans, widened)), lambda it: it.dropFields("place"))
+
+
 def redacted(
     text: Column | str,
     formats: SecretFormats,
@@ -228,20 +248,21 @@ def _decoded(chunk: list[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in chunk]
 
 
-def _matches(pattern: str, chunk: list[bytes], texts: list[str]) -> Iterator[tuple[int, int, int]]:
-    """The text, start and end of each match. Arrow's faster matcher rules out most texts first."""
+def _matches(pattern: str, chunk: list[bytes], texts: list[str]) -> Iterator[tuple[int, re.Match]]:
+    """Each match with the row of its text. Arrow's faster matcher rules out most texts first."""
     promising = pc.match_substring_regex(pa.array(chunk, pa.large_binary()), pattern)
     for row in pc.indices_nonzero(promising).to_pylist():
         for match in re.finditer(pattern, texts[row], re.ASCII):
-            yield row, *match.span(1)
+            yield row, match
 
 
 def _rule_spans(chunk: list[bytes], texts: list[str]) -> list[list[Span]]:
     found = [[] for _ in texts]
     for kind, (pattern, least) in RULES.items():
-        for row, start, end in _matches(pattern, chunk, texts):
+        for row, match in _matches(pattern, chunk, texts):
+            start, end = match.span(1)
             if end - start >= least:
-                found[row].append(Span(kind, start, end))
+                found[row].append(Span(kind, start, end, prefix_length=start - match.start()))
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
@@ -250,7 +271,8 @@ def _candidates(
 ) -> Iterator[tuple[int, int, int]]:
     starts = [[span.start for span in spans] for spans in known]
     reaches = [list(accumulate((span.end for span in spans), max, initial=0)) for spans in known]
-    for row, start, end in _matches(_CANDIDATE, chunk, texts):
+    for row, match in _matches(_CANDIDATE, chunk, texts):
+        start, end = match.span()
         if reaches[row][bisect_left(starts[row], end)] <= start:
             yield row, start, end
 

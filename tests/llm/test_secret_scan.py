@@ -25,7 +25,7 @@ def token(seed, length, alphabet=string.ascii_letters + string.digits):
 def by_plain_rules(doc_id, text):
     text = text or ""
     found = [
-        [it.span(2) for it in re.finditer(ASSIGN, text, re.I | re.A) if len(it[2]) >= 8],
+        [it.span() for it in re.finditer(ASSIGN, text, re.I | re.A) if len(it[2]) >= 8],
         [it.span() for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 16],
         [it.span() for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 32],
     ]
@@ -47,6 +47,23 @@ def test_rules_match_plain_regular_expressions_at_their_edges(spark, tmp_path):
     assert_same_rows([row[:5] for row in found], [by_plain_rules(*row)[:5] for row in rows])
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_sorted_by_that_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    listed = {
+        '🪑 token = "abcdefgh"': "assign:2:19",
+        f"secret:{'0f' * 16}": "assign:0:39,hex:7:39",
+        f"{'0' * 31}apikey=abcdefgh": "hex:0:32,assign:31:46",
+        f"token=AKIA{'Z' * 12} passwd=short": "assign:0:22,access:6:22",
+    }
+    folder = write_corpus(tmp_path, documents=list(enumerate(listed)))
+    found = queries.found_secrets(spark, folder).select("doc_id", "base_sha256", "spans")
+    expected = [
+        (doc_id, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, spans in enumerate(listed.values())
+    ]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_sample_documents_keep_their_base_spans_and_clean_ones_get_none(spark, samples):
     folder = samples / "sf0.01"
     expected = [by_plain_rules(*row) for row in read_rows(folder, "documents", "doc_id", "text")]

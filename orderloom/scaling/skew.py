@@ -16,8 +16,10 @@ SAMPLES_PER_GROUP = 16
 
 MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 1024
-# The 64-bit words of the largest Bloom filter, which serves some twenty million keys.
-_FILTER_WORDS = 1 << 21
+# The 64-bit words of a Bloom filter. The largest serves some twenty million keys.
+_MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 16, 1 << 21
+# At this load, about one in a hundred other keys passes the filter.
+_KEYS_PER_WORD = 4
 _TYPICAL_ROW_BYTES = 100
 
 
@@ -139,20 +141,22 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     Hardly any other row is shuffled. The lowest and highest key reach the scan, which skips the
     files outside them. Keys too many to broadcast are preceded by a Bloom filter of bounded size,
-    with three bits per key in one word.
+    with three bits per key in one word. The rows that pass it are stored, so that it is broadcast
+    once, however often they are read.
     """
     (key,) = keys.columns
     keys = materialize(keys.distinct())
-    in_bounds = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
-    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    size = min(max(count // _KEYS_PER_WORD, _MIN_FILTER_WORDS), _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(size))
     bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {n}))" for n in (0, 6, 12)))
 
     def matching(rows: DataFrame) -> DataFrame:
-        near = rows.where(in_bounds)
+        near = rows.where(F.col(key).between(lowest, highest))
         if not can_broadcast(keys):
             words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
             passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-            near = near.join(F.broadcast(words), passes, "left_semi")
+            near = materialize_if_large(near.join(F.broadcast(words), passes, "left_semi"))
         return join_lookup(near, keys, key, "left_semi").select(rows.columns)
 
     return matching

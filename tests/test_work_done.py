@@ -92,6 +92,20 @@ def test_a_batch_shuffles_no_more_on_a_history_ten_times_as_long(strained, tmp_p
     assert 0 < short and long < short + 2000
 
 
+def test_a_lookup_of_many_keys_collects_only_a_few_bytes_for_each(strained, tmp_path):
+    count = 200_000
+    rows = strained.range(2 * count).selectExpr("id", "concat('K', id) AS name")
+    store = TableStore(strained, str(tmp_path))
+    with store.commit() as commit:
+        commit.replace("names", rows)
+        commit.merge("names", rows.where("id < 10").selectExpr("id", "'K1' AS name"), ["id"])
+
+    def look_up():
+        assert store.lookup("names", rows.where("id % 2 = 0").select("name")).count() == count - 5
+
+    assert counted(strained, "resultSize", look_up) < 30 * count
+
+
 def test_delivered_files_are_staged_once(strained, tmp_path):
     records = (f"{n % 900},K{n},2025-06-01,site,1,paid,2025-06-01," for n in range(1000))
     (tmp_path / "orders.csv").write_text("\n".join([",".join(ORDERS.columns), *records]))

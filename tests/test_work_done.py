@@ -4,11 +4,14 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
-from orderloom.jobs.load import load_delivery
+from orderloom.jobs.load import load_delivery, store_tables
 from orderloom.jobs.merge import merge_feeds
+from orderloom.jobs.report import ReportOptions, refresh_report
 from orderloom.model import ORDERS
 from orderloom.plans import estimates, reports, sales
 from orderloom.plans.catalog import QUERIES
+from orderloom.plans.defaults import DEFAULT_PERIOD
+from orderloom.scaling.skew import GROUP_ROWS_SETTING
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import CsvFiles
 from orderloom.sources.folder import DataFolder
@@ -134,6 +137,35 @@ def test_reports_pass_over_and_shuffle_no_more_lines_than_they_need(spark, tmp_p
     assert work("shuffleRecordsWritten", sales.order_export, spark) == 500 + 4000
 
 
+def test_a_nightly_report_writes_its_rows_once_and_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    orders = [order(n, datetime(2025, 6, 30) - timedelta(days=n % 50)) for n in range(1000)]
+    # Half of the lines belong to one order, which therefore spans several files.
+    ids = [*range(1000)] * 2 + [25] * 2000
+    lines = [(number, f"S{n % 97}", 1, Decimal(3), Decimal(1)) for n, number in enumerate(ids)]
+    write_tables(tmp_path, sellers=[(1, "Oak")], order_versions=orders, order_items=lines)
+    data, store = DataFolder(session, tmp_path), TableStore(session, f"{tmp_path}/tables")
+    store_tables(store, data.tables)
+    totals = {}
+
+    def refresh():
+        options = ReportOptions(DEFAULT_PERIOD)
+        run = refresh_report(store, data.order_feed, data.item_feed, f"{tmp_path}/out", options)
+        totals.update({dataset: (rows, control) for dataset, rows, control, *_ in rows_of(run)})
+
+    written = counted(session, "recordsWritten", refresh)
+    assert (totals["export"], totals["summary"]) == ((4000, 8000), (1, 8000))
+    assert totals["duplicate_external_ids"] == (1000, 4000)
+
+    parts = sorted((tmp_path / "out/export").glob("*.csv"))
+    records = [text.split(",") for part in parts for text in part.read_text().splitlines()[1:]]
+    places = [(date, int(number), sku) for number, date, _, _, _, sku, *_ in records]
+    assert len(parts) > 2 and places == sorted(places)
+    assert written == sum(rows for rows, _ in totals.values())
+
+
 def test_period_reports_skip_the_files_of_older_lines(strained, tmp_path):
     # Only the last ten orders are in the period, and the lowest of them must keep its line.
     orders = [order(n, datetime(2025 if n >= 90 else 2024, 6, 1)) for n in range(100)]
